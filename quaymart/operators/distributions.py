@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.functions.numbers import magnitude_cell
 from quaymart.operators.joins import join_null_safe
 
 
@@ -33,7 +34,7 @@ def describe_groups(
         rows.select(*group, values, (F.col(weight) if weight else F.lit(1)).alias("times"))
         .groupBy(*series, "value")
         .agg(F.sum("times").alias("times"))
-        .withColumn("cell", _cell(F.col("value"), resolution))
+        .withColumn("cell", magnitude_cell(F.col("value"), resolution))
     )
     wanted_cells = _cells_holding(value_counts, series, percents)
 
@@ -45,11 +46,6 @@ def describe_groups(
     return ranked.groupBy(*group).agg(F.max("row_count").alias("row_count"), *descriptions)
 
 
-def _cell(value: Column, resolution: int) -> Column:
-    """A cell number that never falls as the value rises, and is null for null."""
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-
-
 def _rank(percent: int) -> Column:
     return F.expr(f"greatest((value_count * {percent} + 99) div 100, 1)")
 

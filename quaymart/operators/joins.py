@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from quaymart.functions.numbers import magnitude_cell
 from quaymart.operators.frames import local_frame
 
 # The share of rows that is looked at to find hot keys. It steers how the join is spread, never what it returns.
 _PROBE_FRACTION = 0.01
 # A hot key is cut into slices of about a quarter of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
+# Gives at most 90,000 ranges of integer keys.
+_KEY_RANGE_RESOLUTION = 1024
 
 
 def lookup(
@@ -35,13 +38,16 @@ def lookup(
     table they come from. With `null_safe`, null keys match each other.
     """
     key = [on] if isinstance(on, str) else list(on)
-    join = join_null_safe if null_safe else lambda left, *rest: left.join(*rest)
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        return join_null_safe(left, right, columns, how) if null_safe else left.join(right, columns, how)
+
     if fits_broadcast(table):
-        return join(rows, F.broadcast(table), key, how)
+        return join(rows, F.broadcast(table), key)
 
     hot_keys = _slices_of_hot_keys(rows if keys_like is None else keys_like, key)
     if not hot_keys:
-        return join(rows, table, key, how)
+        return join(rows, table, key)
 
     # At most two entries per shuffle partition, whatever the size of the data.
     slice_counts = F.broadcast(local_frame(rows.sparkSession, hot_keys, "_key_hash bigint, _slices int"))
@@ -55,7 +61,21 @@ def lookup(
     # number separates exact copies, which their values alone would not.
     dealt = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
     repeated = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join(dealt, repeated, [*key, "_slice"], how).drop("_slice")
+    return join(dealt, repeated, [*key, "_slice"]).drop("_slice")
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value in the one integer column of `keys` is among those keys; null matches null.
+
+    When the keys are too many to broadcast, the ranges that they lie in are broadcast instead. Where keys grow with
+    time, that keeps most old rows out of the shuffle.
+    """
+    (key,) = keys.columns
+    if not fits_broadcast(keys):
+        key_range = magnitude_cell(F.col(key), _KEY_RANGE_RESOLUTION)
+        ranges = F.broadcast(keys.select(key_range.alias("_range")).distinct())
+        rows = rows.join(ranges, key_range.eqNullSafe(F.col("_range")), "left_semi")
+    return lookup(rows, keys, key, "left_semi", null_safe=True)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -83,10 +103,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def _key_hash(frame: DataFrame, key: Sequence[str]) -> Column:
     """A hash of the key that does not depend on the width of its integers."""
-    fields = frame.select(*key).schema
-    return F.xxhash64(
-        *(F.col(field.name).cast("bigint") if isinstance(field.dataType, IntegralType) else field.name for field in fields)
-    )
+    integers = [field.name for field in frame.select(*key).schema if isinstance(field.dataType, IntegralType)]
+    return F.xxhash64(*(F.col(name).cast("bigint") if name in integers else name for name in key))
 
 
 def _slices_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:

@@ -27,7 +27,9 @@ def latest_rows(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     if all(isinstance(field.dataType, _FIXED_WIDTH) for field in values):
         latest = [F.max_by(field.name, version).alias(field.name) for field in values]
         return rows.groupBy(*key).agg(*latest).select(rows.columns)
-    newest_first = Window.partitionBy(*key).orderBy(F.desc(version))
+    # Spark sorts fastest by the leading column, which in a composite key may be the same for very many rows.
+    partition = [F.xxhash64(*key), *key] if len(key) > 1 else key
+    newest_first = Window.partitionBy(*partition).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 

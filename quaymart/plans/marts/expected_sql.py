@@ -2,6 +2,7 @@
 
 from quaymart.plans.marts.declarations import MARTS
 from quaymart.sources.expected_sql import DATED_LINES
+from quaymart.sources.tables import GROWING_TABLES
 
 CUSTOMERS_REPORT = """
 SELECT r_name AS R_NAME, n_name AS N_NAME, c_mktsegment AS C_MKTSEGMENT,
@@ -87,3 +88,12 @@ SELECT table_name, column_position, column_name, data_type, row_count
 FROM (VALUES {_DECLARED_COLUMNS}) AS declared(table_name, column_position, column_name, data_type)
 JOIN ({REPORT_TOTALS}) USING (table_name)
 """
+
+_LAKE_BEFORE_OCTOBER_2024 = ", ".join(
+    f"{table.raw_name} AS (FROM main.{table.raw_name} WHERE landed_at < DATE '2024-10-01')" for table in GROWING_TABLES
+)
+
+WATCHED_RELEASE = f"""
+SELECT table_name, earlier.row_count AS rows_before, later.row_count AS rows_after, 0::BIGINT AS partial_reads
+FROM (WITH {_LAKE_BEFORE_OCTOBER_2024} {REPORT_TOTALS}) AS earlier JOIN ({REPORT_TOTALS}) AS later USING (table_name)
+"""

@@ -1,25 +1,28 @@
 """Replace the published reports while they are being read."""
 
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.frames import union_all
-from quaymart.parallel import for_each
+from quaymart.operators.frames import local_frame, union_all
+from quaymart.parallel import for_each, run_together
 from quaymart.plans.marts import publishing
 from quaymart.plans.marts.declarations import MARTS, Mart
-from quaymart.storage.warehouse import EXTERNAL
+from quaymart.storage.warehouse import EXTERNAL, Warehouse
 
+_SECONDS_BETWEEN_READS = 1.0
 
-def replace_marts_under_readers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+
+def release_marts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the five reports so that a reader sees the old or the new one, never a part and never no table.
 
     All five are written to a new folder under `releases`. Only when all are complete is each table pointed at
     its new folder, in one catalog step. Earlier folders are left alone, so queries that are under way finish on
-    the files they started with, and a failed release changes nothing for readers. Returns each table's row
-    count and counted total after the switch.
+    the files they started with, and a failed write changes nothing for readers. Returns each table's row count
+    and counted total after the switch.
     """
     lake, warehouse = open_locations(spark, source, target)
     release = f"releases/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
@@ -34,4 +37,49 @@ def replace_marts_under_readers(spark: SparkSession, source: Source, target: Tar
             warehouse.repoint_external(mart.table, warehouse.folder(release, mart.folder))
         else:
             warehouse.create_external(mart.table, mart.ddl, warehouse.folder(release, mart.folder))
+    return _table_totals(warehouse)
+
+
+def replace_marts_under_readers(
+    spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Make a release while a reader keeps querying all five tables, and report what that reader saw.
+
+    Reports that the target lacks are first published as they stood before `since`, so that there is something to
+    replace. `partial_reads` counts the reads whose totals were neither the old report's nor the new one's; a read
+    that fails makes the job fail.
+    """
+    lake, warehouse = open_locations(spark, source, target)
+    publishing.all_published(MARTS, lake.landed(before=since), warehouse)
+    released = Event()
+
+    def read() -> dict[str, tuple[int, int]]:
+        return {table: (rows, counted) for table, rows, counted in _table_totals(warehouse).collect()}
+
+    def release() -> None:
+        try:
+            release_marts(spark, lake, warehouse)
+        finally:
+            released.set()
+
+    def keep_reading() -> list[dict[str, tuple[int, int]]]:
+        reads = [read()]
+        while not released.wait(_SECONDS_BETWEEN_READS):
+            reads.append(read())
+        return reads
+
+    old = read()
+    _, reads = run_together(spark, release, keep_reading)
+    for mart in MARTS:
+        # A read that began just before the switch may have put the old file list back into the session's cache.
+        spark.catalog.refreshTable(warehouse.table_name(EXTERNAL, mart.table))
+    new = read()
+    rows = [
+        (table, old[table][0], new[table][0], sum(seen[table] not in (old[table], new[table]) for seen in reads))
+        for table in new
+    ]
+    return local_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, partial_reads bigint")
+
+
+def _table_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(publishing.coverage(mart, warehouse.table(EXTERNAL, mart.table)) for mart in MARTS)

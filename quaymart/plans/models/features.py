@@ -7,8 +7,8 @@ _WHITE_SPACE = " \t\r\n\N{NO-BREAK SPACE}"
 
 
 def ship_mode() -> Column:
-    """The ship mode without padding or case; empty if unknown."""
-    return F.coalesce(F.upper(F.btrim("l_shipmode", F.lit(_WHITE_SPACE))), F.lit(""))
+    """A code for the ship mode, whatever its padding or case. Null and blank modes share one."""
+    return F.xxhash64(F.coalesce(F.upper(F.btrim("l_shipmode", F.lit(_WHITE_SPACE))), F.lit("")))
 
 
 def quantity_band() -> Column:

@@ -56,7 +56,7 @@ def fit_return_model(lines: DataFrame) -> PipelineModel:
     counted = lines.groupBy(*FEATURES, F.col("returned").cast("double").alias("label")).count()
     prior = local_frame(lines.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
     stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=1 << 12),
+        FeatureHasher(inputCols=list(FEATURES), categoricalCols=["mode"], outputCol="features", numFeatures=1 << 12),
         LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(materialize(union_all([counted, prior]), "return-history"))

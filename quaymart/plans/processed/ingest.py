@@ -1,4 +1,4 @@
-"""Parse delivered text records into typed tables."""
+"""Take in delivered text files, and parse their records into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,23 @@ from quaymart.parallel import run_together
 from quaymart.sources.delimited import LINEITEM_RECORDS, ORDER_RECORDS, RecordFormat, split_fields
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LANDING_RECORDS
+from quaymart.sources.text_files import read_text_records
+from quaymart.storage import files
 from quaymart.storage.warehouse import Warehouse
 
 
+def land_text_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Number the lines of the text files under the source, and store them as the target's landing records.
+
+    The source has a folder per entity. The target can then serve as the source of the validation and ingest jobs.
+    """
+    drop_folder, warehouse = open_locations(spark, source, target)
+    if files.overlap(spark, drop_folder.root, warehouse.root):
+        raise ValueError(f"target {warehouse.root} overlaps the source {drop_folder.root}")
+    records = read_text_records(spark, drop_folder.root)
+    return files.write_parquet(records, Lake(spark, warehouse.root).location(LANDING_RECORDS))
+
+
 def ingest_order_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Parse delivered order files into a typed table, and quarantine the records that do not fit."""
     return ingest(ORDER_RECORDS, *open_locations(spark, source, target))
@@ -28,18 +42,18 @@ def ingest(record_format: RecordFormat, lake: Lake, warehouse: Warehouse) -> Dat
     Returns one row per record, read back from the two folders: its file, line and verdict, and its typed fields
     if it was accepted.
     """
-    record, verdict = F.col("record"), F.col("verdict")
-    records = (
-        lake.read(LANDING_RECORDS, "file_name", "line_no", "entity", "record")
-        .where(F.col("entity") == record_format.entity)
-        .select("file_name", "line_no", "record", record_format.verdict(record).alias("verdict"))
-    )
+    record = F.col("record")
+    records = lake.read(LANDING_RECORDS).where(F.col("entity") == record_format.entity)
     typed = (
-        records.where(verdict == "ok")
+        records.where(record_format.accepts(record))
         .withColumn("texts", split_fields(record))
         .select("file_name", "line_no", *record_format.typed_fields(F.col("texts")))
     )
-    rejected = records.where(verdict != "ok").hint("rebalance")
+    rejected = (
+        records.where(~record_format.accepts(record))
+        .select("file_name", "line_no", "record", record_format.verdict(record).alias("verdict"))
+        .hint("rebalance")
+    )
     accepted, quarantined = run_together(
         lake.spark,
         lambda: warehouse.write(typed, "ingested", record_format.entity),

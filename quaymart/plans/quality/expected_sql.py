@@ -164,3 +164,25 @@ PRICE_OUTLIERS = f"""
 WITH pass_0 AS (SELECT *, false AS removed FROM {CURRENT_ORDERS} WHERE o_totalprice IS NOT NULL), {_CLIPPING_PASSES}
 SELECT * EXCLUDE (removed) FROM ({" UNION ALL ".join(f"FROM pass_{number}" for number in _PASSES)}) WHERE removed
 """
+
+_LANDINGS = " UNION ALL ".join(
+    f"SELECT '{table.raw_name}' AS table_name, date_trunc('week', landed_at)::DATE AS week_start FROM {table.raw_name}"
+    for table in GROWING_TABLES
+)
+WEEKLY_VOLUMES = f"""
+WITH counts AS (SELECT table_name, week_start, count(*) AS landed FROM ({_LANDINGS}) GROUP BY ALL),
+calendar AS (
+    SELECT table_name,
+           unnest(generate_series(min(week_start), (SELECT max(week_start) FROM counts), INTERVAL 7 DAY))::DATE
+               AS week_start
+    FROM counts GROUP BY 1),
+compared AS (
+    SELECT table_name, week_start, coalesce(landed, 0) AS row_count,
+           if(count(*) OVER baseline = 8, avg(coalesce(landed, 0)) OVER baseline, NULL) AS usual_rows
+    FROM calendar LEFT JOIN counts USING (table_name, week_start)
+    WINDOW baseline AS (PARTITION BY table_name ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
+SELECT *, CASE WHEN usual_rows IS NULL THEN 'warming_up' WHEN row_count = 0 AND usual_rows > 0 THEN 'silent'
+               WHEN row_count * 3 < usual_rows THEN 'low' WHEN row_count > usual_rows * 3 THEN 'high'
+               ELSE 'usual' END AS verdict
+FROM compared
+"""

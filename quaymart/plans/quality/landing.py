@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import month_label, month_start
 from quaymart.functions.hashing import rows_fingerprint
 from quaymart.locations import Source, Target, open_lake, open_locations
+from quaymart.operators.joins import lookup
 from quaymart.sources.delimited import RECORD_FORMATS, is_well_formed
 from quaymart.sources.tables import LANDED_AT, LANDING_RECORDS, ORDERS
 from quaymart.storage.files import materialize
@@ -37,7 +38,7 @@ def validate_landing_files(spark: SparkSession, source: Source, target: Target =
         .otherwise("clean")
     )
     counts = ("record_count", "empty_records", "malformed_records")
-    findings = per_file.join(first_copies, ["entity", "content"]).select(
+    findings = lookup(per_file, first_copies, ["entity", "content"]).select(
         "file_name", "entity", *counts, verdict.alias("verdict"), "first_copy"
     )
     return warehouse.write(findings, "validation", "landing_files")

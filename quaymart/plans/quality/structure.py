@@ -1,6 +1,7 @@
 """Check that a lake has the tables and columns that the reports read."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, product
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from quaymart.errors import StructureError
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.frames import aggregate_rows, local_frame, union_all
+from quaymart.operators.frames import local_frame
 from quaymart.parallel import for_each
 from quaymart.plans.marts.lineitems import LINE_COLUMNS
 from quaymart.plans.marts.orders import ORDER_COLUMNS
 from quaymart.plans.marts.parts import OFFER_COLUMNS, PART_COLUMNS
 from quaymart.sources import tables
 from quaymart.sources.lake import PLAIN_LAYOUT, Lake
-from quaymart.sources.tables import Table, find_field
+from quaymart.sources.tables import Table
 
 REPORT_INPUTS = {
     tables.REGION: ("r_regionkey", "r_name"),
@@ -29,6 +30,9 @@ REPORT_INPUTS = {
     tables.LINEITEM: LINE_COLUMNS,
 }
 
+_FINDINGS_DDL = """lake string, table_name string, column_name string, expected_kind string, verdict string,
+row_count bigint, null_count bigint"""
+
 
 def validate_raw_structure(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Check every column that the reports read, and count the rows and nulls of the usable ones.
@@ -39,13 +43,12 @@ def validate_raw_structure(spark: SparkSession, source: Source, target: Target =
     lake, warehouse = open_locations(spark, source, target)
     lakes = {"raw": lake} if isinstance(source, Lake) else {"raw": lake, "shared": Lake(spark, source, PLAIN_LAYOUT)}
 
-    def check(lake_and_table: tuple[str, Table]) -> DataFrame:
+    def check(lake_and_table: tuple[str, Table]) -> list[tuple]:
         name, table = lake_and_table
-        labels = F.lit(name).alias("lake"), F.lit(table.name).alias("table_name")
-        return _column_findings(lakes[name], table, REPORT_INPUTS[table]).select(*labels, "*")
+        return [(name, table.name, *finding) for finding in _findings(lakes[name], table, REPORT_INPUTS[table])]
 
-    findings = for_each(spark, [(name, table) for name in lakes for table in REPORT_INPUTS], check)
-    return warehouse.write(union_all(findings), "validation", "structure")
+    findings = for_each(spark, product(lakes, REPORT_INPUTS), check)
+    return warehouse.write(local_frame(spark, chain(*findings), _FINDINGS_DDL), "validation", "structure")
 
 
 def column_verdicts(lake: Lake, table: Table, columns: Sequence[str]) -> dict[str, str]:
@@ -70,25 +73,21 @@ def require_structure(lake: Lake, inputs: Mapping[Table, Sequence[str]]) -> None
         raise StructureError(f"the lake at {lake.root} cannot be read: {', '.join(faults)}")
 
 
-def _column_findings(lake: Lake, table: Table, columns: Sequence[str]) -> DataFrame:
+def _findings(lake: Lake, table: Table, columns: Sequence[str]) -> list[tuple]:
+    """Each column's name, kind and verdict, and its rows and nulls if it is usable."""
     verdicts = column_verdicts(lake, table, columns)
-    faults = local_frame(
-        lake.spark,
-        [(column, table.kind(column), verdict, None, None) for column, verdict in verdicts.items() if verdict != "ok"],
-        "column_name string, expected_kind string, verdict string, row_count bigint, null_count bigint",
-    )
-    usable = [column for column, verdict in verdicts.items() if verdict == "ok"]
-    if not usable:
-        return faults
-    stored = lake.stored(table)
-    counts = (
-        {
-            "column_name": F.lit(column),
-            "expected_kind": F.lit(table.kind(column)),
-            "verdict": F.lit("ok"),
-            "row_count": F.count("*"),
-            "null_count": F.count_if(F.isnull(find_field(stored.schema, column).name)),
-        }
-        for column in usable
-    )
-    return union_all([faults, aggregate_rows(stored, counts)])
+    try:
+        counts = _rows_and_nulls(lake, table, [column for column in columns if verdicts[column] == "ok"])
+    except (PySparkException, Py4JJavaError) as error:
+        # The schema comes from one file; a damaged one among the others shows only now.
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        verdicts, counts = dict.fromkeys(columns, "missing_table"), {}
+    return [(column, table.kind(column), verdicts[column], *counts.get(column, (None, None))) for column in columns]
+
+
+def _rows_and_nulls(lake: Lake, table: Table, columns: Sequence[str]) -> dict[str, tuple[int, int]]:
+    if not columns:
+        return {}
+    rows, *filled = lake.stored(table).agg(F.count("*"), *map(F.count, columns)).first()
+    return {column: (rows, rows - values) for column, values in zip(columns, filled, strict=True)}

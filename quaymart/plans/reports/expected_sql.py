@@ -151,3 +151,21 @@ pools AS (
     FROM members JOIN offers USING (ps_suppkey) GROUP BY 1)
 SELECT ps_suppkey, pool_id, pool_suppliers, pool_parts FROM members JOIN pools USING (pool_id)
 """
+
+RESTATED_ORDERS = f"""
+WITH versions AS (
+    SELECT *, min(landed_at::DATE) OVER (PARTITION BY c_custkey) AS first_day FROM raw_customer),
+matched AS (
+    SELECT o_custkey, o_orderdate, o_totalprice, c_nationkey AS nation_then, c_mktsegment AS segment_then
+    FROM {lake.CURRENT_ORDERS}
+    LEFT JOIN versions ON o_custkey = c_custkey AND versions.landed_at::DATE <= greatest(o_orderdate, first_day)
+    WHERE o_orderdate IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY versions.landed_at DESC) = 1)
+SELECT strftime(o_orderdate, '%Y-%m') AS o_month, n_name, segment_then AS c_mktsegment, count(*) AS orders_count,
+       sum(o_totalprice) AS sum_order_price,
+       count(*) FILTER (nation_then IS DISTINCT FROM today.c_nationkey
+                        OR segment_then IS DISTINCT FROM today.c_mktsegment) AS moved_orders
+FROM matched LEFT JOIN {lake.CURRENT_CUSTOMERS} AS today ON o_custkey = c_custkey
+LEFT JOIN raw_nation ON nation_then = n_nationkey
+GROUP BY 1, 2, 3
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_label, month_start
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.joins import join_null_safe, lookup
+from quaymart.operators.joins import join_null_safe, rows_with_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
 from quaymart.plans.marts.lineitems import LINE_COLUMNS, lineitems_report, summarise_lines
 from quaymart.plans.marts.orders import ORDER_COLUMNS, customer_weights, order_totals, orders_report, report_from_totals
@@ -49,7 +49,7 @@ def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target
     if report.last_commit() < 0:
         store_lineitems_report(lake, warehouse)
     else:
-        lines = lookup(lake.read(LINEITEM, *LINE_COLUMNS), touched, "l_orderkey", "left_semi", null_safe=True)
+        lines = rows_with_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched)
         report.upsert(LINEITEMS_MART.check_columns(summarise_lines(lines)))
     marks = touched.withColumn("refreshed", F.lit(True))
     return join_null_safe(report.read(), marks, ["l_orderkey"], "left").fillna({"refreshed": False})

@@ -1,5 +1,7 @@
 """Keep a main table of order headers current as batches land."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ _VALUES = ("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_order
 _DDL = ", ".join(f"{name} {ORDERS.columns[name]}" for name in (*ORDERS.key, *_VALUES))
 
 
-def upsert_orders(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Upsert the lake's orders into the main table of order headers, one landing year at a time.
+def upsert_orders(spark: SparkSession, source: Source, target: Target = None, *, since: date) -> DataFrame:
+    """Upsert the orders landed since a day into the main table of order headers, one landing year at a time.
 
     A row replaces the stored row of its key only if it landed later, so batches may come late, twice or in any
     order. Returns the main table.
     """
     lake, warehouse = open_locations(spark, source, target)
-    for batch in stage_batches(lake, warehouse):
+    for batch in stage_batches(lake.landed(since=since), warehouse):
         upsert_batch(batch, warehouse)
     return main_orders(warehouse).read()
 

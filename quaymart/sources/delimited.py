@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from quaymart.functions.text import tidy
 from quaymart.sources.tables import LINEITEM, ORDERS
 
-DELIMITER = "|"
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[13578]|1[02])-(?:0[1-9]|[12]\d|3[01])"
+    r"|(?:0[469]|11)-(?:0[1-9]|[12]\d|30)"
+    r"|02-(?:0[1-9]|1\d|2[0-8])"
+)
+_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
 
 # What a field of each type may hold between its outer spaces, if it is not empty.
 _FIELD_FORMS = {
-    "bigint": r"-?[0-9]{1,18}",
-    "double": r"-?[0-9]{1,18}(?:\.[0-9]++)?",
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "bigint": r"-?\d{1,18}",
+    "double": r"-?\d{1,18}(?:\.\d++)?",
+    "date": rf"(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:{_LEAP_YEAR})-02-29",
+    "string": r"[^|]++",
 }
 
 
@@ -28,23 +35,19 @@ class RecordFormat:
 
     def is_well_formed(self, record: Column) -> Column:
         """Whether a record has the right number of fields, the last one ended like the others."""
-        return F.endswith(record, F.lit(DELIMITER)) & (_delimiters(record) == len(self.fields))
+        return record.endswith("|") & (_delimiters(record) == len(self.fields))
+
+    def accepts(self, record: Column) -> Column:
+        """Whether a record is well formed, every field fits its type and the key is filled."""
+        return record.rlike(self._pattern(required=self.key))
 
     def verdict(self, record: Column) -> Column:
-        """The first that applies of 'bad_shape', 'bad_value', 'no_key' and 'ok'."""
-        bad_value = ~record.rlike(self._pattern())
-        no_key = F.lit(False)
-        for position, (name, data_type) in enumerate(self.fields.items(), start=1):
-            text = F.trim(F.substring_index(F.substring_index(record, DELIMITER, position), DELIMITER, -1))
-            if data_type == "date":
-                bad_value |= F.try_to_date(text).isNull() & (text != "")
-            if name in self.key:
-                no_key |= text == ""
+        """'ok', or a record's gravest fault: 'bad_shape', then 'bad_value', then 'no_key'."""
         return (
-            F.when(~self.is_well_formed(record), "bad_shape")
-            .when(bad_value, "bad_value")
-            .when(no_key, "no_key")
-            .otherwise("ok")
+            F.when(self.accepts(record), "ok")
+            .when(~self.is_well_formed(record), "bad_shape")
+            .when(record.rlike(self._pattern(required=())), "no_key")
+            .otherwise("bad_value")
         )
 
     def typed_fields(self, texts: Column) -> list[Column]:
@@ -54,22 +57,22 @@ class RecordFormat:
             for index, (name, data_type) in enumerate(self.fields.items())
         ]
 
-    def _pattern(self) -> str:
+    def _pattern(self, required: tuple[str, ...]) -> str:
         """One pattern for the whole record. It never backtracks far, so long records cost linear time."""
         fields = (
-            rf" *+(?:{_FIELD_FORMS[data_type]})? *+\|" if data_type in _FIELD_FORMS else r"[^|]*+\|"
-            for data_type in self.fields.values()
+            rf" *+(?:{_FIELD_FORMS[data_type]}){'' if name in required else '?'} *+\|"
+            for name, data_type in self.fields.items()
         )
         return r"\A" + "".join(fields) + r"\z"
 
 
 def split_fields(record: Column) -> Column:
     """A record's field texts, as an array."""
-    return F.split(record, rf"\{DELIMITER}")
+    return F.split(record, r"\|")
 
 
 def _delimiters(record: Column) -> Column:
-    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit(DELIMITER)))
+    return F.octet_length(record) - F.octet_length(F.replace(record, F.lit("|")))
 
 
 ORDER_RECORDS = RecordFormat("orders", ORDERS.business_columns | {"o_shippriority": "bigint"}, ORDERS.key)

@@ -69,7 +69,7 @@ class Table:
 
     def verdict(self, stored: T.StructType, column: str) -> str:
         """Whether a stored schema can serve the column: 'ok', 'missing_column' or 'wrong_type'."""
-        field = find_field(stored, column)
+        field = _find_field(stored, column)
         if field is None:
             return "missing_column"
         return "ok" if isinstance(field.dataType, _USABLE_TYPES[self.kind(column)]) else "wrong_type"
@@ -85,7 +85,7 @@ class Table:
         faults = [f"{column} ({verdict})" for column, verdict in verdicts.items() if verdict != "ok"]
         if faults:
             raise StructureError(f"table {self.name} cannot be read: {', '.join(faults)}")
-        return stored.select([self._typed(find_field(stored.schema, column), column) for column in wanted])
+        return stored.select([self._typed(_find_field(stored.schema, column), column) for column in wanted])
 
     def _typed(self, field: T.StructField, column: str) -> Column | str:
         declared = self.columns[column]
@@ -96,7 +96,7 @@ class Table:
         return F.col(field.name).cast(declared).alias(column)
 
 
-def find_field(schema: T.StructType, column: str) -> T.StructField | None:
+def _find_field(schema: T.StructType, column: str) -> T.StructField | None:
     """The stored field for a declared column, in whatever case it was written."""
     return next((field for field in schema if field.name.lower() == column), None)
 

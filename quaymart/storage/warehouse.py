@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymart.storage import files
 
 EXTERNAL, STAGING, MAIN = LAYERS = ("external", "staging", "main")
+DEFAULT_SCHEMA = "marts"
 
 
 class Warehouse:
     """Folders under `root`, with external tables in `schema` and internal ones in `<schema>_staging` and `_main`."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str = "marts"):
+    def __init__(self, spark: SparkSession, root: str, schema: str = DEFAULT_SCHEMA):
         if not re.fullmatch(r"[A-Za-z]\w*", schema, re.ASCII):
             raise ValueError(f"a schema name is a letter followed by letters, digits and underscores, not {schema!r}")
         self.spark = spark

@@ -1,6 +1,14 @@
-"""Match landing orders with their landing lines."""
+"""Match landing orders with their landing lines.
 
-from pyspark.sql import DataFrame, SparkSession
+A join of two streams must forget rows behind its watermark, yet a late file can move an order's first landing and
+with it the whole time limit. So every landing is logged as a narrow row, in folders by landing time, and a batch
+recomputes the orders it mentions from the part of the log within its reach. The work per batch follows the time
+limit, not the length of the history.
+"""
+
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
@@ -13,48 +21,73 @@ from quaymart.storage.versioned import VersionedTable
 from quaymart.streaming.running import CATCH_UP, Pace, run_queries
 
 _MATCHES_DDL = "o_orderkey bigint, first_landed_at timestamp_ntz, matched_lines bigint, first_line_at timestamp_ntz"
+_DAYS_PER_FOLDER = 90
 
 
 def stream_order_line_match(
     spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP, limit_hours: int = 1440
 ) -> DataFrame:
-    """Count for each order the lines that land within a time limit of it, to flag orders whose lines do not come.
-
-    A join of two streams must forget rows behind its watermark, and a late file can move an order's first landing
-    and with it the whole limit. So every landing is kept as a narrow row, and a batch recomputes just the orders
-    it mentions.
-    """
+    """Count the lines that land within a time limit of each order's first landing, to flag orders that get none."""
     lake, warehouse = open_locations(spark, source, target)
     folder = warehouse.folder("streams", "order_line_match")
-    orders, lines = (
+    log_folder = files.child(folder, "landings")
+    matches = VersionedTable(spark, files.child(folder, "matches"), _MATCHES_DDL, ["o_orderkey"], _earliest_match)
+    headers, lines = (
         lake.stream(table, pace.files_per_batch).where(has_key(table.key)).select(*table.key, LANDED_AT)
         for table in (ORDERS, LINEITEM)
     )
-    stream = union_all([orders, lines.withColumnRenamed("l_orderkey", "o_orderkey")])
-    landings = VersionedTable(spark, files.child(folder, "landings"), stream.schema, stream.columns)
-    matches = VersionedTable(spark, files.child(folder, "matches"), _MATCHES_DDL, ["o_orderkey"])
+    # A header is a landing without a line number.
+    landings = union_all([headers, lines.withColumnRenamed("l_orderkey", "o_orderkey")])
+    landings = landings.withColumn("period", F.floor(_landing_day() / _DAYS_PER_FOLDER))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        landings.upsert(batch.distinct(), batch_id)
-        history = landings.read_uncombined()
-        if batch_id > 0:
-            touched = files.materialize(batch.select("o_orderkey").distinct(), "touched-orders")
-            history = files.materialize(lookup(history, touched, "o_orderkey", "left_semi"), "order-landings")
-        matches.upsert(match_lines(history, limit_hours), batch_id)
-
-    run_queries(folder, pace, matches=stream.writeStream.foreachBatch(apply_batch))
+        first_day, last_day = batch.agg(F.min(_landing_day()), F.max(_landing_day())).first()
+        if first_day is None:
+            return
+        # A replayed batch is logged twice, which changes no earliest time and no distinct count.
+        batch.write.mode("append").partitionBy("period").parquet(log_folder)
+        log = spark.read.schema(landings.schema).parquet(log_folder)
+        reach = ceil(limit_hours / 24)
+        orders = (
+            _landed_between(log, first_day - reach, last_day + reach)
+            .where(F.isnull("l_linenumber"))
+            .groupBy("o_orderkey")
+            .agg(F.min(LANDED_AT).alias("first_landed_at"))
+            .join(batch.select("o_orderkey").distinct(), "o_orderkey", "left_semi")
+        )
+        nearby = _landed_between(log, first_day - 2 * reach, last_day + 2 * reach)
+        matches.upsert(_match(orders, nearby.where(F.isnotnull("l_linenumber")), limit_hours), batch_id)
+
+    run_queries(folder, pace, matches=landings.writeStream.foreachBatch(apply_batch))
     return matches.read()
 
 
-def match_lines(landings: DataFrame, limit_hours: int) -> DataFrame:
-    """Match all landings of some orders: headers have a null `l_linenumber`. Repeated rows change nothing."""
-    is_header = F.isnull("l_linenumber")
-    orders = landings.where(is_header).groupBy("o_orderkey").agg(F.min(LANDED_AT).alias("first_landed_at"))
+def _landing_day() -> Column:
+    return F.unix_date(F.col(LANDED_AT).cast("date"))
+
+
+def _landed_between(log: DataFrame, first_day: int, last_day: int) -> DataFrame:
+    in_folders = F.col("period").between(first_day // _DAYS_PER_FOLDER, last_day // _DAYS_PER_FOLDER)
+    return log.where(in_folders & _landing_day().between(first_day, last_day)).drop("period")
+
+
+def _match(orders: DataFrame, lines: DataFrame, limit_hours: int) -> DataFrame:
     limit, first_landed = F.make_dt_interval(hours=F.lit(limit_hours)), F.col("first_landed_at")
     matched = (
-        lookup(landings.where(~is_header), orders, "o_orderkey")
+        lookup(lines, orders, "o_orderkey")
         .where(F.col(LANDED_AT).between(first_landed - limit, first_landed + limit))
         .groupBy("o_orderkey")
         .agg(F.count_distinct("l_linenumber").alias("matched_lines"), F.min(LANDED_AT).alias("first_line_at"))
     )
     return orders.join(matched, "o_orderkey", "left").fillna({"matched_lines": 0})
+
+
+def _earliest_match(matches: DataFrame) -> DataFrame:
+    """Keep each order's match for its earliest landing, and of those the one that saw the most.
+
+    A batch takes a header that is sent again for the first one if the true first is out of its reach. That match
+    loses here.
+    """
+    preference = F.struct("first_landed_at", (-F.col("matched_lines")).alias("fewer_lines"), "first_line_at")
+    best = F.min_by(F.struct("first_landed_at", "matched_lines", "first_line_at"), preference)
+    return matches.groupBy("o_orderkey").agg(best.alias("best")).select("o_orderkey", "best.*")
