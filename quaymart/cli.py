@@ -14,6 +14,7 @@ from quaymart.jobs import JOBS
 from quaymart.session import start_session
 from quaymart.sources.lake import RAW_LAYOUT, Lake
 from quaymart.sources.tables import LANDING_RECORDS, RAW_TABLES
+from quaymart.storage import files
 from quaymart.storage.warehouse import DEFAULT_SCHEMA, Warehouse
 from quaymart.streaming.running import CATCH_UP, Pace
 
@@ -24,6 +25,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own. A job that fails ends the process with a non-zero status."""
     arguments = build_parser().parse_args(argv)
     with start_session(arguments.job.__name__) as spark:
+        if arguments.output and files.exists(spark, arguments.output):
+            raise FileExistsError(f"--output must name a new folder, and {arguments.output} exists")
         result = run_job(spark, arguments)
         if arguments.output:
             result.write.parquet(arguments.output)
@@ -71,11 +74,11 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="N", help="default: %(default)s")
     for option in _own_options(job):
         flag = "--" + option.name.replace("_", "-")
-        parse = date.fromisoformat if option.annotation is date else option.annotation
+        parse, form = (date.fromisoformat, "YYYY-MM-DD") if option.annotation is date else (option.annotation, None)
         if option.default is option.empty:
-            add(flag, type=parse, required=True)
+            add(flag, type=parse, metavar=form, required=True)
         else:
-            add(flag, type=parse, default=option.default, help="default: %(default)s")
+            add(flag, type=parse, metavar=form, default=option.default, help="default: %(default)s")
     add("--output", metavar="URI", help="write the result to this new Parquet folder instead of showing its first rows")
 
 

@@ -69,8 +69,8 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
     """Replace the months of the stored orders report that received orders since a day; other files stay untouched.
 
     A report that was never stored is built in full. New customer rows can move orders of any month, so they call
-    for `store_monthly_report` instead. Returns each stored month's totals, and whether it is 'new', 'replaced' or
-    'kept'.
+    for a `since` before the first landing. Returns each stored month's totals, and whether it is 'new', 'replaced'
+    or 'kept'.
     """
     lake, warehouse = open_locations(spark, source, target)
     folder = monthly_report_folder(warehouse)

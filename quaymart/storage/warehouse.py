@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.schema = schema
+        self._creating_schema = Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -83,7 +85,9 @@ class Warehouse:
         return self.schema if layer == EXTERNAL else f"{self.schema}_{layer}"
 
     def _create_schema(self, layer: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema_of(layer)} LOCATION {_quoted(self.folder(layer))}")
+        name, location = self._schema_of(layer), _quoted(self.folder(layer))
+        with self._creating_schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
 
 def _quoted(text: str) -> str:

@@ -50,3 +50,8 @@ def _same_value(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-7) or (math.isnan(ours) and math.isnan(theirs))
     return ours == theirs
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
