@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quantile sketch of n values is off by at most n / SKETCH_ACCURACY ranks.
-SKETCH_ACCURACY = 10_000
 
+def counted_median(column: str) -> Column:
+    """The value at rank ceil(n/2), from a count per distinct value. Only for columns known to have few of those.
 
-def approx_median(values: Column | str) -> Column:
-    """The value at rank ceil(n/2), from a mergeable sketch whose size hardly grows with the group."""
-    return F.percentile_approx(values, 0.5, SKETCH_ACCURACY)
+    The counts merge in linear time. The summaries of `percentile_approx` do not: they grow with every merge, so a
+    group that a few hundred tasks contribute to already holds up its reducer for minutes.
+    """
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")
 
 
 def total(counts: Column | str) -> Column:

@@ -1,90 +1,108 @@
-"""Exact percentiles of groups that are too large to sort in one task."""
+"""Exact, weighted percentiles of groups that are too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.numbers import magnitude_cell
-from quaymart.operators.joins import join_null_safe
+from quaymart.operators.sizes import is_small
+
+
+def observations(
+    rows: DataFrame, group: Sequence[str], *, weights: Mapping[str, Column] | None = None, **measures: Column | None
+) -> DataFrame:
+    """The input of `describe_groups`: a row per input row and measure, with `measure`, `value` and `weight`.
+
+    A measure weighs 1 unless `weights` names it. One given as None has no values, and only its weights are totalled.
+    """
+    entries = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.lit(value).cast("double").alias("value"),
+            F.lit((weights or {}).get(name, 1)).cast("bigint").alias("weight"),
+        )
+        for name, value in measures.items()
+    )
+    return rows.select(*group, F.inline(F.array(*entries)))
 
 
 def describe_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    measures: Sequence[str],
-    percents: Sequence[int],
-    *,
-    weight: str | None = None,
-    resolution: int = 4096,
+    observed: DataFrame, group: Sequence[str], measures: Sequence[str], percents: Sequence[int], resolution: int = 1024
 ) -> DataFrame:
-    """Describe numeric columns per group, exactly, with each row counting `weight` times.
+    """Describe `observations` per group, exactly, with each counting as often as its weight says.
 
-    Returns the group columns, `row_count`, and one struct per measure with `sum`, `mean`, `min`, `max` and a
-    field such as `p50` for each percent. The p-th percentile of n non-null values is the one at rank
-    ceil(p * n / 100). All fields are null for a measure without a value.
+    Returns the group columns and a struct per measure, with its total `weight` and the `sum`, `mean`, `min`, `max`
+    and percentiles (such as `p50`) of its non-null values. The p-th percentile of n values is the one at rank
+    ceil(p * n / 100).
 
-    Equal values are counted together and the counts totalled per cell, a range of values whose width is about
-    1 / `resolution` of its magnitude. Running totals over the cells tell which one holds a wanted rank, and only
-    the distinct values of that cell are sorted. The number of cells does not depend on the number of rows.
+    Equal values are counted together before any shuffle. Unless the input is small, they are then totalled per
+    cell, a range about 1 / `resolution` of its magnitude wide, and only the cells that hold a wanted rank keep
+    their values apart. What a task sorts for a group is its cells, whose number does not depend on the number of
+    rows, and the distinct values of one cell per percentile.
     """
     series = [*group, "measure"]
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in measures))).alias("measure", "value")
-    value_counts = (
-        rows.select(*group, values, (F.col(weight) if weight else F.lit(1)).alias("times"))
-        .groupBy(*series, "value")
-        .agg(F.sum("times").alias("times"))
-        .withColumn("cell", magnitude_cell(F.col("value"), resolution))
-    )
-    wanted_cells = _cells_holding(value_counts, series, percents)
+    counts = observed.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
+    if is_small(observed):
+        spans = counts.withColumns({"last_value": F.col("value"), "sum": F.col("value") * F.col("weight")})
+    else:
+        spans = _merge_cells_without_rank(counts, series, percents, resolution)
+    ranked = _with_ranks(spans.repartition(*group), series)
+    return ranked.groupBy(*group).agg(*(_description(name, percents).alias(name) for name in measures))
 
-    in_order = Window.partitionBy(*series, "cell").orderBy("value")
-    ranked = join_null_safe(value_counts, wanted_cells, [*series, "cell"]).withColumn(
-        "last_rank", F.col("ranks_before") + F.sum("times").over(in_order)
+
+def _with_ranks(spans: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add the `last_rank` of each span of values, and the `value_count` of its series."""
+    in_order = Window.partitionBy(*series).orderBy("value")
+    ranks = F.sum(F.when(F.isnotnull("value"), F.col("weight")))
+    return spans.withColumns(
+        {
+            "last_rank": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "value_count": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+        }
     )
-    descriptions = [_description(index, percents).alias(name) for index, name in enumerate(measures)]
-    return ranked.groupBy(*group).agg(F.max("row_count").alias("row_count"), *descriptions)
 
 
 def _rank(percent: int) -> Column:
     return F.expr(f"greatest((value_count * {percent} + 99) div 100, 1)")
 
 
-def _cells_holding(value_counts: DataFrame, series: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """The cells that hold a wanted rank, with their series' totals. A series of nulls keeps its one cell."""
-    cells = value_counts.groupBy(*series, "cell").agg(
-        F.sum("times").alias("times"),
-        F.sum(F.col("value") * F.col("times")).alias("sum"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    so_far = Window.partitionBy(*series).orderBy("cell")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranks = F.when(F.col("cell").isNotNull(), F.col("times")).otherwise(0)
-    placed = cells.select(
-        *series,
-        "cell",
-        ranks.alias("ranks"),
-        (F.sum(ranks).over(so_far) - ranks).alias("ranks_before"),
-        F.sum(ranks).over(whole).alias("value_count"),
-        F.sum("times").over(whole).alias("row_count"),
-        F.sum("sum").over(whole).alias("sum"),
-        F.min("min").over(whole).alias("min"),
-        F.max("max").over(whole).alias("max"),
-    )
-    wanted = F.col("value_count") == 0
+def _merge_cells_without_rank(
+    counts: DataFrame, series: Sequence[str], percents: Sequence[int], resolution: int
+) -> DataFrame:
+    """Spans from `value` to `last_value`: single values in the cells with a wanted rank, and whole cells otherwise."""
+    # As a struct, a cell equals itself even with nulls in it, so both aggregates and the join share one shuffle.
+    cell = F.struct(*series, magnitude_cell(F.col("value"), resolution).alias("value"))
+    by_cell = counts.withColumn("cell", cell).drop(*series).repartition("cell")
+    cells = by_cell.groupBy("cell").agg(F.sum("weight").alias("weight")).select("*", "cell.*")
+    holds_rank = F.lit(False)
     for percent in percents:
-        wanted |= (_rank(percent) - F.col("ranks_before")).between(1, F.col("ranks"))
-    return placed.where(wanted)
+        holds_rank |= (F.col("last_rank") - _rank(percent)).between(0, F.col("weight") - 1)
+    wanted = _with_ranks(cells, series).where(holds_rank).select("cell", F.lit(True).alias("wanted"))
+    value = F.col("value")
+    return (
+        by_cell.join(wanted, "cell", "left")
+        .groupBy("cell", F.when(F.col("wanted"), value))
+        .agg(
+            F.min(value).alias("value"),
+            F.max(value).alias("last_value"),
+            F.sum(value * F.col("weight")).alias("sum"),
+            F.sum("weight").alias("weight"),
+        )
+        .select(*(f"cell.{name}" for name in series), "value", "last_value", "sum", "weight")
+    )
+
 
+def _description(measure: str, percents: Sequence[int]) -> Column:
+    def own(column: str) -> Column:
+        return F.when(F.col("measure") == measure, F.col(column))
 
-def _description(measure: int, percents: Sequence[int]) -> Column:
-    own = F.col("measure") == measure
     fields = {
-        "sum": F.col("sum"),
-        "mean": F.try_divide("sum", "value_count"),
-        "min": F.col("min"),
-        "max": F.col("max"),
-        **{f"p{percent}": F.when(F.col("last_rank") >= _rank(percent), F.col("value")) for percent in percents},
+        "weight": F.sum(own("weight")),
+        "sum": F.sum(own("sum")),
+        "mean": F.sum(own("sum")) / F.max(own("value_count")),
+        "min": F.min(own("value")),
+        "max": F.max(own("last_value")),
+        **{f"p{percent}": F.min(F.when(F.col("last_rank") >= _rank(percent), own("value"))) for percent in percents},
     }
-    return F.struct(*(F.min(F.when(own, value)).alias(name) for name, value in fields.items()))
+    return F.struct(*(field.alias(name) for name, field in fields.items()))

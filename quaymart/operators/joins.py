@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegralType
 
 from quaymart.functions.numbers import magnitude_cell
 from quaymart.operators.frames import local_frame
+from quaymart.operators.sizes import is_small
 
 # The share of rows that is looked at to find hot keys. It steers how the join is spread, never what it returns.
 _PROBE_FRACTION = 0.01
@@ -42,7 +43,7 @@ def lookup(
     def join(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
         return join_null_safe(left, right, columns, how) if null_safe else left.join(right, columns, how)
 
-    if fits_broadcast(table):
+    if is_small(table):
         return join(rows, F.broadcast(table), key)
 
     hot_keys = _slices_of_hot_keys(rows if keys_like is None else keys_like, key)
@@ -71,7 +72,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     time, that keeps most old rows out of the shuffle.
     """
     (key,) = keys.columns
-    if not fits_broadcast(keys):
+    if not is_small(keys):
         key_range = magnitude_cell(F.col(key), _KEY_RANGE_RESOLUTION)
         ranges = F.broadcast(keys.select(key_range.alias("_range")).distinct())
         rows = rows.join(ranges, key_range.eqNullSafe(F.col("_range")), "left_semi")
@@ -88,19 +89,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return joined.drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a frame with no more rows than its inputs is within `spark.sql.autoBroadcastJoinThreshold`.
-
-    Spark sizes a join as the product of its sides, which rules out even a tiny table once a nation name has been
-    joined on. The size of all its input files is the other bound.
-    """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    input_bytes = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return min(input_bytes, plan.stats().sizeInBytes()) <= limit
-
-
 def _key_hash(frame: DataFrame, key: Sequence[str]) -> Column:
     """A hash of the key that does not depend on the width of its integers."""
     integers = [field.name for field in frame.select(*key).schema if isinstance(field.dataType, IntegralType)]

@@ -3,68 +3,67 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import SKETCH_ACCURACY, approx_median
 from quaymart.functions.dates import delivery_days
 from quaymart.locations import Source, open_lake
-from quaymart.operators.distributions import describe_groups
+from quaymart.operators.distributions import describe_groups, observations
+from quaymart.operators.sketches import merged_sketches, sketch_groups, sketched_percentile
 from quaymart.plans.marts.accounts import located_customers
 from quaymart.plans.marts.lineitems import RETURN_FLAGS
 from quaymart.sources.tables import LINEITEM
 
-PRICE_PERCENTS = [1, 25, 50, 75, 99]
+PRICE_PERCENTS = (1, 25, 50, 75, 99)
 
 
 def approx_line_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate quantiles of the line price over the whole lake and per return flag, in one scan."""
-    flag = F.col("l_returnflag")
-    scopes = F.when(flag.isin(*RETURN_FLAGS), F.array(F.lit("all"), flag)).otherwise(F.array(F.lit("all")))
+    """Estimate quantiles of the line price over the whole lake and per return flag.
+
+    Each price is sketched once, under its flag, and the sketch of the whole lake is merged from those.
+    """
     lines = open_lake(spark, source).read(LINEITEM, "l_returnflag", "l_extendedprice")
-    fractions = [percent / 100 for percent in PRICE_PERCENTS]
+    known_flag = F.when(F.col("l_returnflag").isin(*RETURN_FLAGS), F.col("l_returnflag"))
+    percentiles = (
+        F.struct(F.lit(percent).alias("percentile_no"), "value_count", sketched_percentile(percent).alias("price"))
+        for percent in PRICE_PERCENTS
+    )
     return (
-        _limit_sketches(lines.where(F.isnotnull("l_extendedprice")))
-        .select(F.explode(scopes).alias("flag_scope"), "l_extendedprice")
+        sketch_groups(lines.withColumn("flag", known_flag), ["flag"], "l_extendedprice")
+        .withColumn("flag_scope", F.explode(F.array_compact(F.array("flag", F.lit("all")))))
         .groupBy("flag_scope")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("l_extendedprice", fractions, SKETCH_ACCURACY).alias("prices"),
-        )
-        .select("*", F.explode(F.map_from_arrays(F.lit(PRICE_PERCENTS), "prices")).alias("percentile_no", "price"))
-        .select("flag_scope", "percentile_no", "value_count", "price")
+        .agg(*merged_sketches())
+        .select("flag_scope", F.inline(F.array(*percentiles)))
     )
 
 
 def approx_balance_median_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median customer balance per nation, per region and overall.
 
-    Medians cannot be rolled up from the customers report, so all three levels are sketched from its source rows.
+    The medians of the customers report cannot be rolled up, but sketches of the nations' balances can.
     """
-    customers = located_customers(open_lake(spark, source)).where(F.isnotnull("c_acctbal"))
     level = F.when(F.grouping("r_name") == 1, "total").when(F.grouping("n_name") == 1, "region").otherwise("nation")
-    measures = {"balance_count": F.count, "min_acctbal": F.min, "median_acctbal": approx_median, "max_acctbal": F.max}
     return (
-        _limit_sketches(customers)
+        sketch_groups(located_customers(open_lake(spark, source)), ["r_name", "n_name"], "c_acctbal")
         .rollup("r_name", "n_name")
-        .agg(level.alias("rollup_level"), *(of("c_acctbal").alias(name) for name, of in measures.items()))
-        .select("rollup_level", "r_name", "n_name", *measures)
+        .agg(level.alias("rollup_level"), *merged_sketches())
+        .select(
+            "rollup_level",
+            "r_name",
+            "n_name",
+            F.col("value_count").alias("balance_count"),
+            F.col("least").alias("min_acctbal"),
+            sketched_percentile(50).alias("median_acctbal"),
+            F.col("greatest").alias("max_acctbal"),
+        )
     )
 
 
 def exact_line_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact median price, and the median and 95th percentile of delivery days, per ship mode."""
     lines = open_lake(spark, source).current_values(LINEITEM, "l_shipmode", "l_extendedprice", days=delivery_days())
-    return describe_groups(lines, ["l_shipmode"], measures=["l_extendedprice", "days"], percents=[50, 95]).select(
+    observed = observations(lines, ["l_shipmode"], price=F.col("l_extendedprice"), days=F.col("days"))
+    return describe_groups(observed, ["l_shipmode"], ["price", "days"], percents=[50, 95]).select(
         "l_shipmode",
-        F.col("row_count").alias("line_count"),
-        F.col("l_extendedprice.p50").alias("median_price"),
+        F.col("price.weight").alias("line_count"),
+        F.col("price.p50").alias("median_price"),
         F.col("days.p50").cast("int").alias("median_days"),
         F.col("days.p95").cast("int").alias("p95_days"),
     )
-
-
-def _limit_sketches(rows: DataFrame) -> DataFrame:
-    """Scan in no more tasks than a shuffle has.
-
-    Every scan task yields one sketch per group and a single task merges them, so their number should follow the
-    size of the cluster and not that of the table.
-    """
-    return rows.coalesce(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

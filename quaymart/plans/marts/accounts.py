@@ -5,23 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import approx_median
-from quaymart.operators.joins import join_null_safe
+from quaymart.operators.distributions import describe_groups, observations
 from quaymart.sources.geography import nations_with_regions
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import CUSTOMER, SUPPLIER
 
+CUSTOMER_COLUMNS = ("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
+SUPPLIER_COLUMNS = ("s_suppkey", "s_nationkey", "s_acctbal")
+
 
 def located_customers(lake: Lake) -> DataFrame:
     """Every customer row whose nation and region exist, with their names."""
-    customers = lake.read(CUSTOMER, "c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
-    return customers.join(nations_with_regions(lake, "c_nationkey"), "c_nationkey")
+    return lake.read(CUSTOMER, *CUSTOMER_COLUMNS).join(nations_with_regions(lake, "c_nationkey"), "c_nationkey")
 
 
 def located_suppliers(lake: Lake) -> DataFrame:
     """Every supplier row whose nation and region exist, with their names."""
-    suppliers = lake.read(SUPPLIER, "s_suppkey", "s_nationkey", "s_acctbal")
-    return suppliers.join(nations_with_regions(lake, "s_nationkey"), "s_nationkey")
+    return lake.read(SUPPLIER, *SUPPLIER_COLUMNS).join(nations_with_regions(lake, "s_nationkey"), "s_nationkey")
 
 
 def customers_report(lake: Lake) -> DataFrame:
@@ -37,8 +37,14 @@ def suppliers_report(lake: Lake) -> DataFrame:
 
 
 def _account_statistics(rows: DataFrame, group: Sequence[str], key: str, balance: str, count_name: str) -> DataFrame:
-    # In one aggregate with the distinct count, Spark would build and shuffle a median sketch for every account.
-    accounts = rows.groupBy(*group).agg(F.count_distinct(key).alias(count_name))
-    statistics = {"avg": F.avg, "mean": approx_median, "min": F.min, "max": F.max}
-    balances = rows.groupBy(*group).agg(*(of(balance).alias(f"{name}_acctbal") for name, of in statistics.items()))
-    return join_null_safe(accounts, balances, group).withColumnsRenamed({name: name.upper() for name in group})
+    """An account counts once in its group, but every one of its rows contributes a balance."""
+    accounts = rows.where(F.isnotnull(key)).select(*group, key).distinct()
+    observed = observations(accounts, group, account=None).union(observations(rows, group, balance=F.col(balance)))
+    return describe_groups(observed, group, ["account", "balance"], percents=[50]).select(
+        *(F.col(name).alias(name.upper()) for name in group),
+        F.zeroifnull("account.weight").alias(count_name),
+        F.col("balance.mean").alias("avg_acctbal"),
+        F.col("balance.p50").alias("mean_acctbal"),
+        F.col("balance.min").alias("min_acctbal"),
+        F.col("balance.max").alias("max_acctbal"),
+    )

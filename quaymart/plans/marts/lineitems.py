@@ -1,10 +1,13 @@
 """The lineitems report: one row per order, summarising its lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import approx_median
+from quaymart.functions.aggregates import counted_median
 from quaymart.functions.dates import delivery_days
+from quaymart.operators.distributions import describe_groups, observations
+from quaymart.operators.joins import join_null_safe
+from quaymart.operators.sizes import is_small
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LINEITEM
 
@@ -12,14 +15,31 @@ from quaymart.sources.tables import LINEITEM
 RETURN_FLAGS = ("A", "R", "N")
 LINE_COLUMNS = ("l_orderkey", "l_extendedprice", "l_discount", "l_tax", "l_shipdate", "l_receiptdate", "l_returnflag")
 
+# With no more distinct discounts than this in the lake, an order's median is taken from a count of each.
+_MAX_COUNTED_DISCOUNTS = 1000
+
 
 def lineitems_report(lake: Lake) -> DataFrame:
     """Lines, value, discount, tax, delivery time and return flags of every order."""
-    return summarise_lines(lake.read(LINEITEM, *LINE_COLUMNS))
+    return summarise_lines(lake, lake.read(LINEITEM, *LINE_COLUMNS))
+
 
+def summarise_lines(lake: Lake, lines: DataFrame, *also: Column) -> DataFrame:
+    """The report rows for some or all of a lake's lines, followed by any further aggregates in `also`.
+
+    A business grants few different discounts, and then one shuffle does everything. If the lake turns out to hold
+    many, the medians take a pass of their own in which no order's discounts meet in one task.
+    """
+    if _has_few_discounts(lake):
+        return order_summaries(lines, counted_median("l_discount"), *also)
+    discounts = observations(lines, ["l_orderkey"], discount=F.col("l_discount"))
+    medians = describe_groups(discounts, ["l_orderkey"], ["discount"], percents=[50])
+    summaries = join_null_safe(order_summaries(lines, F.lit(None), *also), medians, ["l_orderkey"])
+    return summaries.withColumn("mean_discount", F.col("discount.p50")).drop("discount")
 
-def summarise_lines(lines: DataFrame) -> DataFrame:
-    """The report rows for a table or a stream of order lines. Lines without an order key form one group.
+
+def order_summaries(lines: DataFrame, median_discount: Column, *also: Column) -> DataFrame:
+    """Aggregate a table or a stream of lines per order. Lines without an order key form one group.
 
     Every measure is mergeable, so even the largest order leaves each task as a single partial row.
     """
@@ -29,9 +49,17 @@ def summarise_lines(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("count"),
             F.sum("l_extendedprice").alias("sum_extendprice"),
-            approx_median("l_discount").alias("mean_discount"),
+            median_discount.alias("mean_discount"),
             F.avg("l_tax").alias("mean_tax"),
             F.avg("days").alias("delivery_days"),
             *(F.count_if(F.col("l_returnflag") == flag).alias(f"{flag}_return_flags") for flag in RETURN_FLAGS),
+            *also,
         )
     )
+
+
+def _has_few_discounts(lake: Lake) -> bool:
+    discounts = lake.read(LINEITEM, "l_discount")
+    if is_small(discounts):
+        return True
+    return discounts.agg(F.approx_count_distinct("l_discount", 0.1)).first()[0] <= _MAX_COUNTED_DISCOUNTS

@@ -1,13 +1,14 @@
 """The parts report: offers, sizes, prices and costs per supplier nation, part type and container.
 
-Its unit is a combination of an offer, a row of its part and a row of its supplier, not a distinct part. Rows that
-agree in everything the report reads are counted first and joined once, with the product of the counts as weight.
+Its unit is a combination of an offer, a row of its part and a row of its supplier, not a distinct part. The
+combinations are counted and never formed, because a part with many versions and many offers has their product.
+Instead, each offer is weighed by the part rows it would meet, and each part row by the offers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.distributions import describe_groups
+from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.joins import lookup
 from quaymart.sources.geography import nations
 from quaymart.sources.lake import Lake
@@ -16,11 +17,54 @@ from quaymart.sources.tables import PART, PARTSUPP, SUPPLIER
 PART_COLUMNS = ("p_partkey", "p_type", "p_container", "p_size", "p_retailprice")
 OFFER_COLUMNS = ("ps_partkey", "ps_suppkey", "ps_supplycost")
 
+_GROUP = ("n_name", "p_type", "p_container")
 # The report has thousands of groups, so fewer and wider cells per group serve it best.
-_MEDIAN_RESOLUTION = 64
+_MEDIAN_RESOLUTION = 128
 
 
-def supplier_weights(lake: Lake) -> DataFrame:
+def parts_report(lake: Lake) -> DataFrame:
+    """The report over a lake. Offers without a part, a supplier or that supplier's nation drop out."""
+    described = describe_groups(_weighted_values(lake), _GROUP, ["size", "price", "cost"], [50], _MEDIAN_RESOLUTION)
+    return described.select(
+        *(F.col(name).alias(name.upper()) for name in _GROUP),
+        F.col("price.weight").alias("parts_count"),
+        F.col("price.mean").alias("avg_retailprice"),
+        F.col("size.weight").alias("size"),
+        F.col("price.p50").alias("mean_retailprice"),
+        F.col("price.min").alias("min_retailprice"),
+        F.col("price.max").alias("max_retailprice"),
+        F.col("cost.mean").alias("avg_supplycost"),
+        F.col("cost.p50").alias("mean_supplycost"),
+        F.col("cost.min").alias("min_supplycost"),
+        F.col("cost.max").alias("max_supplycost"),
+    )
+
+
+def _weighted_values(lake: Lake) -> DataFrame:
+    """Costs and prices with the number of combinations that have them. Sizes are only summed, as weights."""
+    parts = lake.read(PART, *PART_COLUMNS)
+    offers = lake.read(PARTSUPP, *OFFER_COLUMNS).withColumnRenamed("ps_partkey", "p_partkey")
+    located = lookup(offers, _supplier_weights(lake), "ps_suppkey")
+
+    kinds = parts.groupBy("p_partkey", "p_type", "p_container").agg(F.count("*").alias("part_rows"))
+    costs = observations(
+        lookup(located, kinds, "p_partkey", keys_like=offers),
+        _GROUP,
+        weights={"cost": F.col("supplier_rows") * F.col("part_rows")},
+        cost=F.col("ps_supplycost"),
+    )
+    origins = located.groupBy("p_partkey", "n_name").agg(F.sum("supplier_rows").alias("offers"))
+    prices_and_sizes = observations(
+        lookup(parts, origins, "p_partkey"),
+        _GROUP,
+        weights={"price": F.col("offers"), "size": F.col("offers") * F.col("p_size")},
+        price=F.col("p_retailprice"),
+        size=None,
+    )
+    return costs.union(prices_and_sizes)
+
+
+def _supplier_weights(lake: Lake) -> DataFrame:
     """`supplier_rows` per `ps_suppkey` and `n_name`, over the supplier rows that have a known nation."""
     return (
         lake.read(SUPPLIER, "s_suppkey", "s_nationkey")
@@ -28,39 +72,3 @@ def supplier_weights(lake: Lake) -> DataFrame:
         .groupBy(F.col("s_suppkey").alias("ps_suppkey"), "n_name")
         .agg(F.count("*").alias("supplier_rows"))
     )
-
-
-def weighted_offers(lake: Lake) -> DataFrame:
-    """Offers with their part's columns and their supplier's nation; `combinations` is what each row stands for."""
-    offers = lake.read(PARTSUPP, *OFFER_COLUMNS)
-    parts = lake.read(PART, *PART_COLUMNS).groupBy(*PART_COLUMNS).agg(F.count("*").alias("part_rows"))
-    located = lookup(offers, supplier_weights(lake), "ps_suppkey")
-    described = lookup(located, parts.withColumnRenamed("p_partkey", "ps_partkey"), "ps_partkey", keys_like=offers)
-    return described.withColumn("combinations", F.col("supplier_rows") * F.col("part_rows"))
-
-
-def parts_report(lake: Lake) -> DataFrame:
-    """The report over a lake. Spark's median sketch takes no weights, so these medians are computed exactly."""
-    group = ("n_name", "p_type", "p_container")
-    described = describe_groups(
-        weighted_offers(lake),
-        group,
-        measures=("p_size", "p_retailprice", "ps_supplycost"),
-        percents=(50,),
-        weight="combinations",
-        resolution=_MEDIAN_RESOLUTION,
-    )
-    price, cost = F.col("p_retailprice"), F.col("ps_supplycost")
-    return described.select(
-        *(F.col(name).alias(name.upper()) for name in group),
-        F.col("row_count").alias("parts_count"),
-        price["mean"].alias("avg_retailprice"),
-        F.col("p_size.sum").cast("bigint").alias("size"),
-        price["p50"].alias("mean_retailprice"),
-        price["min"].alias("min_retailprice"),
-        price["max"].alias("max_retailprice"),
-        cost["mean"].alias("avg_supplycost"),
-        cost["p50"].alias("mean_supplycost"),
-        cost["min"].alias("min_supplycost"),
-        cost["max"].alias("max_supplycost"),
-    )

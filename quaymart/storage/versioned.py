@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymart.operators.frames import local_frame, union_all
-from quaymart.operators.joins import fits_broadcast, join_null_safe
+from quaymart.operators.joins import join_null_safe
+from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import latest_rows
 from quaymart.storage import files
 
@@ -68,7 +69,7 @@ class VersionedTable:
         if not changes:
             return snapshot.select(self.schema.names)
         changed_keys = union_all(changes).select(self.key)
-        if not fits_broadcast(changed_keys):
+        if not is_small(changed_keys):
             return self._combined([snapshot, *changes])
         untouched, touched = (
             join_null_safe(snapshot, F.broadcast(changed_keys), self.key, how) for how in ("left_anti", "left_semi")
