@@ -1,16 +1,20 @@
 """Aggregate expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def counted_median(column: str) -> Column:
-    """The value at rank ceil(n/2), from a count per distinct value. Only for columns known to have few of those.
+def median_among(column: str, ascending_values: Sequence[float]) -> Column:
+    """The value at rank ceil(n/2) of a column that holds only the given values and nulls.
 
-    The counts merge in linear time. The summaries of `percentile_approx` do not: they grow with every merge, so a
-    group that a few hundred tasks contribute to already holds up its reducer for minutes.
+    It keeps one counter per value, so it runs in Spark's generated hash aggregate. Spark's own percentiles keep an
+    object per group, and make every task sort its rows as soon as it has seen more than a few groups.
     """
-    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {column})")
+    values = (f"double('{value!r}')" for value in ascending_values)
+    reached = (f"WHEN 2 * count_if({column} <= {value}) >= count({column}) THEN {value}" for value in values)
+    return F.expr(f"CASE WHEN count({column}) = 0 THEN double(NULL) {' '.join(reached)} END")
 
 
 def total(counts: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""The five reports in DuckDB SQL. Medians are exact here, as the sketches are below 5,000 values."""
+"""The five reports in DuckDB SQL."""
 
 from quaymart.plans.marts.declarations import MARTS
 from quaymart.sources.expected_sql import DATED_LINES

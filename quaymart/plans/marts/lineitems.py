@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import counted_median
+from quaymart.functions.aggregates import median_among
 from quaymart.functions.dates import delivery_days
 from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.joins import join_null_safe
-from quaymart.operators.sizes import is_small
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LINEITEM
 
@@ -15,8 +14,8 @@ from quaymart.sources.tables import LINEITEM
 RETURN_FLAGS = ("A", "R", "N")
 LINE_COLUMNS = ("l_orderkey", "l_extendedprice", "l_discount", "l_tax", "l_shipdate", "l_receiptdate", "l_returnflag")
 
-# With no more distinct discounts than this in the lake, an order's median is taken from a count of each.
-_MAX_COUNTED_DISCOUNTS = 1000
+# Every distinct discount costs each order a counter, which stops paying off at about this many.
+_MAX_COUNTED_DISCOUNTS = 64
 
 
 def lineitems_report(lake: Lake) -> DataFrame:
@@ -24,24 +23,24 @@ def lineitems_report(lake: Lake) -> DataFrame:
     return summarise_lines(lake, lake.read(LINEITEM, *LINE_COLUMNS))
 
 
-def summarise_lines(lake: Lake, lines: DataFrame, *also: Column) -> DataFrame:
-    """The report rows for some or all of a lake's lines, followed by any further aggregates in `also`.
+def summarise_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """The report rows for some or all of a lake's lines, with exact medians.
 
-    A business grants few different discounts, and then one shuffle does everything. If the lake turns out to hold
-    many, the medians take a pass of their own in which no order's discounts meet in one task.
+    A business grants few different discounts, and then one aggregate does everything. If the lake turns out to
+    hold many, the medians take a pass of their own.
     """
-    if _has_few_discounts(lake):
-        return order_summaries(lines, counted_median("l_discount"), *also)
-    discounts = observations(lines, ["l_orderkey"], discount=F.col("l_discount"))
-    medians = describe_groups(discounts, ["l_orderkey"], ["discount"], percents=[50])
-    summaries = join_null_safe(order_summaries(lines, F.lit(None), *also), medians, ["l_orderkey"])
-    return summaries.withColumn("mean_discount", F.col("discount.p50")).drop("discount")
+    granted = lake.read(LINEITEM, "l_discount").dropna().distinct().orderBy("l_discount")
+    discounts = [row.l_discount for row in granted.take(_MAX_COUNTED_DISCOUNTS + 1)]
+    if len(discounts) <= _MAX_COUNTED_DISCOUNTS:
+        return order_summaries(lines, median_among("l_discount", discounts))
+    return with_median_discounts(order_summaries(lines, F.lit(None)), lines)
 
 
 def order_summaries(lines: DataFrame, median_discount: Column, *also: Column) -> DataFrame:
-    """Aggregate a table or a stream of lines per order. Lines without an order key form one group.
+    """The report's columns and the aggregates in `also`, per order of a table or a stream of lines.
 
-    Every measure is mergeable, so even the largest order leaves each task as a single partial row.
+    Lines without an order key form one group. Every measure is mergeable, so even the largest order leaves each
+    task as a single partial row.
     """
     return (
         lines.withColumn("days", delivery_days())
@@ -58,8 +57,12 @@ def order_summaries(lines: DataFrame, median_discount: Column, *also: Column) ->
     )
 
 
-def _has_few_discounts(lake: Lake) -> bool:
-    discounts = lake.read(LINEITEM, "l_discount")
-    if is_small(discounts):
-        return True
-    return discounts.agg(F.approx_count_distinct("l_discount", 0.1)).first()[0] <= _MAX_COUNTED_DISCOUNTS
+def with_median_discounts(summaries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Replace `mean_discount` for the orders in `lines`, without gathering any order's discounts in one task."""
+    discounts = observations(lines, ["l_orderkey"], discount=F.col("l_discount"))
+    medians = describe_groups(discounts, ["l_orderkey"], ["discount"], percents=[50])
+    return (
+        join_null_safe(summaries, medians.select("l_orderkey", "discount.p50"), ["l_orderkey"], "left")
+        .withColumn("mean_discount", F.coalesce("p50", "mean_discount"))
+        .drop("p50")
+    )

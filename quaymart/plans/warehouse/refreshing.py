@@ -50,7 +50,7 @@ def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target
         store_lineitems_report(lake, warehouse)
     else:
         lines = rows_with_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched)
-        report.upsert(LINEITEMS_MART.check_columns(summarise_lines(lines)))
+        report.upsert(LINEITEMS_MART.check_columns(summarise_lines(lake, lines)))
     marks = touched.withColumn("refreshed", F.lit(True))
     return join_null_safe(report.read(), marks, ["l_orderkey"], "left").fillna({"refreshed": False})
 

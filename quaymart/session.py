@@ -1,5 +1,6 @@
 """The Spark session of the command line."""
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -11,6 +12,11 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job has its application to itself, so all its queries and batches can share the code that Spark compiles.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line behind every column expression takes longer than building the plans does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -19,9 +25,6 @@ def start_session(job_name: str) -> SparkSession:
 
     The master, the metastore, storage endpoints and credentials all come from the deployment.
     """
-    spark = SparkSession.builder.appName(f"quaymart {job_name}").getOrCreate()
-    deployed = spark.sparkContext.getConf()
-    for name, value in DEFAULTS.items():
-        if not deployed.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    deployed = SparkContext.getOrCreate(SparkConf().setAppName(f"quaymart {job_name}")).getConf()
+    unset = {name: value for name, value in DEFAULTS.items() if not deployed.contains(name)}
+    return SparkSession.builder.config(map=unset).getOrCreate()

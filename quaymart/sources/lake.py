@@ -21,7 +21,7 @@ class Lake:
 
     `layout` gives a table's path under `root`, and `locations` maps table names to URIs that lie elsewhere.
     A table's files are listed when it is first read, so all steps of a job see the same rows while more land.
-    Open a new `Lake` to see those.
+    `relisted` gives a lake that sees those too.
     """
 
     spark: SparkSession
@@ -36,9 +36,13 @@ class Lake:
         layout = PLAIN_LAYOUT if table is LANDING_RECORDS and self.layout == RAW_LAYOUT else self.layout
         return self.locations.get(table.name) or files.child(self.root, layout.format(table=table.name))
 
+    def relisted(self) -> "Lake":
+        """The same lake with its files listed anew."""
+        return replace(self, _listed={})
+
     def with_locations(self, **locations: str) -> "Lake":
         """The same lake with some tables taken from other URIs, and its files listed anew."""
-        return replace(self, locations={**self.locations, **locations}, _listed={})
+        return replace(self.relisted(), locations={**self.locations, **locations})
 
     def landed(
         self, *, since: date | None = None, before: date | None = None, tables: Sequence[Table] = GROWING_TABLES

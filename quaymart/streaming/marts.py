@@ -1,19 +1,23 @@
 """The orders and lineitems reports, kept current with the same transformations that build them in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
+from quaymart.operators.joins import rows_with_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
-from quaymart.plans.marts.lineitems import LINE_COLUMNS, summarise_lines
+from quaymart.plans.marts.lineitems import LINE_COLUMNS, order_summaries, with_median_discounts
 from quaymart.plans.marts.orders import ORDER_COLUMNS, add_totals, customer_weights, order_totals, report_from_totals
 from quaymart.sources.tables import LINEITEM, ORDERS
 from quaymart.storage import files
 from quaymart.storage.versioned import VersionedTable
-from quaymart.streaming.running import CATCH_UP, Pace, run_queries, upserting_into
+from quaymart.streaming.running import CATCH_UP, Pace, run_queries
 
 
-def stream_mart_orders(spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_mart_orders(
+    spark: SparkSession, source: Source, target: Target = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the orders report current while order files land, against fixed customer and nation tables.
 
     Each batch is totalled on its own and added to the stored report. Unlike a join inside the stream, this lets a
@@ -38,13 +42,36 @@ def stream_mart_lineitems(
 ) -> DataFrame:
     """Keep the per-order lineitems report current while line files land, even years apart.
 
-    The query's state holds each order's running totals and median sketch. A batch reads and upserts only the
-    orders it touches.
+    The query's state holds each order's running totals and a count per discount, so a batch reads and upserts only
+    the orders it touches. Discounts that are no round number are not counted, which bounds an order's state; the
+    rare order that has one takes its median from its lines in the lake.
     """
     lake, warehouse = open_locations(spark, source, target)
     folder = warehouse.folder("streams", "lineitems_report")
     report = VersionedTable(spark, files.child(folder, "report"), LINEITEMS_MART.ddl, ["L_ORDERKEY"])
-    lines = LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS)
-    changed_orders = LINEITEMS_MART.check_columns(summarise_lines(lines)).writeStream.outputMode("update")
-    run_queries(folder, pace, report=changed_orders.foreachBatch(upserting_into(report)))
+
+    def upsert_batch(changed: DataFrame, batch_id: int) -> None:
+        summaries = changed.persist()
+        try:
+            uncounted = changed.where("has_uncounted").select("l_orderkey")
+            if uncounted.count():
+                landed = lake.relisted().read(LINEITEM, "l_orderkey", "l_discount")
+                summaries = with_median_discounts(changed, rows_with_keys(landed, uncounted))
+            report.upsert(LINEITEMS_MART.check_columns(summaries.drop("has_uncounted")), batch_id)
+        finally:
+            changed.unpersist()
+
+    orders = _running_summaries(LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS))
+    run_queries(folder, pace, report=orders.writeStream.outputMode("update").foreachBatch(upsert_batch))
     return report.read()
+
+
+def _running_summaries(lines: DataFrame) -> DataFrame:
+    """Order summaries whose median covers the round discounts: whole thousandths from 0 to 100."""
+    discount = F.col("l_discount")
+    is_round = discount.between(0, 100) & (F.rint(discount * 1000) / 1000 == discount)
+    return order_summaries(
+        lines.withColumn("round_discount", F.when(is_round, discount)),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round_discount)"),
+        F.bool_or(~is_round).alias("has_uncounted"),
+    )

@@ -19,9 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
+        # The tests run many plans once each, so the optimising compiler would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -73,7 +73,7 @@ def reopened(spark, target) -> Warehouse:
     return Warehouse(spark, str(target), f"test_{uuid.uuid4().hex}")
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def setting(spark):
     """A context manager that changes one session setting."""
 

@@ -17,6 +17,7 @@ from quaymart.plans.reports import expected_sql as reports_sql
 from quaymart.plans.reports import fulfilment, nations, order_trends, restatement, supply
 from quaymart.plans.warehouse import detail_tables, loading, rehearsals
 from quaymart.plans.warehouse import expected_sql as warehouse_sql
+from tests.ahead import check_ahead
 from tests.comparing import assert_matches_sql
 
 EXPECTED = {
@@ -79,17 +80,36 @@ EXPECTED = {
 every_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 
 
+def compare_on(spark, request, lake: str) -> dict:
+    return check_ahead(spark, request, "job", lambda job: assert_matches_sql(job(spark, lake), EXPECTED[job], lake))
+
+
+@pytest.fixture(scope="module")
+def on_the_sample_lake(spark, request, sample_lake) -> dict:
+    return compare_on(spark, request, sample_lake)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(spark, request, setting, awkward_lake) -> dict:
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return compare_on(spark, request, awkward_lake)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, empty_lake) -> dict:
+    return compare_on(spark, request, empty_lake)
+
+
 @every_job
-def test_on_the_sample_lake(spark, sample_lake, job):
-    assert_matches_sql(job(spark, sample_lake), EXPECTED[job], sample_lake)
+def test_on_the_sample_lake(on_the_sample_lake, job):
+    on_the_sample_lake[job].result()
 
 
 @every_job
-@pytest.mark.usefixtures("no_broadcast")
-def test_on_awkward_rows_with_shuffled_joins(spark, awkward_lake, job):
-    assert_matches_sql(job(spark, awkward_lake), EXPECTED[job], awkward_lake)
+def test_on_awkward_rows_with_shuffled_joins(on_awkward_rows, job):
+    on_awkward_rows[job].result()
 
 
 @every_job
-def test_on_empty_tables(spark, empty_lake, job):
-    assert_matches_sql(job(spark, empty_lake), EXPECTED[job], empty_lake)
+def test_on_empty_tables(on_empty_tables, job):
+    on_empty_tables[job].result()

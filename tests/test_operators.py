@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from quaymart.operators.clipping import clipped_rows
 from quaymart.operators.components import connected_components
-from quaymart.operators.distributions import describe_groups
+from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.frames import local_frame
 from quaymart.operators.frequent import frequent_values
-from quaymart.operators.joins import fits_broadcast, lookup, rows_with_keys
+from quaymart.operators.joins import lookup, rows_with_keys
 from quaymart.operators.periods import change_periods
+from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import current_rows
 from tests.comparing import assert_same_rows
 from tests.lakes import START
@@ -51,9 +52,9 @@ def test_lookup_spreads_hot_keys_over_the_tasks(spark, skewed, setting):
 
 def test_only_tables_within_the_limit_are_broadcast(spark, sample_lake, setting):
     orders = spark.read.parquet(f"{sample_lake}/raw_orders.parquet")
-    assert fits_broadcast(orders)
+    assert is_small(orders)
     with setting("spark.sql.autoBroadcastJoinThreshold", "1k"):
-        assert not fits_broadcast(orders)
+        assert not is_small(orders)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -69,8 +70,9 @@ def test_current_rows_take_the_whole_latest_row(spark, data_type, old, new):
     assert_same_rows(current_rows(frame, ["a", "b"], "version").collect(), [(1, 1, None, 2), (1, 2, new, 5)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 @pytest.mark.parametrize("resolution", [1, 4096])
-def test_weighted_percentiles_are_exact(spark, resolution):
+def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_limit):
     rng = random.Random(1)
     special = [None, 0.0, -0.0, 5.0, 5.0, -1e-9, 1e15]
     rows = [
@@ -93,8 +95,10 @@ def test_weighted_percentiles_are_exact(spark, resolution):
             expected.append((group, len(everything), *[None] * 8))
 
     frame = local_frame(spark, rows, "name string, price double, weight bigint")
-    described = describe_groups(frame, ["name"], ["price"], percents, weight="weight", resolution=resolution)
-    assert_same_rows(described.select("name", "row_count", "price.*").collect(), expected)
+    observed = observations(frame, ["name"], weights={"price": F.col("weight")}, price=F.col("price"))
+    with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        described = describe_groups(observed, ["name"], ["price"], percents, resolution)
+        assert_same_rows(described.select("name", "price.*").collect(), expected)
 
 
 def test_periods_run_across_and_within_hours(spark):
