@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.jobs import JOBS
-from quaymart.session import start_session
+from quaymart.plans.processed.cleaning import processed_lake
+from quaymart.session import shuffle_settings, start_session
 from quaymart.sources.lake import RAW_LAYOUT, Lake
-from quaymart.sources.tables import LANDING_RECORDS, RAW_TABLES
+from quaymart.sources.tables import ALL_TABLES
 from quaymart.storage import files
 from quaymart.storage.warehouse import DEFAULT_SCHEMA, Warehouse
 from quaymart.streaming.running import CATCH_UP, Pace
@@ -31,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if arguments.output:
             result.write.parquet(arguments.output)
         else:
-            result.show(_SHOWN_ROWS, truncate=40)
+            result.show(_SHOWN_ROWS, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,41 +46,59 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(job=job)
-        _add_arguments(command, job)
+        command.set_defaults(job=job, processed=None)
+        _add_shared_arguments(command, job)
+        _add_own_options(command, job)
     return parser
 
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen job with the parsed arguments."""
     options = {option.name: getattr(arguments, option.name) for option in _own_options(arguments.job)}
+    if "source" in arguments:
+        options["source"] = lake = _chosen_lake(spark, arguments)
+        for name, value in shuffle_settings(spark, lake.largest_table_bytes()).items():
+            spark.conf.set(name, value)
     if "target" in arguments:
         options["target"] = Warehouse(spark, arguments.target, arguments.schema)
     if "every" in arguments:
         options["pace"] = Pace(arguments.files_per_batch, arguments.every)
-    return arguments.job(spark, Lake(spark, arguments.source, arguments.layout, dict(arguments.table)), **options)
+    return arguments.job(spark, **options)
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+def _chosen_lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
+    lake = Lake(spark, arguments.source, arguments.layout)
+    if arguments.processed:
+        lake = processed_lake(lake, Warehouse(spark, arguments.processed))
+    return lake.with_locations(**dict(arguments.table))
+
+
+def _add_shared_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     add = command.add_argument
     parameters = inspect.signature(job).parameters
-    add("--source", required=True, metavar="URI", help="root folder of the lake")
-    add("--layout", default=RAW_LAYOUT, help="path of a table under the source (default: %(default)s)")
-    add("--table", action="append", default=[], type=_table_location, metavar="NAME=URI", help="a table kept elsewhere")
+    if "source" in parameters:
+        add("--source", required=True, metavar="URI", help="root folder of the lake")
+        add("--layout", default=RAW_LAYOUT, help="path of a table under the source (default: %(default)s)")
+        add("--table", action="append", default=[], type=_table_location, metavar="NAME=URI", help="a table elsewhere")
+    if "source" in parameters and "pace" not in parameters:
+        add("--processed", metavar="URI", help="read the growing tables from this warehouse's processed layer")
     if "target" in parameters:
         add("--target", required=True, metavar="URI", help="root folder of the warehouse")
         add("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the external tables (default: %(default)s)")
     if "pace" in parameters:
         add("--every", metavar="INTERVAL", help="keep running, with a batch every so often, such as '5 minutes'")
         add("--files-per-batch", type=int, default=CATCH_UP.files_per_batch, metavar="N", help="default: %(default)s")
+    add("--output", metavar="URI", help="write the result to this new Parquet folder instead of showing its first rows")
+
+
+def _add_own_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for option in _own_options(job):
         flag = "--" + option.name.replace("_", "-")
         parse, form = (date.fromisoformat, "YYYY-MM-DD") if option.annotation is date else (option.annotation, None)
         if option.default is option.empty:
-            add(flag, type=parse, metavar=form, required=True)
+            command.add_argument(flag, type=parse, metavar=form, required=True)
         else:
-            add(flag, type=parse, metavar=form, default=option.default, help="default: %(default)s")
-    add("--output", metavar="URI", help="write the result to this new Parquet folder instead of showing its first rows")
+            command.add_argument(flag, type=parse, metavar=form, default=option.default, help="default: %(default)s")
 
 
 def _own_options(job: Callable) -> list[inspect.Parameter]:
@@ -89,7 +108,7 @@ def _own_options(job: Callable) -> list[inspect.Parameter]:
 
 def _table_location(text: str) -> tuple[str, str]:
     name, _, uri = text.partition("=")
-    names = [table.name for table in (*RAW_TABLES, LANDING_RECORDS)]
+    names = [table.name for table in ALL_TABLES]
     if name not in names or not uri:
         raise argparse.ArgumentTypeError(f"expected NAME=URI, with NAME one of {', '.join(names)}")
     return name, uri

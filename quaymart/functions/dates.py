@@ -1,5 +1,7 @@
 """Days and months."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ def parse_day(text: Column) -> Column:
     """
     plain = (
         (F.octet_length(text) == 10)
+        & (text >= "1")
         & (F.instr(text, "-") == 5)
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
-        & ~text.startswith("0000")
+        & F.contains(F.lit(digits), F.substring(text, 10, 1))
     )
     return F.when(plain | text.rlike(_DATE_TEXT), F.try_to_date(text))
 

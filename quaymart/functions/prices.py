@@ -1,4 +1,4 @@
-"""What an order line is worth. A missing discount or tax counts as none; a missing price gives null."""
+"""Amounts of money. A missing discount or tax counts as none; a missing price gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def net_price() -> Column:
 def gross_price() -> Column:
     """The line's price after discount and tax."""
     return net_price() * (1 + F.zeroifnull("l_tax"))
+
+
+def cents(amount: str) -> Column:
+    """An amount of money in whole cents, whose sums do not depend on the order of addition."""
+    return F.rint(F.col(amount) * 100)

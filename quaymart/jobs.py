@@ -2,9 +2,9 @@
 
 from quaymart.plans.estimates import buyers, heavy_keys, quantiles
 from quaymart.plans.marts import jobs as marts
-from quaymart.plans.marts import release, run
+from quaymart.plans.marts import preview, release, run
 from quaymart.plans.models import delivery_days, order_forecast, return_risk
-from quaymart.plans.processed import cleaning, ingest
+from quaymart.plans.processed import cleaning, deliveries, ingest
 from quaymart.plans.quality import (
     keys,
     landing,
@@ -16,8 +16,8 @@ from quaymart.plans.quality import (
     values,
     volumes,
 )
-from quaymart.plans.reports import fulfilment, nations, order_trends, restatement, supply
-from quaymart.plans.warehouse import detail_tables, loading, merging, refreshing, rehearsals, upserts
+from quaymart.plans.reports import customers, fulfilment, nations, order_trends, restatement, stock, supply
+from quaymart.plans.warehouse import detail_tables, housekeeping, loading, merging, refreshing, rehearsals, upserts
 from quaymart.streaming import current_rows, daily_counts, order_matching
 from quaymart.streaming import marts as streaming_marts
 
@@ -31,7 +31,9 @@ JOBS = (
     marts.mart_suppliers,
     marts.mart_parts,
     marts.publish_external_tables,
+    preview.preview_release,
     release.release_marts,
+    release.switch_release,
     release.replace_marts_under_readers,
     # Validation and reconciliation
     structure.validate_raw_structure,
@@ -51,6 +53,7 @@ JOBS = (
     ingest.land_text_files,
     ingest.ingest_order_files,
     ingest.ingest_lineitem_files,
+    deliveries.load_deliveries,
     cleaning.processed_customer,
     cleaning.processed_orders,
     cleaning.processed_lineitem,
@@ -66,6 +69,7 @@ JOBS = (
     refreshing.refresh_orders_report,
     detail_tables.load_order_line_fact,
     detail_tables.load_customer_history,
+    housekeeping.list_obsolete_folders,
     rehearsals.rehearse_reload,
     rehearsals.rehearse_merge,
     rehearsals.rehearse_upserts,
@@ -78,8 +82,10 @@ JOBS = (
     nations.nation_scorecard,
     nations.top_orders_by_nation,
     nations.trade_flows,
+    customers.customer_order_report,
+    customers.customer_value_classes,
+    customers.customer_cohorts,
     fulfilment.fulfilment_by_month,
-    fulfilment.customer_order_report,
     fulfilment.open_order_backlog,
     fulfilment.returns_by_part_type,
     supply.cheapest_supply_nation,
@@ -87,6 +93,8 @@ JOBS = (
     supply.part_sourcing_report,
     supply.supply_margin_report,
     supply.supplier_pools,
+    stock.stock_cover_by_offer,
+    stock.goods_in_transit_by_day,
     # Estimates and models
     quantiles.exact_line_percentiles,
     quantiles.approx_line_price_quantiles,

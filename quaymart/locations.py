@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from quaymart.sources.lake import Lake
-from quaymart.sources.tables import LANDING_RECORDS, RAW_TABLES
+from quaymart.sources.tables import ALL_TABLES
 from quaymart.storage import files
 from quaymart.storage.warehouse import Warehouse
 
@@ -16,16 +16,22 @@ def open_lake(spark: SparkSession, source: Source) -> Lake:
     return source if isinstance(source, Lake) else Lake(spark, str(source))
 
 
+def open_warehouse(spark: SparkSession, target: str | Warehouse) -> Warehouse:
+    """A URI stands for a warehouse with the default schema."""
+    return target if isinstance(target, Warehouse) else Warehouse(spark, str(target))
+
+
 def open_locations(spark: SparkSession, source: Source, target: Target) -> tuple[Lake, Warehouse]:
     """Open both ends of a job. Without a target, results go to a new scratch warehouse.
 
-    Jobs replace folders under their target, so a target that overlaps a source table is refused.
+    Jobs replace folders under their target, so a target that overlaps a source table is refused. Only the
+    processed layer may be read from inside the target.
     """
     lake = open_lake(spark, source)
     if target is None:
         return lake, Warehouse.scratch(spark)
-    warehouse = target if isinstance(target, Warehouse) else Warehouse(spark, str(target))
-    for table in (*RAW_TABLES, LANDING_RECORDS):
-        if files.overlap(spark, lake.location(table), warehouse.root):
+    warehouse = open_warehouse(spark, target)
+    for table in ALL_TABLES:
+        if not lake.is_cleaned(table) and files.overlap(spark, lake.location(table), warehouse.root):
             raise ValueError(f"target {warehouse.root} overlaps the source {lake.location(table)}")
     return lake, warehouse

@@ -5,18 +5,17 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import FractionalType, IntegralType
 
-from quaymart.functions.numbers import magnitude_cell
 from quaymart.operators.frames import local_frame
-from quaymart.operators.sizes import is_small
+from quaymart.operators.sizes import is_small, shuffle_partitions
 
 # The share of rows that is looked at to find hot keys. It steers how the join is spread, never what it returns.
 _PROBE_FRACTION = 0.01
 # A hot key is cut into slices of about a quarter of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
-# Gives at most 90,000 ranges of integer keys.
-_KEY_RANGE_RESOLUTION = 1024
+# The most 64-bit words that a bitmap of keys is broadcast in: 268 million bits.
+_BITMAP_WORDS = 1 << 22
 
 
 def lookup(
@@ -52,31 +51,27 @@ def lookup(
 
     # At most two entries per shuffle partition, whatever the size of the data.
     slice_counts = F.broadcast(local_frame(rows.sparkSession, hot_keys, "_key_hash bigint, _slices int"))
-    slices = F.coalesce("_slices", F.lit(1))
 
     def sliced(frame: DataFrame, slice_number: Column) -> DataFrame:
         marked = frame.join(slice_counts, _key_hash(frame, key) == F.col("_key_hash"), "left")
         return marked.select(*frame.columns, slice_number.alias("_slice"))
 
-    # A recomputed partition holds the same rows, so a retried task deals them out as before. The partition
-    # number separates exact copies, which their values alone would not.
-    dealt = sliced(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), slices))
-    repeated = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = sliced(rows, F.zeroifnull(F.pmod(_repeatable_draw(rows), "_slices")))
+    repeated = sliced(table, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_slices") - 1))))
     return join(dealt, repeated, [*key, "_slice"]).drop("_slice")
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose value in the one integer column of `keys` is among those keys; null matches null.
+def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Narrow `rows` down, without shuffling them, to those that may have one of `keys`; null matches null.
 
-    When the keys are too many to broadcast, the ranges that they lie in are broadcast instead. Where keys grow with
-    time, that keeps most old rows out of the shuffle.
+    However many the keys are, they are hashed into a bitmap of bounded size, and that is broadcast. No row with
+    one of the keys is lost. Of the other rows, about 0.4% per million keys stay as well.
     """
-    (key,) = keys.columns
-    if not is_small(keys):
-        key_range = magnitude_cell(F.col(key), _KEY_RANGE_RESOLUTION)
-        ranges = F.broadcast(keys.select(key_range.alias("_range")).distinct())
-        rows = rows.join(ranges, key_range.eqNullSafe(F.col("_range")), "left_semi")
-    return lookup(rows, keys, key, "left_semi", null_safe=True)
+    key_hash = _key_hash(keys, keys.columns)
+    word, bit = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), F.pmod(key_hash, 64).cast("int")
+    set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = keys.groupBy(word.alias("_word")).agg(set_bits.alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -95,9 +90,19 @@ def _key_hash(frame: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast("bigint") if name in integers else name for name in key))
 
 
+def _repeatable_draw(rows: DataFrame) -> Column:
+    """An arbitrary number per row that comes out the same when a lost task is run again.
+
+    A recomputed partition holds the same rows, though its sums may differ in their last bits, so fractions take no
+    part. The partition number separates exact copies, which their values alone would not.
+    """
+    exact = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
+    return F.hash(F.spark_partition_id(), *exact)
+
+
 def _slices_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> list[tuple[int, int]]:
     """The hash and the number of slices of every key that would fill more than half a shuffle partition."""
-    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    partitions = shuffle_partitions(rows.sparkSession)
     probe = rows.select(_key_hash(rows, key).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
     # The rollup's grand total sorts first, and fewer than 2 * partitions keys can be that large.
     largest = probe.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash").take(2 * partitions + 1)

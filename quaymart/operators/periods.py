@@ -5,56 +5,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.operators.blocks import ordered_blocks
+
 
 def change_periods(rows: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per key and run of equal `tracked` values, with `version_no`, `valid_from` and `valid_to`.
 
     Null equals null, and rows with the same key and time must be copies. A key's last period has no `valid_to`.
 
-    No window holds all versions of a key. Changes are found within each hour; then one row per hour settles
-    whether the hour opens with a change, how many periods came before it and when the next one starts.
+    A key with very many versions spans several blocks, and no window holds more than one. Changes are found within
+    each block; then one row per key and block settles whether the block opens with a change, how many periods came
+    before it and when the next one starts.
     """
     versions = rows.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state")).distinct()
-    hour = F.unix_date(F.col("valid_from").cast("date")) * 24 + F.hour("valid_from")
-    in_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
-    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_block = Window.partitionBy(key, "block").orderBy("valid_from")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     candidates = (
-        versions.withColumn("hour", hour)
-        .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_hour)))
+        ordered_blocks(versions, [key, "valid_from"])
+        .withColumn("repeats", F.col("state").eqNullSafe(F.lag("state").over(in_block)))
         .where(~F.col("repeats"))
         .withColumns(
             {
-                "change_in_hour": F.row_number().over(in_hour) - 1,
-                "next_in_hour": F.lead("valid_from").over(in_hour),
-                "changes_in_hour": F.count("*").over(whole_hour) - 1,
-                "closing_state": F.last("state").over(whole_hour),
+                "change_in_block": F.row_number().over(in_block) - 1,
+                "next_in_block": F.lead("valid_from").over(in_block),
+                "changes_in_block": F.count("*").over(whole_block) - 1,
+                "closing_state": F.last("state").over(whole_block),
             }
         )
     )
-    hours = _link_hours(candidates.where(F.col("change_in_hour") == 0), key)
+    links = _link_blocks(candidates.where(F.col("change_in_block") == 0), key)
     return (
-        candidates.join(hours, [key, "hour"])
-        .where((F.col("change_in_hour") > 0) | F.col("opens_period"))
+        candidates.join(links, [key, "block"])
+        .where((F.col("change_in_block") > 0) | F.col("opens_period"))
         .select(
             key,
-            (F.col("opening_version") + F.col("change_in_hour")).cast("int").alias("version_no"),
+            (F.col("opening_version") + F.col("change_in_block")).cast("int").alias("version_no"),
             "state.*",
             "valid_from",
-            F.coalesce("next_in_hour", "next_after_hour").alias("valid_to"),
+            F.coalesce("next_in_block", "next_after_block").alias("valid_to"),
         )
     )
 
 
-def _link_hours(openings: DataFrame, key: str) -> DataFrame:
-    """From the first row of each hour, work out how the hour fits between the key's other hours."""
-    forwards = Window.partitionBy(key).orderBy("hour")
-    later_hours = Window.partitionBy(key).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    periods = F.col("opens_period").cast("int") + F.col("changes_in_hour")
-    first_start = F.when(F.col("opens_period"), F.col("valid_from")).otherwise(F.col("next_in_hour"))
-    return openings.withColumn("opens_period", ~F.col("state").eqNullSafe(F.lag("closing_state").over(forwards))).select(
+def _link_blocks(openings: DataFrame, key: str) -> DataFrame:
+    """From a key's first row in each block, work out how the block fits between the key's other blocks."""
+    forwards = Window.partitionBy(key).orderBy("block")
+    later_blocks = Window.partitionBy(key).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    opens_period = ~F.col("state").eqNullSafe(F.lag("closing_state").over(forwards))
+    periods = F.col("opens_period").cast("int") + F.col("changes_in_block")
+    first_start = F.when(F.col("opens_period"), F.col("valid_from")).otherwise(F.col("next_in_block"))
+    return openings.withColumn("opens_period", opens_period).select(
         key,
-        "hour",
+        "block",
         "opens_period",
-        (F.sum(periods).over(forwards) - F.col("changes_in_hour")).alias("opening_version"),
-        F.min(first_start).over(later_hours).alias("next_after_hour"),
+        (F.sum(periods).over(forwards) - F.col("changes_in_block")).alias("opening_version"),
+        F.min(first_start).over(later_blocks).alias("next_after_block"),
     )

@@ -1,6 +1,9 @@
 """The size check behind every broadcast, and behind every shortcut that is safe only for little data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -14,3 +17,8 @@ def is_small(frame: DataFrame) -> bool:
     input_bytes = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return min(input_bytes, plan.stats().sizeInBytes()) <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a batch shuffle has before adaptive execution merges the small ones."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))

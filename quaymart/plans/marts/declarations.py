@@ -15,18 +15,24 @@ from quaymart.sources.lake import Lake
 
 @dataclass(frozen=True)
 class Mart:
-    """A published report. `counting_column` is the one whose total tells how much the report covers."""
+    """A published report with one row per `key`. The total of `counting_column` tells how much it covers."""
 
     table: str
     folder: str
     compute: Callable[[Lake], DataFrame]
+    key: tuple[str, ...]
     sort_by: tuple[str, ...]
     counting_column: str
     ddl: str
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """Column names and their declared types, in order."""
+        return dict(column.split() for column in self.ddl.split(","))
+
     def check_columns(self, rows: DataFrame) -> DataFrame:
         """Return the rows if their column names, types and order are the declared ones; raise otherwise."""
-        declared = [tuple(column.split()) for column in self.ddl.split(",")]
+        declared = list(self.columns.items())
         if rows.dtypes != declared:
             raise StructureError(f"report {self.table} must have the columns {declared}, not {rows.dtypes}")
         return rows
@@ -36,6 +42,7 @@ CUSTOMERS_MART = Mart(
     table="customers",
     folder="customers_report",
     compute=customers_report,
+    key=("R_NAME", "N_NAME", "C_MKTSEGMENT"),
     sort_by=("R_NAME", "N_NAME", "C_MKTSEGMENT"),
     counting_column="unique_customers_count",
     ddl="""R_NAME string, N_NAME string, C_MKTSEGMENT string, unique_customers_count bigint,
@@ -45,6 +52,7 @@ LINEITEMS_MART = Mart(
     table="lineitems",
     folder="lineitems_report",
     compute=lineitems_report,
+    key=("L_ORDERKEY",),
     sort_by=("L_ORDERKEY",),
     counting_column="count",
     ddl="""L_ORDERKEY bigint, count bigint, sum_extendprice double, mean_discount double, mean_tax double,
@@ -54,6 +62,7 @@ ORDERS_MART = Mart(
     table="orders",
     folder="orders_report",
     compute=orders_report,
+    key=("O_MONTH", "N_NAME", "O_ORDERPRIORITY"),
     sort_by=("N_NAME", "O_ORDERPRIORITY", "O_MONTH"),
     counting_column="orders_count",
     ddl="""O_MONTH string, N_NAME string, O_ORDERPRIORITY string, orders_count bigint,
@@ -64,6 +73,7 @@ SUPPLIERS_MART = Mart(
     table="suppliers",
     folder="suppliers_report",
     compute=suppliers_report,
+    key=("R_NAME", "N_NAME"),
     sort_by=(),
     counting_column="unique_supplers_count",
     ddl="""R_NAME string, N_NAME string, unique_supplers_count bigint,
@@ -73,6 +83,7 @@ PARTS_MART = Mart(
     table="part",
     folder="parts_report",
     compute=parts_report,
+    key=("N_NAME", "P_TYPE", "P_CONTAINER"),
     sort_by=("N_NAME", "P_TYPE", "P_CONTAINER"),
     counting_column="parts_count",
     ddl="""N_NAME string, P_TYPE string, P_CONTAINER string, parts_count bigint,

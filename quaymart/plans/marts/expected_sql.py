@@ -1,6 +1,6 @@
 """The five reports in DuckDB SQL."""
 
-from quaymart.plans.marts.declarations import MARTS
+from quaymart.plans.marts.declarations import MARTS, Mart
 from quaymart.sources.expected_sql import DATED_LINES
 from quaymart.sources.tables import GROWING_TABLES
 
@@ -78,9 +78,9 @@ SELECT 'part', 'parts_report', 13, count(*), coalesce(sum(parts_count), 0)::BIGI
 REPORT_TOTALS = f"SELECT table_name, row_count, counted FROM ({RUN_SUMMARY})"
 
 _DECLARED_COLUMNS = ", ".join(
-    str((mart.table, position, *column.lower().split()))
+    str((mart.table, position, name.lower(), data_type))
     for mart in MARTS
-    for position, column in enumerate(mart.ddl.split(","), start=1)
+    for position, (name, data_type) in enumerate(mart.columns.items(), start=1)
 )
 
 CATALOG_LISTING = f"""
@@ -97,3 +97,27 @@ WATCHED_RELEASE = f"""
 SELECT table_name, earlier.row_count AS rows_before, later.row_count AS rows_after, 0::BIGINT AS partial_reads
 FROM (WITH {_LAKE_BEFORE_OCTOBER_2024} {REPORT_TOTALS}) AS earlier JOIN ({REPORT_TOTALS}) AS later USING (table_name)
 """
+
+
+def _changes_since_october_2024(mart: Mart, report: str) -> str:
+    same_group = " AND ".join(f"earlier.{name} IS NOT DISTINCT FROM later.{name}" for name in mart.key)
+    same_figures = " AND ".join(
+        f"coalesce(abs(earlier.{name} - later.{name}) <= 1e-6 + 1e-10 * abs(later.{name}),"
+        f" coalesce(earlier.{name}, later.{name}) IS NULL)"
+        for name in mart.columns
+        if name not in mart.key
+    )
+    return f"""
+SELECT '{mart.table}' AS table_name, count(*) FILTER (was IS NULL) AS added_groups,
+       count(*) FILTER (stays IS NULL) AS removed_groups,
+       count(*) FILTER (was AND stays AND NOT ({same_figures})) AS changed_groups,
+       count(*) FILTER (was AND stays AND {same_figures}) AS unchanged_groups,
+       coalesce(sum(earlier.{mart.counting_column}), 0)::BIGINT AS counted_before,
+       coalesce(sum(later.{mart.counting_column}), 0)::BIGINT AS counted_after
+FROM (SELECT *, true AS was FROM (WITH {_LAKE_BEFORE_OCTOBER_2024} {report})) AS earlier
+FULL JOIN (SELECT *, true AS stays FROM ({report})) AS later ON {same_group}
+"""
+
+
+_REPORTS = (CUSTOMERS_REPORT, LINEITEMS_REPORT, ORDERS_REPORT, SUPPLIERS_REPORT, PARTS_REPORT)
+RELEASE_PREVIEW = "UNION ALL".join(map(_changes_since_october_2024, MARTS, _REPORTS))

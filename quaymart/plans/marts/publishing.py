@@ -21,10 +21,13 @@ def write_report(mart: Mart, report: DataFrame, folder: str) -> DataFrame:
 def build(mart: Mart, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Compute a report, replace its folder, publish it, and return the rows that its table shows.
 
-    The table is out of the catalog while its folder is rewritten, so a write that fails half way is never
-    mistaken for a report. `release.replace_marts_under_readers` avoids that gap at the cost of a second copy.
+    An earlier report stays published until the new one has been computed. The table is then out of the catalog
+    while the rows are copied into its folder, so a copy that stops half way is never mistaken for a report.
+    `release.release_marts` avoids that gap too, at the cost of a folder per release.
     """
     report = mart.check_columns(mart.compute(lake))
+    if is_written(mart, warehouse):
+        report = files.materialize(report, mart.folder)
     folder = warehouse.folder(mart.folder)
     warehouse.drop_external(mart.table)
     write_report(mart, report, folder)

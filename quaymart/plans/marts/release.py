@@ -6,13 +6,16 @@ from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.locations import Source, Target, open_locations
+from quaymart.locations import Source, Target, open_locations, open_warehouse
 from quaymart.operators.frames import local_frame, union_all
 from quaymart.parallel import for_each, run_together
 from quaymart.plans.marts import publishing
 from quaymart.plans.marts.declarations import MARTS, Mart
+from quaymart.storage import files
 from quaymart.storage.warehouse import EXTERNAL, Warehouse
 
+RELEASES = "releases"
+
 _SECONDS_BETWEEN_READS = 1.0
 
 
@@ -25,18 +28,32 @@ def release_marts(spark: SparkSession, source: Source, target: Target = None) ->
     and counted total after the switch.
     """
     lake, warehouse = open_locations(spark, source, target)
-    release = f"releases/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    release = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
 
     def write(mart: Mart) -> None:
-        publishing.write_report(mart, mart.check_columns(mart.compute(lake)), warehouse.folder(release, mart.folder))
+        report = mart.check_columns(mart.compute(lake))
+        publishing.write_report(mart, report, warehouse.folder(RELEASES, release, mart.folder))
 
     for_each(spark, MARTS, write)
-    for mart in MARTS:
-        publishing.set_current_folder(mart, warehouse, f"{release}/{mart.folder}")
+    return switch_release(spark, warehouse, release=release)
+
+
+def switch_release(spark: SparkSession, target: str | Warehouse, *, release: str) -> DataFrame:
+    """Point the five tables at a stored release, to go back to an earlier one or to finish a stopped switch.
+
+    `release` is the name of a folder under `releases`. One that lacks any report is refused.
+    """
+    warehouse = open_warehouse(spark, target)
+    paths = {mart: files.child(RELEASES, release, mart.folder) for mart in MARTS}
+    unfinished = [mart.folder for mart, path in paths.items() if not files.is_complete(spark, warehouse.folder(path))]
+    if unfinished:
+        raise FileNotFoundError(f"release {release} lacks {', '.join(unfinished)}")
+    for mart, path in paths.items():
+        publishing.set_current_folder(mart, warehouse, path)
         if warehouse.has_table(EXTERNAL, mart.table):
-            warehouse.repoint_external(mart.table, warehouse.folder(release, mart.folder))
+            warehouse.repoint_external(mart.table, warehouse.folder(path))
         else:
-            warehouse.create_external(mart.table, mart.ddl, warehouse.folder(release, mart.folder))
+            warehouse.create_external(mart.table, mart.ddl, warehouse.folder(path))
     return _table_totals(warehouse)
 
 

@@ -13,6 +13,7 @@ from quaymart.parallel import for_each, run_together
 from quaymart.sources import tables
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import GROWING_TABLES, LANDED_AT, Table
+from quaymart.storage import files
 from quaymart.storage.warehouse import Warehouse
 
 
@@ -59,6 +60,8 @@ def keyless(table: Table, stored: DataFrame) -> DataFrame:
 
 def process(table: Table, lake: Lake, warehouse: Warehouse) -> DataFrame:
     """Replace `processed/<table>` and `rejected/<table>`, and return the processed rows as stored."""
+    if lake.is_cleaned(table):
+        raise ValueError(f"{lake.location(table)} is cleaned already; cleaning starts from the raw table")
     stored = lake.stored(table)
     cleaned = clean(table, stored)
     processed, _ = run_together(
@@ -72,4 +75,16 @@ def process(table: Table, lake: Lake, warehouse: Warehouse) -> DataFrame:
 def process_lake(lake: Lake, warehouse: Warehouse) -> Lake:
     """Clean all growing tables, and return the processed layer as a lake that any job can read."""
     for_each(lake.spark, GROWING_TABLES, lambda table: process(table, lake, warehouse))
-    return lake.with_locations(**{table.name: warehouse.folder("processed", table.name) for table in GROWING_TABLES})
+    return processed_lake(lake, warehouse)
+
+
+def processed_lake(lake: Lake, warehouse: Warehouse) -> Lake:
+    """The lake with its growing tables taken from a warehouse's processed layer.
+
+    Jobs that want current rows then skip their largest shuffle, so cleaning once pays for many analyses.
+    """
+    folders = {table.name: warehouse.folder("processed", table.name) for table in GROWING_TABLES}
+    unfinished = [folder for folder in folders.values() if not files.is_complete(lake.spark, folder)]
+    if unfinished:
+        raise FileNotFoundError(f"the processed layer lacks {', '.join(unfinished)}")
+    return lake.with_cleaned(**folders)

@@ -1,5 +1,6 @@
 """Parsed records and the processed layer in DuckDB SQL."""
 
+from quaymart.plans.quality.expected_sql import FILE_FINDINGS
 from quaymart.sources import expected_sql as lake
 from quaymart.sources.delimited import LINEITEM_RECORDS, ORDER_RECORDS, RecordFormat
 
@@ -45,3 +46,17 @@ SELECT file_name, line_no, verdict, {typed} FROM judged
 
 PARSED_ORDERS = _parsed(ORDER_RECORDS)
 PARSED_LINES = _parsed(LINEITEM_RECORDS)
+
+DELIVERY_ACCOUNTS = f"""
+WITH verdicts AS (
+    SELECT file_name, 'orders' AS entity, verdict FROM ({PARSED_ORDERS})
+    UNION ALL SELECT file_name, 'lineitem', verdict FROM ({PARSED_LINES})),
+copies AS (SELECT file_name, entity, file_name <> first_copy AS resent FROM ({FILE_FINDINGS}))
+SELECT entity, count(DISTINCT file_name) AS file_count, count(DISTINCT file_name) FILTER (resent) AS resent_files,
+       count(verdict) AS record_count, count(*) FILTER (resent) AS resent_records,
+       count(*) FILTER (NOT resent AND verdict <> 'ok') AS rejected_records,
+       count(*) FILTER (NOT resent AND verdict = 'ok') AS loaded_rows
+FROM (VALUES ('orders'), ('lineitem')) AS entities(entity)
+LEFT JOIN (FROM verdicts JOIN copies USING (file_name, entity)) USING (entity)
+GROUP BY ALL
+"""

@@ -44,11 +44,7 @@ def ingest(record_format: RecordFormat, lake: Lake, warehouse: Warehouse) -> Dat
     """
     record = F.col("record")
     records = lake.read(LANDING_RECORDS).where(F.col("entity") == record_format.entity)
-    typed = (
-        records.where(record_format.accepts(record))
-        .withColumn("texts", split_fields(record))
-        .select("file_name", "line_no", *record_format.typed_fields(F.col("texts")))
-    )
+    typed = accepted_records(record_format, records, "file_name", "line_no")
     rejected = (
         records.where(~record_format.accepts(record))
         .select("file_name", "line_no", "record", record_format.verdict(record).alias("verdict"))
@@ -61,3 +57,12 @@ def ingest(record_format: RecordFormat, lake: Lake, warehouse: Warehouse) -> Dat
     )
     outcomes = union_all([accepted.withColumn("verdict", F.lit("ok")), quarantined])
     return outcomes.select("file_name", "line_no", "verdict", *record_format.fields)
+
+
+def accepted_records(record_format: RecordFormat, records: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and the typed fields of the records that fit their format."""
+    return (
+        records.where(record_format.accepts(F.col("record")))
+        .withColumn("texts", split_fields(F.col("record")))
+        .select(*kept, *record_format.typed_fields(F.col("texts")))
+    )

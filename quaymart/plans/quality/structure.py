@@ -12,6 +12,7 @@ from quaymart.errors import StructureError
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import local_frame
 from quaymart.parallel import for_each
+from quaymart.plans.marts.accounts import CUSTOMER_COLUMNS, SUPPLIER_COLUMNS
 from quaymart.plans.marts.lineitems import LINE_COLUMNS
 from quaymart.plans.marts.orders import ORDER_COLUMNS
 from quaymart.plans.marts.parts import OFFER_COLUMNS, PART_COLUMNS
@@ -22,8 +23,8 @@ from quaymart.sources.tables import Table
 REPORT_INPUTS = {
     tables.REGION: ("r_regionkey", "r_name"),
     tables.NATION: ("n_nationkey", "n_name", "n_regionkey"),
-    tables.CUSTOMER: ("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment"),
-    tables.SUPPLIER: ("s_suppkey", "s_nationkey", "s_acctbal"),
+    tables.CUSTOMER: CUSTOMER_COLUMNS,
+    tables.SUPPLIER: SUPPLIER_COLUMNS,
     tables.PART: PART_COLUMNS,
     tables.PARTSUPP: OFFER_COLUMNS,
     tables.ORDERS: ORDER_COLUMNS,

@@ -169,3 +169,62 @@ FROM matched LEFT JOIN {lake.CURRENT_CUSTOMERS} AS today ON o_custkey = c_custke
 LEFT JOIN raw_nation ON nation_then = n_nationkey
 GROUP BY 1, 2, 3
 """
+
+CUSTOMER_VALUE_CLASSES = f"""
+WITH spending AS (
+    SELECT o_custkey, count(*) AS orders_count, sum(o_totalprice::DECIMAL(30, 2)) AS spent
+    FROM {lake.CURRENT_ORDERS} WHERE o_custkey IS NOT NULL GROUP BY ALL HAVING spent > 0),
+ranked AS (
+    SELECT *, row_number() OVER best AS spending_rank, sum(spent) OVER best AS so_far, sum(spent) OVER () AS overall
+    FROM spending WINDOW best AS (ORDER BY spent DESC, o_custkey))
+SELECT o_custkey, spending_rank, orders_count, spent::DOUBLE AS sum_order_price,
+       so_far::DOUBLE / overall::DOUBLE AS cumulative_share,
+       CASE WHEN (so_far - spent) * 100 < overall * 80 THEN 'A' WHEN (so_far - spent) * 100 < overall * 95 THEN 'B'
+            ELSE 'C' END AS value_class
+FROM ranked
+"""
+
+CUSTOMER_COHORTS = f"""
+WITH dated AS (
+    SELECT *, date_trunc('month', min(o_orderdate) OVER (PARTITION BY o_custkey)) AS cohort
+    FROM {lake.CURRENT_ORDERS} WHERE o_custkey IS NOT NULL AND o_orderdate <> DATE '1970-01-01'),
+sizes AS (SELECT cohort, count(DISTINCT o_custkey) AS customers FROM dated GROUP BY ALL)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, o_orderdate)::INT AS months_later,
+       count(DISTINCT o_custkey) AS active_customers, count(DISTINCT o_custkey) / any_value(customers) AS retention,
+       count(*) AS orders_count, sum(o_totalprice) AS sum_order_price
+FROM dated JOIN sizes USING (cohort)
+GROUP BY 1, 2
+"""
+
+STOCK_COVER = f"""
+WITH offers AS (
+    SELECT ps_partkey, ps_suppkey, ps_availqty, sum(l_quantity) AS shipped_quantity
+    FROM {lake.CURRENT_OFFERS}
+    LEFT JOIN {lake.CURRENT_LINES} ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey AND l_quantity > 0
+         AND l_shipdate BETWEEN DATE '2024-10-04' AND DATE '2025-01-01'
+    GROUP BY ALL)
+SELECT *, if(ps_availqty < 0, 0, ps_availqty) / shipped_quantity * 90 AS days_of_cover,
+       CASE WHEN shipped_quantity IS NULL THEN 'idle' WHEN ps_availqty IS NULL THEN 'unknown_stock'
+            WHEN ps_availqty <= 0 THEN 'out_of_stock' WHEN days_of_cover < 30 THEN 'short' ELSE 'covered' END AS verdict
+FROM offers
+"""
+
+GOODS_IN_TRANSIT = f"""
+WITH journeys AS (
+    SELECT l_shipmode, l_shipdate AS shipped, l_receiptdate AS received, count(*) AS lines,
+           sum(l_extendedprice) AS worth
+    FROM {lake.CURRENT_LINES}
+    WHERE l_receiptdate >= l_shipdate OR l_shipdate IS NOT NULL AND l_receiptdate IS NULL AND l_linestatus = 'O'
+    GROUP BY ALL),
+days AS (SELECT DISTINCT l_shipmode AS ship_mode, unnest([shipped, received]) AS transit_day FROM journeys),
+seen AS (
+    SELECT *, received IS NOT DISTINCT FROM transit_day AS arrived
+    FROM days JOIN journeys ON l_shipmode IS NOT DISTINCT FROM ship_mode
+         AND transit_day BETWEEN shipped AND coalesce(received, transit_day))
+SELECT l_shipmode, transit_day, coalesce(sum(lines) FILTER (shipped = transit_day), 0)::BIGINT AS shipped_lines,
+       coalesce(sum(lines) FILTER (arrived), 0)::BIGINT AS received_lines,
+       coalesce(sum(lines) FILTER (NOT arrived), 0)::BIGINT AS lines_in_transit,
+       coalesce(sum(worth) FILTER (NOT arrived), 0) AS value_in_transit
+FROM seen
+GROUP BY ALL
+"""

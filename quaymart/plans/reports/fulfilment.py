@@ -9,12 +9,9 @@ from quaymart.functions.aggregates import total
 from quaymart.functions.dates import month_label, month_start
 from quaymart.locations import Source, Target, open_lake, open_locations
 from quaymart.plans.marts.declarations import LINEITEMS_MART
+from quaymart.plans.marts.orders import UNFINISHED_STATUSES
 from quaymart.plans.marts.publishing import published
-from quaymart.sources.geography import nations_with_regions
-from quaymart.sources.tables import CUSTOMER, LINEITEM, ORDERS, PART
-
-# Open and in progress.
-UNFINISHED_STATUSES = ("O", "P")
+from quaymart.sources.tables import LINEITEM, ORDERS, PART
 
 
 def fulfilment_by_month(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
@@ -39,33 +36,6 @@ def fulfilment_by_month(spark: SparkSession, source: Source, target: Target = No
     )
 
 
-def customer_order_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Report every current customer's orders, spending and last activity, also those who never ordered."""
-    lake = open_lake(spark, source)
-    orders = lake.current_values(
-        ORDERS,
-        c_custkey=F.col("o_custkey"),
-        unfinished=F.col("o_orderstatus").isin(*UNFINISHED_STATUSES),
-        price=F.col("o_totalprice"),
-        ordered=F.col("o_orderdate"),
-    )
-    measures = {
-        "orders_count": F.count("*"),
-        "open_orders": F.count_if("unfinished"),
-        "sum_order_price": F.sum("price"),
-        "first_order_date": F.min("ordered"),
-        "last_order_date": F.max("ordered"),
-    }
-    activity = orders.groupBy("c_custkey").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return (
-        lake.current(CUSTOMER, "c_nationkey", "c_mktsegment")
-        .join(activity, "c_custkey", "left")
-        .join(nations_with_regions(lake, "c_nationkey", "left"), "c_nationkey", "left")
-        .fillna({"orders_count": 0, "open_orders": 0})
-        .select("c_custkey", "r_name", "n_name", "c_mktsegment", *measures)
-    )
-
-
 def open_order_backlog(spark: SparkSession, source: Source, *, as_of: date = date(2025, 1, 1)) -> DataFrame:
     """Report unfinished orders and their open lines by priority and age on a given day."""
     lake = open_lake(spark, source)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_label, month_start
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.joins import join_null_safe, rows_with_keys
+from quaymart.operators.joins import join_null_safe, prefilter_by_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
 from quaymart.plans.marts.lineitems import LINE_COLUMNS, lineitems_report, summarise_lines
 from quaymart.plans.marts.orders import ORDER_COLUMNS, customer_weights, order_totals, orders_report, report_from_totals
@@ -49,8 +49,9 @@ def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target
     if report.last_commit() < 0:
         store_lineitems_report(lake, warehouse)
     else:
-        lines = rows_with_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched)
-        report.upsert(LINEITEMS_MART.check_columns(summarise_lines(lake, lines)))
+        # The exact match comes after the aggregate, so that no line is shuffled on its own.
+        summaries = summarise_lines(lake, prefilter_by_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched))
+        report.upsert(LINEITEMS_MART.check_columns(join_null_safe(summaries, touched, ["l_orderkey"], "left_semi")))
     marks = touched.withColumn("refreshed", F.lit(True))
     return join_null_safe(report.read(), marks, ["l_orderkey"], "left").fillna({"refreshed": False})
 
@@ -83,7 +84,11 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
         store_monthly_report(lake, warehouse)
 
     month = F.col("o_month")
-    action = F.when(~_is_among(month, earlier_months), "new").when(_is_among(month, touched_months), "replaced")
+    action = (
+        F.when(~_is_among(month, earlier_months), "new")
+        .when(_is_among(month, touched_months), "replaced")
+        .otherwise("kept")
+    )
     return (
         spark.read.schema(ORDERS_MART.ddl)
         .parquet(folder)
@@ -93,7 +98,7 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
             F.sum("orders_count").alias("orders_count"),
             F.sum("sum_order_price").alias("sum_order_price"),
         )
-        .select(month, action.otherwise("kept").alias("refresh_action"), "group_count", "orders_count", "sum_order_price")
+        .select(month, action.alias("refresh_action"), "group_count", "orders_count", "sum_order_price")
     )
 
 

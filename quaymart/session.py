@@ -3,6 +3,8 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+from quaymart.operators.sizes import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets a shuffled join skip its sorts when the measured partitions of one side are all small.
@@ -19,6 +21,10 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STORED_BYTES_PER_PARTITION = 128 << 20
+# Beyond this many partitions, keeping track of shuffle blocks costs more than letting tasks spill.
+_MAX_PARTITIONS = 100_000
+
 
 def start_session(job_name: str) -> SparkSession:
     """Start a session for one job, with `DEFAULTS` wherever the deployment sets nothing else.
@@ -28,3 +34,16 @@ def start_session(job_name: str) -> SparkSession:
     deployed = SparkContext.getOrCreate(SparkConf().setAppName(f"quaymart {job_name}")).getConf()
     unset = {name: value for name, value in DEFAULTS.items() if not deployed.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def shuffle_settings(spark: SparkSession, table_bytes: int) -> dict[str, str]:
+    """What to set so that shuffling a table of this size gives partitions that fit a task's memory.
+
+    Nothing, if the deployment chose a number of partitions or Spark's default is enough. The number is a starting
+    point that adaptive execution lowers for smaller shuffles, and streaming state is not affected by it.
+    """
+    deployed = spark.sparkContext.getConf()
+    if deployed.contains(SHUFFLE_PARTITIONS) or deployed.contains(INITIAL_PARTITIONS):
+        return {}
+    needed = min(table_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    return {INITIAL_PARTITIONS: str(needed)} if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)) else {}

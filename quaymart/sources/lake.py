@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.operators.versions import current_rows
-from quaymart.sources.tables import GROWING_TABLES, LANDED_AT, LANDING_RECORDS, Table
+from quaymart.sources.tables import ALL_TABLES, GROWING_TABLES, LANDED_AT, LANDING_RECORDS, Table
 from quaymart.storage import files
 
 RAW_LAYOUT = "raw_{table}.parquet"
@@ -28,6 +28,7 @@ class Lake:
     root: str
     layout: str = RAW_LAYOUT
     locations: Mapping[str, str] = field(default_factory=dict)
+    _cleaned: frozenset[str] = field(default=frozenset(), repr=False)
     _filters: tuple[tuple[Table, Column], ...] = field(default=(), repr=False)
     _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
@@ -44,6 +45,18 @@ class Lake:
         """The same lake with some tables taken from other URIs, and its files listed anew."""
         return replace(self.relisted(), locations={**self.locations, **locations})
 
+    def with_cleaned(self, **locations: str) -> "Lake":
+        """Like `with_locations`, for tables that hold nothing but the current row of each key."""
+        return replace(self.with_locations(**locations), _cleaned=self._cleaned.union(locations.values()))
+
+    def is_cleaned(self, table: Table) -> bool:
+        return self.location(table) in self._cleaned
+
+    def largest_table_bytes(self) -> int:
+        """The stored size of the largest table that exists."""
+        present = (uri for uri in map(self.location, ALL_TABLES) if files.exists(self.spark, uri))
+        return max((files.size_of(self.spark, uri) for uri in present), default=0)
+
     def landed(
         self, *, since: date | None = None, before: date | None = None, tables: Sequence[Table] = GROWING_TABLES
     ) -> "Lake":
@@ -78,9 +91,8 @@ class Lake:
         return table.conform(self.stored(table), columns)
 
     def current(self, table: Table, *columns: str) -> DataFrame:
-        """The key and the given columns of the latest row of each key."""
-        rows = self.read(table, *table.key, *columns, LANDED_AT)
-        return current_rows(rows, table.key, LANDED_AT).drop(LANDED_AT)
+        """The key and the given columns of the latest row of each key. A cleaned table needs no shuffle for it."""
+        return self._current(table, self.read(table, *table.key, *columns, LANDED_AT))
 
     def current_values(self, table: Table, *columns: str, **values: Column) -> DataFrame:
         """Like `current`, with further values computed from any of the table's columns.
@@ -90,8 +102,10 @@ class Lake:
         stored = self.stored(table)
         usable = [column for column in table.columns if table.verdict(stored.schema, column) == "ok"]
         named = [value.alias(name) for name, value in values.items()]
-        rows = table.conform(stored, usable).select(*table.key, *columns, *named, LANDED_AT)
-        return current_rows(rows, table.key, LANDED_AT).drop(LANDED_AT)
+        return self._current(table, table.conform(stored, usable).select(*table.key, *columns, *named, LANDED_AT))
+
+    def _current(self, table: Table, rows: DataFrame) -> DataFrame:
+        return (rows if self.is_cleaned(table) else current_rows(rows, table.key, LANDED_AT)).drop(LANDED_AT)
 
     def _filtered(self, table: Table, rows: DataFrame) -> DataFrame:
         for filtered_table, condition in self._filters:

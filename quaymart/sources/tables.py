@@ -57,11 +57,14 @@ class Table:
         """The name under which validation reports list the table."""
         return f"raw_{self.name}"
 
+    @property
+    def delivered_columns(self) -> dict[str, str]:
+        """The columns and types of the table's files as they land."""
+        return self.columns | dict.fromkeys(self.date_texts, "string")
+
     @property
     def delivered_ddl(self) -> str:
-        """The schema of the table's files as they land."""
-        delivered = self.columns | dict.fromkeys(self.date_texts, "string")
-        return ", ".join(f"{name} {data_type}" for name, data_type in delivered.items())
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.delivered_columns.items())
 
     def kind(self, column: str) -> str:
         """The family of stored types that can serve as the column."""
@@ -150,3 +153,4 @@ LANDING_RECORDS = Table(
 
 GROWING_TABLES = (CUSTOMER, SUPPLIER, PART, PARTSUPP, ORDERS, LINEITEM)
 RAW_TABLES = (REGION, NATION, *GROWING_TABLES)
+ALL_TABLES = (*RAW_TABLES, LANDING_RECORDS)

@@ -50,6 +50,12 @@ def names_in(spark: SparkSession, uri: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted URIs that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+
+
 def partition_values(spark: SparkSession, uri: str, column: str) -> list[str | None]:
     """The values, as texts, for which a folder that is partitioned by `column` has a subfolder."""
     prefix = f"{column}="

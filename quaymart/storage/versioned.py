@@ -22,6 +22,9 @@ class _Folder(NamedTuple):
     commit: int
     kind: str
 
+    def under(self, table_uri: str) -> str:
+        return files.child(table_uri, f"{self.commit:012d}-{self.kind}")
+
 
 class VersionedTable:
     """A table with one row per `key`, kept as numbered Parquet folders under `uri`.
@@ -57,12 +60,12 @@ class VersionedTable:
 
     def last_commit(self) -> int:
         """The number of the latest complete commit, or -1."""
-        live = self._live_folders()
+        live = _live_folders(self.spark, self.uri)
         return live[-1].commit if live else -1
 
     def read(self) -> DataFrame:
         """The table as of now; later commits do not change the returned frame."""
-        live = self._live_folders()
+        live = _live_folders(self.spark, self.uri)
         if not live:
             return local_frame(self.spark, [], self.schema)
         snapshot, *changes = map(self._rows, live)
@@ -76,11 +79,6 @@ class VersionedTable:
         )
         return untouched.select(self.schema.names).unionByName(self._combined([touched, *changes]))
 
-    def read_uncombined(self) -> DataFrame:
-        """The stored rows without the shuffle that combines them, for readers whom repeated keys do not disturb."""
-        parts = [self._rows(folder).drop("_commit") for folder in self._live_folders()]
-        return union_all(parts or [local_frame(self.spark, [], self.schema)])
-
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make `rows` the whole table."""
         last = self.last_commit()
@@ -94,16 +92,11 @@ class VersionedTable:
             self._write(rows, _Folder(last + 1 if commit is None else commit, SNAPSHOT if last < 0 else CHANGES))
             self._compact_if_due()
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer need. They may be expired once older readers have finished."""
-        live = self._live_folders()
-        return [self._uri(folder) for folder in self._folders() if live and folder < live[-1] and folder not in live]
-
     def _compact_if_due(self) -> None:
-        snapshot, *changes = live = self._live_folders()
+        snapshot, *changes = live = _live_folders(self.spark, self.uri)
         if not changes:
             return
-        snapshot_bytes, *change_bytes = (files.size_of(self.spark, self._uri(folder)) for folder in live)
+        snapshot_bytes, *change_bytes = (files.size_of(self.spark, folder.under(self.uri)) for folder in live)
         if sum(change_bytes) >= max(self.snapshot_share * snapshot_bytes, self.snapshot_min_bytes):
             self._fold([snapshot, *changes], SNAPSHOT)
         elif len(changes) > self.max_change_folders:
@@ -115,26 +108,32 @@ class VersionedTable:
     def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
         return self._combine(union_all(parts)).select(self.schema.names)
 
-    def _folders(self) -> list[_Folder]:
-        parts = (name.partition("-") for name in files.names_in(self.spark, self.uri))
-        return [_Folder(int(number), kind) for number, _, kind in parts if kind in (CHANGES, MERGED, SNAPSHOT)]
+    def _rows(self, folder: _Folder) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(folder.under(self.uri))
+        return rows.withColumn("_commit", F.lit(folder.commit))
+
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        files.write_parquet(rows.select(self.schema.names), folder.under(self.uri))
 
-    def _live_folders(self) -> list[_Folder]:
-        """The latest complete snapshot and the complete changes after it, oldest first."""
-        live: list[_Folder] = []
-        for folder in reversed(self._folders()):
-            covered = bool(live) and live[-1].kind == MERGED and folder.kind != SNAPSHOT
-            if not covered and files.is_complete(self.spark, self._uri(folder)):
-                live.append(folder)
-                if folder.kind == SNAPSHOT:
-                    break
-        return live[::-1]
 
-    def _uri(self, folder: _Folder) -> str:
-        return files.child(self.uri, f"{folder.commit:012d}-{folder.kind}")
+def superseded_folders(spark: SparkSession, uri: str) -> list[str]:
+    """A table's folders that new readers no longer need. They may be expired once older readers have finished."""
+    live = _live_folders(spark, uri)
+    return [folder.under(uri) for folder in _folders(spark, uri) if live and folder < live[-1] and folder not in live]
 
-    def _rows(self, folder: _Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._uri(folder)).withColumn("_commit", F.lit(folder.commit))
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        files.write_parquet(rows.select(self.schema.names), self._uri(folder))
+def _folders(spark: SparkSession, uri: str) -> list[_Folder]:
+    parts = (name.partition("-") for name in files.names_in(spark, uri))
+    return [_Folder(int(number), kind) for number, _, kind in parts if kind in (CHANGES, MERGED, SNAPSHOT)]
+
+
+def _live_folders(spark: SparkSession, uri: str) -> list[_Folder]:
+    """The latest complete snapshot and the complete changes after it, oldest first."""
+    live: list[_Folder] = []
+    for folder in reversed(_folders(spark, uri)):
+        covered = bool(live) and live[-1].kind == MERGED and folder.kind != SNAPSHOT
+        if not covered and files.is_complete(spark, folder.under(uri)):
+            live.append(folder)
+            if folder.kind == SNAPSHOT:
+                break
+    return live[::-1]

@@ -79,12 +79,15 @@ def setting(spark):
 
     @contextmanager
     def changed(name: str, value: str) -> Iterator[None]:
-        before = spark.conf.get(name)
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(name, before)
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
     return changed
 
@@ -94,3 +97,10 @@ def no_broadcast(setting) -> Iterator[None]:
     """Make joins take the path that they take on large tables."""
     with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield
+
+
+@pytest.fixture
+def many_partitions(setting) -> Iterator[None]:
+    """Keep even a few rows spread over all shuffle partitions, as large tables are."""
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

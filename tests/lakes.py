@@ -9,9 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quaymart.sources import tables
-from quaymart.sources.tables import LANDING_RECORDS, RAW_TABLES, Table
+from quaymart.sources.tables import ALL_TABLES, LANDING_RECORDS, Table
 
-ALL_TABLES = (*RAW_TABLES, LANDING_RECORDS)
 START = datetime(2023, 1, 1)
 
 REGIONS = [{"r_regionkey": 0, "r_name": "NORTH"}, {"r_regionkey": 1, "r_name": "SOUTH"}]
@@ -50,8 +49,7 @@ def table_folder(root: Path | str, table: Table) -> Path:
 
 def land(root: Path | str, table: Table, new_rows: Sequence[Mapping]) -> None:
     """Add one file to a table. Columns that a row leaves out are null, except for the landing time."""
-    columns = (column.split() for column in table.delivered_ddl.split(","))
-    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in columns])
+    schema = pa.schema([(name, _ARROW_TYPES[data_type]) for name, data_type in table.delivered_columns.items()])
     folder = table_folder(root, table)
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([{"landed_at": START, **row} for row in new_rows], schema)

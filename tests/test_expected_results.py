@@ -6,15 +6,15 @@ from quaymart.plans.estimates import expected_sql as estimates_sql
 from quaymart.plans.estimates import quantiles
 from quaymart.plans.marts import expected_sql as marts_sql
 from quaymart.plans.marts import jobs as marts
-from quaymart.plans.marts import release, run
+from quaymart.plans.marts import preview, release, run
 from quaymart.plans.models import expected_sql as models_sql
 from quaymart.plans.models import order_forecast
-from quaymart.plans.processed import cleaning, ingest
+from quaymart.plans.processed import cleaning, deliveries, ingest
 from quaymart.plans.processed import expected_sql as processed_sql
 from quaymart.plans.quality import expected_sql as quality_sql
 from quaymart.plans.quality import keys, landing, order_totals, outliers, profile, report_accounting, values, volumes
 from quaymart.plans.reports import expected_sql as reports_sql
-from quaymart.plans.reports import fulfilment, nations, order_trends, restatement, supply
+from quaymart.plans.reports import customers, fulfilment, nations, order_trends, restatement, stock, supply
 from quaymart.plans.warehouse import detail_tables, loading, rehearsals
 from quaymart.plans.warehouse import expected_sql as warehouse_sql
 from tests.ahead import check_ahead
@@ -29,6 +29,7 @@ EXPECTED = {
     marts.publish_external_tables: marts_sql.CATALOG_LISTING,
     run.run_all_marts: marts_sql.RUN_SUMMARY,
     release.replace_marts_under_readers: marts_sql.WATCHED_RELEASE,
+    preview.preview_release: marts_sql.RELEASE_PREVIEW,
     profile.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     keys.validate_raw_keys: quality_sql.KEY_FINDINGS,
     keys.validate_raw_references: quality_sql.ORPHAN_FINDINGS,
@@ -43,6 +44,7 @@ EXPECTED = {
     outliers.order_price_outliers: quality_sql.PRICE_OUTLIERS,
     ingest.ingest_order_files: processed_sql.PARSED_ORDERS,
     ingest.ingest_lineitem_files: processed_sql.PARSED_LINES,
+    deliveries.load_deliveries: processed_sql.DELIVERY_ACCOUNTS,
     cleaning.processed_customer: processed_sql.PROCESSED_CUSTOMERS,
     cleaning.processed_orders: processed_sql.PROCESSED_ORDERS,
     cleaning.processed_lineitem: processed_sql.PROCESSED_LINES,
@@ -64,7 +66,9 @@ EXPECTED = {
     nations.top_orders_by_nation: reports_sql.TOP_ORDERS,
     nations.trade_flows: reports_sql.TRADE_FLOWS,
     fulfilment.fulfilment_by_month: reports_sql.FULFILMENT,
-    fulfilment.customer_order_report: reports_sql.CUSTOMER_ORDERS,
+    customers.customer_order_report: reports_sql.CUSTOMER_ORDERS,
+    customers.customer_value_classes: reports_sql.CUSTOMER_VALUE_CLASSES,
+    customers.customer_cohorts: reports_sql.CUSTOMER_COHORTS,
     fulfilment.open_order_backlog: reports_sql.ORDER_BACKLOG,
     fulfilment.returns_by_part_type: reports_sql.PART_TYPE_RETURNS,
     supply.cheapest_supply_nation: reports_sql.CHEAPEST_NATIONS,
@@ -72,6 +76,8 @@ EXPECTED = {
     supply.part_sourcing_report: reports_sql.PART_SOURCING,
     supply.supply_margin_report: reports_sql.SUPPLY_MARGINS,
     supply.supplier_pools: reports_sql.SUPPLIER_POOLS,
+    stock.stock_cover_by_offer: reports_sql.STOCK_COVER,
+    stock.goods_in_transit_by_day: reports_sql.GOODS_IN_TRANSIT,
     quantiles.exact_line_percentiles: estimates_sql.SHIP_MODE_PERCENTILES,
     quantiles.approx_balance_median_rollup: estimates_sql.BALANCE_MEDIANS,
     order_forecast.monthly_orders_forecast: models_sql.ORDERS_FORECAST,

@@ -1,7 +1,12 @@
+import math
+import random
+import re
+import statistics
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from quaymart.functions.aggregates import median_among
 from quaymart.functions.dates import parse_day
 from quaymart.functions.hashing import row_hash
 from quaymart.functions.numbers import magnitude_cell
@@ -36,6 +41,33 @@ def test_date_texts_that_name_no_day(spark):
     assert evaluate(spark, parse_day, texts) == dict.fromkeys(texts)
 
 
+def test_date_texts_with_random_flaws_are_read_by_the_rule(spark):
+    def named_day(text: str) -> date | None:
+        parts = re.fullmatch(r"\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T]\d.*)?)?)?\s*", text, re.ASCII)
+        try:
+            return parts and date(*map(int, parts.groups("1")))
+        except ValueError:
+            return None
+
+    # Made-up texts: real dates in which two characters are each replaced, added or left out.
+    rng, texts = random.Random(9), set()
+    for _ in range(30_000):
+        text = rng.choice(["2023-01-05", "2023-1-5", "2024-2-29", "0987-11-3", "2023-12"])
+        for _ in range(2):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice([*"019 -T+x\t\x01\x7fé", ""]) + text[at + rng.randrange(2) :]
+        texts.add(text)
+    assert evaluate(spark, parse_day, texts) == {text: named_day(text) for text in texts}
+
+
+def test_the_counted_median_is_the_lower_middle_value(spark):
+    rng, values = random.Random(10), [-math.inf, -1e-7, 0.0, 0.1 + 0.2, 5.0, 1e300]
+    groups = {group: rng.choices(values, k=rng.randrange(8)) for group in range(200)}
+    rows = [(group, value) for group, members in groups.items() for value in [*members, None]]
+    medians = local_frame(spark, rows, "id int, value double").groupBy("id").agg(median_among("value", values))
+    assert dict(medians.collect()) == {group: statistics.median_low(held or [None]) for group, held in groups.items()}
+
+
 def test_tidy_removes_plain_outer_spaces_only(spark):
     texts = {" a  b ": "a  b", "   ": None, "": None, None: None, "\ta\n": "\ta\n", " \xa0 ": "\xa0"}
     assert evaluate(spark, tidy, texts) == texts

@@ -5,17 +5,18 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from quaymart.operators.blocks import ordered_blocks, running_totals
 from quaymart.operators.clipping import clipped_rows
 from quaymart.operators.components import connected_components
 from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.frames import local_frame
 from quaymart.operators.frequent import frequent_values
-from quaymart.operators.joins import lookup, rows_with_keys
+from quaymart.operators.joins import lookup, prefilter_by_keys
 from quaymart.operators.periods import change_periods
 from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import current_rows
@@ -58,9 +59,17 @@ def test_only_tables_within_the_limit_are_broadcast(spark, sample_lake, setting)
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_rows_with_keys_matches_null_and_skips_neighbouring_keys(spark, skewed):
-    keys = local_frame(spark, [(7,), (4001,), (None,), (-3,)], "key bigint")
-    assert_same_rows(rows_with_keys(skewed, keys).collect(), skewed.where("key IS NULL OR key IN (7, 4001)").collect())
+def test_the_prefilter_matches_null_and_skips_neighbouring_keys(spark, skewed):
+    keys = local_frame(spark, [(7,), (4001,), (None,), (-3,)], "key int")
+    wanted = skewed.where("key IS NULL OR key IN (7, 4001)")
+    assert_same_rows(prefilter_by_keys(skewed, keys).collect(), wanted.collect())
+
+
+def test_the_prefilter_loses_no_key_and_lets_few_others_through(spark):
+    kept = prefilter_by_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4))
+    counts = dict(kept.groupBy(F.col("id") % 4 == 0).count().collect())
+    assert counts[True] == 250_000
+    assert counts[False] < 750_000 * 0.002
 
 
 @pytest.mark.parametrize(("data_type", "old", "new"), [("string", "old", "new"), ("double", 1.0, 2.0)])
@@ -101,10 +110,31 @@ def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_li
         assert_same_rows(described.select("name", "price.*").collect(), expected)
 
 
-def test_periods_run_across_and_within_hours(spark):
+@pytest.mark.usefixtures("many_partitions")
+def test_blocks_are_balanced_when_one_key_holds_nearly_all_rows(spark):
+    rows = spark.range(40_000).select(F.least("id", F.lit(50)).alias("key"), F.col("id").alias("moment"))
+    sizes = dict(ordered_blocks(rows, ["key", "moment"]).groupBy("block").count().collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 40_000 / 5
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_running_totals_carry_on_from_block_to_block(spark):
+    rng = random.Random(8)
+    rows = [(number, rng.choice([None, 5, 5, 5, -2, rng.randrange(1000)])) for number in range(500)]
+    ordered = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
+    totals = list(accumulate(amount or 0 for _, amount in ordered))
+    expected = [(*row, position + 1, totals[position], totals[-1]) for position, row in enumerate(ordered)]
+    frame = local_frame(spark, rows, "id int, amount bigint")
+    assert_same_rows(running_totals(frame, [F.desc("amount"), "id"], "amount").collect(), expected)
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("blocks", ["1", "8", "100"])
+def test_periods_run_across_and_within_blocks(spark, setting, blocks):
     rng = random.Random(2)
+    segments = ["x"] * 6 + ["y", None]
     versions = [
-        (rng.choice([1, 1, 1, 2, rng.randrange(3, 40)]), START + timedelta(minutes=minute), rng.choice(["x"] * 6 + ["y", None]))
+        (rng.choice([1, 1, 1, 2, rng.randrange(3, 40)]), START + timedelta(minutes=minute), rng.choice(segments))
         for minute in rng.sample(range(-3000, 3000), 700)
     ]
     expected = []
@@ -114,7 +144,8 @@ def test_periods_run_across_and_within_hours(spark):
             expected.append((key, number, start[2], start[1], following[1]))
 
     frame = local_frame(spark, versions + versions[:100], "id bigint, seen timestamp_ntz, segment string")
-    assert_same_rows(change_periods(frame, "id", "seen", ["segment"]).collect(), expected)
+    with setting("spark.sql.shuffle.partitions", blocks):
+        assert_same_rows(change_periods(frame, "id", "seen", ["segment"]).collect(), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_loners(spark):

@@ -6,12 +6,18 @@ import os
 from datetime import UTC, date, datetime
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
+from quaymart import Lake
 from quaymart.operators.frames import local_frame
-from quaymart.plans.processed import cleaning, ingest
+from quaymart.plans.marts.lineitems import lineitems_report
+from quaymart.plans.processed import cleaning, deliveries, ingest
+from quaymart.plans.reports.expected_sql import TRADE_FLOWS
+from quaymart.plans.reports.nations import trade_flows
 from quaymart.sources.delimited import RecordFormat
-from tests.comparing import assert_same_rows
+from quaymart.sources.tables import LINEITEM
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.lakes import at, rows
 
 
@@ -88,3 +94,31 @@ def test_keyless_rows_are_set_aside_as_they_landed(spark, make_lake, warehouse,
     processed = cleaning.processed_lineitem(spark, lake, warehouse)
     assert_same_rows(processed.select(columns.split()).collect(), [(1, 1, None, "new", at(1))])
     assert_same_rows(spark.read.parquet(str(target / "rejected" / "lineitem")).select(columns.split()).collect(), keyless)
+
+
+def test_a_file_sent_twice_counts_once_in_the_reports(spark, make_lake, warehouse):
+    lines = ["7|1|2|3|4|5.5|0.05|0|R|F|2023-01-31||2023-02-03|none|VAN|note|", "cut off"]
+    records = rows(
+        "entity file_name line_no record",
+        *(("lineitem", name, *line) for name in ("a.tbl", "a2.tbl") for line in enumerate(lines, start=1)),
+    )
+    lake = Lake(spark, make_lake(landing_records=records))
+    accounts = deliveries.load_deliveries(spark, lake, warehouse)
+    assert_same_rows(accounts.collect(), [("lineitem", 2, 1, 4, 2, 1, 1), ("orders", 0, 0, 0, 0, 0, 0)])
+
+    delivered = lake.with_locations(lineitem=warehouse.folder("delivered", "lineitem"))
+    assert delivered.stored(LINEITEM).dtypes == lake.stored(LINEITEM).dtypes
+    assert_same_rows(lineitems_report(delivered).collect(), [(7, 1, 5.5, 0.05, 0.0, 3.0, 0, 1, 0)])
+
+
+def test_analyses_read_the_processed_layer_without_cleaning_again(spark, awkward_lake, warehouse, capsys):
+    raw = Lake(spark, awkward_lake)
+    with pytest.raises(FileNotFoundError, match="processed/lineitem"):
+        cleaning.processed_lake(raw, warehouse)
+
+    processed = cleaning.process_lake(raw, warehouse)
+    processed.current(LINEITEM, "l_suppkey").explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_matches_sql(trade_flows(spark, processed), TRADE_FLOWS, awkward_lake)
+    with pytest.raises(ValueError, match="cleaned already"):
+        cleaning.processed_orders(spark, processed, warehouse)

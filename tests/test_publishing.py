@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quaymart import Lake, Warehouse
 from quaymart.errors import StructureError
-from quaymart.plans.marts import expected_sql, jobs, publishing, release, run
+from quaymart.plans.marts import expected_sql, jobs, preview, publishing, release, run
 from quaymart.plans.marts.declarations import MARTS, SUPPLIERS_MART
+from quaymart.plans.warehouse.housekeeping import list_obsolete_folders
 from quaymart.storage.warehouse import EXTERNAL
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files
 
@@ -28,9 +29,9 @@ def lake_without_offers(spark, sample_lake, tmp_path) -> Lake:
     return Lake(spark, sample_lake).with_locations(partsupp=str(tmp_path / "missing"))
 
 
-def test_report_files_are_sorted_from_first_to_last(spark, sample_lake, warehouse, target, setting):
-    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        jobs.mart_lineitems(spark, sample_lake, warehouse)
+@pytest.mark.usefixtures("many_partitions")
+def test_report_files_are_sorted_from_first_to_last(spark, sample_lake, warehouse, target):
+    jobs.mart_lineitems(spark, sample_lake, warehouse)
     paths = sorted(data_files(target / "lineitems_report"))
     keys = [key for path in paths for key in pq.read_table(path)["L_ORDERKEY"].to_pylist()]
     assert len(paths) > 1
@@ -84,12 +85,25 @@ def test_other_columns_than_the_declared_ones_are_refused(spark, sample_lake, wa
     assert not warehouse.has_table(EXTERNAL, "suppliers")
 
 
-def test_a_write_that_fails_is_never_published(spark, sample_lake, warehouse):
+def failing(report):
+    return report.withColumn("max_acctbal", F.raise_error("stopped").cast("double"))
+
+
+def test_the_old_report_stays_published_if_the_new_one_cannot_be_computed(spark, sample_lake, warehouse):
     lake = Lake(spark, sample_lake)
     publishing.build(SUPPLIERS_MART, lake, warehouse)
-    failing = SUPPLIERS_MART.compute(lake).withColumn("max_acctbal", F.raise_error("stopped").cast("double"))
+    broken = replace(SUPPLIERS_MART, compute=lambda source: failing(SUPPLIERS_MART.compute(source)))
+    with pytest.raises(PySparkException):
+        publishing.build(broken, lake, warehouse)
+    assert_matches_sql(warehouse.table(EXTERNAL, "suppliers"), expected_sql.SUPPLIERS_REPORT, sample_lake)
+
+
+def test_a_write_that_fails_is_never_published(spark, sample_lake, warehouse, monkeypatch):
+    lake, write_report = Lake(spark, sample_lake), publishing.write_report
+    publishing.build(SUPPLIERS_MART, lake, warehouse)
+    monkeypatch.setattr(publishing, "write_report", lambda mart, rows, uri: write_report(mart, failing(rows), uri))
     with pytest.raises(PySparkException):
-        publishing.build(replace(SUPPLIERS_MART, compute=lambda _: failing), lake, warehouse)
+        publishing.build(SUPPLIERS_MART, lake, warehouse)
     assert not warehouse.has_table(EXTERNAL, "suppliers")
     with pytest.raises(FileNotFoundError):
         publishing.publish(SUPPLIERS_MART, warehouse)
@@ -130,3 +144,28 @@ def test_a_release_switches_all_tables_or_none(spark, awkward_lake, sample_lake,
 
     jobs.mart_suppliers(spark, awkward_lake, warehouse)
     assert_matches_sql(publishing.publish(SUPPLIERS_MART, reopened), expected_sql.SUPPLIERS_REPORT, awkward_lake)
+
+
+def test_an_earlier_release_can_be_brought_back_until_it_is_expired(spark, sample_lake, empty_lake, warehouse, target):
+    def obsolete() -> list[str]:
+        return [row.folder for row in list_obsolete_folders(spark, warehouse).collect()]
+
+    release.release_marts(spark, sample_lake, warehouse)
+    release.release_marts(spark, empty_lake, warehouse)
+    earlier, _ = sorted(path.name for path in (target / "releases").iterdir())
+    assert obsolete() == [warehouse.folder("releases", earlier)]
+
+    with pytest.raises(FileNotFoundError, match="customers_report"):
+        release.switch_release(spark, warehouse, release="never-made")
+    restored = release.switch_release(spark, warehouse, release=earlier)
+    assert_matches_sql(restored, expected_sql.REPORT_TOTALS, sample_lake)
+    assert obsolete() == []
+
+
+def test_a_preview_shows_a_lost_feed_and_touches_no_report(spark, sample_lake, empty_lake, warehouse, target):
+    run.run_all_marts(spark, sample_lake, warehouse)
+    written, part_groups = data_files(target), warehouse.table(EXTERNAL, "part").count()
+    lake = Lake(spark, sample_lake).with_locations(partsupp=f"{empty_lake}/raw_partsupp.parquet")
+    changes = preview.preview_release(spark, lake, warehouse).where("added_groups + removed_groups + changed_groups > 0")
+    assert changes.select("table_name", "removed_groups", "counted_after").collect() == [("part", part_groups, 0)]
+    assert written.items() <= data_files(target).items()

@@ -9,7 +9,7 @@ from quaymart import Warehouse
 from quaymart.locations import open_locations
 from quaymart.operators.frames import local_frame
 from quaymart.storage import files
-from quaymart.storage.versioned import VersionedTable
+from quaymart.storage.versioned import VersionedTable, superseded_folders
 
 SCHEMA = "id bigint, value string"
 
@@ -23,6 +23,10 @@ def upsert(table: VersionedTable, values: dict, commit: int | None = None) -> No
     table.upsert(local_frame(table.spark, values.items(), SCHEMA), commit)
 
 
+def superseded(table: VersionedTable) -> list[str]:
+    return [Path(uri).name for uri in superseded_folders(table.spark, table.uri)]
+
+
 def content(table: VersionedTable) -> dict:
     rows = table.read().collect()
     assert len(rows) == len(dict(rows))
@@ -69,7 +73,7 @@ def test_many_small_changes_are_merged_without_rewriting_the_snapshot(table):
     for number in range(7):
         upsert(table, {number: "own", -1: str(number)})
     assert content(table) == {-1: "6", **dict.fromkeys(range(7), "own")}
-    live = {path.name for path in Path(table.uri).iterdir()} - {Path(uri).name for uri in table.superseded_folders()}
+    live = {path.name for path in Path(table.uri).iterdir()} - set(superseded(table))
     assert live == {"000000000000-snapshot", "000000000005-merged", "000000000006-changes"}
 
 
@@ -78,7 +82,7 @@ def test_large_changes_become_a_new_snapshot(table):
     upsert(table, {1: "a", 2: "a"})
     upsert(table, {2: "b"})
     assert content(table) == {1: "a", 2: "b"}
-    assert [Path(uri).name for uri in table.superseded_folders()] == ["000000000000-snapshot", "000000000001-changes"]
+    assert superseded(table) == ["000000000000-snapshot", "000000000001-changes"]
 
 
 @pytest.mark.parametrize("inside", ["", "..", "raw_orders.parquet", "raw_orders.parquet/reports"])

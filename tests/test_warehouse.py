@@ -11,9 +11,10 @@ from quaymart.errors import ReconciliationError, StructureError
 from quaymart.plans.marts import expected_sql as marts_sql
 from quaymart.plans.marts.declarations import ORDERS_MART, SUPPLIERS_MART
 from quaymart.plans.marts.jobs import mart_suppliers
-from quaymart.plans.warehouse import expected_sql, loading, merging, refreshing, rehearsals, upserts
+from quaymart.plans.warehouse import expected_sql, housekeeping, loading, merging, refreshing, rehearsals, upserts
 from quaymart.sources.tables import CUSTOMER, ORDERS
 from quaymart.storage.warehouse import MAIN
+from quaymart.streaming.current_rows import stream_customer_balances
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files
 from tests.lakes import at, land, rows
 
@@ -129,3 +130,21 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(spark, make_lake, ware
     assert january_files and data_files(folder / "O_MONTH=2023-01") == january_files
     stored = spark.read.schema(ORDERS_MART.ddl).parquet(str(folder))
     assert_matches_sql(stored.select("O_MONTH", *stored.columns[:-1]), marts_sql.ORDERS_REPORT, root)
+
+
+def test_a_rehearsal_refuses_a_warehouse_that_is_in_use(spark, sample_lake, warehouse):
+    mart_suppliers(spark, sample_lake, warehouse)
+    with pytest.raises(FileExistsError):
+        rehearsals.rehearse_merge(spark, sample_lake, warehouse)
+
+
+def test_superseded_commits_of_loads_and_streams_are_listed(spark, make_lake, warehouse):
+    root = make_lake()
+    for key in (1, 2):
+        land(root, CUSTOMER, rows("c_custkey c_nationkey", (key, 0)))
+        stream_customer_balances(spark, root, warehouse)
+        refreshing.store_lineitems_report(Lake(spark, root), warehouse)
+    assert [row.folder for row in housekeeping.list_obsolete_folders(spark, warehouse).collect()] == [
+        warehouse.folder("refreshed/lineitems_report/000000000000-snapshot"),
+        warehouse.folder("streams/customer_balances/report/000000000000-snapshot"),
+    ]
