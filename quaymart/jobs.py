@@ -40,6 +40,7 @@ JOBS = (
     keys.validate_raw_keys,
     keys.validate_raw_references,
     values.validate_raw_values,
+    landing.validate_raw_files,
     landing.validate_landing_files,
     profile.profile_raw_columns,
     landing.late_landing_by_month,

@@ -71,9 +71,9 @@ def _merge_cells_without_rank(
     counts: DataFrame, series: Sequence[str], percents: Sequence[int], resolution: int
 ) -> DataFrame:
     """Spans from `value` to `last_value`: single values in the cells with a wanted rank, and whole cells otherwise."""
-    # As a struct, a cell equals itself even with nulls in it, so both aggregates and the join share one shuffle.
+    # As a struct, a cell equals itself even with nulls in it, so the join and the last aggregate share one shuffle.
     cell = F.struct(*series, magnitude_cell(F.col("value"), resolution).alias("value"))
-    by_cell = counts.withColumn("cell", cell).drop(*series).repartition("cell")
+    by_cell = counts.withColumn("cell", cell).drop(*series)
     cells = by_cell.groupBy("cell").agg(F.sum("weight").alias("weight")).select("*", "cell.*")
     holds_rank = F.lit(False)
     for percent in percents:

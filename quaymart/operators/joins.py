@@ -61,17 +61,18 @@ def lookup(
     return join(dealt, repeated, [*key, "_slice"]).drop("_slice")
 
 
-def prefilter_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Narrow `rows` down, without shuffling them, to those that may have one of `keys`; null matches null.
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide `rows`, without shuffling them, into those that may have one of `keys` and those that cannot.
 
-    However many the keys are, they are hashed into a bitmap of bounded size, and that is broadcast. No row with
-    one of the keys is lost. Of the other rows, about 0.4% per million keys stay as well.
+    However many the keys are, they are hashed into a bitmap of bounded size, and that is broadcast. Null matches
+    null. Of the rows with other keys, about 0.4% per million keys end up in the first part.
     """
     key_hash = _key_hash(keys, keys.columns)
     word, bit = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), F.pmod(key_hash, 64).cast("int")
     set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    bitmap = keys.groupBy(word.alias("_word")).agg(set_bits.alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(set_bits.alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,11 +12,11 @@ def is_small(frame: DataFrame) -> bool:
     Spark sizes a join as the product of its sides, which rules out even a tiny table once a nation name has been
     joined on. The size of all its input files is the other bound. PySpark has no public way to either figure.
     """
-    plan = frame._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    input_bytes = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    query = frame._jdf.queryExecution()
+    inputs = query.analyzed().collectLeaves()
+    input_bytes = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return min(input_bytes, plan.stats().sizeInBytes()) <= limit
+    return input_bytes <= limit or query.optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaymart.operators.distributions import describe_groups, observations
 from quaymart.sources.geography import nations_with_regions
 from quaymart.sources.lake import Lake
-from quaymart.sources.tables import CUSTOMER, SUPPLIER
+from quaymart.sources.tables import CUSTOMER, NATION, REGION, SUPPLIER
 
 CUSTOMER_COLUMNS = ("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
 SUPPLIER_COLUMNS = ("s_suppkey", "s_nationkey", "s_acctbal")
@@ -16,11 +16,13 @@ SUPPLIER_COLUMNS = ("s_suppkey", "s_nationkey", "s_acctbal")
 
 def located_customers(lake: Lake) -> DataFrame:
     """Every customer row whose nation and region exist, with their names."""
+    lake.list_files(CUSTOMER, NATION, REGION)
     return lake.read(CUSTOMER, *CUSTOMER_COLUMNS).join(nations_with_regions(lake, "c_nationkey"), "c_nationkey")
 
 
 def located_suppliers(lake: Lake) -> DataFrame:
     """Every supplier row whose nation and region exist, with their names."""
+    lake.list_files(SUPPLIER, NATION, REGION)
     return lake.read(SUPPLIER, *SUPPLIER_COLUMNS).join(nations_with_regions(lake, "s_nationkey"), "s_nationkey")
 
 

@@ -12,7 +12,7 @@ from quaymart.functions.dates import month_label, month_start
 from quaymart.operators.joins import lookup
 from quaymart.sources.geography import nations
 from quaymart.sources.lake import Lake
-from quaymart.sources.tables import CUSTOMER, ORDERS
+from quaymart.sources.tables import CUSTOMER, NATION, ORDERS
 
 # Fulfilled, open, in progress.
 ORDER_STATUSES = ("F", "O", "P")
@@ -25,6 +25,7 @@ _STATUS_COUNTS = {status: f"{status.lower()}_order_status" for status in ORDER_S
 
 def orders_report(lake: Lake) -> DataFrame:
     """The report over all orders of a lake. Orders without a customer or a nation fall under a null `N_NAME`."""
+    lake.list_files(ORDERS, CUSTOMER, NATION)
     return report_from_totals(order_totals(lake.read(ORDERS, *ORDER_COLUMNS), customer_weights(lake)))
 
 

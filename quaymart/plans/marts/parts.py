@@ -12,7 +12,7 @@ from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.joins import lookup
 from quaymart.sources.geography import nations
 from quaymart.sources.lake import Lake
-from quaymart.sources.tables import PART, PARTSUPP, SUPPLIER
+from quaymart.sources.tables import NATION, PART, PARTSUPP, SUPPLIER
 
 PART_COLUMNS = ("p_partkey", "p_type", "p_container", "p_size", "p_retailprice")
 OFFER_COLUMNS = ("ps_partkey", "ps_suppkey", "ps_supplycost")
@@ -24,6 +24,7 @@ _MEDIAN_RESOLUTION = 128
 
 def parts_report(lake: Lake) -> DataFrame:
     """The report over a lake. Offers without a part, a supplier or that supplier's nation drop out."""
+    lake.list_files(PART, PARTSUPP, SUPPLIER, NATION)
     described = describe_groups(_weighted_values(lake), _GROUP, ["size", "price", "cost"], [50], _MEDIAN_RESOLUTION)
     return described.select(
         *(F.col(name).alias(name.upper()) for name in _GROUP),
@@ -44,16 +45,21 @@ def _weighted_values(lake: Lake) -> DataFrame:
     """Costs and prices with the number of combinations that have them. Sizes are only summed, as weights."""
     parts = lake.read(PART, *PART_COLUMNS)
     offers = lake.read(PARTSUPP, *OFFER_COLUMNS).withColumnRenamed("ps_partkey", "p_partkey")
-    located = lookup(offers, _supplier_weights(lake), "ps_suppkey")
+    # However many offers a part has, it keeps one row per nation and cost.
+    located = (
+        lookup(offers, _supplier_weights(lake), "ps_suppkey")
+        .groupBy("p_partkey", "n_name", "ps_supplycost")
+        .agg(F.sum("supplier_rows").alias("offers"))
+    )
 
     kinds = parts.groupBy("p_partkey", "p_type", "p_container").agg(F.count("*").alias("part_rows"))
     costs = observations(
         lookup(located, kinds, "p_partkey", keys_like=offers),
         _GROUP,
-        weights={"cost": F.col("supplier_rows") * F.col("part_rows")},
+        weights={"cost": F.col("offers") * F.col("part_rows")},
         cost=F.col("ps_supplycost"),
     )
-    origins = located.groupBy("p_partkey", "n_name").agg(F.sum("supplier_rows").alias("offers"))
+    origins = located.groupBy("p_partkey", "n_name").agg(F.sum("offers").alias("offers"))
     prices_and_sizes = observations(
         lookup(parts, origins, "p_partkey"),
         _GROUP,

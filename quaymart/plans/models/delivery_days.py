@@ -57,7 +57,12 @@ class DeliveryModel:
 def delivery_days_model(spark: SparkSession, source: Source, *, cutoff: date = date(2024, 1, 1)) -> DataFrame:
     """Learn delivery times from the current lines shipped before a day, and predict them for the later ones."""
     lines = open_lake(spark, source).current_values(
-        LINEITEM, "l_suppkey", "l_shipdate", mode=ship_mode(), quantity_band=quantity_band(), actual_days=delivery_days()
+        LINEITEM,
+        "l_suppkey",
+        "l_shipdate",
+        mode=ship_mode(),
+        quantity_band=quantity_band(),
+        actual_days=delivery_days(),
     )
     lines = materialize(lines.where(F.isnotnull("l_shipdate")), "delivery-features")
     past = F.col("l_shipdate") < F.lit(cutoff)

@@ -4,7 +4,8 @@ from quaymart.plans.marts.expected_sql import ORDERS_REPORT
 
 ORDERS_FORECAST = f"""
 WITH counts AS (
-    SELECT n_name AS nation, date_diff('month', DATE '2021-01-01', (o_month || '-01')::DATE) AS x, sum(orders_count) AS y
+    SELECT n_name AS nation, date_diff('month', DATE '2021-01-01', (o_month || '-01')::DATE) AS x,
+           sum(orders_count) AS y
     FROM ({ORDERS_REPORT}) WHERE n_name IS NOT NULL AND o_month BETWEEN '2021-01' AND '2024-12' GROUP BY 1, 2),
 calendar AS (SELECT nation, unnest(range(48)) AS x FROM (SELECT DISTINCT nation FROM counts)),
 trends AS (

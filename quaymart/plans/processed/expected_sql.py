@@ -32,7 +32,9 @@ def _parsed(records: RecordFormat) -> str:
     texts = ", ".join(f"nullif(trim(parts[{n}], ' '), '') AS {name}" for n, name in enumerate(fields, start=1))
     all_fit = " AND ".join(f"({name} IS NULL OR {_FITS[kind].format(name)})" for name, kind in fields.items())
     no_key = " OR ".join(f"{name} IS NULL" for name in records.key)
-    typed = ", ".join(f"if(verdict = 'ok', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in fields.items())
+    typed = ", ".join(
+        f"if(verdict = 'ok', try_cast({name} AS {kind}), NULL) AS {name}" for name, kind in fields.items()
+    )
     return f"""
 WITH split AS (SELECT *, string_split(record, '|') AS parts FROM landing_records WHERE entity = '{records.entity}'),
 texts AS (SELECT file_name, line_no, parts, {texts} FROM split),

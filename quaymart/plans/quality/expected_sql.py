@@ -85,7 +85,8 @@ FROM (SELECT file_name, entity, count(*) AS record_count, count(*) FILTER (recor
 
 LANDING_DELAYS = f"""
 WITH landings AS (
-    SELECT o_orderkey, min(landed_at)::DATE AS first_day, count(DISTINCT landed_at) AS times FROM raw_orders GROUP BY ALL)
+    SELECT o_orderkey, min(landed_at)::DATE AS first_day, count(DISTINCT landed_at) AS times
+    FROM raw_orders GROUP BY ALL)
 SELECT strftime(o_orderdate, '%Y-%m') AS o_month, count(*) AS orders_count,
        count(*) FILTER (first_day - o_orderdate > 7) AS late_orders, count(*) FILTER (times > 1) AS resent_orders,
        max(first_day - o_orderdate)::INT AS max_delay_days, max(landed_at) AS last_landed_at

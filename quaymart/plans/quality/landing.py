@@ -1,4 +1,4 @@
-"""Check delivered text files before they are loaded, and measure how late orders land."""
+"""Check the files that are delivered to the lake, and measure how late orders land."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from quaymart.functions.dates import month_label, month_start
 from quaymart.functions.hashing import rows_fingerprint
 from quaymart.locations import Source, Target, open_lake, open_locations
+from quaymart.operators.frames import union_all
 from quaymart.operators.joins import lookup
+from quaymart.parallel import for_each
 from quaymart.sources.delimited import RECORD_FORMATS, is_well_formed
-from quaymart.sources.tables import LANDED_AT, LANDING_RECORDS, ORDERS
+from quaymart.sources.tables import GROWING_TABLES, LANDED_AT, LANDING_RECORDS, ORDERS, Table
 from quaymart.storage.files import materialize
 
 
@@ -30,20 +32,43 @@ def validate_landing_files(spark: SparkSession, source: Source, target: Target =
             rows_fingerprint(["line_no", "record"]).alias("content"),
         )
     )
-    per_file = materialize(per_file, "landing-files")
-    first_copies = per_file.groupBy("entity", "content").agg(F.min("file_name").alias("first_copy"))
     verdict = (
         F.when(~entity.isin([known.entity for known in RECORD_FORMATS]), "unknown_entity")
         .when(F.col("malformed_records") > 0, "damaged")
         .otherwise("clean")
     )
     counts = ("record_count", "empty_records", "malformed_records")
-    findings = lookup(per_file, first_copies, ["entity", "content"]).select(
+    findings = _with_first_copy(per_file, "entity").select(
         "file_name", "entity", *counts, verdict.alias("verdict"), "first_copy"
     )
     return warehouse.write(findings, "validation", "landing_files")
 
 
+def validate_raw_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
+    """Check each Parquet file of the growing tables for columns without any value, and for being sent twice.
+
+    Spark takes a table's schema from one file and reads a column that another file lacks as null, so a sender
+    who drops or renames one goes unnoticed; it shows in `empty_columns`. `first_copy` is the smallest name among
+    the table's files with the same rows, whenever they landed. Files without rows are not listed.
+    """
+    lake, warehouse = open_locations(spark, source, target)
+
+    def per_file(table: Table) -> DataFrame:
+        stored = lake.stored(table)
+        delivered = [name for name in stored.columns if name.lower() != LANDED_AT]
+        file = F.lit(table.raw_name).alias("table_name"), F.col("_metadata.file_path").alias("file_name")
+        return stored.groupBy(*file).agg(
+            F.count("*").alias("row_count"),
+            F.min(LANDED_AT).alias("first_landed_at"),
+            F.max(LANDED_AT).alias("last_landed_at"),
+            F.concat_ws(",", *(F.when(F.count(name) == 0, name) for name in delivered)).alias("empty_columns"),
+            rows_fingerprint(delivered).alias("content"),
+        )
+
+    findings = _with_first_copy(union_all(for_each(spark, GROWING_TABLES, per_file)), "table_name")
+    return warehouse.write(findings, "validation", "raw_files")
+
+
 def late_landing_by_month(spark: SparkSession, source: Source, *, grace_days: int = 7) -> DataFrame:
     """Measure per order month how late orders land and how often they are sent again, to tell when it is final.
 
@@ -73,3 +98,10 @@ def late_landing_by_month(spark: SparkSession, source: Source, *, grace_days: in
         )
         .withColumn("o_month", month_label("o_month"))
     )
+
+
+def _with_first_copy(per_file: DataFrame, kind: str) -> DataFrame:
+    """Replace each file's `content` by the smallest `file_name` that has it among the files of the same kind."""
+    per_file = materialize(per_file, "file-contents")
+    first_copies = per_file.groupBy(kind, "content").agg(F.min("file_name").alias("first_copy"))
+    return lookup(per_file, first_copies, [kind, "content"]).drop("content")

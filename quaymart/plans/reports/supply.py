@@ -93,7 +93,8 @@ def part_sourcing_report(spark: SparkSession, source: Source) -> DataFrame:
         lake.current(PART, "p_retailprice")
         .join(sourcing, "p_partkey", "left")
         .fillna({"supplier_count": 0, "nation_count": 0})
-        .withColumns({"min_supplycost": F.col("cheapest.ps_supplycost"), "cheapest_suppkey": F.col("cheapest.ps_suppkey")})
+        .withColumn("min_supplycost", F.col("cheapest.ps_supplycost"))
+        .withColumn("cheapest_suppkey", F.col("cheapest.ps_suppkey"))
         .drop("cheapest")
     )
 

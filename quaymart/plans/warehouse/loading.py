@@ -62,7 +62,8 @@ def load_report(mart: Mart, warehouse: Warehouse) -> DataFrame:
 
 def same_rows(first: DataFrame, second: DataFrame) -> bool:
     """Whether two tables hold the same rows, by fingerprint: one scan of each and no join."""
-    ours, theirs = union_all(rows.agg(rows_fingerprint(first.columns).alias("rows")) for rows in (first, second)).collect()
+    fingerprint = rows_fingerprint(first.columns)
+    ours, theirs = first.agg(fingerprint).union(second.agg(fingerprint)).collect()
     return ours == theirs
 
 

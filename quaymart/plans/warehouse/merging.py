@@ -40,11 +40,11 @@ def merge_staging_into_main(warehouse: Warehouse) -> DataFrame:
 
     count, price = F.col("orders_count"), F.col("sum_order_price")
     old_count, old_price = F.col("old_count"), F.col("old_price")
-    changed = (count != old_count) | (F.abs(price - old_price) > _PRICE_TOLERANCE) | (price.isNull() != old_price.isNull())
+    repriced = (F.abs(price - old_price) > _PRICE_TOLERANCE) | (price.isNull() != old_price.isNull())
     action = (
         F.when(old_count.isNull(), "inserted")
         .when(count.isNull(), "deleted")
-        .when(changed, "updated")
+        .when((count != old_count) | repriced, "updated")
         .otherwise("unchanged")
     )
     before = main.select(*REPORT_GROUP, count.alias("old_count"), price.alias("old_price"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_label, month_start
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.joins import join_null_safe, prefilter_by_keys
+from quaymart.operators.joins import join_null_safe, split_by_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
 from quaymart.plans.marts.lineitems import LINE_COLUMNS, lineitems_report, summarise_lines
 from quaymart.plans.marts.orders import ORDER_COLUMNS, customer_weights, order_totals, orders_report, report_from_totals
@@ -49,9 +49,10 @@ def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target
     if report.last_commit() < 0:
         store_lineitems_report(lake, warehouse)
     else:
+        lines, _ = split_by_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched)
         # The exact match comes after the aggregate, so that no line is shuffled on its own.
-        summaries = summarise_lines(lake, prefilter_by_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched))
-        report.upsert(LINEITEMS_MART.check_columns(join_null_safe(summaries, touched, ["l_orderkey"], "left_semi")))
+        recomputed = join_null_safe(summarise_lines(lake, lines), touched, ["l_orderkey"], "left_semi")
+        report.upsert(LINEITEMS_MART.check_columns(recomputed))
     marks = touched.withColumn("refreshed", F.lit(True))
     return join_null_safe(report.read(), marks, ["l_orderkey"], "left").fillna({"refreshed": False})
 

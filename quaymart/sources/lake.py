@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.operators.versions import current_rows
+from quaymart.parallel import for_each
 from quaymart.sources.tables import ALL_TABLES, GROWING_TABLES, LANDED_AT, LANDING_RECORDS, Table
 from quaymart.storage import files
 
@@ -75,6 +76,10 @@ class Lake:
             self._listed.setdefault(location, self.spark.read.parquet(location))
         return self._filtered(table, self._listed[location])
 
+    def list_files(self, *tables: Table) -> None:
+        """List several tables side by side, rather than each when it is first read."""
+        for_each(self.spark, tables, self.stored)
+
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """The table's files as a stream with the declared schema. No file is too old to be taken."""
         location = self.location(table)

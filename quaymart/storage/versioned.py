@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymart.operators.frames import local_frame, union_all
-from quaymart.operators.joins import join_null_safe
+from quaymart.operators.joins import split_by_keys
 from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import latest_rows
 from quaymart.storage import files
@@ -64,19 +64,16 @@ class VersionedTable:
         return live[-1].commit if live else -1
 
     def read(self) -> DataFrame:
-        """The table as of now; later commits do not change the returned frame."""
+        """The table as of now; later commits do not change the returned frame. Only changed keys are shuffled."""
         live = _live_folders(self.spark, self.uri)
         if not live:
             return local_frame(self.spark, [], self.schema)
         snapshot, *changes = map(self._rows, live)
         if not changes:
             return snapshot.select(self.schema.names)
-        changed_keys = union_all(changes).select(self.key)
-        if not is_small(changed_keys):
+        if is_small(snapshot):
             return self._combined([snapshot, *changes])
-        untouched, touched = (
-            join_null_safe(snapshot, F.broadcast(changed_keys), self.key, how) for how in ("left_anti", "left_semi")
-        )
+        touched, untouched = split_by_keys(snapshot, union_all(changes).select(self.key))
         return untouched.select(self.schema.names).unionByName(self._combined([touched, *changes]))
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
-from quaymart.operators.joins import prefilter_by_keys
+from quaymart.operators.joins import split_by_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
 from quaymart.plans.marts.lineitems import LINE_COLUMNS, order_summaries, with_median_discounts
 from quaymart.plans.marts.orders import ORDER_COLUMNS, add_totals, customer_weights, order_totals, report_from_totals
@@ -55,8 +55,8 @@ def stream_mart_lineitems(
         try:
             uncounted = changed.where("has_uncounted").select("l_orderkey")
             if uncounted.count():
-                landed = lake.relisted().read(LINEITEM, "l_orderkey", "l_discount")
-                summaries = with_median_discounts(changed, prefilter_by_keys(landed, uncounted))
+                lines, _ = split_by_keys(lake.relisted().read(LINEITEM, "l_orderkey", "l_discount"), uncounted)
+                summaries = with_median_discounts(changed, lines)
             report.upsert(LINEITEMS_MART.check_columns(summaries.drop("has_uncounted")), batch_id)
         finally:
             changed.unpersist()

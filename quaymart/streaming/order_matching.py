@@ -55,8 +55,8 @@ def stream_order_line_match(
             .agg(F.min(LANDED_AT).alias("first_landed_at"))
             .join(batch.select("o_orderkey").distinct(), "o_orderkey", "left_semi")
         )
-        nearby = _landed_between(log, first_day - 2 * reach, last_day + 2 * reach)
-        matches.upsert(_match(orders, nearby.where(F.isnotnull("l_linenumber")), limit_hours), batch_id)
+        nearby = _landed_between(log, first_day - 2 * reach, last_day + 2 * reach).where(F.isnotnull("l_linenumber"))
+        matches.upsert(_match(files.materialize(orders, "touched-orders"), nearby, limit_hours), batch_id)
 
     run_queries(folder, pace, matches=landings.writeStream.foreachBatch(apply_batch))
     return matches.read()

@@ -57,7 +57,8 @@ def test_every_later_line_gets_a_usable_prediction(spark, awkward_lake, make_lak
     lake = awkward_lake if history == "awkward" else make_lake(lineitem=lines[:1] if history == "none" else lines)
 
     days = delivery_days_model(spark, lake).collect()
-    assert_same_rows((row[:3] for row in days), query(lake, f"SELECT l_orderkey, l_linenumber, days_taken FROM {LATER}"))
+    actual_days = query(lake, f"SELECT l_orderkey, l_linenumber, days_taken FROM {LATER}")
+    assert_same_rows((row[:3] for row in days), actual_days)
     assert all(0 <= row.predicted_days < math.inf for row in days)
 
     risks = return_risk_model(spark, lake).collect()

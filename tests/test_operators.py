@@ -16,7 +16,7 @@ from quaymart.operators.components import connected_components
 from quaymart.operators.distributions import describe_groups, observations
 from quaymart.operators.frames import local_frame
 from quaymart.operators.frequent import frequent_values
-from quaymart.operators.joins import lookup, prefilter_by_keys
+from quaymart.operators.joins import lookup, split_by_keys
 from quaymart.operators.periods import change_periods
 from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import current_rows
@@ -59,14 +59,15 @@ def test_only_tables_within_the_limit_are_broadcast(spark, sample_lake, setting)
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_the_prefilter_matches_null_and_skips_neighbouring_keys(spark, skewed):
+def test_a_split_by_keys_matches_null_and_skips_neighbouring_keys(spark, skewed):
     keys = local_frame(spark, [(7,), (4001,), (None,), (-3,)], "key int")
-    wanted = skewed.where("key IS NULL OR key IN (7, 4001)")
-    assert_same_rows(prefilter_by_keys(skewed, keys).collect(), wanted.collect())
+    matching, others = split_by_keys(skewed, keys)
+    assert_same_rows(matching.collect(), skewed.where("key IS NULL OR key IN (7, 4001)").collect())
+    assert_same_rows(others.collect(), skewed.where("key NOT IN (7, 4001)").collect())
 
 
-def test_the_prefilter_loses_no_key_and_lets_few_others_through(spark):
-    kept = prefilter_by_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4))
+def test_a_split_by_many_keys_loses_none_and_lets_few_others_through(spark):
+    kept, _ = split_by_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4))
     counts = dict(kept.groupBy(F.col("id") % 4 == 0).count().collect())
     assert counts[True] == 250_000
     assert counts[False] < 750_000 * 0.002
@@ -99,7 +100,8 @@ def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_li
         values = sorted(value for value in everything if value is not None)
         if values:
             picks = [values[-(-percent * len(values) // 100) - 1] for percent in percents]
-            expected.append((group, len(everything), sum(values), statistics.fmean(values), values[0], values[-1], *picks))
+            totals = len(everything), sum(values), statistics.fmean(values)
+            expected.append((group, *totals, values[0], values[-1], *picks))
         else:
             expected.append((group, len(everything), *[None] * 8))
 
@@ -181,7 +183,9 @@ def test_clipping_uncovers_outliers_pass_by_pass(spark, max_passes):
 
 def test_frequent_values_are_never_overcounted_and_barely_undercounted(spark, setting):
     rng = random.Random(5)
-    values = [rng.choice([None, 2**62 + 1, rng.randrange(10**6), math.floor(rng.paretovariate(1))]) for _ in range(9000)]
+    values = [
+        rng.choice([None, 2**62 + 1, rng.randrange(10**6), math.floor(rng.paretovariate(1))]) for _ in range(9000)
+    ]
     values += [-9] * 500
     counts = Counter(value for value in values if value is not None)
     frame = local_frame(spark, [(value, None) for value in values], "busy bigint, unused int")

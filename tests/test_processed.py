@@ -93,7 +93,8 @@ def test_keyless_rows_are_set_aside_as_they_landed(spark, make_lake, warehouse,
 
     processed = cleaning.processed_lineitem(spark, lake, warehouse)
     assert_same_rows(processed.select(columns.split()).collect(), [(1, 1, None, "new", at(1))])
-    assert_same_rows(spark.read.parquet(str(target / "rejected" / "lineitem")).select(columns.split()).collect(), keyless)
+    rejected = spark.read.parquet(str(target / "rejected" / "lineitem"))
+    assert_same_rows(rejected.select(columns.split()).collect(), keyless)
 
 
 def test_a_file_sent_twice_counts_once_in_the_reports(spark, make_lake, warehouse):

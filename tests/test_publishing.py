@@ -62,7 +62,8 @@ def test_a_published_report_is_reused_even_under_an_unusual_path(spark, sample_l
     jobs.mart_suppliers(spark, sample_lake, unusual)
     no_lake = Lake(spark, str(tmp_path / "missing"))
     assert unusual.external_location("suppliers") == unusual.folder("suppliers_report")
-    assert_matches_sql(publishing.published(SUPPLIERS_MART, no_lake, unusual), expected_sql.SUPPLIERS_REPORT, sample_lake)
+    reused = publishing.published(SUPPLIERS_MART, no_lake, unusual)
+    assert_matches_sql(reused, expected_sql.SUPPLIERS_REPORT, sample_lake)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,9 @@ def test_a_write_that_fails_is_never_published(spark, sample_lake, warehouse, mo
         publishing.publish(SUPPLIERS_MART, warehouse)
 
 
-def test_a_failed_run_is_resumed_by_another_process(spark, sample_lake, lake_without_offers, warehouse, reopened, target):
+def test_a_failed_run_is_resumed_by_another_process(
+    spark, sample_lake, lake_without_offers, warehouse, reopened, target
+):
     with pytest.raises(ExceptionGroup, match="reports failed: part"):
         run.run_all_marts(spark, lake_without_offers, warehouse)
     assert [mart.table for mart in MARTS if not warehouse.has_table(EXTERNAL, mart.table)] == ["part"]
@@ -122,14 +125,18 @@ def test_a_failed_run_is_resumed_by_another_process(spark, sample_lake, lake_wit
     assert_matches_sql(reopened.table(EXTERNAL, "orders"), expected_sql.ORDERS_REPORT, sample_lake)
 
 
-def test_resuming_does_not_keep_a_report_of_an_older_run(spark, sample_lake, empty_lake, lake_without_offers, warehouse):
+def test_resuming_does_not_keep_a_report_of_an_older_run(
+    spark, sample_lake, empty_lake, lake_without_offers, warehouse
+):
     assert statuses(run.attempt_marts(Lake(spark, empty_lake), warehouse, resume=True)) == every_table("built")
     assert statuses(run.attempt_marts(lake_without_offers, warehouse)) == every_table("built") | {"part": "failed"}
     resumed = run.attempt_marts(Lake(spark, sample_lake), warehouse, resume=True)
     assert statuses(resumed) == every_table("kept") | {"part": "built"}
 
 
-def test_a_release_switches_all_tables_or_none(spark, awkward_lake, sample_lake, lake_without_offers, warehouse, reopened):
+def test_a_release_switches_all_tables_or_none(
+    spark, awkward_lake, sample_lake, lake_without_offers, warehouse, reopened
+):
     run.run_all_marts(spark, awkward_lake, warehouse)
     query_under_way = warehouse.table(EXTERNAL, "orders")
 
@@ -166,6 +173,7 @@ def test_a_preview_shows_a_lost_feed_and_touches_no_report(spark, sample_lake, e
     run.run_all_marts(spark, sample_lake, warehouse)
     written, part_groups = data_files(target), warehouse.table(EXTERNAL, "part").count()
     lake = Lake(spark, sample_lake).with_locations(partsupp=f"{empty_lake}/raw_partsupp.parquet")
-    changes = preview.preview_release(spark, lake, warehouse).where("added_groups + removed_groups + changed_groups > 0")
+    findings = preview.preview_release(spark, lake, warehouse)
+    changes = findings.where("added_groups + removed_groups + changed_groups > 0")
     assert changes.select("table_name", "removed_groups", "counted_after").collect() == [("part", part_groups, 0)]
     assert written.items() <= data_files(target).items()

@@ -1,5 +1,7 @@
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from quaymart import Lake
 from quaymart.errors import ReconciliationError
 from quaymart.plans.marts.jobs import mart_lineitems
 from quaymart.plans.quality import expected_sql, keys, landing, outliers, report_accounting, structure, volumes
-from quaymart.sources.tables import LINEITEM, ORDERS, SUPPLIER
+from quaymart.sources.tables import LINEITEM, ORDERS, PARTSUPP, SUPPLIER
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.lakes import at, land, rows, table_folder
 
@@ -74,6 +76,31 @@ def test_files_are_copies_only_with_the_same_lines_in_the_same_places(spark, mak
     assert dict(findings.select("file_name", "first_copy").collect()) == dict(zip("abcde", "abbde", strict=True))
 
 
+def test_raw_files_that_lost_a_column_or_came_twice_are_found(spark, make_lake):
+    columns = "ps_partkey ps_suppkey ps_availqty ps_supplycost ps_comment landed_at"
+
+    def offers(day: int) -> list[dict]:
+        return rows(columns, (1, 1, 5, 2.5, None, at(day)), (None, 2, None, 1.0, "note", at(day + 1)))
+
+    root = make_lake(partsupp=offers(0))
+    land(root, PARTSUPP, offers(7)[::-1])
+    land(root, PARTSUPP, offers(0) * 2)
+    folder = table_folder(root, PARTSUPP)
+    renamed = pq.read_table(folder / "part-0000.parquet").rename_columns({"ps_supplycost": "cost"})
+    pq.write_table(renamed, folder / "part-0003.parquet")
+
+    findings = {
+        Path(name).stem: (row_count, first, last, empty, Path(first_copy).stem)
+        for _, name, row_count, first, last, empty, first_copy in landing.validate_raw_files(spark, root).collect()
+    }
+    assert findings == {
+        "part-0000": (2, at(0), at(1), "", "part-0000"),
+        "part-0001": (2, at(7), at(8), "", "part-0000"),
+        "part-0002": (4, at(0), at(1), "", "part-0002"),
+        "part-0003": (2, at(0), at(1), "ps_supplycost", "part-0003"),
+    }
+
+
 def test_a_stale_report_fails_the_reconciliation(spark, make_lake, warehouse):
     root = make_lake(lineitem=rows("l_orderkey", (1,)))
     mart_lineitems(spark, root, warehouse)

@@ -96,7 +96,9 @@ def test_orders_that_are_equal_in_cents_rank_by_key(spark, make_lake):
 
 
 def test_trends_compare_calendar_months_and_not_neighbouring_rows(spark, make_lake):
-    orders = rows("o_orderdate o_totalprice", (date(2023, 1, 9), 1.0), (date(2023, 12, 9), 2.0), (date(2024, 1, 9), 4.0))
+    orders = rows(
+        "o_orderdate o_totalprice", (date(2023, 1, 9), 1.0), (date(2023, 12, 9), 2.0), (date(2024, 1, 9), 4.0)
+    )
     assert_same_rows(
         order_trends.monthly_revenue_trend(spark, make_lake(orders=orders)).drop("n_name").collect(),
         [("2023-01", 1.0, None, None, 1.0), ("2023-12", 2.0, None, None, 3.0), ("2024-01", 4.0, 2.0, 1.0, 4.0)],

@@ -36,7 +36,10 @@ SET_ASIDE = {
         "processed_lineitem/rejected",
         "FROM raw_lineitem WHERE l_orderkey IS NULL OR l_linenumber IS NULL",
     ),
-    stream_landing_validation: ("landing_validation/quarantine", f"FROM landing_records WHERE NOT {WELL_FORMED_RECORD}"),
+    stream_landing_validation: (
+        "landing_validation/quarantine",
+        f"FROM landing_records WHERE NOT {WELL_FORMED_RECORD}",
+    ),
     stream_daily_shipments: (
         "daily_shipments/late",
         f"SELECT *, {day('l_shipdate')} AS ship_date FROM raw_lineitem WHERE landed_at::DATE - ship_date > 45",

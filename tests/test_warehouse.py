@@ -45,7 +45,9 @@ def test_the_flow_can_be_run_again_after_a_stop(spark, awkward_lake, warehouse,
     assert_same_rows(reopened.table(MAIN, "part").collect(), finished_before)
 
 
-def test_main_outlives_the_report_folder_and_a_bad_staging_copy(spark, sample_lake, awkward_lake, warehouse, monkeypatch):
+def test_main_outlives_the_report_folder_and_a_bad_staging_copy(
+    spark, sample_lake, awkward_lake, warehouse, monkeypatch
+):
     mart_suppliers(spark, sample_lake, warehouse)
     loading.load_report(SUPPLIERS_MART, warehouse)
     mart_suppliers(spark, awkward_lake, warehouse)
