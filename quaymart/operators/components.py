@@ -3,30 +3,37 @@
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
-from itertools import count
+import random
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.joins import lookup
 from quaymart.storage.files import materialize
 
+# A task holds this many Arrow batches of links at a time: by default, a million links.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two columns of non-null integer node ids.
+    """Label the nodes of an undirected graph, given as two columns of non-null bigint node ids.
 
     Returns `node` and `component`, which is the id of one of the component's nodes. A link from a node to itself
     makes it known without connecting it.
 
-    In each step every node merges into the neighbour, itself included, that comes first in a pseudo-random order,
-    and the links between the merged nodes are kept. A constant share of the nodes goes each time, so the number
-    of steps is logarithmic even for long chains, and each step is cheaper than the last. Every step is written to
-    the shared scratch folder: plans stay short, and a lost executor costs one step at most.
+    In each step every node merges into the nearby node, itself included, that comes first in a pseudo-random
+    order, and the links between the merged nodes are kept. At least a constant share of the nodes goes each time,
+    so the number of steps is logarithmic even for long chains, and each step is cheaper than the last. Every step
+    is written to the shared scratch folder: plans stay short, and a lost executor costs one step at most.
     """
     links = links.toDF("node", "neighbour")
     merges = []
     for step in count():
-        merged = materialize(_first_neighbours(links, step), "component-merges")
+        merged = materialize(_first_nearby_nodes(links, step), "component-merges")
         merges.append(merged)
         links = materialize(_links_between(merged, links), "component-links")
         if links.isEmpty():
@@ -39,14 +46,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
-    place_of_node, place_of_neighbour = (F.xxhash64(F.lit(step), end) for end in ("node", "neighbour"))
-    ends = links.select(
-        F.explode(F.array("node", "neighbour")).alias("node"),
-        F.when(place_of_node <= place_of_neighbour, F.col("node")).otherwise(F.col("neighbour")).alias("first"),
-        F.least(place_of_node, place_of_neighbour).alias("place"),
-    )
-    return ends.groupBy("node").agg(F.min_by("first", "place").alias("component"))
+def _first_nearby_nodes(links: DataFrame, step: int) -> DataFrame:
+    """For each node, the first in this step's order among the nodes that any one task's links connect it to."""
+    # Multiplying by an odd number shuffles the 64-bit integers, so no two nodes share a place.
+    multiplier = random.Random(step).getrandbits(63) | 1
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, _BATCHES_AT_ONCE)):
+            ids = np.concatenate([batch[end] for end in ("node", "neighbour") for batch in held])
+            places, seen_at, ends = np.unique(ids * multiplier, return_index=True, return_inverse=True)
+            nodes, ends, first = ids[seen_at], ends.reshape(2, -1), np.arange(len(places))
+            while ends.size:
+                np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
+                while (first != first[first]).any():
+                    first = first[first]
+                ends = first[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch({"node": nodes, "first": nodes[first], "place": places[first]})
+
+    nearby = links.mapInArrow(contract, "node bigint, first bigint, place bigint")
+    return nearby.groupBy("node").agg(F.min_by("first", "place").alias("component"))
 
 
 def _links_between(merged: DataFrame, links: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def stream_mart_lineitems(
     """Keep the per-order lineitems report current while line files land, even years apart.
 
     The query's state holds each order's running totals and a count per discount, so a batch reads and upserts only
-    the orders it touches. Discounts that are no round number are not counted, which bounds an order's state; the
-    rare order that has one takes its median from its lines in the lake.
+    the orders it touches. Only whole thousandths from 0 to 100 are counted, which bounds an order's state; the rare
+    order with another discount takes its median from its lines in the lake.
     """
     lake, warehouse = open_locations(spark, source, target)
     folder = warehouse.folder("streams", "lineitems_report")
@@ -67,11 +67,11 @@ def stream_mart_lineitems(
 
 
 def _running_summaries(lines: DataFrame) -> DataFrame:
-    """Order summaries whose median covers the round discounts: whole thousandths from 0 to 100."""
+    """Order summaries whose median covers the countable discounts, and whether an order has any others."""
     discount = F.col("l_discount")
-    is_round = discount.between(0, 100) & (F.rint(discount * 1000) / 1000 == discount)
+    countable = discount.between(0, 100) & (F.rint(discount * 1000) / 1000 == discount)
     return order_summaries(
-        lines.withColumn("round_discount", F.when(is_round, discount)),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY round_discount)"),
-        F.bool_or(~is_round).alias("has_uncounted"),
+        lines.withColumn("counted_discount", F.when(countable, discount)),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY counted_discount)"),
+        F.bool_or(~countable).alias("has_uncounted"),
     )

@@ -150,13 +150,16 @@ def test_periods_run_across_and_within_blocks(spark, setting, blocks):
         assert_same_rows(change_periods(frame, "id", "seen", ["segment"]).collect(), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_loners(spark):
+@pytest.mark.parametrize("merge_small_partitions", ["true", "false"])
+def test_components_of_a_long_chain_a_star_and_loners(spark, setting, merge_small_partitions):
     chain = random.Random(3).sample(range(1000), 300)
     star = list(range(2000, 2400))
     links = [*pairwise(chain), *((star[-1], leaf) for leaf in star), (-5, -5), (2**63 - 1, -(2**63))]
     members = defaultdict(list)
-    for node, component in connected_components(local_frame(spark, links * 2, "a bigint, b bigint")).collect():
-        members[component].append(node)
+    scattered = local_frame(spark, links * 2, "a bigint, b bigint").repartition(16)
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", merge_small_partitions):
+        for node, component in connected_components(scattered).collect():
+            members[component].append(node)
     assert sorted(map(sorted, members.values())) == [[-(2**63), 2**63 - 1], [-5], sorted(chain), star]
 
 
