@@ -3,6 +3,7 @@
 from quaymart.plans.estimates import buyers, heavy_keys, quantiles
 from quaymart.plans.marts import jobs as marts
 from quaymart.plans.marts import preview, release, run
+from quaymart.plans.marts import rehearsals as release_rehearsals
 from quaymart.plans.models import delivery_days, order_forecast, return_risk
 from quaymart.plans.processed import cleaning, deliveries, ingest
 from quaymart.plans.quality import (
@@ -71,11 +72,6 @@ JOBS = (
     detail_tables.load_order_line_fact,
     detail_tables.load_customer_history,
     housekeeping.list_obsolete_folders,
-    rehearsals.rehearse_reload,
-    rehearsals.rehearse_merge,
-    rehearsals.rehearse_upserts,
-    rehearsals.rehearse_lineitems_refresh,
-    rehearsals.rehearse_orders_refresh,
     # Analyses
     order_trends.orders_mart_rollup,
     order_trends.monthly_revenue_trend,
@@ -113,4 +109,12 @@ JOBS = (
     daily_counts.stream_landing_validation,
     daily_counts.stream_daily_shipments,
     order_matching.stream_order_line_match,
+    # Rehearsals on the lake's history, in an empty target
+    release_rehearsals.rehearse_preview,
+    release_rehearsals.rehearse_release,
+    rehearsals.rehearse_reload,
+    rehearsals.rehearse_merge,
+    rehearsals.rehearse_upserts,
+    rehearsals.rehearse_lineitems_refresh,
+    rehearsals.rehearse_orders_refresh,
 )

@@ -35,3 +35,11 @@ def open_locations(spark: SparkSession, source: Source, target: Target) -> tuple
         if not lake.is_cleaned(table) and files.overlap(spark, lake.location(table), warehouse.root):
             raise ValueError(f"target {warehouse.root} overlaps the source {lake.location(table)}")
     return lake, warehouse
+
+
+def open_with_empty_target(spark: SparkSession, source: Source, target: Target) -> tuple[Lake, Warehouse]:
+    """Open both ends of a job that winds tables back in time, which must not happen to a warehouse in use."""
+    lake, warehouse = open_locations(spark, source, target)
+    if files.names_in(spark, warehouse.root):
+        raise FileExistsError(f"this job needs an empty target, and {warehouse.root} is not")
+    return lake, warehouse

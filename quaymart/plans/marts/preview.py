@@ -1,6 +1,5 @@
 """Show what a release would change before it is made."""
 
-from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -13,25 +12,25 @@ from quaymart.operators.frames import union_all
 from quaymart.operators.joins import join_null_safe
 from quaymart.parallel import for_each
 from quaymart.plans.marts.declarations import MARTS, Mart
-from quaymart.plans.marts.publishing import published
+from quaymart.plans.marts.publishing import current_folder, is_written
 
 # Figures that are this close differ only by the order in which their values were added up.
 _ABSOLUTE_TOLERANCE = 1e-6
 _RELATIVE_TOLERANCE = 1e-10
 
 
-def preview_release(
-    spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
-) -> DataFrame:
+def preview_release(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Count per report the groups that a release would add, remove or change, leaving what is published as it is.
 
-    A broken feed shows here as vanished groups or a falling total before any reader sees it. Reports that the
-    target lacks are first published as they stood before `since`. The counts are stored as a validation report.
+    A broken feed shows here as vanished groups or a falling total before any reader sees it. Of a report that was
+    never published, all groups are new. The counts are stored as a validation report.
     """
     lake, warehouse = open_locations(spark, source, target)
 
     def preview(mart: Mart) -> DataFrame:
-        return report_changes(mart, published(mart, lake.landed(before=since), warehouse), mart.compute(lake))
+        new = mart.compute(lake)
+        old = spark.read.parquet(current_folder(mart, warehouse)) if is_written(mart, warehouse) else new.limit(0)
+        return report_changes(mart, old, new)
 
     return warehouse.write(union_all(for_each(spark, MARTS, preview)), "validation", "release_preview")
 

@@ -1,7 +1,7 @@
 """Replace the published reports while they are being read."""
 
 import uuid
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +57,14 @@ def switch_release(spark: SparkSession, target: str | Warehouse, *, release: str
     return _table_totals(warehouse)
 
 
-def replace_marts_under_readers(
-    spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
-) -> DataFrame:
+def replace_marts_under_readers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Make a release while a reader keeps querying all five tables, and report what that reader saw.
 
-    Reports that the target lacks are first published as they stood before `since`, so that there is something to
-    replace. `partial_reads` counts the reads whose totals were neither the old report's nor the new one's; a read
-    that fails makes the job fail.
+    `partial_reads` counts the reads whose totals were neither the old report's nor the new one's; a read that
+    fails makes the job fail. Reports that the target lacks are built first.
     """
     lake, warehouse = open_locations(spark, source, target)
-    publishing.all_published(MARTS, lake.landed(before=since), warehouse)
+    publishing.all_published(MARTS, lake, warehouse)
     released = Event()
 
     def read() -> dict[str, tuple[int, int]]:

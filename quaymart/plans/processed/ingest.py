@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
+from quaymart.operators.joins import split_by_keys
 from quaymart.parallel import run_together
 from quaymart.sources.delimited import LINEITEM_RECORDS, ORDER_RECORDS, RecordFormat, split_fields
 from quaymart.sources.lake import Lake
@@ -15,15 +16,22 @@ from quaymart.storage.warehouse import Warehouse
 
 
 def land_text_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Number the lines of the text files under the source, and store them as the target's landing records.
+    """Number the lines of the text files under the source, and add them to the target's landing records.
 
-    The source has a folder per entity. The target can then serve as the source of the validation and ingest jobs.
+    The source has a folder per entity. Lines that have landed before are skipped, so the job can be repeated, and
+    a stream of the landing records sees each line once. The target can then serve as the source of the validation
+    and ingest jobs. Returns all its landing records.
     """
     drop_folder, warehouse = open_locations(spark, source, target)
     if files.overlap(spark, drop_folder.root, warehouse.root):
         raise ValueError(f"target {warehouse.root} overlaps the source {drop_folder.root}")
+    folder, reader = Lake(spark, warehouse.root).location(LANDING_RECORDS), spark.read.schema(LANDING_RECORDS.ddl)
     records = read_text_records(spark, drop_folder.root)
-    return files.write_parquet(records, Lake(spark, warehouse.root).location(LANDING_RECORDS))
+    if files.exists(spark, folder):
+        landed, _ = split_by_keys(reader.parquet(folder), records.select("file_name"))
+        records = records.join(landed, list(LANDING_RECORDS.key), "left_anti")
+    records.write.mode("append").parquet(folder)
+    return reader.parquet(folder)
 
 
 def ingest_order_files(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

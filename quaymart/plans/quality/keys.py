@@ -76,7 +76,7 @@ def _key_findings(lake: Lake, table: Table) -> DataFrame:
 def _orphan_findings(lake: Lake, foreign_key: ForeignKey) -> DataFrame:
     """Both sides are reduced to one row per value before they meet, so a hot value joins once."""
     child, columns, parent = foreign_key
-    values = lake.read(child, *columns).groupBy(*columns).agg(F.count("*").alias("rows"))
+    values = _rows_per_value(lake, child, columns)
     known = lake.read(parent, *parent.key).toDF(*columns).distinct().withColumn("known", F.lit(True))
     orphan = has_key(columns) & F.isnull("known")
     return values.join(known, list(columns), "left").agg(
@@ -87,3 +87,10 @@ def _orphan_findings(lake: Lake, foreign_key: ForeignKey) -> DataFrame:
         total_where(orphan, "rows").alias("orphan_rows"),
         F.count_if(orphan).alias("orphan_keys"),
     )
+
+
+def _rows_per_value(lake: Lake, table: Table, columns: tuple[str, ...]) -> DataFrame:
+    """Columns that are part of a wider reference are totalled from its counts, and so share its scan and shuffle."""
+    widest = max((other.columns for other in FOREIGN_KEYS if set(columns) <= set(other.columns)), key=len)
+    counts = lake.read(table, *widest).groupBy(*widest).agg(F.count("*").alias("rows"))
+    return counts if widest == columns else counts.groupBy(*columns).agg(F.sum("rows").alias("rows"))

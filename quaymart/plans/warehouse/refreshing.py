@@ -28,7 +28,7 @@ _MONTH_WRITERS = 8
 def stored_lineitems_report(warehouse: Warehouse) -> VersionedTable:
     """The copy of the lineitems report that is kept current by upserts."""
     folder = warehouse.folder("refreshed", LINEITEMS_MART.folder)
-    return VersionedTable(warehouse.spark, folder, LINEITEMS_MART.ddl, ["L_ORDERKEY"])
+    return VersionedTable(warehouse.spark, folder, LINEITEMS_MART.ddl, LINEITEMS_MART.key)
 
 
 def store_lineitems_report(lake: Lake, warehouse: Warehouse) -> None:

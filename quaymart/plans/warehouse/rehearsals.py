@@ -8,18 +8,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.locations import Source, Target, open_locations
+from quaymart.locations import Source, Target, open_with_empty_target
 from quaymart.parallel import run_together
 from quaymart.plans.warehouse import loading, merging, refreshing, upserts
-from quaymart.sources.lake import Lake
 from quaymart.sources.tables import ORDERS
-from quaymart.storage import files
-from quaymart.storage.warehouse import MAIN, STAGING, Warehouse
+from quaymart.storage.warehouse import MAIN, STAGING
 
 
 def rehearse_reload(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Load staging and main twice, and show that all three layers still hold the same totals."""
-    lake, warehouse = _open_empty_target(spark, source, target)
+    lake, warehouse = open_with_empty_target(spark, source, target)
     loading.publish_and_load(lake, warehouse)
     return loading.load_reports(spark, lake, warehouse)
 
@@ -28,7 +26,7 @@ def rehearse_merge(
     spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 1, 1)
 ) -> DataFrame:
     """Merge today's orders report into a main table that holds the report as it stood on an earlier day."""
-    lake, warehouse = _open_empty_target(spark, source, target)
+    lake, warehouse = open_with_empty_target(spark, source, target)
     run_together(
         spark,
         lambda: merging.load_orders_report(lake.landed(before=since), warehouse, MAIN),
@@ -39,7 +37,7 @@ def rehearse_merge(
 
 def rehearse_upserts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Upsert the orders year by year, then replay the oldest batch as a restart might. Returns the main table."""
-    lake, warehouse = _open_empty_target(spark, source, target)
+    lake, warehouse = open_with_empty_target(spark, source, target)
     batches = upserts.stage_batches(lake, warehouse)
     for batch in [*batches, *batches[:1]]:
         upserts.upsert_batch(batch, warehouse)
@@ -50,7 +48,7 @@ def rehearse_lineitems_refresh(
     spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Store the lineitems report as it stood on an earlier day, and refresh the orders that got lines since."""
-    lake, warehouse = _open_empty_target(spark, source, target)
+    lake, warehouse = open_with_empty_target(spark, source, target)
     refreshing.store_lineitems_report(lake.landed(before=since), warehouse)
     return refreshing.refresh_lineitems_report(spark, lake, warehouse, since=since)
 
@@ -59,14 +57,6 @@ def rehearse_orders_refresh(
     spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
 ) -> DataFrame:
     """Store the monthly report over the orders landed before a day, and refresh the months that got orders since."""
-    lake, warehouse = _open_empty_target(spark, source, target)
+    lake, warehouse = open_with_empty_target(spark, source, target)
     refreshing.store_monthly_report(lake.landed(before=since, tables=[ORDERS]), warehouse)
     return refreshing.refresh_orders_report(spark, lake, warehouse, since=since)
-
-
-def _open_empty_target(spark: SparkSession, source: Source, target: Target) -> tuple[Lake, Warehouse]:
-    """A rehearsal winds its tables back in time, which must not happen to a warehouse that is in use."""
-    lake, warehouse = open_locations(spark, source, target)
-    if files.names_in(spark, warehouse.root):
-        raise FileExistsError(f"a rehearsal needs an empty target, and {warehouse.root} is not")
-    return lake, warehouse

@@ -1,13 +1,11 @@
 """The orders and lineitems reports, kept current with the same transformations that build them in batch."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
-from quaymart.operators.joins import split_by_keys
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
-from quaymart.plans.marts.lineitems import LINE_COLUMNS, order_summaries, with_median_discounts
+from quaymart.plans.marts.lineitems import LINE_COLUMNS, complete_summaries, draft_summaries
 from quaymart.plans.marts.orders import ORDER_COLUMNS, add_totals, customer_weights, order_totals, report_from_totals
 from quaymart.sources.tables import LINEITEM, ORDERS
 from quaymart.storage import files
@@ -26,7 +24,7 @@ def stream_mart_orders(
     lake, warehouse = open_locations(spark, source, target)
     folder = warehouse.folder("streams", "orders_report")
     report = VersionedTable(spark, files.child(folder, "report"), f"{ORDERS_MART.ddl}, priced_orders bigint")
-    customers = files.materialize(customer_weights(lake), "customer-weights")
+    customers = files.write_parquet(customer_weights(lake), files.child(folder, "customers"))
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
         totals = add_totals(union_all([report.read(), order_totals(orders, customers)]))
@@ -43,35 +41,20 @@ def stream_mart_lineitems(
     """Keep the per-order lineitems report current while line files land, even years apart.
 
     The query's state holds each order's running totals and a count per discount, so a batch reads and upserts only
-    the orders it touches. Only whole thousandths from 0 to 100 are counted, which bounds an order's state; the rare
-    order with another discount takes its median from its lines in the lake.
+    the orders it touches. The rare order with a discount that the state does not count takes its median from its
+    lines in the lake.
     """
     lake, warehouse = open_locations(spark, source, target)
     folder = warehouse.folder("streams", "lineitems_report")
-    report = VersionedTable(spark, files.child(folder, "report"), LINEITEMS_MART.ddl, ["L_ORDERKEY"])
+    report = VersionedTable(spark, files.child(folder, "report"), LINEITEMS_MART.ddl, LINEITEMS_MART.key)
 
-    def upsert_batch(changed: DataFrame, batch_id: int) -> None:
-        summaries = changed.persist()
+    def upsert_batch(drafts: DataFrame, batch_id: int) -> None:
         try:
-            uncounted = changed.where("has_uncounted").select("l_orderkey")
-            if uncounted.count():
-                lines, _ = split_by_keys(lake.relisted().read(LINEITEM, "l_orderkey", "l_discount"), uncounted)
-                summaries = with_median_discounts(changed, lines)
-            report.upsert(LINEITEMS_MART.check_columns(summaries.drop("has_uncounted")), batch_id)
+            summaries = complete_summaries(drafts.persist(), lake.relisted())
+            report.upsert(LINEITEMS_MART.check_columns(summaries), batch_id)
         finally:
-            changed.unpersist()
+            drafts.unpersist()
 
-    orders = _running_summaries(LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS))
+    orders = draft_summaries(LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS))
     run_queries(folder, pace, report=orders.writeStream.outputMode("update").foreachBatch(upsert_batch))
     return report.read()
-
-
-def _running_summaries(lines: DataFrame) -> DataFrame:
-    """Order summaries whose median covers the countable discounts, and whether an order has any others."""
-    discount = F.col("l_discount")
-    countable = discount.between(0, 100) & (F.rint(discount * 1000) / 1000 == discount)
-    return order_summaries(
-        lines.withColumn("counted_discount", F.when(countable, discount)),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY counted_discount)"),
-        F.bool_or(~countable).alias("has_uncounted"),
-    )

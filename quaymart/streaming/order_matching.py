@@ -56,7 +56,8 @@ def stream_order_line_match(
             .join(batch.select("o_orderkey").distinct(), "o_orderkey", "left_semi")
         )
         nearby = _landed_between(log, first_day - 2 * reach, last_day + 2 * reach).where(F.isnotnull("l_linenumber"))
-        matches.upsert(_match(files.materialize(orders, "touched-orders"), nearby, limit_hours), batch_id)
+        orders = files.write_parquet(orders, files.child(folder, "touched_orders"))
+        matches.upsert(_match(orders, nearby, limit_hours), batch_id)
 
     run_queries(folder, pace, matches=landings.writeStream.foreachBatch(apply_batch))
     return matches.read()

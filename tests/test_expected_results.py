@@ -6,7 +6,8 @@ from quaymart.plans.estimates import expected_sql as estimates_sql
 from quaymart.plans.estimates import quantiles
 from quaymart.plans.marts import expected_sql as marts_sql
 from quaymart.plans.marts import jobs as marts
-from quaymart.plans.marts import preview, release, run
+from quaymart.plans.marts import rehearsals as release_rehearsals
+from quaymart.plans.marts import run
 from quaymart.plans.models import expected_sql as models_sql
 from quaymart.plans.models import order_forecast
 from quaymart.plans.processed import cleaning, deliveries, ingest
@@ -28,8 +29,8 @@ EXPECTED = {
     marts.mart_parts: marts_sql.PARTS_REPORT,
     marts.publish_external_tables: marts_sql.CATALOG_LISTING,
     run.run_all_marts: marts_sql.RUN_SUMMARY,
-    release.replace_marts_under_readers: marts_sql.WATCHED_RELEASE,
-    preview.preview_release: marts_sql.RELEASE_PREVIEW,
+    release_rehearsals.rehearse_release: marts_sql.WATCHED_RELEASE,
+    release_rehearsals.rehearse_preview: marts_sql.RELEASE_PREVIEW,
     profile.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     keys.validate_raw_keys: quality_sql.KEY_FINDINGS,
     keys.validate_raw_references: quality_sql.ORPHAN_FINDINGS,

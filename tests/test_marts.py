@@ -1,6 +1,7 @@
 """The meaning of the five reports, on rows small enough to check by hand."""
 
 import math
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -46,6 +47,16 @@ def test_lineitems_skip_missing_values_but_count_every_row(spark, make_lake):
     )
 
 
+@pytest.mark.parametrize("different", [20, 500])
+@pytest.mark.parametrize("strays", [[], [-1.0, 1 / 3, 250.0]], ids=["thousandths", "any values"])
+def test_median_discounts_are_exact_whatever_the_discounts(spark, make_lake, different, strays):
+    rng = random.Random(11)
+    discounts = [None, *strays, *(number / 1000 for number in range(different))]
+    lines = ((rng.choice([1, None, rng.randrange(300)]), rng.choice(discounts)) for _ in range(4000))
+    lake = make_lake(lineitem=rows("l_orderkey l_discount", *lines))
+    assert_matches_sql(LINEITEMS_MART.compute(Lake(spark, lake)), expected_sql.LINEITEMS_REPORT, lake)
+
+
 def test_orders_count_once_per_customer_row_and_are_never_lost(spark, make_lake):
     customers = rows("c_custkey c_nationkey", (1, 0), (1, 0), (1, 1), (2, 99), (None, 0))
     orders = rows(

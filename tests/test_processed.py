@@ -86,6 +86,17 @@ def test_text_files_come_back_line_for_line_from_many_splits(spark, tmp_path, wa
     assert ingest.ingest_lineitem_files(spark, warehouse.root).count() == 2
 
 
+def test_landing_again_keeps_earlier_lines_and_repeats_none(spark, tmp_path, warehouse):
+    drops = {"monday": {"a.tbl": "1\n2\n", "b.tbl": "1\n"}, "tuesday": {"b.tbl": "1\n2\n", "c.tbl": "1\n"}}
+    for day, contents in drops.items():
+        (tmp_path / day).mkdir()
+        for name, content in contents.items():
+            (tmp_path / day / name).write_text(content)
+        records = ingest.land_text_files(spark, str(tmp_path / day), warehouse)
+    expected = [("a.tbl", 1), ("a.tbl", 2), ("b.tbl", 1), ("b.tbl", 2), ("c.tbl", 1)]
+    assert_same_rows(records.select("file_name", "line_no").collect(), expected)
+
+
 def test_keyless_rows_are_set_aside_as_they_landed(spark, make_lake, warehouse, target):
     columns = "l_orderkey l_linenumber l_shipdate l_comment landed_at"
     keyless = [(1, None, "n/a", " raw ", at(3)), (None, 1, None, "", at(3)), (None, 1, None, "", at(3))]

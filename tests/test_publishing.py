@@ -177,3 +177,10 @@ def test_a_preview_shows_a_lost_feed_and_touches_no_report(spark, sample_lake, e
     changes = findings.where("added_groups + removed_groups + changed_groups > 0")
     assert changes.select("table_name", "removed_groups", "counted_after").collect() == [("part", part_groups, 0)]
     assert written.items() <= data_files(target).items()
+
+
+def test_a_preview_of_the_first_release_publishes_nothing(spark, sample_lake, warehouse):
+    findings = preview.preview_release(spark, sample_lake, warehouse)
+    totals = findings.select("table_name", "added_groups", "counted_after").toDF("table_name", "row_count", "counted")
+    assert_matches_sql(totals, expected_sql.REPORT_TOTALS, sample_lake)
+    assert not any(publishing.is_written(mart, warehouse) for mart in MARTS)
