@@ -5,6 +5,7 @@ A job's keyword-only parameters become its options, and its docstring its help.
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -25,6 +26,8 @@ _SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own. A job that fails ends the process with a non-zero status."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quaymart").setLevel(logging.INFO)
     with start_session(arguments.job.__name__) as spark:
         if arguments.output and files.exists(spark, arguments.output):
             raise FileExistsError(f"--output must name a new folder, and {arguments.output} exists")

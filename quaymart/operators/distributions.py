@@ -44,11 +44,12 @@ def describe_groups(
     series = [*group, "measure"]
     counts = observed.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
     if is_small(observed):
-        spans = counts.withColumns({"last_value": F.col("value"), "sum": F.col("value") * F.col("weight")})
+        # Ranges leave the groups in order, so that a sorted report needs no further shuffle.
+        spans = counts.repartitionByRange(*group).selectExpr("*", "value AS last_value", "value * weight AS sum")
     else:
-        spans = _merge_cells_without_rank(counts, series, percents, resolution)
-    ranked = _with_ranks(spans.repartition(*group), series)
-    return ranked.groupBy(*group).agg(*(_description(name, percents).alias(name) for name in measures))
+        spans = _merge_cells_without_rank(counts, series, percents, resolution).repartition(*group)
+    descriptions = (_description(name, percents).alias(name) for name in measures)
+    return _with_ranks(spans, series).groupBy(*group).agg(*descriptions)
 
 
 def _with_ranks(spans: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -94,8 +95,10 @@ def _merge_cells_without_rank(
 
 
 def _description(measure: str, percents: Sequence[int]) -> Column:
+    is_own = F.col("measure") == measure
+
     def own(column: str) -> Column:
-        return F.when(F.col("measure") == measure, F.col(column))
+        return F.when(is_own, F.col(column))
 
     fields = {
         "weight": F.sum(own("weight")),

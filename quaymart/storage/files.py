@@ -1,6 +1,8 @@
 """Folders and small files, addressed by URI and reached through the session's Hadoop settings."""
 
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
 from functools import cache
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SUCCESS_MARKER = "_SUCCESS"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+logger = logging.getLogger(__name__)
+
 
 def child(uri: str, *names: str) -> str:
     """The URI of something inside a folder."""
@@ -94,7 +98,9 @@ def read_note(spark: SparkSession, uri: str) -> str:
 def write_parquet(frame: DataFrame, uri: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Parquet folder in full, and return the rows as read back from it."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    start = time.monotonic()
     frame.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(uri)
+    logger.info("wrote %s in %.1f s", uri, time.monotonic() - start)
     return frame.sparkSession.read.schema(frame.schema).parquet(uri).select(frame.columns)
 
 

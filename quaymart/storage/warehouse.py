@@ -53,9 +53,13 @@ class Warehouse:
         return next(detail.data_type for detail in details if detail.col_name == "Location")
 
     def drop_external(self, table: str) -> None:
-        """Take an external table out of the catalog. Its files stay."""
-        if self.has_table(EXTERNAL, table):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(EXTERNAL, table)}")
+        """Take an external table out of the catalog. Its files stay, so a managed table of that name is refused."""
+        if not self.has_table(EXTERNAL, table):
+            return
+        name = self.table_name(EXTERNAL, table)
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, and dropping it could delete its data")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def create_external(self, table: str, ddl: str, location: str) -> DataFrame:
         """Drop and re-create an external table over a Parquet folder, copying nothing."""

@@ -6,12 +6,14 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from quaymart import Lake
 from quaymart.errors import StructureError
 from quaymart.operators.frames import local_frame
 from quaymart.plans.marts import expected_sql, jobs
 from quaymart.plans.marts.declarations import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART, PARTS_MART
+from quaymart.sources.tables import RAW_TABLES
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.lakes import rows
 
@@ -121,6 +123,17 @@ def test_upper_case_names_decimals_and_plain_folders_are_read(spark, tmp_path):
     assert_same_rows(report.collect(), [("2023-01", "BOREA", "1-HIGH", 1, 10.25, 10.25, 10.25, 10.25, 1, 0, 0)])
 
 
+def test_all_reports_are_the_same_over_a_typed_copy_without_landing_times(spark, sample_lake, tmp_path):
+    raw, narrower = Lake(spark, sample_lake), {"bigint": "int", "double": "decimal(15,2)"}
+    for table in RAW_TABLES:
+        columns = table.business_columns.items()
+        typed = (F.col(name).cast(narrower.get(kind, kind)).alias(name.upper()) for name, kind in columns)
+        raw.read(table).select(*typed).write.parquet(str(tmp_path / table.name))
+    for mart in MARTS:
+        report = mart.check_columns(mart.compute(Lake(spark, str(tmp_path), layout="{table}")))
+        assert_same_rows(report.collect(), mart.compute(raw).collect())
+
+
 def test_an_unusable_source_column_is_named(spark, sample_lake):
     with pytest.raises(StructureError, match=r"l_receiptdate \(missing_column\)"):
         LINEITEMS_MART.compute(Lake(spark, sample_lake, layout="{table}.parquet"))

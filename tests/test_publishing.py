@@ -57,6 +57,14 @@ def test_dropping_and_publishing_touch_no_file(spark, sample_lake, warehouse, ta
     assert data_files(target) == written
 
 
+def test_a_managed_table_with_a_reports_name_is_not_dropped(spark, sample_lake, warehouse):
+    spark.sql(f"CREATE SCHEMA {warehouse.schema}")
+    spark.range(3).write.saveAsTable(f"{warehouse.schema}.suppliers")
+    with pytest.raises(ValueError, match="not an external table"):
+        jobs.mart_suppliers(spark, sample_lake, warehouse)
+    assert spark.table(f"{warehouse.schema}.suppliers").count() == 3
+
+
 def test_a_published_report_is_reused_even_under_an_unusual_path(spark, sample_lake, warehouse, tmp_path):
     unusual = Warehouse(spark, str(tmp_path / "the team's 100% marts"), warehouse.schema)
     jobs.mart_suppliers(spark, sample_lake, unusual)
