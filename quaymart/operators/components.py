@@ -51,7 +51,7 @@ def _first_nearby_nodes(links: DataFrame, step: int) -> DataFrame:
     # Multiplying by an odd number shuffles the 64-bit integers, so no two nodes share a place.
     multiplier = random.Random(step).getrandbits(63) | 1
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             ids = np.concatenate([batch[end] for end in ("node", "neighbour") for batch in held])
             places, seen_at, ends = np.unique(ids * multiplier, return_index=True, return_inverse=True)
@@ -64,7 +64,7 @@ def _first_nearby_nodes(links: DataFrame, step: int) -> DataFrame:
                 ends = ends[:, ends[0] != ends[1]]
             yield pa.record_batch({"node": nodes, "first": nodes[first], "place": places[first]})
 
-    nearby = links.mapInArrow(contract, "node bigint, first bigint, place bigint")
+    nearby = links.mapInArrow(merge_nearby, "node bigint, first bigint, place bigint")
     return nearby.groupBy("node").agg(F.min_by("first", "place").alias("component"))
 
 

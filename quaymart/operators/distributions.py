@@ -1,4 +1,8 @@
-"""Exact, weighted percentiles of groups that are too large to sort in one task."""
+"""Exact, weighted percentiles of groups that are too large to sort in one task.
+
+The values of one measure in one group form a series. A series is described by spans that do not overlap, each with
+its least `value`, its `last_value`, its `weight` and its `sum`.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.numbers import magnitude_cell
+from quaymart.operators.joins import split_by_keys
 from quaymart.operators.sizes import is_small
 
 
@@ -16,19 +21,21 @@ def observations(
 
     A measure weighs 1 unless `weights` names it. One given as None has no values, and only its weights are totalled.
     """
-    entries = (
-        F.struct(
+    entries = [
+        (
             F.lit(name).alias("measure"),
             F.lit(value).cast("double").alias("value"),
             F.lit((weights or {}).get(name, 1)).cast("bigint").alias("weight"),
         )
         for name, value in measures.items()
-    )
-    return rows.select(*group, F.inline(F.array(*entries)))
+    ]
+    if len(entries) == 1:
+        return rows.select(*group, *entries[0])
+    return rows.select(*group, F.inline(F.array(*(F.struct(*entry) for entry in entries))))
 
 
 def describe_groups(
-    observed: DataFrame, group: Sequence[str], measures: Sequence[str], percents: Sequence[int], resolution: int = 1024
+    observed: DataFrame, group: Sequence[str], measures: Sequence[str], percents: Sequence[int], resolution: int = 256
 ) -> DataFrame:
     """Describe `observations` per group, exactly, with each counting as often as its weight says.
 
@@ -36,24 +43,58 @@ def describe_groups(
     and percentiles (such as `p50`) of its non-null values. The p-th percentile of n values is the one at rank
     ceil(p * n / 100).
 
-    Equal values are counted together before any shuffle. Unless the input is small, they are then totalled per
-    cell, a range about 1 / `resolution` of its magnitude wide, and only the cells that hold a wanted rank keep
-    their values apart. What a task sorts for a group is its cells, whose number does not depend on the number of
-    rows, and the distinct values of one cell per percentile.
+    Unless the input is small, a first pass totals it per cell, a range about 1 / `resolution` of its magnitude
+    wide, and a second pass counts the distinct values of only those cells that hold a wanted rank. Nothing else is
+    shuffled, and what a task sorts for a group is its cells and the values of one cell per percentile.
     """
     series = [*group, "measure"]
-    counts = observed.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
     if is_small(observed):
-        # Ranges leave the groups in order, so that a sorted report needs no further shuffle.
-        spans = counts.repartitionByRange(*group).selectExpr("*", "value AS last_value", "value * weight AS sum")
+        spans = _single_values(observed, series)
     else:
-        spans = _merge_cells_without_rank(counts, series, percents, resolution).repartition(*group)
-    descriptions = (_description(name, percents).alias(name) for name in measures)
-    return _with_ranks(spans, series).groupBy(*group).agg(*descriptions)
+        spans = _cells_opened_at_ranks(observed, series, percents, resolution)
+    # Ranges leave the groups in order, so that a sorted report needs no further shuffle.
+    ranked = _with_ranks(spans.repartitionByRange(*group), series)
+    return ranked.groupBy(*group).agg(*(_description(name, percents).alias(name) for name in measures))
+
+
+def _single_values(observed: DataFrame, series: Sequence[str]) -> DataFrame:
+    """A span for each distinct value."""
+    counts = observed.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
+    return counts.selectExpr("*", "value AS last_value", "value * weight AS sum")
+
+
+def _cells_opened_at_ranks(
+    observed: DataFrame, series: Sequence[str], percents: Sequence[int], resolution: int
+) -> DataFrame:
+    """A span for each cell, except that a cell with a wanted rank has one for each of its values.
+
+    The cell totals are used twice, and Spark computes them once only as long as it can trim neither use. That is
+    why both uses read all four totals, and why a cell's number is derived again from its least value.
+    """
+    value = F.col("value")
+    cell = magnitude_cell(value, resolution).alias("cell")
+    cells = (
+        observed.groupBy(*series, cell)
+        .agg(
+            F.min(value).alias("value"),
+            F.sum("weight").alias("weight"),
+            F.max(value).alias("last_value"),
+            F.sum(value * F.col("weight")).alias("sum"),
+        )
+        .drop("cell")
+    )
+    holds_rank = F.lit(False)
+    for percent in percents:
+        holds_rank |= (F.col("last_rank") - _rank(percent)).between(0, F.col("weight") - 1)
+    several_values = F.isnotnull("sum") & (value < F.col("last_value"))
+    wanted = _with_ranks(cells, series).where(holds_rank & several_values).select(*series, cell)
+    opened, _ = split_by_keys(observed.select("*", cell), wanted)
+    _, whole = split_by_keys(cells.select("*", cell), wanted)
+    return whole.drop("cell").unionByName(_single_values(opened, series))
 
 
 def _with_ranks(spans: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Add the `last_rank` of each span of values, and the `value_count` of its series."""
+    """Add the `last_rank` of each span, and the `value_count` of its series."""
     in_order = Window.partitionBy(*series).orderBy("value")
     ranks = F.sum(F.when(F.isnotnull("value"), F.col("weight")))
     return spans.withColumns(
@@ -68,32 +109,6 @@ def _rank(percent: int) -> Column:
     return F.expr(f"greatest((value_count * {percent} + 99) div 100, 1)")
 
 
-def _merge_cells_without_rank(
-    counts: DataFrame, series: Sequence[str], percents: Sequence[int], resolution: int
-) -> DataFrame:
-    """Spans from `value` to `last_value`: single values in the cells with a wanted rank, and whole cells otherwise."""
-    # As a struct, a cell equals itself even with nulls in it, so the join and the last aggregate share one shuffle.
-    cell = F.struct(*series, magnitude_cell(F.col("value"), resolution).alias("value"))
-    by_cell = counts.withColumn("cell", cell).drop(*series)
-    cells = by_cell.groupBy("cell").agg(F.sum("weight").alias("weight")).select("*", "cell.*")
-    holds_rank = F.lit(False)
-    for percent in percents:
-        holds_rank |= (F.col("last_rank") - _rank(percent)).between(0, F.col("weight") - 1)
-    wanted = _with_ranks(cells, series).where(holds_rank).select("cell", F.lit(True).alias("wanted"))
-    value = F.col("value")
-    return (
-        by_cell.join(wanted, "cell", "left")
-        .groupBy("cell", F.when(F.col("wanted"), value))
-        .agg(
-            F.min(value).alias("value"),
-            F.max(value).alias("last_value"),
-            F.sum(value * F.col("weight")).alias("sum"),
-            F.sum("weight").alias("weight"),
-        )
-        .select(*(f"cell.{name}" for name in series), "value", "last_value", "sum", "weight")
-    )
-
-
 def _description(measure: str, percents: Sequence[int]) -> Column:
     is_own = F.col("measure") == measure
 

@@ -1,6 +1,5 @@
 """Replace the published reports while they are being read."""
 
-import uuid
 from datetime import UTC, datetime
 from threading import Event
 

@@ -100,6 +100,25 @@ def test_parts_weigh_billions_of_combinations_without_forming_them(spark, make_l
     )
 
 
+def test_a_part_with_many_versions_and_many_offers_forms_no_pairs(spark, make_lake):
+    many = 30_000
+    lake = make_lake(
+        part=rows("p_partkey p_size p_retailprice", *((1, 2, float(price)) for price in range(1, many + 1))),
+        supplier=rows("s_suppkey s_nationkey", (1, 0)),
+        partsupp=rows("ps_partkey ps_suppkey ps_supplycost", *((1, 1, float(cost)) for cost in range(1, many + 1))),
+    )
+    mean, spread = (many + 1) / 2, (many / 2, 1.0, float(many))
+    assert_same_rows(
+        PARTS_MART.compute(Lake(spark, lake)).collect(),
+        [("ARDEN", None, None, many**2, mean, 2 * many**2, *spread, mean, *spread)],
+    )
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_parts_with_few_versions_give_the_same_report_with_shuffled_joins(spark, sample_lake):
+    assert_matches_sql(PARTS_MART.compute(Lake(spark, sample_lake)), expected_sql.PARTS_REPORT, sample_lake)
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Honolulu"])
 def test_a_typed_lake_gives_the_same_months_in_any_time_zone(spark, sample_lake, setting, zone):
     with setting("spark.sql.session.timeZone", zone):

@@ -112,6 +112,22 @@ def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_li
         assert_same_rows(described.select("name", "price.*").collect(), expected)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_percentiles_of_large_inputs_take_two_passes(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    prices = spark.range(9000).selectExpr("id % 3 AS name", "id AS price")
+    observed = observations(prices.mapInArrow(counted, prices.schema), ["name"], price=F.col("price"))
+    medians = {name: price.p50 for name, price in describe_groups(observed, ["name"], ["price"], [50]).collect()}
+    assert medians == {0: 4497.0, 1: 4498.0, 2: 4499.0}
+    assert rows_read.value == 2 * 9000
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_blocks_are_balanced_when_one_key_holds_nearly_all_rows(spark):
     rows = spark.range(40_000).select(F.least("id", F.lit(50)).alias("key"), F.col("id").alias("moment"))
