@@ -46,6 +46,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that each can reach over the links `ends[0]` to `ends[1]`."""
+    lowest = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return lowest
+
+
 def _first_nearby_nodes(links: DataFrame, step: int) -> DataFrame:
     """For each node, the first in this step's order among the nodes that any one task's links connect it to."""
     # Multiplying by an odd number shuffles the 64-bit integers, so no two nodes share a place.
@@ -55,13 +67,7 @@ def _first_nearby_nodes(links: DataFrame, step: int) -> DataFrame:
         while held := list(islice(batches, _BATCHES_AT_ONCE)):
             ids = np.concatenate([batch[end] for end in ("node", "neighbour") for batch in held])
             places, seen_at, ends = np.unique(ids * multiplier, return_index=True, return_inverse=True)
-            nodes, ends, first = ids[seen_at], ends.reshape(2, -1), np.arange(len(places))
-            while ends.size:
-                np.minimum.at(first, ends.max(axis=0), ends.min(axis=0))
-                while (first != first[first]).any():
-                    first = first[first]
-                ends = first[ends]
-                ends = ends[:, ends[0] != ends[1]]
+            nodes, first = ids[seen_at], lowest_connected(ends.reshape(2, -1), len(places))
             yield pa.record_batch({"node": nodes, "first": nodes[first], "place": places[first]})
 
     nearby = links.mapInArrow(merge_nearby, "node bigint, first bigint, place bigint")

@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType
+from pyspark.sql.types import AtomicType, FractionalType, IntegralType, VariantType
 
 from quaymart.operators.frames import local_frame
 from quaymart.operators.sizes import is_small, shuffle_partitions
@@ -94,10 +94,12 @@ def _key_hash(frame: DataFrame, key: Sequence[str]) -> Column:
 def _repeatable_draw(rows: DataFrame) -> Column:
     """An arbitrary number per row that comes out the same when a lost task is run again.
 
-    A recomputed partition holds the same rows, though its sums may differ in their last bits, so fractions take no
-    part. The partition number separates exact copies, which their values alone would not.
+    A recomputed partition holds the same rows, though its sums may differ in their last bits and its lists in their
+    order, so only plain, exact values take part. The partition number separates exact copies, which their values
+    alone would not.
     """
-    exact = [field.name for field in rows.schema if not isinstance(field.dataType, FractionalType)]
+    plain = [field for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    exact = [field.name for field in plain if not isinstance(field.dataType, FractionalType | VariantType)]
     return F.hash(F.spark_partition_id(), *exact)
 
 
