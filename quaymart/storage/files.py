@@ -75,10 +75,15 @@ def size_of(spark: SparkSession, uri: str) -> int:
 
 def write_note(spark: SparkSession, uri: str, text: str) -> None:
     """Create or replace a small text file."""
+    write_bytes(spark, uri, text.encode())
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Create or replace a file whose content fits in memory."""
     system, path = _resolve(spark, uri)
     stream = system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
