@@ -27,14 +27,16 @@ class Codes:
     def fit(cls, sample: np.ndarray, vectors: int, threshold: float, recall: float, seed: int) -> "Codes":
         """Learn codes from a `sample` of unit vectors, for an index of `vectors` of them.
 
-        Neighbours at exactly the cosine `threshold` are made up for the sample. There are as many tables, and the
+        Neighbours at exactly the cosine `threshold` are made up for part of it. There are as many tables, and the
         radius is as wide, as it takes to find the share `recall` of those. Closer pairs are found more often still.
         """
         random = np.random.default_rng(seed)
         centre = sample.mean(axis=0)
         directions = np.linalg.eigh((sample - centre).T @ (sample - centre)).eigenvectors[:, -_MAX_DIRECTIONS:]
-        reduced = (sample - centre) @ directions
-        originals = sample[random.integers(len(sample), size=_CALIBRATION_PAIRS)]
+        # A rotation keeps its own training points clear of the bit boundaries, so others must measure it.
+        held_out = ceil(len(sample) / 4)
+        reduced = (sample[held_out:] - centre) @ directions
+        originals = sample[random.integers(held_out, size=_CALIBRATION_PAIRS)]
         neighbours = _neighbours(originals, sample, threshold, random)
 
         def flips(projection: np.ndarray) -> np.ndarray:

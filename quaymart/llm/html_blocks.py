@@ -1,6 +1,7 @@
 """The blocks of text in a page, each with its place in the tree of block elements."""
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -37,6 +38,8 @@ _FURNITURE_NAMES = _tags(
     "contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe"
 )
+# A title with this many blocks after it is an article's rather than a site's.
+_BLOCKS_UNDER_TITLE = 3
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -46,18 +49,19 @@ class Element:
     """A block element, which holds the page's blocks from number `first` up to `stop`.
 
     Elements with the same tags and classes all the way from the root share their `path` number. `furniture` counts the
-    elements on that way that declare themselves menus, footers and the like, and `article` is the nearest that
-    declares itself the content.
+    elements on that way that declare themselves menus, footers and the like. `article` is the nearest article around
+    the element, and `in_main` tells whether it lies in what the page declares its main part.
     """
 
     tag: str
-    parent: "Element | None"
-    path: int
-    depth: int
-    furniture: int
-    article: "Element | None"
-    first: int
-    stop: float = float("inf")
+    parent: "Element | None" = None
+    path: int = 0
+    depth: int = 0
+    first: int = 0
+    stop: int = 0
+    furniture: int = 0
+    article: "Element | None" = None
+    in_main: bool = False
 
 
 @dataclass(slots=True)
@@ -76,18 +80,19 @@ def read_blocks(html: str) -> list[Block]:
     except (AssertionError, ValueError):
         # The parser gives up on marked sections that it does not know, and on absurdly long character numbers.
         return read_blocks(re.sub(r"<!\[|&#\d{9,}", lambda found: "<!" if found[0] == "<![" else "&#0", html))
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        # Each element, with whether it is furniture by its tag and whether it merely seems so by its name.
+        self._elements: list[tuple[Element, bool, bool]] = []
         self._paths: dict[tuple[int, str, str], int] = {}
         # The open tags, each with the block element that it is or lies in, and whether its text is unseen.
-        self._open = [("", Element("", None, 0, 0, 0, None, 0), False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open = [("", Element(""), False)]
+        self._open_tags = Counter[str]()
         self._parts: list[str] = []
         self._linked = 0
 
@@ -95,7 +100,7 @@ class _BlockReader(HTMLParser):
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
             self._end_implied(tag)
         elif tag == "br":
             self.handle_data(" ")
@@ -115,11 +120,11 @@ class _BlockReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_block()
+            self._end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
             if self._open[-1][0] in _BLOCKS:
-                self.end_block()
+                self._end_block()
                 self._open[-1][1].stop = len(self.blocks)
             closed, *_ = self._open.pop()
             self._open_tags[closed] -= 1
@@ -129,13 +134,24 @@ class _BlockReader(HTMLParser):
             self._parts.append(data)
             self._linked += len(data.strip()) if self._open_tags["a"] else 0
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if not self._parts:
             return
         if text := b" ".join("".join(self._parts).encode().split()).decode().strip():
             self.blocks.append(Block(text, min(self._linked / len(text), 1.0), self._open[-1][1]))
         self._parts, self._linked = [], 0
 
+    def finish(self) -> list[Block]:
+        """Close what is still open and settle what is furniture. A form or a name does not count around an article."""
+        self._end_block()
+        while len(self._open) > 1:
+            self.handle_endtag(self._open[-1][0])
+        titles = [number for number, block in enumerate(self.blocks) if block.element.tag == "h1"]
+        for element, is_furniture, seems_furniture in self._elements:
+            has_title = bisect_left(titles, element.first) < bisect_left(titles, element.stop - _BLOCKS_UNDER_TITLE)
+            element.furniture = element.parent.furniture + (is_furniture or (seems_furniture and not has_title))
+        return self.blocks
+
     def _end_implied(self, tag: str) -> None:
         while (inner := self._open[-1][1].tag) == "p" or inner in _ENDS_OPEN.get(tag, ()):
             self.handle_endtag(inner)
@@ -143,13 +159,14 @@ class _BlockReader(HTMLParser):
     def _child(self, parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         label = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
         names = [part.lower() for part in _NAME_PARTS.findall(label)]
-        path = self._paths.setdefault((parent.path, tag, names[0] if names else ""), len(self._paths) + 1)
-        is_page_header = tag == "header" and parent.article is None
-        is_furniture = tag in _FURNITURE or tag == "form" or is_page_header or not _FURNITURE_NAMES.isdisjoint(names)
-        furniture = parent.furniture + is_furniture
-        child = Element(tag, parent, path, parent.depth + 1, furniture, parent.article, len(self.blocks))
-        if tag in ("article", "main") or attributes.get("role") in ("article", "main"):
-            child.article = child
+        path = self._paths.setdefault((parent.path, tag, attributes.get("class", "")), len(self._paths) + 1)
+        kinds = tag, attributes.get("role")
+        child = Element(tag, parent, path, parent.depth + 1, len(self.blocks))
+        child.article = child if "article" in kinds else parent.article
+        child.in_main = parent.in_main or "main" in kinds
+        is_furniture = tag in _FURNITURE or (tag == "header" and not parent.article)
+        seems_furniture = tag == "form" or not _FURNITURE_NAMES.isdisjoint(names)
+        self._elements.append((child, is_furniture, seems_furniture or ("header" in names and not parent.article)))
         return child
 
 

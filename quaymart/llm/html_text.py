@@ -5,7 +5,8 @@ paths whose blocks are long and punctuated, and everything around it on paths wh
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import pairwise
 from math import exp, sqrt
 
 import pyarrow as pa
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 
 from quaymart.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 
+THRESHOLD = 0.5
 _PUNCTUATION = re.compile("[.,;:!?、。！，？]")
-# What is left of a path's score for each element on it that calls itself furniture, and outside a page's article.
-_FURNITURE_WEIGHT, _OUTSIDE_ARTICLE_WEIGHT = 0.001, 0.2
+# What is left of a path's score for each element on it that is furniture, and if the page has an article or a main
+# part elsewhere; and what a path gains by following the title.
+_FURNITURE_WEIGHT, _OUTSIDE_WEIGHT, _UNDER_TITLE_WEIGHT = 0.001, 0.2, 2.0
+_HOLDERS = ("article", "div", "main", "section", "td")
 # A Gaussian kernel over the blocks on either side.
 _KERNEL = {offset: exp(-(offset**2) / 2) for offset in range(-2, 3)}
 _MAX_LINK_SHARE = 0.75
 
 
-def main_text(html: Column, *, threshold: float = 0.5) -> Column:
+def main_text(html: Column, *, threshold: float = THRESHOLD) -> Column:
     """The content blocks of a page in page order, joined by one space. Null and pages without content give ''.
 
     Any text is taken as a page, however broken or long. `threshold` is the share of the best path's score that
@@ -31,23 +35,27 @@ def main_text(html: Column, *, threshold: float = 0.5) -> Column:
 
     def extract(pages: pa.Array) -> pa.Array:
         decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.binary()))
-        texts = (" ".join(block.text for block in content_blocks(read_blocks(page), threshold)) for page in decoded)
-        return pa.array(texts, pa.string(), size=len(pages))
+        return pa.array([extract_text(page, threshold).encode() for page in decoded], pa.string())
 
     return F.arrow_udf(extract, "string")(html)
 
 
-def content_blocks(blocks: list[Block], threshold: float) -> list[Block]:
+def extract_text(html: str, threshold: float = THRESHOLD) -> str:
+    """What `main_text` gives for one page."""
+    return " ".join(block.text for block in _content_blocks(read_blocks(html), threshold))
+
+
+def _content_blocks(blocks: list[Block], threshold: float) -> list[Block]:
     """The blocks on the paths that pass the threshold, and the headings, lists and tables that stand among them."""
     on_path = defaultdict(list)
     for number, block in enumerate(blocks):
         on_path[block.element.path].append(number)
-    has_article = any(block.element.article and not block.element.furniture for block in blocks)
-    fused = {path: _fused_ratios([blocks[i] for i in numbers], has_article) for path, numbers in on_path.items()}
+    weights = _markup_weights(blocks)
+    fused = {path: weights[path] * _fused_ratios([blocks[i] for i in numbers]) for path, numbers in on_path.items()}
     if not any(fused.values()):
         return []
     best = max(fused, key=fused.get)
-    leading = blocks[on_path[best][0]].element
+    leading = max((blocks[i] for i in on_path[best]), key=lambda block: len(block.text)).element
     if leading.furniture and not _wraps_page(leading, blocks):
         return []
     smoothed = _smoothed(blocks, fused)
@@ -55,8 +63,8 @@ def content_blocks(blocks: list[Block], threshold: float) -> list[Block]:
 
     chosen: set[int] = set()
     for path, numbers in on_path.items():
-        if scores[path] >= threshold * scores[best] and _belongs_with(blocks[numbers[0]].element, leading):
-            chosen.update(_stretch(blocks, numbers))
+        if scores[path] >= threshold * scores[best] and _steps_between(blocks[numbers[0]].element, leading) <= 3:
+            chosen.update(_stretch(blocks, _in_main_holder(blocks, numbers, threshold)))
     return [
         block
         for block in map(blocks.__getitem__, sorted(chosen))
@@ -65,16 +73,29 @@ def content_blocks(blocks: list[Block], threshold: float) -> list[Block]:
     ]
 
 
-def _fused_ratios(blocks: list[Block], has_article: bool) -> float:
-    """One score from a path's text length and punctuation, each both in total and per block. Links do not count."""
+def _fused_ratios(blocks: list[Block]) -> float:
+    """One score from a path's text length and punctuation: in total, per parent and per block. Links do not count.
+
+    The paragraphs of an article share a parent, while each comment or teaser has its own.
+    """
     length = sum(len(block.text) * (1 - block.link_share) for block in blocks)
     marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share) for block in blocks)
-    text_ratio, mark_ratio = length / len(blocks), marks / len(blocks)
-    element = blocks[0].element
-    weight = _FURNITURE_WEIGHT**element.furniture
-    if has_article and not element.article:
-        weight *= _OUTSIDE_ARTICLE_WEIGHT
-    return weight * length**0.6 * text_ratio**0.2 * sqrt(marks * mark_ratio) ** 0.2
+    parents = len({block.element.parent for block in blocks})
+    text_score = length**0.25 * (length / parents) ** 0.55 * (length / len(blocks)) ** 0.2
+    return text_score**0.8 * sqrt(marks * marks / len(blocks)) ** 0.2
+
+
+def _markup_weights(blocks: list[Block]) -> dict[int, float]:
+    """For each path, how far the page's own markup speaks for it."""
+    plain = [block.element for block in blocks if not block.element.furniture]
+    has_article, has_main = any(element.article for element in plain), any(element.in_main for element in plain)
+    under_title = {after.path for before, after in pairwise(plain) if before.tag == "h1"}
+    return {
+        path: _FURNITURE_WEIGHT**element.furniture
+        * _OUTSIDE_WEIGHT ** ((has_article and not element.article) + (has_main and not element.in_main))
+        * _UNDER_TITLE_WEIGHT ** (path in under_title)
+        for path, element in {block.element.path: block.element for block in blocks}.items()
+    }
 
 
 def _smoothed(blocks: list[Block], fused: dict[int, float]) -> list[float]:
@@ -100,28 +121,43 @@ def _steps_between(one: Element, other: Element, limit: int = 8) -> int:
     return steps
 
 
-def _belongs_with(element: Element, leading: Element) -> bool:
-    """Whether a strong path is part of the same article as the best one, rather than of a discussion beside it."""
-    if leading.article and leading.article.tag == "article":
-        return element.article is leading.article
-    return _steps_between(element, leading) <= 3
+def _wraps_page(leading: Element, blocks: list[Block]) -> bool:
+    """Whether what seems furniture holds an article or furniture of its own, as a form around a whole page does."""
+    holds_article = leading.article is not None and leading.article.furniture == leading.furniture
+    return holds_article or any(block.element.furniture > leading.furniture for block in blocks)
+
 
+def _holder(element: Element, last: int = 0) -> Element:
+    """The article around an element, or else the nearest division, that reaches as far as block number `last`."""
+    element = element.article or element
+    while element.parent and (element.stop <= last or element.tag not in _HOLDERS):
+        element = element.parent
+    return element
 
-def _wraps_page(leading: Element, blocks: list[Block]) -> bool:
-    """Whether what calls itself furniture holds an article or furniture of its own, as a form around a page does."""
-    return leading.article is not None or any(block.element.furniture > leading.furniture for block in blocks)
+
+def _in_main_holder(blocks: list[Block], numbers: list[int], threshold: float) -> list[int]:
+    """Of the blocks on a path, those in the holder with most of its text.
+
+    Divisions beside that one count too if they have about as much, or if each block has a division to itself.
+    """
+    holders, lengths = [_holder(blocks[number].element) for number in numbers], Counter[Element]()
+    for number, holder in zip(numbers, holders, strict=True):
+        lengths[holder] += len(blocks[number].text)
+    main = max(lengths, key=lengths.get)
+    enough = threshold * lengths[main] if main.stop - main.first > 1 else 0
+    return [
+        number
+        for number, holder in zip(numbers, holders, strict=True)
+        if holder is main or (holder.parent is main.parent and not holder.article and lengths[holder] >= enough)
+    ]
 
 
 def _stretch(blocks: list[Block], numbers: list[int]) -> range:
-    """The blocks of the element that holds a content path; without one, those from its heading to its last block."""
-    first, last = numbers[0], numbers[-1]
-    holder = blocks[first].element
-    if holder.article and holder.article.tag == "article":
-        holder = holder.article
-    while holder.parent and (holder.stop <= last or holder.tag not in ("article", "div", "main", "section", "td")):
-        holder = holder.parent
+    """The blocks of the element that holds some content blocks, or else those between them, and headings above."""
+    first, stop = numbers[0], numbers[-1] + 1
+    holder = _holder(blocks[first].element, numbers[-1])
     if holder.parent:
-        first, last = holder.first, min(holder.stop, len(blocks)) - 1
+        first, stop = holder.first, holder.stop
     while first and blocks[first - 1].element.tag in HEADINGS and blocks[first].element.tag != "h1":
         first -= 1
-    return range(first, last + 1)
+    return range(first, stop)

@@ -1,4 +1,4 @@
-"""The piece lattices of many words: a forward Viterbi pass over all at once, and a backward A* search for the n best."""
+"""The piece lattices of many words: a forward Viterbi pass over all at once, and a backward A* search."""
 
 import heapq
 from collections.abc import Iterator, Sequence

@@ -48,7 +48,8 @@ class LicenceScanner:
         grams = written.select("family", "text", *(column.alias(name) for name, column in _grams_of_text().items()))
         grams = grams.collect()
         numbers = {gram: n for n, gram in enumerate(sorted({g for row in grams for g in row.singles + row.pairs}))}
-        self._vocabulary = _one_row(spark).select(F.posexplode(_constant([*numbers], "bigint")).alias("feature", "gram"))
+        numbered = F.posexplode(_constant(list(numbers), "bigint")).alias("feature", "gram")
+        self._vocabulary = _one_row(spark).select(numbered)
         compared = [
             {"family": row.family, "text": row.text, "pairs": [numbers[gram] for gram in row.pairs]}
             for row in grams

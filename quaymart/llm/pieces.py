@@ -39,7 +39,7 @@ class PieceCodec:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([_encode(texts[part], vocabulary.value, n_best) for part in chunks(texts)])
+            return pa.concat_arrays([encode_texts(texts[part], vocabulary.value, n_best) for part in chunks(texts)])
 
         return F.arrow_udf(encode, from_arrow_type(_ENCODING))(text)
 
@@ -78,8 +78,11 @@ def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(starts, offsets)
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> pa.StructArray:
-    """No piece spans two words, so a text's lattice is a chain of its words' lattices, and equal words share one."""
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> pa.StructArray:
+    """What `PieceCodec.encode` gives for a chunk of texts.
+
+    No piece spans two words, so a text's lattice is a chain of its words' lattices, and equal words share one.
+    """
     split, first_words = _split_words(texts)
     lattice, words = Lattice(split.dictionary, vocabulary), split.indices.to_numpy()
     lengths = np.diff(lattice.id_offsets)[words]
