@@ -1,9 +1,12 @@
-"""The Spark session of the command line."""
+"""The Spark session of the command line, and the settings that jobs need."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-from quaymart.operators.sizes import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
+from quaymart.operators.sizes import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS, shuffle_partitions
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,10 +43,32 @@ def shuffle_settings(spark: SparkSession, table_bytes: int) -> dict[str, str]:
     """What to set so that shuffling a table of this size gives partitions that fit a task's memory.
 
     Nothing, if the deployment chose a number of partitions or Spark's default is enough. The number is a starting
-    point that adaptive execution lowers for smaller shuffles, and streaming state is not affected by it.
+    point that adaptive execution lowers for smaller shuffles.
     """
     deployed = spark.sparkContext.getConf()
     if deployed.contains(SHUFFLE_PARTITIONS) or deployed.contains(INITIAL_PARTITIONS):
         return {}
     needed = min(table_bytes // _STORED_BYTES_PER_PARTITION, _MAX_PARTITIONS)
     return {INITIAL_PARTITIONS: str(needed)} if needed > int(spark.conf.get(SHUFFLE_PARTITIONS)) else {}
+
+
+def state_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream needs at its first start: state on disk, in as many partitions as a batch shuffle begins with."""
+    stores = {name: spark.conf.get(name, value) for name, value in DEFAULTS.items() if ".stateStore." in name}
+    return stores | {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
