@@ -1,12 +1,10 @@
 """Read corpus tables, store intermediate results, and attach findings to the documents that they are about."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.operators.joins import lookup
+from quaymart.session import settings
 from quaymart.storage import files
 
 # Ids may be null or come twice, so findings about a text are keyed by the id together with a hash of the text.
@@ -26,7 +24,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared scratch folder, so that a lost executor costs one step at most."""
-    with _settings(frame.sparkSession, _WHILE_STORING):
+    with settings(frame.sparkSession, _WHILE_STORING):
         return files.materialize(frame, purpose)
 
 
@@ -61,15 +59,3 @@ def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -37,7 +37,8 @@ stretches AS (
     FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS gap FROM judged WHERE removed)
     GROUP BY doc_id, gap),
 spans AS (
-    SELECT doc_id, list({{'start': start, 'stop': stop}} ORDER BY start) AS removed_spans FROM stretches GROUP BY doc_id),
+    SELECT doc_id, list({{'start': start, 'stop': stop}} ORDER BY start) AS removed_spans
+    FROM stretches GROUP BY doc_id),
 totals AS (
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
            sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256

@@ -53,7 +53,8 @@ def test_a_crowd_of_near_copies_is_split_and_each_link_counted_once(spark, monke
     similar = units @ units.T >= 0.9
     firsts = least_ids(range(len(units)), class_roots(len(units), np.argwhere(similar)))
     expected = [(row, similar[row].sum() - 1, first, row == first) for row, first in enumerate(firsts)]
-    assert counted(embedding_classes(documents(spark, enumerate(units.tolist()), SCHEMA)).collect()) == counted(expected)
+    found = embedding_classes(documents(spark, enumerate(units.tolist()), SCHEMA))
+    assert counted(found.collect()) == counted(expected)
 
 
 def test_unusable_vectors_link_with_nothing(spark):

@@ -10,7 +10,8 @@ from tests.llm.corpora import counted, documents, least_ids, prose, with_clashin
 
 LONG = prose(1, 100_000)
 ROWS = [
-    *enumerate([None, "", " ", "\t\n", "a b", "a \r\n b", "a\x0bb", " a b", "a b ", "A b", "a\xa0b", LONG, LONG, LONG + "x"]),
+    *enumerate([None, "", " ", "\t\n", "a b", "a \r\n b", "a\x0bb", " a b", "a b ", "A b", "a\xa0b"]),
+    *enumerate([LONG, LONG, LONG + "x"], 20),
     *((100 + number, "the same again") for number in range(200)),
     *[(50, "twice"), (50, "twice"), (50, "another text"), (None, "twice"), (None, "no id"), (None, "no id")],
 ]

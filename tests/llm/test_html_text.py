@@ -17,11 +17,11 @@ REMARKS = f"<div><b>Someone</b><p>{REMARK}</p></div>"
 LAYOUTS = {
     "sectioning tags": f"<header><p>{ASIDE}</header><nav>{MENU}</nav><main><article>{BODY}</article>"
     f"<section>{REMARKS * 12}</section></main><aside><p>{ASIDE}</aside><footer><p>{ASIDE}</footer>",
-    "named divisions": f'<div class="cookie-notice"><p>{ASIDE}</div><div id="topNav">{MENU}</div><div class="post">{BODY}'
-    f'</div><div id="comments">{REMARKS * 40}</div><div class="sidebar"><p>{ASIDE}</div>',
+    "named divisions": f'<div class="cookie-notice"><p>{ASIDE}</div><div id="topNav">{MENU}</div>'
+    f'<div class="post">{BODY}</div><div id="comments">{REMARKS * 40}</div><div class="sidebar"><p>{ASIDE}</div>',
     "meaningless names": f'<div class="x1">{MENU}</div><div class="x2"><p>{ASIDE}</div><div class="x3">{BODY}</div>'
     f'<div class="x4">{REMARKS * 5}</div><div class="x5">{ASIDE}</div>',
-    "no names": f"<div>{MENU}</div><div><div>{BODY}</div><div><h3>Also</h3><p>{ASIDE}</p></div></div><div>{ASIDE}</div>",
+    "no names": f"<div>{MENU}</div><div><div>{BODY}</div><div><h3>Also</h3><p>{ASIDE}</div></div><div>{ASIDE}</div>",
     "no wrapper": f"{MENU}{BODY}<div>Printed with care</div>",
     "a table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{ASIDE}</table>",
     "a form around all": f"<form><nav>{MENU}</nav><div>{BODY}</div><footer>{ASIDE}</footer></form>",

@@ -14,7 +14,8 @@ from tests.llm.corpora import documents, prose, with_clashing_columns
 # Scores that tie often, and a piece across a character that has no piece of its own.
 SCORES = {" ": -3, "a": -2, "b": -2, "é": -4, "  ": -5, " a": -4, "ab": -4, "ba": -3, "aba": -6, " ab": -5, "bc": -9}
 TOY = Vocabulary(dict(enumerate(SCORES.items(), 256)), list(range(256)))
-TEXTS = [None, "", " ", "   a  b ", "Hello\tworld\r\n", "▁ <s> <0x41>\0", "naïve 😀 𝔘 梦", "x" * 3000, prose(0, 60_000)]
+TEXTS = [None, "", " ", "   a  b ", "Hello\tworld\r\n", "▁ <s> <0x41>\0", "naïve 😀 𝔘 梦"]
+TEXTS += ["x" * 3000, prose(0, 60_000)]
 
 
 def all_paths(text):
@@ -54,7 +55,8 @@ def codec(spark):
 
 def test_every_segmentation_decodes_to_its_text_here_and_in_sentencepiece(spark, codec):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
-    encoded = with_clashing_columns(documents(spark, enumerate(TEXTS))).withColumn("ids", codec.encode(F.col("text"), 3))
+    docs = with_clashing_columns(documents(spark, enumerate(TEXTS)))
+    encoded = docs.withColumn("ids", codec.encode(F.col("text"), 3))
     ranked = encoded.select("text", F.posexplode(F.array(*(segmentation(F.col("ids"), rank) for rank in range(3)))))
     rows = ranked.select("*", codec.decode(F.col("col"))).collect()
     for text, rank, ids, decoded in rows:
