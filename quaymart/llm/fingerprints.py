@@ -8,7 +8,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from quaymart.llm.words import in_chunks
+from quaymart.llm.words import in_chunks, scramble
 from quaymart.operators.sizes import shuffle_partitions
 
 # One task sorts one bucket of about this many fingerprints at a time.
@@ -22,39 +22,66 @@ def shared_fingerprints(
     """For every fingerprint that an owner has in common with other owners, name one of those.
 
     `fingerprint` turns rows with a `text` into evenly spread unsigned 64-bit fingerprints and the bigint owner of
-    each; `expected` is about how many it makes in all. The result has `owner`, `other` and the number `shared`. A
-    pair may come in several rows, and one fingerprint may be counted twice, but none is missed.
+    each; `expected` is about how many it makes in all. The result has one row per `owner` and `other`, with the
+    number `shared`. One fingerprint may be counted twice, but none is missed.
 
     Fingerprints travel packed by bucket, in some ten bytes each. Those that repeat within a chunk of texts are
     settled there and sent on once, so even one that a third of the corpus holds adds only one entry per chunk to its
     bucket, and the result never has more than two rows per fingerprint made.
     """
-    buckets = max(ceil(expected / _BUCKET_FINGERPRINTS), 2 * shuffle_partitions(texts.sparkSession))
+    buckets = max(ceil(expected / _BUCKET_FINGERPRINTS), shuffle_partitions(texts.sparkSession))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             hashes, owners, links = _settle(*fingerprint(chunk))
             if not len(hashes):
                 continue
-            used, starts = np.unique((hashes >> 32) * buckets >> 32, return_index=True)
+            used, starts = _buckets_of(hashes, buckets)
             yield pa.record_batch(
                 {
-                    "bucket": used.astype(np.int64),
+                    "bucket": used,
                     "hashes": [part.tobytes() for part in np.split(hashes, starts[1:])],
-                    "owners": [zstandard.compress(part.tobytes(), 1) for part in np.split(owners, starts[1:])],
-                    "links": [part.tobytes() for part in np.array_split(links, len(used))],
+                    "owners": _packed(np.split(owners, starts[1:])),
+                    "links": _packed(np.array_split(links, len(used))),
                 }
             )
 
     def settle_bucket(packed: pa.Table) -> pa.Table:
         hashes = np.frombuffer(b"".join(packed["hashes"].to_pylist()), np.uint64)
-        owners = np.frombuffer(b"".join(map(zstandard.decompress, packed["owners"].to_pylist())), np.int64)
-        earlier = np.frombuffer(b"".join(packed["links"].to_pylist()), np.int64).reshape(-1, 3)
-        *_, links = _settle(hashes, owners)
-        return pa.table(list(np.concatenate([earlier, links]).T), _LINK_COLUMNS)
+        *_, links = _settle(hashes, _unpacked(packed["owners"]))
+        links = np.concatenate([_unpacked(packed["links"]).reshape(-1, 3), links])
+        homes = scramble(links[:, 0].view(np.uint64))
+        order = np.argsort(homes)
+        used, starts = _buckets_of(homes[order], buckets)
+        return pa.table({"bucket": used, "links": _packed(np.split(links[order], starts)[1:])})
 
-    packed = texts.mapInArrow(pack, "bucket bigint, hashes binary, owners binary, links binary")
-    return packed.groupBy("bucket").applyInArrow(settle_bucket, "owner bigint, other bigint, shared bigint")
+    def total_links(packed: pa.Table) -> pa.Table:
+        return pa.table(list(_totalled(*_unpacked(packed["links"]).reshape(-1, 3).T).T), _LINK_COLUMNS)
+
+    by_hash = texts.mapInArrow(pack, "bucket int, hashes binary, owners binary, links binary")
+    one_per_task = by_hash.repartitionById(buckets, "bucket")
+    by_owner = one_per_task.groupBy("bucket").applyInArrow(settle_bucket, "bucket int, links binary")
+    return by_owner.groupBy("bucket").applyInArrow(total_links, "owner bigint, other bigint, shared bigint")
+
+
+def _buckets_of(sorted_hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the hashes fall in, and where each one's hashes start."""
+    return np.unique(((sorted_hashes >> 32) * buckets >> 32).astype(np.int32), return_index=True)
+
+
+def _packed(parts: list[np.ndarray]) -> pa.Array:
+    return pa.array([zstandard.compress(part.tobytes(), 1) for part in parts], pa.binary())
+
+
+def _unpacked(parts: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zstandard.decompress, parts.to_pylist())), np.int64)
+
+
+def _totalled(owner: np.ndarray, other: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """One row of `_LINK_COLUMNS` per distinct pair."""
+    pairs = pa.table([owner, other, shared], _LINK_COLUMNS).group_by(["owner", "other"], use_threads=False)
+    totals = pairs.aggregate([("shared", "sum")])
+    return np.column_stack([totals[name].to_numpy() for name in ("owner", "other", "shared_sum")])
 
 
 def _settle(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +99,4 @@ def _settle(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndar
     shared = lowest != highest
     owner = owners[np.repeat(shared, sizes)]
     low, high = (np.repeat(extreme[shared], sizes[shared]) for extreme in (lowest, highest))
-    pairs = pa.table({"owner": owner, "other": np.where(owner == low, high, low)})
-    counted = pairs.group_by(["owner", "other"], use_threads=False).aggregate([([], "count_all")])
-    links = np.column_stack([counted[name].to_numpy() for name in ("owner", "other", "count_all")])
-    return hashes[starts], lowest, links
+    return hashes[starts], lowest, _totalled(owner, np.where(owner == low, high, low), np.ones_like(owner))
