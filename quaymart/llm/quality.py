@@ -27,22 +27,26 @@ class QualityModel:
     def fit(cls, docs: DataFrame, trusted_ids: DataFrame, *, fit_rows: int = 30_000) -> "QualityModel":
         """Learn from the documents whose `doc_id` is in `trusted_ids`, against all `docs` taken as unlabelled.
 
-        No document needs to be marked as bad. The weights are fitted on at most `fit_rows` trusted and as many
-        unlabelled documents, chosen by hash, while the prior is estimated from the scores of all documents.
+        No document needs to be marked as bad, but the trusted ones must be a fair sample of the good ones, or the prior
+        comes out too low. The weights are fitted on at most `fit_rows` trusted and as many unlabelled documents,
+        chosen by hash, while the prior is estimated from the scores of all documents.
 
-        Null and repeated trusted ids are ignored. Without any trusted document there is nothing to tell bad text by,
-        and every text gets the score 1.
+        Null and repeated trusted ids are ignored. With hardly any trusted documents there is nothing to tell bad text
+        by, and every text gets the score 1.
         """
         measured = store(docs.select("doc_id", text_statistics(F.col("text")).alias("features")), "text-statistics")
         trusted = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-        examples = store(lookup(measured, trusted, "doc_id", "left"), "quality-examples")
+        examples = lookup(measured, trusted, "doc_id", "left").withColumn("in_first_half", F.xxhash64("features") < 0)
+        examples = store(examples, "quality-examples")
         positives, everything = examples.agg(F.count("trusted"), F.count("*")).first()
         if not positives:
             return cls(None, 1.0)
-        positive = _sample(examples.where("trusted"), positives, fit_rows)
-        unlabelled = _sample(examples, everything, fit_rows)
-        prior = estimate_prior(*_histograms(examples, fit_contrast(positive, unlabelled)))
-        return cls(fit_non_negative(positive, unlabelled, prior), prior)
+        positive = _sampled_halves(examples.where("trusted"), positives, fit_rows)
+        unlabelled = _sampled_halves(examples, everything, fit_rows)
+        if not all(map(len, positive + unlabelled)):
+            return cls(None, 1.0)
+        prior = estimate_prior(*_histograms(examples, *map(fit_contrast, positive, unlabelled)))
+        return cls(fit_non_negative(np.concatenate(positive), np.concatenate(unlabelled), prior), prior)
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that a text is good. Nothing but the whole text counts; null is the empty text."""
@@ -60,15 +64,21 @@ def _probability(model: LogisticModel, features: Column) -> Column:
     return F.arrow_udf(apply, "double")(features)
 
 
-def _sample(examples: DataFrame, count: int, size: int) -> np.ndarray:
-    drawn = examples.select("features", F.pmod(F.xxhash64("doc_id", "features"), count).alias("draw"))
-    chosen = drawn.where(F.col("draw") < 2 * size).orderBy("draw", "features").limit(size)
-    return _matrix(chosen.select("features").toArrow()["features"])
+def _sampled_halves(examples: DataFrame, count: int, size: int) -> list[np.ndarray]:
+    drawn = examples.withColumn("draw", F.pmod(F.xxhash64("doc_id", "features"), count))
+    chosen = drawn.where(F.col("draw") < 2 * size).orderBy("draw", "features").limit(size).toArrow()
+    features, in_first_half = _matrix(chosen["features"]), chosen["in_first_half"].to_numpy()
+    return [features[in_first_half], features[~in_first_half]]
+
 
+def _histograms(examples: DataFrame, of_first_half: LogisticModel, of_second_half: LogisticModel) -> np.ndarray:
+    """How many trusted documents, and how many of all, fall into each bin of scores.
 
-def _histograms(examples: DataFrame, model: LogisticModel) -> np.ndarray:
-    """How many trusted documents, and how many of all, fall into each bin of the model's scores."""
-    binned = examples.select("trusted", F.floor(_probability(model, F.col("features")) * _SCORE_BINS).alias("bin"))
+    A model favours the trusted documents that it was fitted on, so each half is scored by the other half's.
+    """
+    by_first, by_second = (_probability(model, F.col("features")) for model in (of_first_half, of_second_half))
+    score = F.when(F.col("in_first_half"), by_second).otherwise(by_first)
+    binned = examples.select("trusted", F.floor(score * _SCORE_BINS).alias("bin"))
     counts = np.zeros((2, _SCORE_BINS + 1))
     for number, trusted, everything in binned.groupBy("bin").agg(F.count("trusted"), F.count("*")).collect():
         counts[:, number] = trusted, everything

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +35,8 @@ def test_the_prior_and_the_classes_are_recovered_without_a_negative_example(prio
 def test_documents_that_were_not_learnt_from_are_told_apart(spark):
     odd = [(None, None), (-1, ""), (-1, ""), (-2, " \n"), (-3, prose(0, 200_000))]
     docs = with_clashing_columns(documents(spark, [*((number, text_of(number)) for number in range(1200)), *odd]))
-    trusted = local_frame(spark, [(None,), *[(number,) for number in range(500) if number % 4] * 2], "doc_id bigint")
+    chosen = random.Random(0).sample([(number,) for number in range(1200) if number % 4], 375)
+    trusted = local_frame(spark, [(None,), *chosen, *chosen], "doc_id bigint")
     model = QualityModel.fit(docs, trusted, fit_rows=800)
     assert model.prior == pytest.approx(0.75, abs=0.08)
 
