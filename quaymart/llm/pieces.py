@@ -16,7 +16,7 @@ from quaymart.llm.words import chunks, chunks_by_size, offsets_of, ranges, text_
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"start": pa.int32(), "stop": pa.int32(), "ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
-_ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES})
+_ENCODING = pa.struct({"ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES, "round_trip": pa.bool_()})
 _SPACE = ord(" ")
 
 
@@ -32,7 +32,8 @@ class PieceCodec:
 
         An alternative differs from the best in a few words, so it is given by its `score` and its `edits`, each of
         which replaces the ids from `start` up to `stop`; `segmentation` applies them. There are fewer than
-        `n_best - 1` only if the text cannot be cut in more ways. Null gives null, and the empty text no ids.
+        `n_best - 1` only if the text cannot be cut in more ways. `round_trip` tells whether decoding the ids gives the
+        text back, which fails only for invalid UTF-8. Null gives null, and the empty text no ids.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
@@ -94,7 +95,7 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> pa.Str
         _alternatives(lattice, words[start:stop], places[start : stop + 1], score, n_best - 1)
         for (start, stop), score in zip(pairwise(first_words.tolist()), scores.tolist(), strict=True)
     ]
-    columns = [ids, pa.array(scores), pa.array(alternatives, _ALTERNATIVES)]
+    columns = [ids, pa.array(scores), pa.array(alternatives, _ALTERNATIVES), pc.equal(_decode(ids, vocabulary), texts)]
     return pa.StructArray.from_arrays(columns, fields=list(_ENCODING), mask=texts.is_null())
 
 

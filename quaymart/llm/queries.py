@@ -47,14 +47,9 @@ def training_mix(docs: DataFrame) -> SourceMix:
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's four best segmentations, and whether decoding the best gives its text back."""
     codec = PieceCodec(docs.sparkSession, Vocabulary.load(model_path))
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text"), n_best=4).alias("encoding"))
-    ids = F.col("encoding.ids")
-    return encoded.select(
-        "doc_id",
-        F.zeroifnull(F.array_size(ids)).cast("bigint").alias("n_tokens"),
-        "encoding.*",
-        codec.decode(ids).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = docs.select("doc_id", codec.encode(F.col("text"), n_best=4).alias("encoding"))
+    n_tokens = F.zeroifnull(F.array_size("encoding.ids")).cast("bigint")
+    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "encoding.*")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
