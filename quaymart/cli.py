@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.jobs import JOBS
 from quaymart.plans.processed.cleaning import processed_lake
+from quaymart.plans.processed.deliveries import with_deliveries
 from quaymart.session import shuffle_settings, start_session
 from quaymart.sources.lake import RAW_LAYOUT, Lake
 from quaymart.sources.tables import ALL_TABLES
@@ -49,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        command.set_defaults(job=job, processed=None)
+        command.set_defaults(job=job, processed=None, delivered=None)
         _add_shared_arguments(command, job)
         _add_own_options(command, job)
     return parser
@@ -73,7 +74,8 @@ def _chosen_lake(spark: SparkSession, arguments: argparse.Namespace) -> Lake:
     lake = Lake(spark, arguments.source, arguments.layout)
     if arguments.processed:
         lake = processed_lake(lake, Warehouse(spark, arguments.processed))
-    return lake.with_locations(**dict(arguments.table))
+    lake = lake.with_locations(**dict(arguments.table))
+    return with_deliveries(lake, Warehouse(spark, arguments.delivered)) if arguments.delivered else lake
 
 
 def _add_shared_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -84,7 +86,9 @@ def _add_shared_arguments(command: argparse.ArgumentParser, job: Callable) -> No
         add("--layout", default=RAW_LAYOUT, help="path of a table under the source (default: %(default)s)")
         add("--table", action="append", default=[], type=_table_location, metavar="NAME=URI", help="a table elsewhere")
     if "source" in parameters and "pace" not in parameters:
-        add("--processed", metavar="URI", help="read the growing tables from this warehouse's processed layer")
+        either = command.add_mutually_exclusive_group().add_argument
+        either("--processed", metavar="URI", help="read the growing tables from this warehouse's processed layer")
+        either("--delivered", metavar="URI", help="also read the orders and lines loaded there from text deliveries")
     if "target" in parameters:
         add("--target", required=True, metavar="URI", help="root folder of the warehouse")
         add("--schema", default=DEFAULT_SCHEMA, help="catalog schema of the external tables (default: %(default)s)")

@@ -23,6 +23,11 @@ def parse_day(text: Column) -> Column:
     return F.when(plain | text.rlike(_DATE_TEXT), F.try_to_date(text))
 
 
+def utc_time(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, whatever the session's time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month: a cheaper grouping key than its label."""
     return F.trunc(day, "month")

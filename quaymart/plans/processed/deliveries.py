@@ -11,8 +11,10 @@ from quaymart.parallel import for_each
 from quaymart.plans.processed.ingest import accepted_records
 from quaymart.plans.quality.landing import validate_landing_files
 from quaymart.sources.delimited import LINEITEM_RECORDS, ORDER_RECORDS
+from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LANDED_AT, LANDING_RECORDS, LINEITEM, ORDERS, Table
-from quaymart.storage.files import materialize
+from quaymart.storage.files import is_complete, materialize
+from quaymart.storage.warehouse import Warehouse
 
 _RECORD_FORMATS = {ORDERS: ORDER_RECORDS, LINEITEM: LINEITEM_RECORDS}
 
@@ -47,3 +49,12 @@ def load_deliveries(spark: SparkSession, source: Source, target: Target = None)
         )
 
     return union_all(for_each(spark, _RECORD_FORMATS, load))
+
+
+def with_deliveries(lake: Lake, warehouse: Warehouse) -> Lake:
+    """The lake with the orders and lines that `load_deliveries` put into a warehouse added to its own."""
+    folders = {table: warehouse.folder("delivered", table.name) for table in _RECORD_FORMATS}
+    unfinished = [folder for folder in folders.values() if not is_complete(lake.spark, folder)]
+    if unfinished:
+        raise FileNotFoundError(f"no deliveries have been loaded into {', '.join(unfinished)}")
+    return lake.with_additions(folders)

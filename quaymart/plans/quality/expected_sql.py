@@ -183,7 +183,10 @@ compared AS (
     FROM calendar LEFT JOIN counts USING (table_name, week_start)
     WINDOW baseline AS (PARTITION BY table_name ORDER BY week_start ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING))
 SELECT *, CASE WHEN usual_rows IS NULL THEN 'warming_up' WHEN row_count = 0 AND usual_rows > 0 THEN 'silent'
-               WHEN row_count * 3 < usual_rows THEN 'low' WHEN row_count > usual_rows * 3 THEN 'high'
+               WHEN row_count * 3 < usual_rows THEN 'low' WHEN row_count > usual_rows * 1.75 THEN 'high'
                ELSE 'usual' END AS verdict
 FROM compared
+UNION ALL
+SELECT table_name, (SELECT max(week_start) FROM counts), 0, NULL, 'silent'
+FROM (SELECT unnest({[table.raw_name for table in GROWING_TABLES]}) AS table_name) ANTI JOIN counts USING (table_name)
 """

@@ -48,14 +48,16 @@ def validate_raw_files(spark: SparkSession, source: Source, target: Target = Non
     """Check each Parquet file of the growing tables for columns without any value, and for being sent twice.
 
     Spark takes a table's schema from one file and reads a column that another file lacks as null, so a sender
-    who drops or renames one goes unnoticed; it shows in `empty_columns`. `first_copy` is the smallest name among
-    the table's files with the same rows, whenever they landed. Files without rows are not listed.
+    who drops or renames one goes unnoticed. Here all declared columns are read, and it shows in `empty_columns`.
+    `first_copy` is the smallest name among the table's files with the same rows, whenever they landed. Files without
+    rows are not listed.
     """
     lake, warehouse = open_locations(spark, source, target)
 
     def per_file(table: Table) -> DataFrame:
-        stored = lake.stored(table)
-        delivered = [name for name in stored.columns if name.lower() != LANDED_AT]
+        sampled = {name.lower(): data_type for name, data_type in lake.stored(table).dtypes}
+        schema = ", ".join(f"{name} {sampled.get(name, kind)}" for name, kind in table.delivered_columns.items())
+        stored, delivered = spark.read.schema(schema).parquet(*lake.paths(table)), list(table.business_columns)
         file = F.lit(table.raw_name).alias("table_name"), F.col("_metadata.file_path").alias("file_name")
         return stored.groupBy(*file).agg(
             F.count("*").alias("row_count"),

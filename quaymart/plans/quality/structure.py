@@ -1,12 +1,14 @@
 """Check that a lake has the tables and columns that the reports read."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, product
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from quaymart.errors import StructureError
 from quaymart.locations import Source, Target, open_locations
@@ -19,6 +21,7 @@ from quaymart.plans.marts.parts import OFFER_COLUMNS, PART_COLUMNS
 from quaymart.sources import tables
 from quaymart.sources.lake import PLAIN_LAYOUT, Lake
 from quaymart.sources.tables import Table
+from quaymart.storage import files
 
 REPORT_INPUTS = {
     tables.REGION: ("r_regionkey", "r_name"),
@@ -31,6 +34,11 @@ REPORT_INPUTS = {
     tables.LINEITEM: LINE_COLUMNS,
 }
 
+_UNLIKELY_VALUES = {
+    "string": "\U0010ffff",
+    **dict.fromkeys(("integer", "long", "float", "double"), -(2**31)),
+    **dict.fromkeys(("date", "timestamp", "timestamp_ntz"), "1901-02-03"),
+}
 _FINDINGS_DDL = """lake string, table_name string, column_name string, expected_kind string, verdict string,
 row_count bigint, null_count bigint"""
 
@@ -62,18 +70,46 @@ def column_verdicts(lake: Lake, table: Table, columns: Sequence[str]) -> dict[st
 
 
 def require_structure(lake: Lake, inputs: Mapping[Table, Sequence[str]]) -> None:
-    """Raise one `StructureError` that names every unusable column of the given tables."""
-    verdicts = for_each(lake.spark, inputs, lambda table: column_verdicts(lake, table, inputs[table]))
-    faults = [
-        f"{table.name}.{column} ({verdict})"
-        for table, by_column in zip(inputs, verdicts, strict=True)
-        for column, verdict in by_column.items()
-        if verdict != "ok"
-    ]
-    if faults:
+    """Raise one `StructureError` that names the unusable columns of the given tables, or a file that lacks one."""
+
+    def faults_of(table: Table) -> list[str]:
+        unusable = _faults(table, column_verdicts(lake, table, inputs[table]))
+        return unusable or next(filter(None, _faults_per_suspect_file(lake, table, inputs[table])), [])
+
+    if faults := list(chain(*for_each(lake.spark, inputs, faults_of))):
         raise StructureError(f"the lake at {lake.root} cannot be read: {', '.join(faults)}")
 
 
+def _faults(table: Table, verdicts: Mapping[str, str], where: str = "") -> list[str]:
+    return [f"{table.name}.{column} ({verdict}){where}" for column, verdict in verdicts.items() if verdict != "ok"]
+
+
+def _faults_per_suspect_file(lake: Lake, table: Table, columns: Sequence[str]) -> Iterator[list[str]]:
+    """Spark takes a table's schema from one file, so the others are checked here.
+
+    A column that a file lacks is read as its default value. With defaults that data hardly ever holds, a search for
+    them passes over sound files on their statistics alone, and only the files that it finds have their schema read.
+    """
+    fields = lake.stored(table).select(*columns).schema
+    defaults = {field.name: _unlikely_value(field.dataType) for field in fields}
+    schema = [StructField(name, fields[name].dataType, True, {"EXISTS_DEFAULT": defaults[name]}) for name in defaults]
+    rows = lake.spark.read.schema(StructType(schema)).parquet(*lake.paths(table))
+    suspects = rows.where(" OR ".join(f"{name} = {value}" for name, value in defaults.items()))
+    for (uri,) in suspects.select("_metadata.file_path").distinct().toLocalIterator():
+        stored = lake.spark.read.option("basePath", _table_path(lake, table, unquote(uri))).parquet(unquote(uri)).schema
+        yield _faults(table, {column: table.verdict(stored, column) for column in columns}, f" in {unquote(uri)}")
+
+
+def _table_path(lake: Lake, table: Table, file: str) -> str:
+    """The folder of the table that a file lies in, under which subfolders may stand for columns."""
+    path = next((path for path in lake.paths(table) if files.overlap(lake.spark, path, file)), file)
+    return file.rpartition("/")[0] if files.is_file(lake.spark, path) else path
+
+
+def _unlikely_value(data_type: DataType) -> str:
+    return f"CAST('{_UNLIKELY_VALUES.get(data_type.typeName(), 0)}' AS {data_type.simpleString()})"
+
+
 def _findings(lake: Lake, table: Table, columns: Sequence[str]) -> list[tuple]:
     """Each column's name, kind and verdict, and its rows and nulls if it is usable."""
     verdicts = column_verdicts(lake, table, columns)

@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaymart.locations import Source, open_lake
-from quaymart.operators.frames import union_all
+from quaymart.operators.frames import local_frame, union_all
 from quaymart.parallel import for_each
 from quaymart.sources.tables import GROWING_TABLES, LANDED_AT, Table
 from quaymart.storage.files import materialize
 
 
 def landing_volume_by_week(
-    spark: SparkSession, source: Source, *, baseline_weeks: int = 8, factor: float = 3.0
+    spark: SparkSession, source: Source, *, baseline_weeks: int = 8, low_factor: float = 3.0, high_factor: float = 1.75
 ) -> DataFrame:
     """Compare the rows that landed in each table and week with the mean of the weeks before.
 
     A table's weeks run from its first landing to the lake's last, so a feed that has stopped shows up. `verdict`
     is 'warming_up' until there are `baseline_weeks` to compare with, 'silent' if rows were usual and none came,
-    'low' or 'high' if the week is off by more than `factor`, and otherwise 'usual'.
+    'low' or 'high' if the week is off by more than that factor, and otherwise 'usual'. `high_factor` is below 2, so
+    that a week which came twice is high. A table without any row is silent in the lake's last week, or in a null one.
     """
     lake = open_lake(spark, source)
     week, rows, usual = F.col("week_start"), F.col("row_count"), F.col("usual_rows")
@@ -29,7 +30,8 @@ def landing_volume_by_week(
 
     counts = materialize(union_all(for_each(spark, GROWING_TABLES, weekly_counts)), "weekly-counts")
     in_order = Window.partitionBy("table_name").orderBy(week)
-    until = F.coalesce(F.date_sub(F.lead(week).over(in_order), 7), counts.agg(F.max(week)).scalar())
+    last_week = counts.agg(F.max(week)).scalar()
+    until = F.coalesce(F.date_sub(F.lead(week).over(in_order), 7), last_week)
     every_week = (
         counts.select("table_name", week.alias("landed_week"), rows, until.alias("until"))
         .withColumn("week_start", F.explode(F.sequence("landed_week", "until", F.expr("INTERVAL 7 DAYS"))))
@@ -39,9 +41,12 @@ def landing_volume_by_week(
     verdict = (
         F.when(usual.isNull(), "warming_up")
         .when((rows == 0) & (usual > 0), "silent")
-        .when(rows * factor < usual, "low")
-        .when(rows > usual * factor, "high")
+        .when(rows * low_factor < usual, "low")
+        .when(rows > usual * high_factor, "high")
         .otherwise("usual")
     )
     mean = F.when(F.count("*").over(baseline) == baseline_weeks, F.avg(rows).over(baseline))
-    return every_week.withColumn("usual_rows", mean).withColumn("verdict", verdict)
+    names = local_frame(spark, [(table.raw_name,) for table in GROWING_TABLES], "table_name string")
+    nothing = {"week_start": last_week, "row_count": F.lit(0), "verdict": F.lit("silent")}
+    empty_tables = names.join(counts, "table_name", "left_anti").withColumns(nothing)
+    return union_all([every_week.withColumn("usual_rows", mean).withColumn("verdict", verdict), empty_tables])

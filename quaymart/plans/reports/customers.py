@@ -47,26 +47,27 @@ def customer_order_report(spark: SparkSession, source: Source) -> DataFrame:
 def customer_value_classes(
     spark: SparkSession, source: Source, *, a_share: float = 0.8, b_share: float = 0.95
 ) -> DataFrame:
-    """Rank customers by the value of their current orders, and class them A, B or C by their share of the total.
+    """Rank all current customers by the value of their current orders, and class them A, B or C by their share.
 
     Class A is the fewest top customers that reach `a_share` of all spending, and B those that take it on to
-    `b_share`. Ties go to the smaller key, and customers whose orders add up to nothing or less are left out.
+    `b_share`. Ties go to the smaller key. Customers whose orders add up to nothing or less, or who have none, add
+    nothing to the shares and are in C. Orders of keys that are no customer do not count.
     """
-    spending = (
-        open_lake(spark, source)
-        .current(ORDERS, "o_custkey", "o_totalprice")
-        .where(F.isnotnull("o_custkey"))
+    lake = open_lake(spark, source)
+    orders = (
+        lake.current(ORDERS, "o_custkey", "o_totalprice")
         .groupBy("o_custkey")
         .agg(F.count("*").alias("orders_count"), F.sum(cents("o_totalprice")).alias("cents"))
-        .where(F.col("cents") > 0)
     )
-    share_ahead = (F.col("running_total") - F.col("cents")) / F.col("grand_total")
-    return running_totals(spending, [F.desc("cents"), "o_custkey"], "cents").select(
+    everyone = lake.current(CUSTOMER).toDF("o_custkey").join(orders, "o_custkey", "left").fillna(0)
+    spending = everyone.withColumn("spent", F.greatest("cents", F.lit(0)))
+    share_ahead = F.when(F.col("spent") > 0, (F.col("running_total") - F.col("spent")) / F.col("grand_total"))
+    return running_totals(spending, [F.desc("cents"), "o_custkey"], "spent").select(
         "o_custkey",
         F.col("position").alias("spending_rank"),
         "orders_count",
         (F.col("cents") / 100).alias("sum_order_price"),
-        (F.col("running_total") / F.col("grand_total")).alias("cumulative_share"),
+        F.try_divide("running_total", "grand_total").alias("cumulative_share"),
         F.when(share_ahead < a_share, "A").when(share_ahead < b_share, "B").otherwise("C").alias("value_class"),
     )
 

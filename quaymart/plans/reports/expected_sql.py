@@ -159,7 +159,6 @@ matched AS (
     SELECT o_custkey, o_orderdate, o_totalprice, c_nationkey AS nation_then, c_mktsegment AS segment_then
     FROM {lake.CURRENT_ORDERS}
     LEFT JOIN versions ON o_custkey = c_custkey AND versions.landed_at::DATE <= greatest(o_orderdate, first_day)
-    WHERE o_orderdate IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY versions.landed_at DESC) = 1)
 SELECT strftime(o_orderdate, '%Y-%m') AS o_month, n_name, segment_then AS c_mktsegment, count(*) AS orders_count,
        sum(o_totalprice) AS sum_order_price,
@@ -172,10 +171,12 @@ GROUP BY 1, 2, 3
 
 CUSTOMER_VALUE_CLASSES = f"""
 WITH spending AS (
-    SELECT o_custkey, count(*) AS orders_count, sum(o_totalprice::DECIMAL(30, 2)) AS spent
-    FROM {lake.CURRENT_ORDERS} WHERE o_custkey IS NOT NULL GROUP BY ALL HAVING spent > 0),
+    SELECT c_custkey AS o_custkey, count(o_orderkey) AS orders_count,
+           coalesce(sum(o_totalprice::DECIMAL(30, 2)), 0) AS spent
+    FROM {lake.CURRENT_CUSTOMERS} LEFT JOIN {lake.CURRENT_ORDERS} ON o_custkey = c_custkey GROUP BY c_custkey),
 ranked AS (
-    SELECT *, row_number() OVER best AS spending_rank, sum(spent) OVER best AS so_far, sum(spent) OVER () AS overall
+    SELECT *, row_number() OVER best AS spending_rank, sum(greatest(spent, 0)) OVER best AS so_far,
+           nullif(sum(greatest(spent, 0)) OVER (), 0) AS overall
     FROM spending WINDOW best AS (ORDER BY spent DESC, o_custkey))
 SELECT o_custkey, spending_rank, orders_count, spent::DOUBLE AS sum_order_price,
        so_far::DOUBLE / overall::DOUBLE AS cumulative_share,
@@ -216,12 +217,16 @@ WITH journeys AS (
     FROM {lake.CURRENT_LINES}
     WHERE l_receiptdate >= l_shipdate OR l_shipdate IS NOT NULL AND l_receiptdate IS NULL AND l_linestatus = 'O'
     GROUP BY ALL),
-days AS (SELECT DISTINCT l_shipmode AS ship_mode, unnest([shipped, received]) AS transit_day FROM journeys),
+days AS (
+    SELECT l_shipmode AS ship_mode, unnest(generate_series(
+        min(shipped), (SELECT max(greatest(shipped, received)) FROM journeys), INTERVAL 1 DAY))::DATE AS transit_day
+    FROM journeys GROUP BY 1),
 seen AS (
     SELECT *, received IS NOT DISTINCT FROM transit_day AS arrived
-    FROM days JOIN journeys ON l_shipmode IS NOT DISTINCT FROM ship_mode
+    FROM days LEFT JOIN journeys ON l_shipmode IS NOT DISTINCT FROM ship_mode
          AND transit_day BETWEEN shipped AND coalesce(received, transit_day))
-SELECT l_shipmode, transit_day, coalesce(sum(lines) FILTER (shipped = transit_day), 0)::BIGINT AS shipped_lines,
+SELECT ship_mode AS l_shipmode, transit_day,
+       coalesce(sum(lines) FILTER (shipped = transit_day), 0)::BIGINT AS shipped_lines,
        coalesce(sum(lines) FILTER (arrived), 0)::BIGINT AS received_lines,
        coalesce(sum(lines) FILTER (NOT arrived), 0)::BIGINT AS lines_in_transit,
        coalesce(sum(worth) FILTER (NOT arrived), 0) AS value_in_transit

@@ -17,7 +17,7 @@ def restated_orders_by_month(spark: SparkSession, source: Source) -> DataFrame:
 
     Customers that move then no longer take their past with them. `moved_orders` counts the orders whose customer
     is in another nation or segment today. An order older than its customer's first row takes the values of the
-    customer's first day, since master data may land late.
+    customer's first day, since master data may land late. So does an order without a date, under a null month.
 
     Both sides are reduced to one row per customer and day and laid on one timeline, so a window holds at most two
     rows per calendar day, however many orders or versions a customer has.
@@ -28,7 +28,6 @@ def restated_orders_by_month(spark: SparkSession, source: Source) -> DataFrame:
     states = day_ends.select("c_custkey", "day", F.struct("c_nationkey", "c_mktsegment").alias("state"))
     orders = (
         lake.current(ORDERS, "o_custkey", "o_orderdate", "o_totalprice")
-        .where(F.isnotnull("o_orderdate"))
         .groupBy(F.col("o_custkey").alias("c_custkey"), F.col("o_orderdate").alias("day"))
         .agg(F.count("*").alias("orders"), F.sum("o_totalprice").alias("price"))
     )

@@ -9,6 +9,9 @@ from quaymart.functions.dates import delivery_days
 from quaymart.functions.prices import cents
 from quaymart.locations import Source, open_lake
 from quaymart.sources.tables import LINEITEM, PARTSUPP
+from quaymart.storage.files import materialize
+
+_MOVED_LINES = ("shipped_lines", "received_lines")
 
 
 def stock_cover_by_offer(
@@ -42,11 +45,12 @@ def stock_cover_by_offer(
 
 
 def goods_in_transit_by_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Report per ship mode the lines and the value on their way at the end of each day on which goods moved.
+    """Report per ship mode the lines and the value on their way at the end of each day.
 
     A current line is on its way from its ship day until its receipt day; an open one without a receipt day still
     is. Lines whose dates tell neither are left out. A line adds one departure and one arrival to a running total,
-    so the work does not depend on how long journeys take, and a window holds one row per day.
+    so the work does not depend on how long journeys take, and a window holds one row per day. A mode has a row for
+    every day from its first departure to the last day on which anything moved in any mode.
     """
     still_travelling = F.isnotnull("l_shipdate") & F.isnull("l_receiptdate") & (F.col("l_linestatus") == "O")
     lines = open_lake(spark, source).current_values(
@@ -68,12 +72,21 @@ def goods_in_transit_by_day(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.col("change") * F.col("cents")).alias("cents"),
         )
     )
+    days = materialize(days, "daily-movements")
     so_far = Window.partitionBy("l_shipmode").orderBy("transit_day")
     in_transit = {
         "lines_in_transit": F.sum(F.col("shipped_lines") - F.col("received_lines")).over(so_far),
         "value_in_transit": F.sum("cents").over(so_far) / 100,
     }
-    return days.withColumns(in_transit).drop("cents")
+    moved_on = F.col("transit_day")
+    until = F.coalesce(F.date_sub(F.lead(moved_on).over(so_far), 1), days.agg(F.max(moved_on)).scalar())
+    balances = days.withColumns(in_transit | {"until": until})
+    return balances.withColumn("day", F.explode(F.sequence(moved_on, "until"))).select(
+        "l_shipmode",
+        F.col("day").alias("transit_day"),
+        *(F.when(F.col("day") == moved_on, F.col(moved)).otherwise(0).alias(moved) for moved in _MOVED_LINES),
+        *in_transit,
+    )
 
 
 def _move(day: str, change: int) -> Column:

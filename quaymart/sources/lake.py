@@ -30,6 +30,7 @@ class Lake:
     layout: str = RAW_LAYOUT
     locations: Mapping[str, str] = field(default_factory=dict)
     _cleaned: frozenset[str] = field(default=frozenset(), repr=False)
+    _additions: Mapping[str, str] = field(default_factory=dict, repr=False)
     _filters: tuple[tuple[Table, Column], ...] = field(default=(), repr=False)
     _listed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
@@ -46,6 +47,16 @@ class Lake:
         """The same lake with some tables taken from other URIs, and its files listed anew."""
         return replace(self.relisted(), locations={**self.locations, **locations})
 
+    def with_additions(self, additions: Mapping[Table, str]) -> "Lake":
+        """The same lake, with some tables also holding the rows under another URI, which has the same columns."""
+        added = {self.location(table): uri for table, uri in additions.items()}
+        return replace(self.relisted(), _additions={**self._additions, **added})
+
+    def paths(self, table: Table) -> list[str]:
+        """All URIs that hold rows of a table."""
+        location = self.location(table)
+        return [location, self._additions[location]] if location in self._additions else [location]
+
     def with_cleaned(self, **locations: str) -> "Lake":
         """Like `with_locations`, for tables that hold nothing but the current row of each key."""
         return replace(self.with_locations(**locations), _cleaned=self._cleaned.union(locations.values()))
@@ -73,7 +84,7 @@ class Lake:
         """The table with its columns exactly as they are stored."""
         location = self.location(table)
         if location not in self._listed:
-            self._listed.setdefault(location, self.spark.read.parquet(location))
+            self._listed.setdefault(location, self.spark.read.parquet(*self.paths(table)))
         return self._filtered(table, self._listed[location])
 
     def list_files(self, *tables: Table) -> None:

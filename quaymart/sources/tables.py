@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaymart.errors import StructureError
-from quaymart.functions.dates import parse_day
+from quaymart.functions.dates import parse_day, utc_time
 
 LANDED_AT = "landed_at"
 
@@ -80,7 +80,7 @@ class Table:
     def conform(self, stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """Select the given columns (all by default) under their declared names and types.
 
-        Narrow integers and decimals are widened, timestamps lose their time, and date texts that name no day
+        Narrow integers and decimals are widened, timestamps are read in UTC, and date texts that name no day
         become null. A column that is missing or of an unusable type raises `StructureError`.
         """
         wanted = columns or tuple(self.columns)
@@ -96,6 +96,8 @@ class Table:
             return column
         if declared == "date" and isinstance(field.dataType, T.StringType):
             return parse_day(F.col(field.name)).alias(column)
+        if isinstance(field.dataType, T.TimestampType):
+            return utc_time(F.col(field.name)).cast(declared).alias(column)
         return F.col(field.name).cast(declared).alias(column)
 
 

@@ -101,6 +101,24 @@ def test_raw_files_that_lost_a_column_or_came_twice_are_found(spark, make_lake):
     }
 
 
+def test_a_column_that_the_first_file_lost_is_still_checked_in_all(spark, make_lake):
+    root = make_lake(partsupp=rows("ps_partkey ps_supplycost", (1, 1.0)))
+    first = table_folder(root, PARTSUPP) / "part-0000.parquet"
+    pq.write_table(pq.read_table(first).drop_columns("ps_supplycost"), first)
+    for cost in (3.5, 99.0):
+        land(root, PARTSUPP, rows("ps_partkey ps_supplycost", (1, cost)))
+    findings = landing.validate_raw_files(spark, root).orderBy("file_name").collect()
+    assert ["ps_supplycost" in finding.empty_columns for finding in findings] == [True, False, False]
+    assert all(finding.first_copy == finding.file_name for finding in findings)
+
+
+def test_a_week_that_came_twice_is_high_and_an_empty_table_silent(spark, make_lake):
+    orders = [{"landed_at": at(7 * week)} for week, count in enumerate([100] * 10 + [200]) for _ in range(count)]
+    weeks = volumes.landing_volume_by_week(spark, make_lake(orders=orders)).collect()
+    last_week = {week.table_name: week.verdict for week in weeks if week.week_start == at(64).date()}
+    assert Counter(last_week.values()) == {"high": 1, "silent": 5} and last_week["raw_orders"] == "high"
+
+
 def test_a_stale_report_fails_the_reconciliation(spark, make_lake, warehouse):
     root = make_lake(lineitem=rows("l_orderkey", (1,)))
     mart_lineitems(spark, root, warehouse)

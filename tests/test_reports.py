@@ -7,20 +7,24 @@ from tests.comparing import assert_same_rows
 from tests.lakes import at, rows
 
 
-def test_the_customer_who_crosses_a_share_still_belongs_to_its_class(spark, make_lake):
+def test_all_customers_and_no_others_are_classed_by_the_share_ahead_of_them(spark, make_lake):
     orders = rows(
         "o_orderkey o_custkey o_totalprice",
         *[(1, 1, 70.0), (2, 3, 10.0), (3, 2, 10.0), (4, 4, 6.0), (5, 5, 5.0), (6, 5, -1.0)],
-        *[(7, 6, -9.0), (8, 7, None), (9, None, 500.0)],
+        *[(7, 6, -9.0), (8, 7, None), (9, None, 500.0), (10, 99, 500.0)],
     )
+    lake = make_lake(orders=orders, customer=[{"c_custkey": key} for key in range(1, 9)])
     assert_same_rows(
-        customers.customer_value_classes(spark, make_lake(orders=orders)).collect(),
+        customers.customer_value_classes(spark, lake).collect(),
         [
             (1, 1, 1, 70.0, 0.7, "A"),
             (2, 2, 1, 10.0, 0.8, "A"),
             (3, 3, 1, 10.0, 0.9, "B"),
             (4, 4, 1, 6.0, 0.96, "B"),
             (5, 5, 2, 4.0, 1.0, "C"),
+            (7, 6, 1, 0.0, 1.0, "C"),
+            (8, 7, 0, 0.0, 1.0, "C"),
+            (6, 8, 1, -9.0, 1.0, "C"),
         ],
     )
 
@@ -73,7 +77,11 @@ def test_only_open_lines_stay_in_transit_without_a_receipt(spark, make_lake):
     )
     assert_same_rows(
         stock.goods_in_transit_by_day(spark, make_lake(lineitem=lines)).collect(),
-        [(None, date(2024, 1, 1), 3, 1, 2, 0.3), (None, date(2024, 1, 9), 0, 1, 1, 0.2)],
+        [
+            (None, date(2024, 1, 1), 3, 1, 2, 0.3),
+            *((None, date(2024, 1, quiet_day), 0, 0, 2, 0.3) for quiet_day in range(2, 9)),
+            (None, date(2024, 1, 9), 0, 1, 1, 0.2),
+        ],
     )
 
 
