@@ -1,20 +1,14 @@
 """Aggregate expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MEDIAN_ACCURACY = 20_000
 
-def median_among(column: str, ascending_values: Sequence[float]) -> Column:
-    """The value at rank ceil(n/2) of a column that holds only the given values and nulls.
 
-    It keeps one counter per value, so it runs in Spark's generated hash aggregate. Spark's own percentiles keep an
-    object per group, and make every task sort its rows as soon as it has seen more than a few groups.
-    """
-    values = (f"double('{value!r}')" for value in ascending_values)
-    reached = (f"WHEN 2 * count_if({column} <= {value}) >= count({column}) THEN {value}" for value in values)
-    return F.expr(f"CASE WHEN count({column}) = 0 THEN double(NULL) {' '.join(reached)} END")
+def sketched_median(column: Column | str) -> Column:
+    """The value at rank ceil(n/2) of n non-null values, give or take n / 20,000 ranks. Its sketch is mergeable."""
+    return F.percentile_approx(column, 0.5, _MEDIAN_ACCURACY)
 
 
 def total(counts: Column | str) -> Column:

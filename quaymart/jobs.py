@@ -35,7 +35,6 @@ JOBS = (
     preview.preview_release,
     release.release_marts,
     release.switch_release,
-    release.replace_marts_under_readers,
     # Validation and reconciliation
     structure.validate_raw_structure,
     keys.validate_raw_keys,
@@ -111,7 +110,6 @@ JOBS = (
     order_matching.stream_order_line_match,
     # Rehearsals on the lake's history, in an empty target
     release_rehearsals.rehearse_preview,
-    release_rehearsals.rehearse_release,
     rehearsals.rehearse_reload,
     rehearsals.rehearse_merge,
     rehearsals.rehearse_upserts,

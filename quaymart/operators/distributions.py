@@ -1,7 +1,7 @@
-"""Exact, weighted percentiles of groups that are too large to sort in one task.
+"""Exact, weighted percentiles of groups, some of which may be too large to sort in one task.
 
 The values of one measure in one group form a series. A series is described by spans that do not overlap, each with
-its least `value`, its `last_value`, its `weight` and its `sum`.
+its least `value`, its `last_value`, its `weight`, its `sum` and its `tally`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,22 +10,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.numbers import magnitude_cell
-from quaymart.operators.joins import split_by_keys
-from quaymart.operators.sizes import is_small
+from quaymart.operators.joins import lookup
+from quaymart.operators.sizes import shuffle_partitions
+from quaymart.storage.files import materialize
+
+# One task may always sort this many rows, and beyond that its even share of all.
+TASK_ROWS = 2_000_000
+# A crowded span is cut this many times evenly, and this many times per factor of e.
+_EVEN_CELLS, _CELLS_PER_MAGNITUDE = 1024, 64
 
 
 def observations(
-    rows: DataFrame, group: Sequence[str], *, weights: Mapping[str, Column] | None = None, **measures: Column | None
+    rows: DataFrame,
+    group: Sequence[str],
+    *,
+    weights: Mapping[str, Column] | None = None,
+    tallies: Mapping[str, Column] | None = None,
+    **measures: Column,
 ) -> DataFrame:
-    """The input of `describe_groups`: a row per input row and measure, with `measure`, `value` and `weight`.
+    """The input of `describe_groups`: a row per input row and measure, with `measure`, `value`, `weight` and `tally`.
 
-    A measure weighs 1 unless `weights` names it. One given as None has no values, and only its weights are totalled.
+    A measure weighs 1 unless `weights` names it. `tallies` are whole numbers that are merely totalled along with it.
     """
     entries = [
         (
             F.lit(name).alias("measure"),
-            F.lit(value).cast("double").alias("value"),
+            value.cast("double").alias("value"),
             F.lit((weights or {}).get(name, 1)).cast("bigint").alias("weight"),
+            F.lit((tallies or {}).get(name)).cast("bigint").alias("tally"),
         )
         for name, value in measures.items()
     ]
@@ -35,69 +47,91 @@ def observations(
 
 
 def describe_groups(
-    observed: DataFrame, group: Sequence[str], measures: Sequence[str], percents: Sequence[int], resolution: int = 256
+    observed: DataFrame,
+    group: Sequence[str],
+    measures: Sequence[str],
+    percents: Sequence[int],
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Describe `observations` per group, exactly, with each counting as often as its weight says.
 
-    Returns the group columns and a struct per measure, with its total `weight` and the `sum`, `mean`, `min`, `max`
-    and percentiles (such as `p50`) of its non-null values. The p-th percentile of n values is the one at rank
-    ceil(p * n / 100).
+    Returns the group columns and a struct per measure, with its total `weight` and `tally` and the `sum`, `mean`,
+    `min`, `max` and percentiles (such as `p50`) of its non-null values. The p-th percentile of n values is the one at
+    rank ceil(p * n / 100).
 
-    Unless the input is small, a first pass totals it per cell, a range about 1 / `resolution` of its magnitude
-    wide, and a second pass counts the distinct values of only those cells that hold a wanted rank. Nothing else is
-    shuffled, and what a task sorts for a group is its cells and the values of one cell per percentile.
+    Each group's `spans` are sorted in one task. `observed` is read twice or more, so store it if it is costly.
     """
-    series = [*group, "measure"]
-    if is_small(observed):
-        spans = _single_values(observed, series)
-    else:
-        spans = _cells_opened_at_ranks(observed, series, percents, resolution)
-    # Ranges leave the groups in order, so that a sorted report needs no further shuffle.
-    ranked = _with_ranks(spans.repartitionByRange(*group), series)
+    ranked = _with_ranks(spans(observed, group, percents, task_rows).repartition(*group), [*group, "measure"])
     return ranked.groupBy(*group).agg(*(_description(name, percents).alias(name) for name in measures))
 
 
-def _single_values(observed: DataFrame, series: Sequence[str]) -> DataFrame:
-    """A span for each distinct value."""
-    counts = observed.groupBy(*series, "value").agg(F.sum("weight").alias("weight"))
-    return counts.selectExpr("*", "value AS last_value", "value * weight AS sum")
+def spans(observed: DataFrame, group: Sequence[str], percents: Sequence[int], task_rows: int) -> DataFrame:
+    """A span for each observation, except in groups that would overfill a task.
 
+    Such a group is totalled per cell, by all tasks together, and only cells that hold a wanted rank are opened. A
+    cell that is still too large is cut again, until it fits or holds one value, however close the values lie.
+    """
+    sizes = observed.groupBy(*group).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    limit = max(task_rows, (total or 0) // shuffle_partitions(observed.sparkSession))
+    single = observed.selectExpr("*", "value AS last_value", "value * weight AS sum")
+    if (largest or 0) <= limit:
+        return single
 
-def _cells_opened_at_ranks(
-    observed: DataFrame, series: Sequence[str], percents: Sequence[int], resolution: int
-) -> DataFrame:
-    """A span for each cell, except that a cell with a wanted rank has one for each of its values.
+    series = [*group, "measure"]
+    crowded = materialize(sizes.where(F.col("count") > limit).drop("count"), "crowded-groups")
+    in_crowds, others = (lookup(single, crowded, group, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    cells = materialize(_cells(in_crowds, series), "cells")
+    while True:
+        marked = _with_ranks(cells, series).select(*cells.columns, _is_wanted(percents).alias("wanted"))
+        is_too_large = F.col("wanted") & (F.col("rows") > limit)
+        if marked.where(is_too_large).isEmpty():
+            opened = _inside(in_crowds, marked.where("wanted"), series)
+            closed = marked.where(~F.col("wanted"))
+            return others.unionByName(opened.select(single.columns)).unionByName(closed.select(single.columns))
+        finer = _cells(_inside(in_crowds, marked.where(is_too_large), series), series, "low", _even_cell())
+        cells = materialize(marked.where(~is_too_large).drop("wanted").unionByName(finer), "cells")
+
+
+def _cells(single: DataFrame, series: Sequence[str], *cuts: Column | str) -> DataFrame:
+    """The spans of the values that agree in magnitude and in `cuts`, with the number of `rows` in each."""
+    totals = {
+        "value": F.min("value"),
+        "last_value": F.max("value"),
+        "rows": F.count("*"),
+        **{name: F.sum(name) for name in ("weight", "sum", "tally")},
+    }
+    grouped = single.groupBy(*series, magnitude_cell(F.col("value"), _CELLS_PER_MAGNITUDE), *cuts)
+    return grouped.agg(*(total.alias(name) for name, total in totals.items())).select(*series, *totals)
 
-    The cell totals are used twice, and Spark computes them once only as long as it can trim neither use. That is
-    why both uses read all four totals, and why a cell's number is derived again from its least value.
-    """
-    value = F.col("value")
-    cell = magnitude_cell(value, resolution).alias("cell")
-    cells = (
-        observed.groupBy(*series, cell)
-        .agg(
-            F.min(value).alias("value"),
-            F.sum("weight").alias("weight"),
-            F.max(value).alias("last_value"),
-            F.sum(value * F.col("weight")).alias("sum"),
-        )
-        .drop("cell")
-    )
+
+def _even_cell() -> Column:
+    """Values of one magnitude cannot overflow here, and the least and the greatest always come apart."""
+    return F.floor((F.col("value") - F.col("low")) / (F.col("high") - F.col("low")) * _EVEN_CELLS)
+
+
+def _inside(single: DataFrame, cells: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The single spans that lie in any of a few cells per series, with its bounds `low` and `high`."""
+    bounds = cells.select(*series, F.col("value").alias("low"), F.col("last_value").alias("high"))
+    joined = lookup(single, materialize(bounds, "wanted-cells"), series, null_safe=True)
+    return joined.where(F.col("value").between(F.col("low"), F.col("high")))
+
+
+def _is_wanted(percents: Sequence[int]) -> Column:
+    """Whether a span holds several values, and one of them at a wanted rank."""
     holds_rank = F.lit(False)
     for percent in percents:
         holds_rank |= (F.col("last_rank") - _rank(percent)).between(0, F.col("weight") - 1)
-    several_values = F.isnotnull("sum") & (value < F.col("last_value"))
-    wanted = _with_ranks(cells, series).where(holds_rank & several_values).select(*series, cell)
-    opened, _ = split_by_keys(observed.select("*", cell), wanted)
-    _, whole = split_by_keys(cells.select("*", cell), wanted)
-    return whole.drop("cell").unionByName(_single_values(opened, series))
+    return (holds_rank & (F.col("value") < F.col("last_value"))).eqNullSafe(True)
 
 
 def _with_ranks(spans: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add the `last_rank` of each span, and the `value_count` of its series."""
-    in_order = Window.partitionBy(*series).orderBy("value")
-    ranks = F.sum(F.when(F.isnotnull("value"), F.col("weight")))
-    return spans.withColumns(
+    # Spark sorts fastest by the leading column, so that one should tell the series apart on its own.
+    in_order = Window.partitionBy("_series", *series).orderBy("value")
+    ranks = F.sum("_ranks")
+    prepared = {"_series": F.xxhash64(*series), "_ranks": F.when(F.isnotnull("value"), F.col("weight"))}
+    return spans.withColumns(prepared).withColumns(
         {
             "last_rank": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "value_count": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
@@ -117,6 +151,7 @@ def _description(measure: str, percents: Sequence[int]) -> Column:
 
     fields = {
         "weight": F.sum(own("weight")),
+        "tally": F.sum(own("tally")),
         "sum": F.sum(own("sum")),
         "mean": F.sum(own("sum")) / F.max(own("value_count")),
         "min": F.min(own("value")),

@@ -14,8 +14,6 @@ from quaymart.operators.sizes import is_small, shuffle_partitions
 _PROBE_FRACTION = 0.01
 # A hot key is cut into slices of about a quarter of an average shuffle partition.
 _SLICES_PER_PARTITION = 4
-# The most 64-bit words that a bitmap of keys is broadcast in: 268 million bits.
-_BITMAP_WORDS = 1 << 22
 
 
 def lookup(
@@ -61,20 +59,6 @@ def lookup(
     return join(dealt, repeated, [*key, "_slice"]).drop("_slice")
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide `rows`, without shuffling them, into those that may have one of `keys` and those that cannot.
-
-    However many the keys are, they are hashed into a bitmap of bounded size, and that is broadcast. Null matches
-    null. Of the rows with other keys, about 0.4% per million keys end up in the first part.
-    """
-    key_hash = _key_hash(keys, keys.columns)
-    word, bit = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), F.pmod(key_hash, 64).cast("int")
-    set_bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(set_bits.alias("_bits")))
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns that both sides name alike, with null matching null. The key columns come out once."""
     renamed = {name: f"_right_{name}" for name in key}

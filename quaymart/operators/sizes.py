@@ -1,4 +1,4 @@
-"""The size check behind every broadcast, and behind every shortcut that is safe only for little data."""
+"""The size check behind every broadcast, and the number of partitions that a shuffle has."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.distributions import describe_groups, observations
+from quaymart.operators.joins import join_null_safe
 from quaymart.sources.geography import nations_with_regions
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import CUSTOMER, NATION, REGION, SUPPLIER
@@ -40,11 +41,11 @@ def suppliers_report(lake: Lake) -> DataFrame:
 
 def _account_statistics(rows: DataFrame, group: Sequence[str], key: str, balance: str, count_name: str) -> DataFrame:
     """An account counts once in its group, but every one of its rows contributes a balance."""
-    accounts = rows.where(F.isnotnull(key)).select(*group, key).distinct()
-    observed = observations(accounts, group, account=None).union(observations(rows, group, balance=F.col(balance)))
-    return describe_groups(observed, group, ["account", "balance"], percents=[50]).select(
+    accounts = rows.groupBy(*group).agg(F.count_distinct(key).alias(count_name))
+    balances = describe_groups(observations(rows, group, balance=F.col(balance)), group, ["balance"], percents=[50])
+    return join_null_safe(balances, accounts, group).select(
         *(F.col(name).alias(name.upper()) for name in group),
-        F.zeroifnull("account.weight").alias(count_name),
+        count_name,
         F.col("balance.mean").alias("avg_acctbal"),
         F.col("balance.p50").alias("mean_acctbal"),
         F.col("balance.min").alias("min_acctbal"),

@@ -89,15 +89,10 @@ FROM (VALUES {_DECLARED_COLUMNS}) AS declared(table_name, column_position, colum
 JOIN ({REPORT_TOTALS}) USING (table_name)
 """
 
-_LAKE_BEFORE_OCTOBER_2024 = ", ".join(
+LAKE_BEFORE_OCTOBER_2024 = ", ".join(
     f"{table.raw_name} AS (FROM main.{table.raw_name} WHERE landed_at < DATE '2024-10-01')" for table in GROWING_TABLES
 )
 
-WATCHED_RELEASE = f"""
-SELECT table_name, earlier.row_count AS rows_before, later.row_count AS rows_after, 0::BIGINT AS partial_reads
-FROM (WITH {_LAKE_BEFORE_OCTOBER_2024} {REPORT_TOTALS}) AS earlier JOIN ({REPORT_TOTALS}) AS later USING (table_name)
-"""
-
 
 def _changes_since_october_2024(mart: Mart, report: str) -> str:
     same_group = " AND ".join(f"earlier.{name} IS NOT DISTINCT FROM later.{name}" for name in mart.key)
@@ -114,7 +109,7 @@ SELECT '{mart.table}' AS table_name, count(*) FILTER (was IS NULL) AS added_grou
        count(*) FILTER (was AND stays AND {same_figures}) AS unchanged_groups,
        coalesce(sum(earlier.{mart.counting_column}), 0)::BIGINT AS counted_before,
        coalesce(sum(later.{mart.counting_column}), 0)::BIGINT AS counted_after
-FROM (SELECT *, true AS was FROM (WITH {_LAKE_BEFORE_OCTOBER_2024} {report})) AS earlier
+FROM (SELECT *, true AS was FROM (WITH {LAKE_BEFORE_OCTOBER_2024} {report})) AS earlier
 FULL JOIN (SELECT *, true AS stays FROM ({report})) AS later ON {same_group}
 """
 

@@ -1,75 +1,28 @@
 """The lineitems report: one row per order, summarising its lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import median_among
+from quaymart.functions.aggregates import sketched_median
 from quaymart.functions.dates import delivery_days
-from quaymart.operators.distributions import describe_groups, observations
-from quaymart.operators.joins import join_null_safe, split_by_keys
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LINEITEM
-from quaymart.storage.files import materialize
 
 # Accepted, returned, not yet known.
 RETURN_FLAGS = ("A", "R", "N")
 LINE_COLUMNS = ("l_orderkey", "l_extendedprice", "l_discount", "l_tax", "l_shipdate", "l_receiptdate", "l_returnflag")
 
-# Every distinct discount costs each order a counter, which stops paying off at about this many.
-_MAX_COUNTERS = 64
-
 
 def lineitems_report(lake: Lake) -> DataFrame:
     """Lines, value, discount, tax, delivery time and return flags of every order."""
-    return summarise_lines(lake, lake.read(LINEITEM, *LINE_COLUMNS))
-
-
-def summarise_lines(lake: Lake, lines: DataFrame) -> DataFrame:
-    """The report rows, with exact medians, for the lines of some or all of a lake's orders.
-
-    A business grants few different discounts, and then one aggregate with a counter for each does everything.
-    """
-    granted = lake.read(LINEITEM, "l_discount").dropna().distinct().orderBy("l_discount")
-    discounts = [row.l_discount for row in granted.take(_MAX_COUNTERS + 1)]
-    if len(discounts) <= _MAX_COUNTERS:
-        return _order_summaries(lines, median_among("l_discount", discounts))
-    return complete_summaries(materialize(draft_summaries(lines), "order-summaries"), lake)
-
-
-def draft_summaries(lines: DataFrame) -> DataFrame:
-    """The report rows for a table or a stream of lines whose discounts are not known in advance.
-
-    Each order counts the discounts that it meets. To bound those counts, only whole thousandths from 0 to 100 take
-    part; `has_uncounted` marks the orders that also have others, and whose median is therefore not final.
-    """
-    discount = F.col("l_discount")
-    countable = discount.between(0, 100) & (F.rint(discount * 1000) / 1000 == discount)
-    return _order_summaries(
-        lines.withColumn("counted_discount", F.when(countable, discount)),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY counted_discount)"),
-        F.bool_or(~countable).alias("has_uncounted"),
-    )
-
-
-def complete_summaries(drafts: DataFrame, lake: Lake) -> DataFrame:
-    """Give the marked orders of stored or cached `draft_summaries` the median of all their lines in the lake."""
-    summaries, marked = drafts.drop("has_uncounted"), drafts.where("has_uncounted").select("l_orderkey")
-    if marked.count() == 0:
-        return summaries
-    lines, _ = split_by_keys(lake.read(LINEITEM, "l_orderkey", "l_discount"), marked)
-    discounts = observations(lines, ["l_orderkey"], discount=F.col("l_discount"))
-    medians = describe_groups(discounts, ["l_orderkey"], ["discount"], percents=[50])
-    return (
-        join_null_safe(summaries, medians.select("l_orderkey", "discount.p50"), ["l_orderkey"], "left")
-        .withColumn("mean_discount", F.coalesce("p50", "mean_discount"))
-        .drop("p50")
-    )
+    return summarise_lines(lake.read(LINEITEM, *LINE_COLUMNS))
 
 
-def _order_summaries(lines: DataFrame, median_discount: Column, *also: Column) -> DataFrame:
-    """Aggregate lines per order; those without an order key form one group.
+def summarise_lines(lines: DataFrame) -> DataFrame:
+    """The report rows for a table or a stream of lines; those without an order key form one group.
 
-    Every measure is mergeable, so even the largest order leaves each task as a single partial row.
+    Every measure is mergeable and of bounded size, so even the largest order leaves each task as a single partial
+    row, and is a single entry in a stream's state.
     """
     return (
         lines.withColumn("days", delivery_days())
@@ -77,10 +30,9 @@ def _order_summaries(lines: DataFrame, median_discount: Column, *also: Column) -
         .agg(
             F.count("*").alias("count"),
             F.sum("l_extendedprice").alias("sum_extendprice"),
-            median_discount.alias("mean_discount"),
+            sketched_median("l_discount").alias("mean_discount"),
             F.avg("l_tax").alias("mean_tax"),
             F.avg("days").alias("delivery_days"),
             *(F.count_if(F.col("l_returnflag") == flag).alias(f"{flag}_return_flags") for flag in RETURN_FLAGS),
-            *also,
         )
     )

@@ -1,15 +1,14 @@
 """The parts report: offers, sizes, prices and costs per supplier nation, part type and container.
 
 Its unit is a combination of an offer, a row of its part and a row of its supplier, not a distinct part. A key with
-many rows on both sides has their product of combinations, so these are counted and never formed: always for the
-rows of a supplier, and for the rows of a part when they are more than a few.
+many rows on both sides has their product of combinations, so these are counted and never formed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.distributions import describe_groups, observations
-from quaymart.operators.joins import lookup, split_by_keys
+from quaymart.operators.joins import lookup
 from quaymart.sources.geography import nations
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import NATION, PART, PARTSUPP, SUPPLIER
@@ -19,21 +18,17 @@ PART_COLUMNS = ("p_partkey", "p_type", "p_container", "p_size", "p_retailprice")
 OFFER_COLUMNS = ("ps_partkey", "ps_suppkey", "ps_supplycost")
 
 _GROUP = ("n_name", "p_type", "p_container")
-# The report has thousands of groups, so fewer and wider cells per group serve it best.
-_MEDIAN_RESOLUTION = 64
-# The most rows of a part that each of its offers is paired with.
-_MAX_PAIRED_ROWS = 16
 
 
 def parts_report(lake: Lake) -> DataFrame:
     """The report over a lake. Offers without a part, a supplier or that supplier's nation drop out."""
     lake.list_files(PART, PARTSUPP, SUPPLIER, NATION)
-    described = describe_groups(_weighted_values(lake), _GROUP, ["size", "price", "cost"], [50], _MEDIAN_RESOLUTION)
+    described = describe_groups(_weighted_values(lake), _GROUP, ["price", "cost"], percents=[50])
     return described.select(
         *(F.col(name).alias(name.upper()) for name in _GROUP),
         F.col("price.weight").alias("parts_count"),
         F.col("price.mean").alias("avg_retailprice"),
-        F.col("size.weight").alias("size"),
+        F.col("price.tally").alias("size"),
         F.col("price.p50").alias("mean_retailprice"),
         F.col("price.min").alias("min_retailprice"),
         F.col("price.max").alias("max_retailprice"),
@@ -45,57 +40,27 @@ def parts_report(lake: Lake) -> DataFrame:
 
 
 def _weighted_values(lake: Lake) -> DataFrame:
-    """Costs and prices with the number of combinations that have them. Sizes are only summed, as weights."""
+    """Each offer's cost weighed by the part rows that it would meet, and each part row's price by the offers."""
     parts = lake.read(PART, *PART_COLUMNS).where(F.isnotnull("p_partkey"))
     offers = lake.read(PARTSUPP, *OFFER_COLUMNS).withColumnRenamed("ps_partkey", "p_partkey")
-    suppliers = _supplier_weights(lake)
-    crowded = parts.groupBy("p_partkey").count().where(F.col("count") > _MAX_PAIRED_ROWS).drop("count")
-    if crowded.count() == 0:
-        return _from_pairs(parts, offers, suppliers)
-    crowded = materialize(crowded, "crowded-parts")
-    crowded_parts, other_parts = split_by_keys(parts, crowded)
-    crowded_offers, other_offers = split_by_keys(offers, crowded)
-    paired = _from_pairs(other_parts, other_offers, suppliers)
-    return paired.union(_from_counts(crowded_parts, crowded_offers, suppliers))
+    located = lookup(offers, _supplier_weights(lake), "ps_suppkey")
 
-
-def _from_pairs(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Pair each offer with the rows of its part."""
-    located = lookup(offers, suppliers, "ps_suppkey")
-    weight = F.col("supplier_rows")
-    return observations(
-        lookup(located, parts, "p_partkey", keys_like=offers),
-        _GROUP,
-        weights={"cost": weight, "price": weight, "size": weight * F.col("p_size")},
-        cost=F.col("ps_supplycost"),
-        price=F.col("p_retailprice"),
-        size=None,
-    )
-
-
-def _from_counts(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Weigh each offer by the part rows that it would meet, and each part row by the offers."""
-    costs = (
-        lookup(offers, suppliers, "ps_suppkey")
-        .groupBy("p_partkey", "n_name", "ps_supplycost")
-        .agg(F.sum("supplier_rows").alias("offers"))
-    )
     kinds = parts.groupBy("p_partkey", "p_type", "p_container").agg(F.count("*").alias("part_rows"))
     of_offers = observations(
-        lookup(costs, kinds, "p_partkey", keys_like=offers),
+        lookup(located, kinds, "p_partkey", keys_like=offers),
         _GROUP,
-        weights={"cost": F.col("offers") * F.col("part_rows")},
+        weights={"cost": F.col("supplier_rows") * F.col("part_rows")},
         cost=F.col("ps_supplycost"),
     )
-    origins = costs.groupBy("p_partkey", "n_name").agg(F.sum("offers").alias("offers"))
+    origins = located.groupBy("p_partkey", "n_name").agg(F.sum("supplier_rows").alias("offers"))
     of_parts = observations(
         lookup(parts, origins, "p_partkey"),
         _GROUP,
-        weights={"price": F.col("offers"), "size": F.col("offers") * F.col("p_size")},
+        weights={"price": F.col("offers")},
+        tallies={"price": F.col("offers") * F.col("p_size")},
         price=F.col("p_retailprice"),
-        size=None,
     )
-    return of_offers.union(of_parts)
+    return materialize(of_offers.union(of_parts), "part-values")
 
 
 def _supplier_weights(lake: Lake) -> DataFrame:

@@ -32,28 +32,28 @@ def build(mart: Mart, lake: Lake, warehouse: Warehouse) -> DataFrame:
     warehouse.drop_external(mart.table)
     write_report(mart, report, folder)
     set_current_folder(mart, warehouse, mart.folder)
-    return warehouse.create_external(mart.table, mart.ddl, folder)
+    return warehouse.ensure_table(EXTERNAL, mart.table, mart.ddl, folder)
 
 
 def publish(mart: Mart, warehouse: Warehouse) -> DataFrame:
-    """Create a report's table over the folder that is already there.
-
-    Spark reads a folder whose columns differ from its table's without complaint, so they are checked here.
-    """
-    folder = current_folder(mart, warehouse)
-    if not is_written(mart, warehouse):
-        raise FileNotFoundError(f"{folder} holds no finished report")
-    mart.check_columns(warehouse.spark.read.parquet(folder))
-    return warehouse.create_external(mart.table, mart.ddl, folder)
+    """Drop and re-create a report's table over the folder that is already there."""
+    folder = _checked_folder(mart, warehouse)
+    warehouse.drop_external(mart.table)
+    return warehouse.ensure_table(EXTERNAL, mart.table, mart.ddl, folder)
 
 
 def published(mart: Mart, lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """The rows of a report's table, after building the report or creating the table if either is absent."""
-    if not is_written(mart, warehouse):
-        return build(mart, lake, warehouse)
-    if warehouse.external_location(mart.table) != current_folder(mart, warehouse):
-        return publish(mart, warehouse)
-    return warehouse.table(EXTERNAL, mart.table)
+    """The rows of a report's table, after building the report or creating the table if either is absent.
+
+    This is how readers open a report, so it never drops or moves a table, even while a release is moving it.
+    """
+    if warehouse.has_table(EXTERNAL, mart.table):
+        if not warehouse.location(EXTERNAL, mart.table).startswith(warehouse.folder("")):
+            raise ValueError(f"{warehouse.table_name(EXTERNAL, mart.table)} belongs to another target")
+        return warehouse.table(EXTERNAL, mart.table)
+    if is_written(mart, warehouse):
+        return warehouse.ensure_table(EXTERNAL, mart.table, mart.ddl, _checked_folder(mart, warehouse))
+    return build(mart, lake, warehouse)
 
 
 def all_published(marts: Sequence[Mart], lake: Lake, warehouse: Warehouse) -> list[DataFrame]:
@@ -63,13 +63,13 @@ def all_published(marts: Sequence[Mart], lake: Lake, warehouse: Warehouse) -> li
 
 def current_folder(mart: Mart, warehouse: Warehouse) -> str:
     """The folder that a report's table belongs over: its own, unless a release has taken its place."""
-    return warehouse.folder(files.read_note(warehouse.spark, _pointer(mart, warehouse)) or mart.folder)
+    return warehouse.folder(warehouse.pointer(EXTERNAL, mart.table).get() or mart.folder)
 
 
 def set_current_folder(mart: Mart, warehouse: Warehouse, relative_path: str) -> None:
     """Record where a report is, so that its table can be created again in any catalog."""
     if current_folder(mart, warehouse) != warehouse.folder(relative_path):
-        files.write_note(warehouse.spark, _pointer(mart, warehouse), relative_path)
+        warehouse.pointer(EXTERNAL, mart.table).set(relative_path)
 
 
 def is_written(mart: Mart, warehouse: Warehouse) -> bool:
@@ -85,5 +85,10 @@ def coverage(mart: Mart, rows: DataFrame) -> DataFrame:
     )
 
 
-def _pointer(mart: Mart, warehouse: Warehouse) -> str:
-    return warehouse.folder("current", mart.table)
+def _checked_folder(mart: Mart, warehouse: Warehouse) -> str:
+    """Spark reads a folder whose columns differ from its table's without complaint, so they are checked here."""
+    folder = current_folder(mart, warehouse)
+    if not files.is_complete(warehouse.spark, folder):
+        raise FileNotFoundError(f"{folder} holds no finished report")
+    mart.check_columns(warehouse.spark.read.parquet(folder))
+    return folder

@@ -1,4 +1,4 @@
-"""Rehearse a release on the lake's own history: publish the reports as they stood on an earlier day, then catch up."""
+"""Rehearse a release on the lake's own history: publish the reports as they stood on an earlier day, then compare."""
 
 from datetime import date
 
@@ -8,7 +8,6 @@ from quaymart.locations import Source, Target, open_with_empty_target
 from quaymart.plans.marts.declarations import MARTS
 from quaymart.plans.marts.preview import preview_release
 from quaymart.plans.marts.publishing import all_published
-from quaymart.plans.marts.release import replace_marts_under_readers
 
 
 def rehearse_preview(
@@ -18,12 +17,3 @@ def rehearse_preview(
     lake, warehouse = open_with_empty_target(spark, source, target)
     all_published(MARTS, lake.landed(before=since), warehouse)
     return preview_release(spark, lake, warehouse)
-
-
-def rehearse_release(
-    spark: SparkSession, source: Source, target: Target = None, *, since: date = date(2024, 10, 1)
-) -> DataFrame:
-    """Publish the reports as they stood on an earlier day, and replace them with today's while they are being read."""
-    lake, warehouse = open_with_empty_target(spark, source, target)
-    all_published(MARTS, lake.landed(before=since), warehouse)
-    return replace_marts_under_readers(spark, lake, warehouse)

@@ -1,13 +1,10 @@
 """Replace the published reports while they are being read."""
 
-from datetime import UTC, datetime
-from threading import Event
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.locations import Source, Target, open_locations, open_warehouse
-from quaymart.operators.frames import local_frame, union_all
-from quaymart.parallel import for_each, run_together
+from quaymart.operators.frames import union_all
+from quaymart.parallel import for_each
 from quaymart.plans.marts import publishing
 from quaymart.plans.marts.declarations import MARTS, Mart
 from quaymart.storage import files
@@ -15,8 +12,6 @@ from quaymart.storage.warehouse import EXTERNAL, Warehouse
 
 RELEASES = "releases"
 
-_SECONDS_BETWEEN_READS = 1.0
-
 
 def release_marts(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the five reports so that a reader sees the old or the new one, never a part and never no table.
@@ -27,7 +22,7 @@ def release_marts(spark: SparkSession, source: Source, target: Target = None) ->
     and counted total after the switch.
     """
     lake, warehouse = open_locations(spark, source, target)
-    release = f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+    release = files.timestamped_name()
 
     def write(mart: Mart) -> None:
         report = mart.check_columns(mart.compute(lake))
@@ -48,51 +43,17 @@ def switch_release(spark: SparkSession, target: str | Warehouse, *, release: str
     if unfinished:
         raise FileNotFoundError(f"release {release} lacks {', '.join(unfinished)}")
     for mart, path in paths.items():
-        publishing.set_current_folder(mart, warehouse, path)
-        if warehouse.has_table(EXTERNAL, mart.table):
-            warehouse.repoint_external(mart.table, warehouse.folder(path))
-        else:
-            warehouse.create_external(mart.table, mart.ddl, warehouse.folder(path))
-    return _table_totals(warehouse)
-
-
-def replace_marts_under_readers(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
-    """Make a release while a reader keeps querying all five tables, and report what that reader saw.
-
-    `partial_reads` counts the reads whose totals were neither the old report's nor the new one's; a read that
-    fails makes the job fail. Reports that the target lacks are built first.
-    """
-    lake, warehouse = open_locations(spark, source, target)
-    publishing.all_published(MARTS, lake, warehouse)
-    released = Event()
-
-    def read() -> dict[str, tuple[int, int]]:
-        return {table: (rows, counted) for table, rows, counted in _table_totals(warehouse).collect()}
-
-    def release() -> None:
-        try:
-            release_marts(spark, lake, warehouse)
-        finally:
-            released.set()
+        _switch(mart, warehouse, path)
+    return union_all(publishing.coverage(mart, warehouse.table(EXTERNAL, mart.table)) for mart in MARTS)
 
-    def keep_reading() -> list[dict[str, tuple[int, int]]]:
-        reads = [read()]
-        while not released.wait(_SECONDS_BETWEEN_READS):
-            reads.append(read())
-        return reads
 
-    old = read()
-    _, reads = run_together(spark, release, keep_reading)
-    for mart in MARTS:
-        # A read that began just before the switch may have put the old file list back into the session's cache.
-        spark.catalog.refreshTable(warehouse.table_name(EXTERNAL, mart.table))
-    new = read()
-    rows = [
-        (table, old[table][0], new[table][0], sum(seen[table] not in (old[table], new[table]) for seen in reads))
-        for table in new
-    ]
-    return local_frame(spark, rows, "table_name string, rows_before bigint, rows_after bigint, partial_reads bigint")
+def release_report(mart: Mart, report: DataFrame, warehouse: Warehouse) -> None:
+    """Make a release of one report from rows that are computed already."""
+    path = files.child(RELEASES, files.timestamped_name(), mart.folder)
+    publishing.write_report(mart, mart.check_columns(report), warehouse.folder(path))
+    _switch(mart, warehouse, path)
 
 
-def _table_totals(warehouse: Warehouse) -> DataFrame:
-    return union_all(publishing.coverage(mart, warehouse.table(EXTERNAL, mart.table)) for mart in MARTS)
+def _switch(mart: Mart, warehouse: Warehouse, path: str) -> None:
+    publishing.set_current_folder(mart, warehouse, path)
+    warehouse.point_table(EXTERNAL, mart.table, mart.ddl, warehouse.folder(path))

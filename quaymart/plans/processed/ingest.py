@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
-from quaymart.operators.joins import split_by_keys
+from quaymart.operators.joins import lookup
 from quaymart.parallel import run_together
 from quaymart.sources.delimited import LINEITEM_RECORDS, ORDER_RECORDS, RecordFormat, split_fields
 from quaymart.sources.lake import Lake
@@ -28,7 +28,8 @@ def land_text_files(spark: SparkSession, source: Source, target: Target = None)
     folder, reader = Lake(spark, warehouse.root).location(LANDING_RECORDS), spark.read.schema(LANDING_RECORDS.ddl)
     records = read_text_records(spark, drop_folder.root)
     if files.exists(spark, folder):
-        landed, _ = split_by_keys(reader.parquet(folder), records.select("file_name"))
+        names = files.materialize(records.select("file_name").distinct(), "dropped-files")
+        landed = lookup(reader.parquet(folder), names, "file_name", "left_semi")
         records = records.join(landed, list(LANDING_RECORDS.key), "left_anti")
     records.write.mode("append").parquet(folder)
     return reader.parquet(folder)

@@ -22,7 +22,8 @@ FACT_COLUMNS = (
 def load_order_line_fact(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace the main table `order_lines`: every current line with its order, its two nations and its part."""
     lake, warehouse = open_locations(spark, source, target)
-    return warehouse.replace_table(MAIN, "order_lines", order_line_fact(lake))
+    # Sorted by month within each file, so that a drill-down into one month skips most pages.
+    return warehouse.replace_table(MAIN, "order_lines", order_line_fact(lake).sortWithinPartitions("o_month"))
 
 
 def load_customer_history(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

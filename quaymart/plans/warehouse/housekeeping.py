@@ -9,27 +9,37 @@ from quaymart.plans.marts.publishing import current_folder
 from quaymart.plans.marts.release import RELEASES
 from quaymart.storage import files
 from quaymart.storage.versioned import superseded_folders
-from quaymart.storage.warehouse import MAIN, Warehouse
-
-# Where the jobs keep tables that change by commits.
-_VERSIONED_TABLES = (f"{MAIN}/order_headers", "refreshed/lineitems_report", "streams/*/*")
+from quaymart.storage.warehouse import MAIN, STAGING, Warehouse
 
 
 def list_obsolete_folders(spark: SparkSession, target: str | Warehouse) -> DataFrame:
-    """List the earlier releases and superseded commits that no new reader will open, with their sizes.
+    """List the earlier releases, earlier loads and superseded commits that no new reader will open, with sizes.
 
     Releases after the published one are not listed, since one of them may still be being written.
     """
     warehouse = open_warehouse(spark, target)
-    tables = (uri for pattern in _VERSIONED_TABLES for uri in files.matching(spark, warehouse.folder(pattern)))
+    tables = files.matching(spark, warehouse.folder(MAIN, "*"))
     obsolete = {
         "earlier_release": _earlier_releases(warehouse),
+        "earlier_load": [folder for layer in (STAGING, MAIN) for folder in _earlier_loads(warehouse, layer)],
         "superseded_commit": [folder for table in tables for folder in superseded_folders(spark, table)],
     }
     rows = [(uri, reason, files.size_of(spark, uri)) for reason, folders in obsolete.items() for uri in folders]
     return local_frame(spark, rows, "folder string, reason string, stored_bytes bigint")
 
 
+def _earlier_loads(warehouse: Warehouse, layer: str) -> list[str]:
+    """For each table of a layer, the loads before the one that is in use. They are named by their time."""
+    spark = warehouse.spark
+    return [
+        load
+        for table in files.names_in(spark, warehouse.folder(layer))
+        if (in_use := warehouse.loaded_folder(layer, table))
+        for load in files.matching(spark, warehouse.folder(layer, table, "*"))
+        if load < in_use
+    ]
+
+
 def _earlier_releases(warehouse: Warehouse) -> list[str]:
     """The releases before the oldest one that is in use. Their names begin with their time."""
     releases = files.matching(warehouse.spark, warehouse.folder(RELEASES, "*"))

@@ -8,7 +8,6 @@ from quaymart.operators.joins import join_null_safe
 from quaymart.plans.marts.declarations import ORDERS_MART
 from quaymart.plans.marts.orders import REPORT_GROUP, orders_report
 from quaymart.sources.lake import Lake
-from quaymart.storage import files
 from quaymart.storage.warehouse import MAIN, STAGING, Warehouse
 
 # Sums that are closer than half a cent differ only by the order in which they were added up.
@@ -34,9 +33,8 @@ def merge_staging_into_main(warehouse: Warehouse) -> DataFrame:
     merged rows are stored under `merges` before main is touched, and main is then rewritten from there.
     """
     staging = warehouse.table(STAGING, ORDERS_MART.table)
-    main_folder = warehouse.folder(MAIN, ORDERS_MART.table)
-    has_main = files.is_complete(warehouse.spark, main_folder)
-    main = warehouse.spark.read.schema(staging.schema).parquet(main_folder) if has_main else staging.limit(0)
+    main_folder = warehouse.loaded_folder(MAIN, ORDERS_MART.table)
+    main = warehouse.spark.read.schema(staging.schema).parquet(main_folder) if main_folder else staging.limit(0)
 
     count, price = F.col("orders_count"), F.col("sum_order_price")
     old_count, old_price = F.col("old_count"), F.col("old_price")

@@ -4,6 +4,7 @@ A touched group is recomputed from all its rows, not added to. A refresh can the
 be earlier than it needs to be; it must not be later than the last build or refresh.
 """
 
+from calendar import monthrange
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_label, month_start
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.joins import join_null_safe, split_by_keys
+from quaymart.operators.joins import join_null_safe, lookup
+from quaymart.operators.ranges import covering_ranges, within
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
 from quaymart.plans.marts.lineitems import LINE_COLUMNS, lineitems_report, summarise_lines
 from quaymart.plans.marts.orders import ORDER_COLUMNS, customer_weights, order_totals, orders_report, report_from_totals
+from quaymart.plans.marts.publishing import is_written
+from quaymart.plans.marts.release import release_report
 from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LINEITEM, ORDERS
 from quaymart.storage import files
@@ -27,8 +31,7 @@ _MONTH_WRITERS = 8
 
 def stored_lineitems_report(warehouse: Warehouse) -> VersionedTable:
     """The copy of the lineitems report that is kept current by upserts."""
-    folder = warehouse.folder("refreshed", LINEITEMS_MART.folder)
-    return VersionedTable(warehouse.spark, folder, LINEITEMS_MART.ddl, LINEITEMS_MART.key)
+    return VersionedTable(warehouse, "refreshed_lineitems", LINEITEMS_MART.ddl, LINEITEMS_MART.key)
 
 
 def store_lineitems_report(lake: Lake, warehouse: Warehouse) -> None:
@@ -39,8 +42,9 @@ def store_lineitems_report(lake: Lake, warehouse: Warehouse) -> None:
 def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target = None, *, since: date) -> DataFrame:
     """Recompute the orders that received lines since a day, and upsert them into the stored lineitems report.
 
-    A report that was never stored is built in full. Returns the whole report, with `refreshed` marking the orders
-    that received lines.
+    A report that was never stored is built in full. SQL readers find it as the main table `refreshed_lineitems`. If the
+    target has a published lineitems report, that is replaced by a copy. Returns the whole report, with `refreshed`
+    marking the orders that received lines.
     """
     lake, warehouse = open_locations(spark, source, target)
     report = stored_lineitems_report(warehouse)
@@ -49,10 +53,12 @@ def refresh_lineitems_report(spark: SparkSession, source: Source, target: Target
     if report.last_commit() < 0:
         store_lineitems_report(lake, warehouse)
     else:
-        lines, _ = split_by_keys(lake.read(LINEITEM, *LINE_COLUMNS), touched)
-        # The exact match comes after the aggregate, so that no line is shuffled on its own.
-        recomputed = join_null_safe(summarise_lines(lake, lines), touched, ["l_orderkey"], "left_semi")
+        nearby = within("l_orderkey", covering_ranges(touched, "l_orderkey")) | F.isnull("l_orderkey")
+        lines = lake.read(LINEITEM, *LINE_COLUMNS).where(nearby)
+        recomputed = summarise_lines(lookup(lines, touched, "l_orderkey", "left_semi", null_safe=True))
         report.upsert(LINEITEMS_MART.check_columns(recomputed))
+    if is_written(LINEITEMS_MART, warehouse):
+        release_report(LINEITEMS_MART, report.read(), warehouse)
     marks = touched.withColumn("refreshed", F.lit(True))
     return join_null_safe(report.read(), marks, ["l_orderkey"], "left").fillna({"refreshed": False})
 
@@ -71,8 +77,8 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
     """Replace the months of the stored orders report that received orders since a day; other files stay untouched.
 
     A report that was never stored is built in full. New customer rows can move orders of any month, so they call
-    for a `since` before the first landing. Returns each stored month's totals, and whether it is 'new', 'replaced'
-    or 'kept'.
+    for a `since` before the first landing. The result, which is small at any scale, is released as the published
+    orders report. Returns each stored month's totals, and whether it is 'new', 'replaced' or 'kept'.
     """
     lake, warehouse = open_locations(spark, source, target)
     folder = monthly_report_folder(warehouse)
@@ -83,6 +89,8 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
     else:
         touched_months = []
         store_monthly_report(lake, warehouse)
+    stored = spark.read.schema(ORDERS_MART.ddl).parquet(folder).select(*ORDERS_MART.columns)
+    release_report(ORDERS_MART, stored, warehouse)
 
     month = F.col("o_month")
     action = (
@@ -91,9 +99,7 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
         .otherwise("kept")
     )
     return (
-        spark.read.schema(ORDERS_MART.ddl)
-        .parquet(folder)
-        .groupBy(F.col("O_MONTH").alias("o_month"))
+        stored.groupBy(F.col("O_MONTH").alias("o_month"))
         .agg(
             F.count("*").alias("group_count"),
             F.sum("orders_count").alias("orders_count"),
@@ -103,12 +109,19 @@ def refresh_orders_report(spark: SparkSession, source: Source, target: Target =
     )
 
 
+def orders_of_months(lake: Lake, first_days: list[date | None]) -> DataFrame:
+    """The orders of some months, by date ranges that reach the Parquet files. Null stands for the undated orders."""
+    months = [(day, day.replace(day=monthrange(day.year, day.month)[1])) for day in first_days if day]
+    is_wanted = within("o_orderdate", months) | (F.isnull("o_orderdate") & F.lit(None in first_days))
+    return lake.read(ORDERS, *ORDER_COLUMNS).where(is_wanted)
+
+
 def _replace_touched_months(lake: Lake, folder: str, since: date) -> list[str | None]:
     """Rewrite the months with newly landed orders and return their labels, of which the calendar allows few."""
     month = month_start("o_orderdate")
     new_orders = lake.landed(since=since).read(ORDERS, "o_orderdate")
     touched = dict(new_orders.select(month.alias("start")).distinct().select(month_label("start"), "start").collect())
-    orders = lake.read(ORDERS, *ORDER_COLUMNS).where(_is_among(month, list(touched.values())))
+    orders = orders_of_months(lake, list(touched.values()))
     report = _by_month(report_from_totals(order_totals(orders, customer_weights(lake))))
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("O_MONTH").parquet(folder)
     return list(touched)

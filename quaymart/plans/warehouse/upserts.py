@@ -10,10 +10,16 @@ from quaymart.sources.lake import Lake
 from quaymart.sources.tables import LANDED_AT, ORDERS
 from quaymart.storage import files
 from quaymart.storage.versioned import VersionedTable
-from quaymart.storage.warehouse import MAIN, STAGING, Warehouse
+from quaymart.storage.warehouse import STAGING, Warehouse
 
 _VALUES = ("o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority", LANDED_AT)
 _DDL = ", ".join(f"{name} {ORDERS.columns[name]}" for name in (*ORDERS.key, *_VALUES))
+_LATEST = f"""
+SELECT o_orderkey, latest.*, first_landed_at
+FROM (SELECT o_orderkey, max_by(struct({", ".join(_VALUES)}), {LANDED_AT}) AS latest,
+             min(first_landed_at) AS first_landed_at
+      FROM versions GROUP BY o_orderkey)
+"""
 
 
 def upsert_orders(spark: SparkSession, source: Source, target: Target = None, *, since: date) -> DataFrame:
@@ -31,7 +37,7 @@ def upsert_orders(spark: SparkSession, source: Source, target: Target = None, *,
 def main_orders(warehouse: Warehouse) -> VersionedTable:
     """The latest row of every order, with the time its first row landed."""
     schema = f"{_DDL}, first_landed_at timestamp_ntz"
-    return VersionedTable(warehouse.spark, warehouse.folder(MAIN, "order_headers"), schema, ORDERS.key, _latest)
+    return VersionedTable(warehouse, "order_headers", schema, ORDERS.key, _LATEST)
 
 
 def stage_batches(lake: Lake, warehouse: Warehouse) -> list[DataFrame]:
@@ -45,12 +51,5 @@ def stage_batches(lake: Lake, warehouse: Warehouse) -> list[DataFrame]:
 
 def upsert_batch(batch: DataFrame, warehouse: Warehouse) -> None:
     """Apply one batch of order rows as a single commit; a stop on the way leaves the table as it was."""
-    main_orders(warehouse).upsert(_latest(batch.withColumn("first_landed_at", F.col(LANDED_AT))))
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(*ORDERS.key)
-        .agg(F.max_by(F.struct(*_VALUES), LANDED_AT).alias("latest"), F.min("first_landed_at").alias("first_landed_at"))
-        .select(*ORDERS.key, "latest.*", "first_landed_at")
-    )
+    versions = batch.withColumn("first_landed_at", F.col(LANDED_AT))
+    main_orders(warehouse).upsert(batch.sparkSession.sql(f"WITH versions AS (FROM {{rows}}) {_LATEST}", rows=versions))

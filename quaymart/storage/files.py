@@ -5,6 +5,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import cache
 from urllib.parse import unquote
 
@@ -21,6 +22,11 @@ def child(uri: str, *names: str) -> str:
     return "/".join((uri.rstrip("/"), *names))
 
 
+def timestamped_name() -> str:
+    """A new folder name that sorts after all earlier ones."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+
+
 def _resolve(spark: SparkSession, uri: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

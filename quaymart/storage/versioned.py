@@ -1,40 +1,39 @@
 """Parquet tables that take changes without being rewritten, and survive a stop at any moment."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quaymart.operators.frames import local_frame, union_all
-from quaymart.operators.joins import split_by_keys
-from quaymart.operators.sizes import is_small
-from quaymart.operators.versions import latest_rows
+from quaymart.operators.sizes import shuffle_partitions
 from quaymart.storage import files
+from quaymart.storage.pointer import Pointer
+from quaymart.storage.warehouse import MAIN, Warehouse, quoted
 
-# What a folder holds: one commit's rows, all changes since the last snapshot, or the whole table.
+# What a partition holds: one commit's rows, all changes since the last snapshot, or the whole table.
 # For one commit number they are written in this order, which is also the order of their names.
 CHANGES, MERGED, SNAPSHOT = "changes", "merged", "snapshot"
+VERSION = "version"
 
 
-class _Folder(NamedTuple):
-    commit: int
-    kind: str
-
-    def under(self, table_uri: str) -> str:
-        return files.child(table_uri, f"{self.commit:012d}-{self.kind}")
+def latest_by(key: Sequence[str], order: str) -> str:
+    """A `combine` statement that keeps each key's first row in an order."""
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return f"SELECT * FROM (SELECT *, {rank} AS _rank FROM versions) WHERE _rank = 1"
 
 
 class VersionedTable:
-    """A table with one row per `key`, kept as numbered Parquet folders under `uri`.
+    """A table of the main layer with one row per `key`, which SQL readers see as the view `name`.
 
-    Every change is a new folder that counts only once it is complete, and no complete folder is ever touched.
-    Readers therefore see whole commits, and a commit number that comes a second time is ignored, which makes a
-    stream's output exactly-once when the batch id is passed as `commit`.
+    Under the view lies an ordinary Spark table, bucketed by the key, in which every change is a new partition. A
+    key's versions therefore meet without a shuffle, however large the changes are. A pointer names the partitions that
+    count, and none of those is ever touched. Readers see whole commits, and a commit number that comes a second time
+    is ignored, which makes a stream's output exactly-once when the batch id is passed as `commit`.
 
-    `combine` reduces the rows that several commits hold for a key to one, and must give the same result when
-    applied in stages. By default the latest commit wins. There must be only one writer at a time.
+    `combine` is a SQL query that reduces the rows of `versions` to one per key, and must give the same result when
+    applied in stages. By default the latest commit wins. A table without a key can only be replaced. There must be
+    only one writer at a time.
     """
 
     # Changes are folded into a new snapshot once they reach this share of the old one and this many bytes, so the
@@ -46,91 +45,110 @@ class VersionedTable:
 
     def __init__(
         self,
-        spark: SparkSession,
-        uri: str,
+        warehouse: Warehouse,
+        name: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: str | None = None,
     ):
-        self.spark = spark
-        self.uri = uri
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark = warehouse.spark
+        self.uri = warehouse.folder(MAIN, name)
         self.key = list(key)
-        self._combine = combine or (lambda rows: latest_rows(rows, self.key, "_commit"))
+        self._view, self._table = warehouse.table_name(MAIN, name), warehouse.table_name(MAIN, f"{name}_versions")
+        self._combine = combine or latest_by(key, f"{VERSION} DESC")
+        self._pointer = _pointer(self.spark, self.uri)
+        self._buckets = _state(self._pointer).get("buckets") or shuffle_partitions(self.spark)
+
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = fields.names
+        declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+        by_key = f"BY ({', '.join(key)})"
+        layout = f"CLUSTERED {by_key} SORTED {by_key} INTO {self._buckets} BUCKETS" if key else ""
+        warehouse.create_schema(MAIN)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._table} ({declared}, {VERSION} string) USING parquet "
+            f"PARTITIONED BY ({VERSION}) {layout} LOCATION {quoted(self.uri)}"
+        )
+        self._publish(self._live())
 
     def last_commit(self) -> int:
         """The number of the latest complete commit, or -1."""
-        live = _live_folders(self.spark, self.uri)
-        return live[-1].commit if live else -1
+        return max(map(_commit_of, self._live()), default=-1)
 
     def read(self) -> DataFrame:
-        """The table as of now; later commits do not change the returned frame. Only changed keys are shuffled."""
-        live = _live_folders(self.spark, self.uri)
-        if not live:
-            return local_frame(self.spark, [], self.schema)
-        snapshot, *changes = map(self._rows, live)
-        if not changes:
-            return snapshot.select(self.schema.names)
-        if is_small(snapshot):
-            return self._combined([snapshot, *changes])
-        touched, untouched = split_by_keys(snapshot, union_all(changes).select(self.key))
-        return untouched.select(self.schema.names).unionByName(self._combined([touched, *changes]))
+        """The table as of now; later commits do not change the returned frame. Filters on the key reach the files."""
+        return self.spark.table(self._view)
 
     def replace(self, rows: DataFrame, commit: int | None = None) -> None:
         """Make `rows` the whole table."""
         last = self.last_commit()
         if commit is None or commit > last:
-            self._write(rows, _Folder(last + 1 if commit is None else commit, SNAPSHOT))
+            self._commit(rows, last + 1 if commit is None else commit, SNAPSHOT, kept=[])
 
     def upsert(self, rows: DataFrame, commit: int | None = None) -> None:
         """Combine `rows`, at most one per key, with the table. The cost follows their size, not the table's."""
-        last = self.last_commit()
+        last, live = self.last_commit(), self._live()
         if commit is None or commit > last:
-            self._write(rows, _Folder(last + 1 if commit is None else commit, SNAPSHOT if last < 0 else CHANGES))
+            self._commit(rows, last + 1 if commit is None else commit, CHANGES if live else SNAPSHOT, kept=live)
             self._compact_if_due()
 
+    def _live(self) -> list[str]:
+        """The latest snapshot and the changes after it, oldest first."""
+        return _state(self._pointer)["live"]
+
     def _compact_if_due(self) -> None:
-        snapshot, *changes = live = _live_folders(self.spark, self.uri)
+        snapshot, *changes = live = self._live()
         if not changes:
             return
-        snapshot_bytes, *change_bytes = (files.size_of(self.spark, folder.under(self.uri)) for folder in live)
+        snapshot_bytes, *change_bytes = (files.size_of(self.spark, _folder(self.uri, version)) for version in live)
         if sum(change_bytes) >= max(self.snapshot_share * snapshot_bytes, self.snapshot_min_bytes):
-            self._fold([snapshot, *changes], SNAPSHOT)
+            self._commit(self.spark.sql(self._query(live)), _commit_of(live[-1]), SNAPSHOT, kept=[])
         elif len(changes) > self.max_change_folders:
-            self._fold(changes, MERGED)
+            self._commit(self.spark.sql(self._query(changes)), _commit_of(live[-1]), MERGED, kept=[snapshot])
+
+    def _commit(self, rows: DataFrame, commit: int, kind: str, kept: list[str]) -> None:
+        version = f"{commit:012d}-{kind}"
+        into = f"{self._table} PARTITION ({VERSION} = '{version}')"
+        if files.exists(self.spark, _folder(self.uri, version)):
+            # An earlier attempt got this far. Spark overwrites no table that it reads, so this is a step of its own.
+            self.spark.sql(f"INSERT OVERWRITE {into} SELECT {', '.join('NULL' for _ in self._columns)} WHERE false")
+        stored = (rows.repartition(self._buckets, *self.key) if self.key else rows).select(self._columns)
+        rows.sparkSession.sql(f"INSERT INTO {into} SELECT * FROM {{stored}}", stored=stored)
+        self._pointer.set(json.dumps({"buckets": self._buckets, "live": [*kept, version]}))
+        self._publish([*kept, version])
+
+    def _publish(self, live: list[str]) -> None:
+        """Bring the catalog in line with the pointer. The view is altered rather than replaced, so it never lacks."""
+        if live:
+            partitions = " ".join(f"PARTITION ({VERSION} = '{version}')" for version in live)
+            self.spark.sql(f"ALTER TABLE {self._table} ADD IF NOT EXISTS {partitions}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self._view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self._view} AS {self._query(live)}")
+
+    def _query(self, versions: list[str]) -> str:
+        rows = f"SELECT * FROM {self._table} WHERE {VERSION} IN ({', '.join(map(quoted, versions)) or 'NULL'})"
+        combined = f"WITH versions AS ({rows}) {self._combine}" if len(versions) > 1 else rows
+        return f"SELECT {', '.join(self._columns)} FROM ({combined})"
 
-    def _fold(self, folders: Sequence[_Folder], kind: str) -> None:
-        self._write(self._combined([self._rows(folder) for folder in folders]), _Folder(folders[-1].commit, kind))
 
-    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
-        return self._combine(union_all(parts)).select(self.schema.names)
+def superseded_folders(spark: SparkSession, uri: str) -> list[str]:
+    """A table's folders that new readers no longer need. They may be expired once older readers have finished."""
+    live = _state(_pointer(spark, uri))["live"]
+    versions = files.partition_values(spark, uri, VERSION) if live else []
+    return [_folder(uri, version) for version in versions if version < live[-1] and version not in live]
 
-    def _rows(self, folder: _Folder) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(folder.under(self.uri))
-        return rows.withColumn("_commit", F.lit(folder.commit))
 
-    def _write(self, rows: DataFrame, folder: _Folder) -> None:
-        files.write_parquet(rows.select(self.schema.names), folder.under(self.uri))
+def _pointer(spark: SparkSession, uri: str) -> Pointer:
+    return Pointer(spark, files.child(uri, "_live"))
 
 
-def superseded_folders(spark: SparkSession, uri: str) -> list[str]:
-    """A table's folders that new readers no longer need. They may be expired once older readers have finished."""
-    live = _live_folders(spark, uri)
-    return [folder.under(uri) for folder in _folders(spark, uri) if live and folder < live[-1] and folder not in live]
+def _state(pointer: Pointer) -> dict:
+    return json.loads(pointer.get() or '{"live": []}')
 
 
-def _folders(spark: SparkSession, uri: str) -> list[_Folder]:
-    parts = (name.partition("-") for name in files.names_in(spark, uri))
-    return [_Folder(int(number), kind) for number, _, kind in parts if kind in (CHANGES, MERGED, SNAPSHOT)]
+def _folder(uri: str, version: str) -> str:
+    return files.child(uri, f"{VERSION}={version}")
 
 
-def _live_folders(spark: SparkSession, uri: str) -> list[_Folder]:
-    """The latest complete snapshot and the complete changes after it, oldest first."""
-    live: list[_Folder] = []
-    for folder in reversed(_folders(spark, uri)):
-        covered = bool(live) and live[-1].kind == MERGED and folder.kind != SNAPSHOT
-        if not covered and files.is_complete(spark, folder.under(uri)):
-            live.append(folder)
-            if folder.kind == SNAPSHOT:
-                break
-    return live[::-1]
+def _commit_of(version: str) -> int:
+    return int(version.partition("-")[0])

@@ -6,7 +6,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymart.errors import StructureError
 from quaymart.storage import files
+from quaymart.storage.pointer import Pointer
 
 EXTERNAL, STAGING, MAIN = LAYERS = ("external", "staging", "main")
 DEFAULT_SCHEMA = "marts"
@@ -45,13 +47,15 @@ class Warehouse:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.table_name(layer, table))
 
-    def external_location(self, table: str) -> str | None:
-        """The folder behind an external table, if the catalog has the table."""
-        if not self.has_table(EXTERNAL, table):
-            return None
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(EXTERNAL, table)}").collect()
+    def location(self, layer: str, table: str) -> str:
+        """The folder behind a table of the catalog."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(layer, table)}").collect()
         return next(detail.data_type for detail in details if detail.col_name == "Location")
 
+    def pointer(self, layer: str, table: str) -> Pointer:
+        """The path, under the root, of the folder that a table belongs over. It outlasts any catalog."""
+        return Pointer(self.spark, self.folder("current", layer, table))
+
     def drop_external(self, table: str) -> None:
         """Take an external table out of the catalog. Its files stay, so a managed table of that name is refused."""
         if not self.has_table(EXTERNAL, table):
@@ -61,38 +65,48 @@ class Warehouse:
             raise ValueError(f"{name} is not an external table, and dropping it could delete its data")
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def create_external(self, table: str, ddl: str, location: str) -> DataFrame:
-        """Drop and re-create an external table over a Parquet folder, copying nothing."""
-        self._create_schema(EXTERNAL)
-        self.drop_external(table)
-        name = self.table_name(EXTERNAL, table)
-        self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION {_quoted(location)}")
+    def ensure_table(self, layer: str, table: str, ddl: str, location: str) -> DataFrame:
+        """Create a table over a Parquet folder, copying nothing, unless the catalog has one of that name."""
+        self.create_schema(layer)
+        name = self.table_name(layer, table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION {quoted(location)}")
         return self.spark.table(name)
 
-    def repoint_external(self, table: str, location: str) -> None:
-        """Move an external table to another folder in one catalog step, so that it is never missing."""
-        name = self.table_name(EXTERNAL, table)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
+    def point_table(self, layer: str, table: str, ddl: str, location: str) -> DataFrame:
+        """Create a table over a folder, or move it there in one catalog step, so that it is never missing."""
+        if not self.has_table(layer, table):
+            return self.ensure_table(layer, table, ddl, location)
+        name = self.table_name(layer, table)
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def replace_table(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace an internal table, which holds its own copy of the rows, and return them as stored.
 
-        The folder is named outright, so that a load can be repeated from a session whose catalog is new.
+        The rows go to a new folder and the table follows once they are all there, so a load that fails changes nothing.
         """
-        self._create_schema(layer)
-        name = self.table_name(layer, table)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self.folder(layer, table))
-        return self.spark.table(name)
+        if self.has_table(layer, table) and self.table(layer, table).dtypes != rows.dtypes:
+            raise StructureError(f"{self.table_name(layer, table)} has other columns than {rows.dtypes}")
+        path = files.child(layer, table, files.timestamped_name())
+        self.write(rows, path)
+        self.pointer(layer, table).set(path)
+        return self.point_table(layer, table, ", ".join(map(" ".join, rows.dtypes)), self.folder(path))
+
+    def loaded_folder(self, layer: str, table: str) -> str | None:
+        """The folder of an internal table's latest complete load, whether or not this catalog knows the table."""
+        path = self.pointer(layer, table).get()
+        return path and self.folder(path)
+
+    def create_schema(self, layer: str) -> None:
+        name, location = self._schema_of(layer), quoted(self.folder(layer))
+        with self._creating_schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
 
     def _schema_of(self, layer: str) -> str:
         return self.schema if layer == EXTERNAL else f"{self.schema}_{layer}"
 
-    def _create_schema(self, layer: str) -> None:
-        name, location = self._schema_of(layer), _quoted(self.folder(layer))
-        with self._creating_schema:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
-
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

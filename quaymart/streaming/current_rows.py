@@ -1,17 +1,21 @@
 """Streams in which a newer version of a row withdraws the older one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quaymart.locations import Source, Target, open_locations
-from quaymart.operators.versions import current_rows, latest_rows
+from quaymart.operators.ranges import covering_ranges, within
+from quaymart.operators.versions import current_rows
 from quaymart.plans.processed.cleaning import clean, keyless
 from quaymart.sources.geography import nations_with_regions
 from quaymart.sources.tables import CUSTOMER, LANDED_AT, LINEITEM, Table
-from quaymart.storage import files
-from quaymart.storage.versioned import VersionedTable
-from quaymart.streaming.running import CATCH_UP, Pace, appending_to, run_queries
+from quaymart.storage.versioned import VersionedTable, latest_by
+from quaymart.storage.warehouse import Warehouse
+from quaymart.streaming.running import CATCH_UP, STREAMS, Pace, appending_to, run_queries
+
+# A lot is the customers whose keys differ only in this many low bits.
+_LOT_BITS = 14
 
 
 def stream_processed_lineitem(
@@ -22,18 +26,18 @@ def stream_processed_lineitem(
     The stored table is the only state: a batch is cleaned and upserted without reading what came before.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "processed_lineitem")
     lines = lake.stream(LINEITEM, pace.files_per_batch)
-    processed = _current_rows_table(spark, files.child(folder, "table"), LINEITEM, LINEITEM.ddl)
+    processed = _current_rows_table(warehouse, "current_lines", LINEITEM, LINEITEM.ddl)
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
         processed.upsert(clean(LINEITEM, batch), batch_id)
 
     run_queries(
-        folder,
+        warehouse,
+        "processed_lineitem",
         pace,
         table=lines.writeStream.foreachBatch(upsert_batch),
-        rejected=appending_to(keyless(LINEITEM, lines), files.child(folder, "rejected")),
+        rejected=appending_to(keyless(LINEITEM, lines), warehouse.folder(STREAMS, "processed_lineitem", "rejected")),
     )
     return processed.read()
 
@@ -43,38 +47,58 @@ def stream_customer_balances(
 ) -> DataFrame:
     """Keep customer counts and balances per region, nation and segment current while customers move between them.
 
-    A minimum or maximum cannot be undone when its customer leaves. So each batch is upserted into a narrow table
-    of current accounts, and the report is totalled anew from that table.
+    A minimum or maximum cannot be undone when its customer leaves. So each batch is upserted into a narrow table of
+    current accounts, and the lots of neighbouring keys that it touches are totalled anew. The report adds up the lots.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "customer_balances")
     columns = ("c_custkey", "c_nationkey", "c_mktsegment", "c_acctbal", LANDED_AT)
     versions = CUSTOMER.conform(lake.stream(CUSTOMER, pace.files_per_batch), columns)
-    accounts = _current_rows_table(spark, files.child(folder, "accounts"), CUSTOMER, versions.schema)
     geography = nations_with_regions(lake, "c_nationkey")
 
-    def balances(customers: DataFrame) -> DataFrame:
+    def balances(totals: DataFrame) -> DataFrame:
         return (
-            customers.join(geography, "c_nationkey")
+            totals.select(F.inline("groups"))
+            .join(geography, "c_nationkey")
             .groupBy("r_name", "n_name", "c_mktsegment")
             .agg(
-                F.count("*").alias("customers_count"),
-                F.avg("c_acctbal").alias("avg_acctbal"),
-                F.min("c_acctbal").alias("min_acctbal"),
-                F.max("c_acctbal").alias("max_acctbal"),
+                F.sum("customers").alias("customers_count"),
+                F.try_divide(F.sum("total"), F.sum("balances")).alias("avg_acctbal"),
+                F.min("least").alias("min_acctbal"),
+                F.max("greatest").alias("max_acctbal"),
             )
         )
 
-    report = VersionedTable(spark, files.child(folder, "report"), balances(versions).schema)
+    accounts = _current_rows_table(warehouse, "current_accounts", CUSTOMER, versions.schema)
+    lots = VersionedTable(warehouse, "account_lots", _lot_totals(accounts.read()).schema, ["lot"])
+    report = VersionedTable(warehouse, "customer_balances", balances(lots.read()).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         accounts.upsert(current_rows(batch, CUSTOMER.key, LANDED_AT), batch_id)
-        report.replace(balances(accounts.read()), batch_id)
+        touched = covering_ranges(batch.select(_lot()), "lot")
+        keys = [(low << _LOT_BITS, ((high + 1) << _LOT_BITS) - 1) for low, high in touched]
+        lots.upsert(_lot_totals(accounts.read().where(within("c_custkey", keys))), batch_id)
+        report.replace(balances(lots.read()), batch_id)
 
-    run_queries(folder, pace, report=versions.writeStream.foreachBatch(apply_batch))
+    run_queries(warehouse, "customer_balances", pace, report=versions.writeStream.foreachBatch(apply_batch))
     return report.read()
 
 
-def _current_rows_table(spark: SparkSession, uri: str, table: Table, schema: StructType | str) -> VersionedTable:
+def _lot() -> Column:
+    return F.shiftright("c_custkey", _LOT_BITS).alias("lot")
+
+
+def _lot_totals(accounts: DataFrame) -> DataFrame:
+    """One row per lot with the totals of its `groups`, so that replacing the row also removes an emptied group."""
+    groups = accounts.groupBy(_lot(), "c_nationkey", "c_mktsegment").agg(
+        F.count("*").alias("customers"),
+        F.count("c_acctbal").alias("balances"),
+        F.sum("c_acctbal").alias("total"),
+        F.min("c_acctbal").alias("least"),
+        F.max("c_acctbal").alias("greatest"),
+    )
+    return groups.groupBy("lot").agg(F.collect_list(F.struct(*groups.columns[1:])).alias("groups"))
+
+
+def _current_rows_table(warehouse: Warehouse, name: str, table: Table, schema: StructType | str) -> VersionedTable:
     """A table in which the row that landed last wins, whichever batch brought it."""
-    return VersionedTable(spark, uri, schema, table.key, lambda rows: latest_rows(rows, table.key, LANDED_AT))
+    return VersionedTable(warehouse, name, schema, table.key, latest_by(table.key, f"{LANDED_AT} DESC"))

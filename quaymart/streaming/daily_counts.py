@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import parse_day
 from quaymart.locations import Source, Target, open_locations
+from quaymart.operators.ranges import covering_ranges, within
 from quaymart.sources.delimited import is_well_formed
 from quaymart.sources.tables import LANDED_AT, LANDING_RECORDS, LINEITEM
-from quaymart.storage import files
 from quaymart.storage.versioned import VersionedTable
-from quaymart.streaming.running import CATCH_UP, Pace, appending_to, replacing, run_queries, upserting_into
+from quaymart.streaming.running import CATCH_UP, STREAMS, Pace, appending_to, replacing, run_queries
+
+_FILE_KEY = ("landing_day", "entity", "file_name")
+_ADDED_UP = f"""
+SELECT {", ".join(_FILE_KEY)}, sum(record_count) AS record_count, sum(rejected_records) AS rejected_records
+FROM versions GROUP BY ALL
+"""
 
 
 def stream_daily_shipments(
@@ -21,7 +27,6 @@ def stream_daily_shipments(
     watermark, so a replay gives the same answer. The state is one row per day.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "daily_shipments")
     lines = lake.stream(LINEITEM, pace.files_per_batch).withColumn("ship_date", parse_day(F.col("l_shipdate")))
     late = F.datediff(F.col(LANDED_AT).cast("date"), "ship_date") > open_days
     days = (
@@ -33,12 +38,13 @@ def stream_daily_shipments(
             F.sum(F.when(~late, F.col("l_extendedprice"))).alias("sum_extendprice"),
         )
     )
-    totals = VersionedTable(spark, files.child(folder, "totals"), days.schema)
+    totals = VersionedTable(warehouse, "daily_shipments", days.schema)
     run_queries(
-        folder,
+        warehouse,
+        "daily_shipments",
         pace,
         totals=days.writeStream.outputMode("complete").foreachBatch(replacing(totals)),
-        late=appending_to(lines.where(late), files.child(folder, "late")),
+        late=appending_to(lines.where(late), warehouse.folder(STREAMS, "daily_shipments", "late")),
     )
     return totals.read()
 
@@ -48,31 +54,34 @@ def stream_landing_validation(
 ) -> DataFrame:
     """Check text records as they land, quarantine the malformed ones, and keep counts per day and entity.
 
-    A stream cannot count distinct files, so it counts records per file and the days are totalled from the files.
+    A stream cannot count distinct files. So each batch adds to a stored table of records per file, and the days that
+    it touches are totalled anew from there. The query itself keeps no state.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "landing_validation")
     records = lake.stream(LANDING_RECORDS, pace.files_per_batch)
+    day = F.col(LANDED_AT).cast("date").alias("landing_day")
     rejected = ~is_well_formed(F.col("entity"), F.col("record"))
-    file_counts = records.groupBy(F.col(LANDED_AT).cast("date").alias("landing_day"), "entity", "file_name").agg(
-        F.count("*").alias("record_count"), F.count_if(rejected).alias("rejected_records")
-    )
-    file_key = ["landing_day", "entity", "file_name"]
-    per_file = VersionedTable(spark, files.child(folder, "files"), file_counts.schema, file_key)
-    per_day = VersionedTable(spark, files.child(folder, "days"), _daily_counts(file_counts).schema)
-    upsert_files = upserting_into(per_file)
 
-    def apply_batch(changed_files: DataFrame, batch_id: int) -> None:
-        upsert_files(changed_files, batch_id)
-        per_day.replace(_daily_counts(per_file.read()), batch_id)
+    def file_counts(batch: DataFrame) -> DataFrame:
+        per_file = batch.groupBy(day, "entity", "file_name")
+        return per_file.agg(F.count("*").alias("record_count"), F.count_if(rejected).alias("rejected_records"))
+
+    files = VersionedTable(warehouse, "landed_files", file_counts(records).schema, _FILE_KEY, _ADDED_UP)
+    days = VersionedTable(warehouse, "daily_landings", _daily_counts(files.read()).schema, _FILE_KEY[:2])
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        files.upsert(file_counts(batch), batch_id)
+        is_touched = within("landing_day", covering_ranges(batch.select(day), "landing_day"))
+        days.upsert(_daily_counts(files.read().where(is_touched)), batch_id)
 
     run_queries(
-        folder,
+        warehouse,
+        "landing_validation",
         pace,
-        counts=file_counts.writeStream.outputMode("update").foreachBatch(apply_batch),
-        quarantine=appending_to(records.where(rejected), files.child(folder, "quarantine")),
+        counts=records.writeStream.foreachBatch(apply_batch),
+        quarantine=appending_to(records.where(rejected), warehouse.folder(STREAMS, "landing_validation", "quarantine")),
     )
-    return per_day.read()
+    return days.read()
 
 
 def _daily_counts(file_counts: DataFrame) -> DataFrame:

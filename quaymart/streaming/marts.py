@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
 from quaymart.plans.marts.declarations import LINEITEMS_MART, ORDERS_MART
-from quaymart.plans.marts.lineitems import LINE_COLUMNS, complete_summaries, draft_summaries
+from quaymart.plans.marts.lineitems import LINE_COLUMNS, summarise_lines
 from quaymart.plans.marts.orders import ORDER_COLUMNS, add_totals, customer_weights, order_totals, report_from_totals
 from quaymart.sources.tables import LINEITEM, ORDERS
-from quaymart.storage import files
 from quaymart.storage.versioned import VersionedTable
-from quaymart.streaming.running import CATCH_UP, Pace, run_queries
+from quaymart.streaming.running import CATCH_UP, STREAMS, Pace, run_queries, upserting_into
 
 
 def stream_mart_orders(
@@ -22,16 +21,15 @@ def stream_mart_orders(
     batch spread a hot customer over many tasks.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "orders_report")
-    report = VersionedTable(spark, files.child(folder, "report"), f"{ORDERS_MART.ddl}, priced_orders bigint")
-    customers = files.write_parquet(customer_weights(lake), files.child(folder, "customers"))
+    report = VersionedTable(warehouse, "streamed_orders", f"{ORDERS_MART.ddl}, priced_orders bigint")
+    customers = warehouse.write(customer_weights(lake), STREAMS, "orders_report", "customers")
 
     def add_batch(orders: DataFrame, batch_id: int) -> None:
         totals = add_totals(union_all([report.read(), order_totals(orders, customers)]))
         report.replace(report_from_totals(totals, "priced_orders"), batch_id)
 
     stream = ORDERS.conform(lake.stream(ORDERS, pace.files_per_batch), ORDER_COLUMNS)
-    run_queries(folder, pace, report=stream.writeStream.foreachBatch(add_batch))
+    run_queries(warehouse, "orders_report", pace, report=stream.writeStream.foreachBatch(add_batch))
     return ORDERS_MART.check_columns(report.read().drop("priced_orders"))
 
 
@@ -40,21 +38,13 @@ def stream_mart_lineitems(
 ) -> DataFrame:
     """Keep the per-order lineitems report current while line files land, even years apart.
 
-    The query's state holds each order's running totals and a count per discount, so a batch reads and upserts only
-    the orders it touches. The rare order with a discount that the state does not count takes its median from its
-    lines in the lake.
+    The query's state holds each order's running totals and a sketch of its discounts, so a batch reads nothing but
+    its own files and upserts only the orders it touches.
     """
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "lineitems_report")
-    report = VersionedTable(spark, files.child(folder, "report"), LINEITEMS_MART.ddl, LINEITEMS_MART.key)
-
-    def upsert_batch(drafts: DataFrame, batch_id: int) -> None:
-        try:
-            summaries = complete_summaries(drafts.persist(), lake.relisted())
-            report.upsert(LINEITEMS_MART.check_columns(summaries), batch_id)
-        finally:
-            drafts.unpersist()
-
-    orders = draft_summaries(LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS))
-    run_queries(folder, pace, report=orders.writeStream.outputMode("update").foreachBatch(upsert_batch))
+    report = VersionedTable(warehouse, "streamed_lineitems", LINEITEMS_MART.ddl, LINEITEMS_MART.key)
+    lines = LINEITEM.conform(lake.stream(LINEITEM, pace.files_per_batch), LINE_COLUMNS)
+    orders = LINEITEMS_MART.check_columns(summarise_lines(lines))
+    writer = orders.writeStream.outputMode("update").foreachBatch(upserting_into(report))
+    run_queries(warehouse, "lineitems_report", pace, report=writer)
     return report.read()

@@ -1,27 +1,26 @@
 """Match landing orders with their landing lines.
 
 A join of two streams must forget rows behind its watermark, yet a late file can move an order's first landing and
-with it the whole time limit. So every landing is logged as a narrow row, in folders by landing time, and a batch
-recomputes the orders it mentions from the part of the log within its reach. The work per batch follows the time
-limit, not the length of the history.
+with it the whole time limit. So every landing is logged as a narrow row, in folders by landing time and sorted by
+order. A batch recomputes the orders that it mentions, and reads only their key ranges in the folders around their
+first landings. The work per batch follows the batch, not the length of the history.
 """
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.locations import Source, Target, open_locations
 from quaymart.operators.frames import union_all
 from quaymart.operators.joins import lookup
+from quaymart.operators.ranges import covering_ranges, within
 from quaymart.operators.versions import has_key
 from quaymart.sources.tables import LANDED_AT, LINEITEM, ORDERS
-from quaymart.storage import files
 from quaymart.storage.versioned import VersionedTable
-from quaymart.streaming.running import CATCH_UP, Pace, run_queries
+from quaymart.streaming.running import CATCH_UP, STREAMS, Pace, run_queries
 
+_JOB = "order_line_match"
 _MATCHES_DDL = "o_orderkey bigint, first_landed_at timestamp_ntz, matched_lines bigint, first_line_at timestamp_ntz"
-_DAYS_PER_FOLDER = 90
+_DAYS_PER_FOLDER = 60
 
 
 def stream_order_line_match(
@@ -29,66 +28,45 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Count the lines that land within a time limit of each order's first landing, to flag orders that get none."""
     lake, warehouse = open_locations(spark, source, target)
-    folder = warehouse.folder("streams", "order_line_match")
-    log_folder = files.child(folder, "landings")
-    matches = VersionedTable(spark, files.child(folder, "matches"), _MATCHES_DDL, ["o_orderkey"], _earliest_match)
+    log_folder = warehouse.folder(STREAMS, _JOB, "landings")
+    matches = VersionedTable(warehouse, "order_line_matches", _MATCHES_DDL, ["o_orderkey"])
     headers, lines = (
         lake.stream(table, pace.files_per_batch).where(has_key(table.key)).select(*table.key, LANDED_AT)
         for table in (ORDERS, LINEITEM)
     )
     # A header is a landing without a line number.
     landings = union_all([headers, lines.withColumnRenamed("l_orderkey", "o_orderkey")])
-    landings = landings.withColumn("period", F.floor(_landing_day() / _DAYS_PER_FOLDER))
+    limit, first_landed = F.make_dt_interval(hours=F.lit(limit_hours)), F.col("first_landed_at")
+    earliest, latest = first_landed - limit, first_landed + limit
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        first_day, last_day = batch.agg(F.min(_landing_day()), F.max(_landing_day())).first()
-        if first_day is None:
-            return
+        new_lines = batch.where(F.isnotnull("l_linenumber")).withColumn("period", _period(F.col(LANDED_AT)))
         # A replayed batch is logged twice, which changes no earliest time and no distinct count.
-        batch.write.mode("append").partitionBy("period").parquet(log_folder)
-        log = spark.read.schema(landings.schema).parquet(log_folder)
-        reach = ceil(limit_hours / 24)
-        orders = (
-            _landed_between(log, first_day - reach, last_day + reach)
-            .where(F.isnull("l_linenumber"))
+        new_lines.sort("period", "o_orderkey", "l_linenumber").write.parquet(log_folder, "append", "period")
+
+        is_near = within("o_orderkey", covering_ranges(batch, "o_orderkey"))
+        orders = warehouse.write(_first_landings(batch, matches.read().where(is_near)), STREAMS, _JOB, "touched_orders")
+        periods = orders.select(F.explode(F.sequence(_period(earliest), _period(latest)))).distinct().collect()
+        log = spark.read.schema(new_lines.schema).parquet(log_folder)
+        matched = (
+            lookup(log.where(is_near & F.col("period").isin([row[0] for row in periods])), orders, "o_orderkey")
+            .where(F.col(LANDED_AT).between(earliest, latest))
             .groupBy("o_orderkey")
-            .agg(F.min(LANDED_AT).alias("first_landed_at"))
-            .join(batch.select("o_orderkey").distinct(), "o_orderkey", "left_semi")
+            .agg(F.count_distinct("l_linenumber").alias("matched_lines"), F.min(LANDED_AT).alias("first_line_at"))
         )
-        nearby = _landed_between(log, first_day - 2 * reach, last_day + 2 * reach).where(F.isnotnull("l_linenumber"))
-        orders = files.write_parquet(orders, files.child(folder, "touched_orders"))
-        matches.upsert(_match(orders, nearby, limit_hours), batch_id)
+        matches.upsert(orders.join(matched, "o_orderkey", "left").fillna({"matched_lines": 0}), batch_id)
 
-    run_queries(folder, pace, matches=landings.writeStream.foreachBatch(apply_batch))
+    run_queries(warehouse, _JOB, pace, matches=landings.writeStream.foreachBatch(apply_batch))
     return matches.read()
 
 
-def _landing_day() -> Column:
-    return F.unix_date(F.col(LANDED_AT).cast("date"))
-
-
-def _landed_between(log: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    in_folders = F.col("period").between(first_day // _DAYS_PER_FOLDER, last_day // _DAYS_PER_FOLDER)
-    return log.where(in_folders & _landing_day().between(first_day, last_day)).drop("period")
-
-
-def _match(orders: DataFrame, lines: DataFrame, limit_hours: int) -> DataFrame:
-    limit, first_landed = F.make_dt_interval(hours=F.lit(limit_hours)), F.col("first_landed_at")
-    matched = (
-        lookup(lines, orders, "o_orderkey")
-        .where(F.col(LANDED_AT).between(first_landed - limit, first_landed + limit))
-        .groupBy("o_orderkey")
-        .agg(F.count_distinct("l_linenumber").alias("matched_lines"), F.min(LANDED_AT).alias("first_line_at"))
-    )
-    return orders.join(matched, "o_orderkey", "left").fillna({"matched_lines": 0})
-
+def _period(moment: Column) -> Column:
+    return F.floor(F.unix_date(moment.cast("date")) / _DAYS_PER_FOLDER)
 
-def _earliest_match(matches: DataFrame) -> DataFrame:
-    """Keep each order's match for its earliest landing, and of those the one that saw the most.
 
-    A batch takes a header that is sent again for the first one if the true first is out of its reach. That match
-    loses here.
-    """
-    preference = F.struct("first_landed_at", (-F.col("matched_lines")).alias("fewer_lines"), "first_line_at")
-    best = F.min_by(F.struct("first_landed_at", "matched_lines", "first_line_at"), preference)
-    return matches.groupBy("o_orderkey").agg(best.alias("best")).select("o_orderkey", "best.*")
+def _first_landings(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """`first_landed_at` of the orders that a batch mentions, as far as a header has come in it or before it."""
+    header_landing = F.when(F.isnull("l_linenumber"), F.col(LANDED_AT))
+    mentioned = batch.groupBy("o_orderkey").agg(F.min(header_landing).alias("in_batch"))
+    joined = mentioned.join(known, "o_orderkey", "left")
+    return joined.select("o_orderkey", F.least("in_batch", "first_landed_at").alias("first_landed_at")).dropna()

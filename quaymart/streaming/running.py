@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from quaymart.storage import files
+from quaymart.session import settings, state_settings
 from quaymart.storage.versioned import VersionedTable
+from quaymart.storage.warehouse import Warehouse
 
+STREAMS = "streams"
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -27,14 +29,15 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_queries(folder: str, pace: Pace, **writers: DataStreamWriter) -> None:
-    """Run queries side by side, each with a checkpoint of its name in `folder`. If one fails, all are stopped."""
+def run_queries(warehouse: Warehouse, job: str, pace: Pace, **writers: DataStreamWriter) -> None:
+    """Run a job's queries side by side, each with a checkpoint of its name. If one fails, all are stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     running = []
     try:
-        for name, writer in writers.items():
-            checkpoint = files.child(folder, "checkpoints", name)
-            running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
+        with settings(warehouse.spark, state_settings(warehouse.spark)):
+            for name, writer in writers.items():
+                checkpoint = warehouse.folder(STREAMS, job, "checkpoints", name)
+                running.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:

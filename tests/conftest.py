@@ -1,7 +1,6 @@
 import os
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -9,13 +8,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quaymart import Warehouse
-from quaymart.session import DEFAULTS
+from quaymart.session import DEFAULTS, settings
 from tests import lakes
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {
+    for_tests = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
@@ -25,7 +24,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    with SparkSession.builder.master("local[*]").config(map=DEFAULTS | settings).getOrCreate() as session:
+    with SparkSession.builder.master("local[*]").config(map=DEFAULTS | for_tests).getOrCreate() as session:
         session.sparkContext.setLogLevel("OFF")
         yield session
 
@@ -76,20 +75,7 @@ def reopened(spark, target) -> Warehouse:
 @pytest.fixture(scope="session")
 def setting(spark):
     """A context manager that changes one session setting."""
-
-    @contextmanager
-    def changed(name: str, value: str) -> Iterator[None]:
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before)
-
-    return changed
+    return lambda name, value: settings(spark, {name: value})
 
 
 @pytest.fixture

@@ -29,7 +29,6 @@ EXPECTED = {
     marts.mart_parts: marts_sql.PARTS_REPORT,
     marts.publish_external_tables: marts_sql.CATALOG_LISTING,
     run.run_all_marts: marts_sql.RUN_SUMMARY,
-    release_rehearsals.rehearse_release: marts_sql.WATCHED_RELEASE,
     release_rehearsals.rehearse_preview: marts_sql.RELEASE_PREVIEW,
     profile.profile_raw_columns: quality_sql.COLUMN_PROFILES,
     keys.validate_raw_keys: quality_sql.KEY_FINDINGS,

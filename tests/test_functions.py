@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from quaymart.functions.aggregates import median_among
+from quaymart.functions.aggregates import sketched_median
 from quaymart.functions.dates import parse_day
 from quaymart.functions.hashing import row_hash
 from quaymart.functions.numbers import magnitude_cell
@@ -60,11 +60,11 @@ def test_date_texts_with_random_flaws_are_read_by_the_rule(spark):
     assert evaluate(spark, parse_day, texts) == {text: named_day(text) for text in texts}
 
 
-def test_the_counted_median_is_the_lower_middle_value(spark):
+def test_the_sketched_median_is_the_lower_middle_value(spark):
     rng, values = random.Random(10), [-math.inf, -1e-7, 0.0, 0.1 + 0.2, 5.0, 1e300]
     groups = {group: rng.choices(values, k=rng.randrange(8)) for group in range(200)}
     rows = [(group, value) for group, members in groups.items() for value in [*members, None]]
-    medians = local_frame(spark, rows, "id int, value double").groupBy("id").agg(median_among("value", values))
+    medians = local_frame(spark, rows, "id int, value double").groupBy("id").agg(sketched_median("value"))
     assert dict(medians.collect()) == {group: statistics.median_low(held or [None]) for group, held in groups.items()}
 
 

@@ -13,7 +13,7 @@ from quaymart.errors import StructureError
 from quaymart.operators.frames import local_frame
 from quaymart.plans.marts import expected_sql, jobs
 from quaymart.plans.marts.declarations import CUSTOMERS_MART, LINEITEMS_MART, MARTS, ORDERS_MART, PARTS_MART
-from quaymart.sources.tables import RAW_TABLES
+from quaymart.sources.tables import ORDERS, RAW_TABLES
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.lakes import rows
 
@@ -59,6 +59,12 @@ def test_median_discounts_are_exact_whatever_the_discounts(spark, make_lake, dif
     assert_matches_sql(LINEITEMS_MART.compute(Lake(spark, lake)), expected_sql.LINEITEMS_REPORT, lake)
 
 
+def test_the_lineitems_report_scans_and_shuffles_once(spark, sample_lake, capsys):
+    LINEITEMS_MART.compute(Lake(spark, sample_lake)).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1) and "partial_percentile_approx" in plan
+
+
 def test_orders_count_once_per_customer_row_and_are_never_lost(spark, make_lake):
     customers = rows("c_custkey c_nationkey", (1, 0), (1, 0), (1, 1), (2, 99), (None, 0))
     orders = rows(
@@ -126,6 +132,14 @@ def test_a_typed_lake_gives_the_same_months_in_any_time_zone(spark, sample_lake,
         assert_matches_sql(report, expected_sql.TYPED_LAKE_ORDERS_REPORT, sample_lake)
 
 
+def test_zoned_order_timestamps_fall_in_their_month_in_utc(spark, make_lake, tmp_path, setting):
+    lake = Lake(spark, make_lake(orders=rows("o_orderkey", (1,))))
+    instant = F.lit("2023-02-01T00:00:00Z").cast("timestamp")
+    lake.read(ORDERS).withColumn("o_orderdate", instant).write.parquet(str(tmp_path / "zoned"))
+    with setting("spark.sql.session.timeZone", "America/New_York"):
+        assert ORDERS_MART.compute(lake.with_locations(orders=str(tmp_path / "zoned"))).first().O_MONTH == "2023-02"
+
+
 def test_upper_case_names_decimals_and_plain_folders_are_read(spark, tmp_path):
     tables = {
         "nation": ("N_NATIONKEY smallint, N_NAME string", (1, "BOREA")),

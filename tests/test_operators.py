@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from quaymart.operators.blocks import ordered_blocks, running_totals
 from quaymart.operators.clipping import clipped_rows
 from quaymart.operators.components import connected_components
-from quaymart.operators.distributions import describe_groups, observations
+from quaymart.operators.distributions import describe_groups, observations, spans
 from quaymart.operators.frames import local_frame
 from quaymart.operators.frequent import frequent_values
-from quaymart.operators.joins import lookup, split_by_keys
+from quaymart.operators.joins import lookup
 from quaymart.operators.periods import change_periods
+from quaymart.operators.ranges import covering_ranges, within
 from quaymart.operators.sizes import is_small
 from quaymart.operators.versions import current_rows
 from tests.comparing import assert_same_rows
@@ -58,19 +59,12 @@ def test_only_tables_within_the_limit_are_broadcast(spark, sample_lake, setting)
         assert not is_small(orders)
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_a_split_by_keys_matches_null_and_skips_neighbouring_keys(spark, skewed):
-    keys = local_frame(spark, [(7,), (4001,), (None,), (-3,)], "key int")
-    matching, others = split_by_keys(skewed, keys)
-    assert_same_rows(matching.collect(), skewed.where("key IS NULL OR key IN (7, 4001)").collect())
-    assert_same_rows(others.collect(), skewed.where("key NOT IN (7, 4001)").collect())
-
-
-def test_a_split_by_many_keys_loses_none_and_lets_few_others_through(spark):
-    kept, _ = split_by_keys(spark.range(1_000_000), spark.range(0, 1_000_000, 4))
-    counts = dict(kept.groupBy(F.col("id") % 4 == 0).count().collect())
-    assert counts[True] == 250_000
-    assert counts[False] < 750_000 * 0.002
+def test_ranges_cover_any_number_of_keys_and_few_keys_exactly(spark):
+    everything, many = spark.range(100_000), spark.range(0, 100_000, 7)
+    ranges = covering_ranges(many, "id")
+    assert len(ranges) <= 32 and many.where(~within("id", ranges)).isEmpty()
+    few = local_frame(spark, [(5,), (None,), (70_000,), (5,), (900,)], "id bigint")
+    assert [row.id for row in everything.where(within("id", covering_ranges(few, "id"))).collect()] == [5, 900, 70_000]
 
 
 @pytest.mark.parametrize(("data_type", "old", "new"), [("string", "old", "new"), ("double", 1.0, 2.0)])
@@ -80,9 +74,8 @@ def test_current_rows_take_the_whole_latest_row(spark, data_type, old, new):
     assert_same_rows(current_rows(frame, ["a", "b"], "version").collect(), [(1, 1, None, 2), (1, 2, new, 5)])
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-@pytest.mark.parametrize("resolution", [1, 4096])
-def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_limit):
+@pytest.mark.parametrize(("task_rows", "broadcast_limit"), [(10_000, "10m"), (1, "10m"), (1000, "-1")])
+def test_weighted_percentiles_are_exact(spark, setting, task_rows, broadcast_limit):
     rng = random.Random(1)
     special = [None, 0.0, -0.0, 5.0, 5.0, -1e-9, 1e15]
     rows = [
@@ -100,15 +93,16 @@ def test_weighted_percentiles_are_exact(spark, setting, resolution, broadcast_li
         values = sorted(value for value in everything if value is not None)
         if values:
             picks = [values[-(-percent * len(values) // 100) - 1] for percent in percents]
-            totals = len(everything), sum(values), statistics.fmean(values)
+            totals = len(everything), 2 * len(everything), sum(values), statistics.fmean(values)
             expected.append((group, *totals, values[0], values[-1], *picks))
         else:
-            expected.append((group, len(everything), *[None] * 8))
+            expected.append((group, len(everything), 2 * len(everything), *[None] * 8))
 
     frame = local_frame(spark, rows, "name string, price double, weight bigint")
-    observed = observations(frame, ["name"], weights={"price": F.col("weight")}, price=F.col("price"))
+    weights, tallies = {"price": F.col("weight")}, {"price": 2 * F.col("weight")}
+    observed = observations(frame, ["name"], weights=weights, tallies=tallies, price=F.col("price"))
     with setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
-        described = describe_groups(observed, ["name"], ["price"], percents, resolution)
+        described = describe_groups(observed, ["name"], ["price"], percents, task_rows)
         assert_same_rows(described.select("name", "price.*").collect(), expected)
 
 
@@ -128,6 +122,15 @@ def test_percentiles_of_large_inputs_take_two_passes(spark):
     assert rows_read.value == 2 * 9000
 
 
+@pytest.mark.parametrize("price", ["100 + id * 1e-9", "100 + least(id, 10) * 1e-9", "100 + pow(0.999, id)"])
+def test_a_huge_group_of_near_equal_values_is_not_sorted_in_one_task(spark, price):
+    prices = spark.range(40_000).selectExpr("'all' AS name", f"{price} AS price")
+    observed = observations(prices, ["name"], price=F.col("price"))
+    assert spans(observed, ["name"], [50], task_rows=100).count() < 40_000 / 5
+    median = describe_groups(observed, ["name"], ["price"], [50], task_rows=100).first().price.p50
+    assert median == statistics.median_low(row.price for row in prices.collect())
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_blocks_are_balanced_when_one_key_holds_nearly_all_rows(spark):
     rows = spark.range(40_000).select(F.least("id", F.lit(50)).alias("key"), F.col("id").alias("moment"))

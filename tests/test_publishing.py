@@ -30,12 +30,21 @@ def lake_without_offers(spark, sample_lake, tmp_path) -> Lake:
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_report_files_are_sorted_from_first_to_last(spark, sample_lake, warehouse, target):
-    jobs.mart_lineitems(spark, sample_lake, warehouse)
-    paths = sorted(data_files(target / "lineitems_report"))
-    keys = [key for path in paths for key in pq.read_table(path)["L_ORDERKEY"].to_pylist()]
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (jobs.mart_customers, ["R_NAME", "N_NAME", "C_MKTSEGMENT"]),
+        (jobs.mart_lineitems, ["L_ORDERKEY"]),
+        (jobs.mart_orders, ["N_NAME", "O_ORDERPRIORITY"]),
+        (jobs.mart_parts, ["N_NAME", "P_TYPE", "P_CONTAINER"]),
+    ],
+)
+def test_report_files_are_sorted_from_first_to_last(spark, sample_lake, warehouse, target, job, columns):
+    job(spark, sample_lake, warehouse)
+    paths = sorted(data_files(target))
+    keys = [tuple(row.values()) for path in paths for row in pq.read_table(path, columns=columns).to_pylist()]
     assert len(paths) > 1
-    assert keys == sorted(keys, key=lambda key: (key is not None, key))
+    assert keys == sorted(keys, key=lambda key: [(value is not None, value) for value in key])
 
 
 def test_a_rerun_leaves_nothing_of_the_earlier_one(spark, awkward_lake, sample_lake, warehouse, target):
@@ -69,7 +78,7 @@ def test_a_published_report_is_reused_even_under_an_unusual_path(spark, sample_l
     unusual = Warehouse(spark, str(tmp_path / "the team's 100% marts"), warehouse.schema)
     jobs.mart_suppliers(spark, sample_lake, unusual)
     no_lake = Lake(spark, str(tmp_path / "missing"))
-    assert unusual.external_location("suppliers") == unusual.folder("suppliers_report")
+    assert unusual.location(EXTERNAL, "suppliers") == unusual.folder("suppliers_report")
     reused = publishing.published(SUPPLIERS_MART, no_lake, unusual)
     assert_matches_sql(reused, expected_sql.SUPPLIERS_REPORT, sample_lake)
 
@@ -161,6 +170,27 @@ def test_a_release_switches_all_tables_or_none(
     assert_matches_sql(publishing.publish(SUPPLIERS_MART, reopened), expected_sql.SUPPLIERS_REPORT, awkward_lake)
 
 
+def test_a_reader_in_the_middle_of_a_switch_leaves_the_table_alone(spark, sample_lake, warehouse, monkeypatch):
+    lake, point_table, seen = Lake(spark, sample_lake), warehouse.point_table, []
+    old = publishing.build(SUPPLIERS_MART, lake, warehouse)
+
+    def read_before_the_table_moves(*arguments):
+        seen.append(publishing.published(SUPPLIERS_MART, lake, warehouse).count())
+        return point_table(*arguments)
+
+    monkeypatch.setattr(warehouse, "point_table", read_before_the_table_moves)
+    monkeypatch.setattr(warehouse, "drop_external", lambda table: pytest.fail(f"{table} was dropped"))
+    release.release_report(SUPPLIERS_MART, old.limit(1), warehouse)
+    assert seen == [old.count()] and warehouse.table(EXTERNAL, "suppliers").count() == 1
+
+
+def test_a_switch_that_stopped_in_its_note_brings_back_no_old_report(spark, sample_lake, warehouse, reopened, target):
+    lake = Lake(spark, sample_lake)
+    release.release_report(SUPPLIERS_MART, publishing.build(SUPPLIERS_MART, lake, warehouse).limit(1), warehouse)
+    (target / "current" / EXTERNAL / "suppliers" / f"{1:012d}").touch()
+    assert [publishing.published(SUPPLIERS_MART, lake, each).count() for each in (warehouse, reopened)] == [1, 1]
+
+
 def test_an_earlier_release_can_be_brought_back_until_it_is_expired(spark, sample_lake, empty_lake, warehouse, target):
     def obsolete() -> list[str]:
         return [row.folder for row in list_obsolete_folders(spark, warehouse).collect()]

@@ -1,4 +1,3 @@
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,14 +8,16 @@ from quaymart import Warehouse
 from quaymart.locations import open_locations
 from quaymart.operators.frames import local_frame
 from quaymart.storage import files
+from quaymart.storage.pointer import Pointer
 from quaymart.storage.versioned import VersionedTable, superseded_folders
+from quaymart.storage.warehouse import MAIN
 
 SCHEMA = "id bigint, value string"
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["id"])
+def table(warehouse) -> VersionedTable:
+    return VersionedTable(warehouse, "items", SCHEMA, ["id"])
 
 
 def upsert(table: VersionedTable, values: dict, commit: int | None = None) -> None:
@@ -24,7 +25,7 @@ def upsert(table: VersionedTable, values: dict, commit: int | None = None) -> No
 
 
 def superseded(table: VersionedTable) -> list[str]:
-    return [Path(uri).name for uri in superseded_folders(table.spark, table.uri)]
+    return [uri.rpartition("=")[2] for uri in superseded_folders(table.spark, table.uri)]
 
 
 def content(table: VersionedTable) -> dict:
@@ -73,7 +74,7 @@ def test_many_small_changes_are_merged_without_rewriting_the_snapshot(table):
     for number in range(7):
         upsert(table, {number: "own", -1: str(number)})
     assert content(table) == {-1: "6", **dict.fromkeys(range(7), "own")}
-    live = {path.name for path in Path(table.uri).iterdir()} - set(superseded(table))
+    live = set(files.partition_values(table.spark, table.uri, "version")) - set(superseded(table))
     assert live == {"000000000000-snapshot", "000000000005-merged", "000000000006-changes"}
 
 
@@ -85,6 +86,45 @@ def test_large_changes_become_a_new_snapshot(table):
     assert superseded(table) == ["000000000000-snapshot", "000000000001-changes"]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_versions_meet_without_a_shuffle_and_key_filters_reach_the_files(table, capsys):
+    upsert(table, {1: "a", 2: "a"})
+    upsert(table, {2: "b"})
+    table.read().where("id >= 2").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "GreaterThanOrEqual(id,2)" in plan
+
+
+def test_sql_sees_each_commit_and_a_new_catalog_finds_them_all(spark, table, warehouse, reopened, setting):
+    for value in ("first", "second"):
+        upsert(table, {1: value})
+        assert spark.sql(f"SELECT value FROM {warehouse.schema}_main.items").collect() == [(value,)]
+    with setting("spark.sql.shuffle.partitions", "3"):
+        again = VersionedTable(reopened, "items", SCHEMA, ["id"])
+        upsert(again, {1: "third", 2: "new"})
+    assert content(again) == {1: "third", 2: "new"}
+
+
+def test_a_pointer_skips_cut_notes_and_does_not_walk_its_history(spark, tmp_path, monkeypatch):
+    pointer = Pointer(spark, str(tmp_path))
+    assert pointer.get() is None
+    for number, note in enumerate([*["old\n"] * 4997, "whole\n", "cu", ""]):
+        (tmp_path / f"{number:012d}").write_text(note)
+    looked_at, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, uri: looked_at.append(uri) or exists(session, uri))
+    assert pointer.get() == "whole" and len(looked_at) < 25
+    pointer.set("next")
+    assert pointer.get() == "next"
+
+
+def test_a_failed_load_leaves_the_old_rows_readable(spark, warehouse, reopened):
+    warehouse.replace_table(MAIN, "numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.replace_table(MAIN, "numbers", spark.range(5).withColumn("id", F.raise_error("stop").cast("bigint")))
+    assert warehouse.table(MAIN, "numbers").count() == 3
+    assert spark.read.parquet(reopened.loaded_folder(MAIN, "numbers")).count() == 3
+
+
 @pytest.mark.parametrize("inside", ["", "..", "raw_orders.parquet", "raw_orders.parquet/reports"])
 def test_a_target_that_overlaps_a_source_is_refused(spark, tmp_path, inside):
     with pytest.raises(ValueError, match="overlaps"):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of files, the size of batches and the restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from quaymart.plans.processed.expected_sql import PROCESSED_LINES
 from quaymart.sources.expected_sql import WELL_FORMED_RECORD, day
 from quaymart.sources.tables import CUSTOMER, LANDING_RECORDS, LINEITEM, ORDERS
 from quaymart.storage import files
+from quaymart.storage.versioned import VersionedTable
 from quaymart.streaming import expected_sql
 from quaymart.streaming.current_rows import stream_customer_balances, stream_processed_lineitem
 from quaymart.streaming.daily_counts import stream_daily_shipments, stream_landing_validation
@@ -20,7 +22,7 @@ from quaymart.streaming.marts import stream_mart_lineitems, stream_mart_orders
 from quaymart.streaming.order_matching import stream_order_line_match
 from quaymart.streaming.running import Pace
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.lakes import at, awkward_tables, land, rows
+from tests.lakes import at, awkward_tables, land, rows, table_folder
 
 STREAMS = {
     stream_mart_orders: (ORDERS_REPORT, [ORDERS]),
@@ -70,16 +72,15 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, make_lake, warehouse,
     for table in streamed:
         land(root, table, content[table.name][1::3])
         land(root, table, content[table.name][2::3])
-    write_parquet = files.write_parquet
+    write_note = files.write_note
 
-    def crash_after_the_second_batch_is_stored(frame, uri, *options):
-        stored = write_parquet(frame, uri, *options)
-        if "/000000000001-" in uri:
+    def crash_after_the_second_batch_is_stored(session, uri, text):
+        write_note(session, uri, text)
+        if "000000000001-" in text:
             raise OSError("made-up crash")
-        return stored
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up crash"):
-        patched.setattr(files, "write_parquet", crash_after_the_second_batch_is_stored)
+        patched.setattr(files, "write_note", crash_after_the_second_batch_is_stored)
         job(spark, root, warehouse, pace=FILE_BY_FILE)
     assert not spark.streams.active
 
@@ -89,6 +90,39 @@ def test_shuffled_files_and_a_crash_change_nothing(spark, make_lake, warehouse,
         assert_matches_sql(spark.read.parquet(str(target / "streams" / folder)), set_aside, root)
 
 
+def test_each_batch_publishes_the_medians_of_the_lines_read_so_far(spark, make_lake, warehouse, monkeypatch):
+    root = make_lake(lineitem=rows("l_orderkey l_discount", (1, 0.0125)))
+    os.utime(table_folder(root, LINEITEM) / "part-0000.parquet", (1e9, 1e9))
+    land(root, LINEITEM, rows("l_orderkey l_discount", (1, 0.09), (1, 1 / 3)))
+    upsert, seen = VersionedTable.upsert, []
+
+    def read_after_each_batch(*arguments):
+        upsert(*arguments)
+        seen.extend(spark.sql(f"SELECT count, mean_discount FROM {warehouse.schema}_main.streamed_lineitems").collect())
+
+    monkeypatch.setattr(VersionedTable, "upsert", read_after_each_batch)
+    stream_mart_lineitems(spark, root, warehouse, pace=FILE_BY_FILE)
+    assert seen == [(1, 0.0125), (3, 0.09)]
+
+
+def test_a_batch_totals_only_the_lots_and_days_that_it_touches(spark, make_lake, warehouse, target):
+    def customers(*keys):
+        return rows("c_custkey c_nationkey", *((key << 20, 0) for key in keys))
+
+    def records(*days):
+        return rows("file_name line_no entity record landed_at", *(("a", day, "orders", "", at(day)) for day in days))
+
+    root = make_lake(customer=customers(*range(-20, 20)), landing_records=records(*range(40)))
+    for _ in range(2):
+        stream_customer_balances(spark, root, warehouse)
+        stream_landing_validation(spark, root, warehouse)
+        land(root, CUSTOMER, customers(-3, 11))
+        land(root, LANDING_RECORDS, records(3, 31))
+    for table in ("account_lots", "daily_landings"):
+        (changes,) = (target / "main" / table).glob("*-changes")
+        assert spark.read.parquet(str(changes)).count() == 2
+
+
 def test_a_group_goes_when_its_last_customer_moves(spark, make_lake, warehouse):
     columns = "c_custkey c_nationkey c_mktsegment c_acctbal landed_at"
     root = make_lake(customer=rows(columns, (1, 0, "RETAIL", 5.0, at(1)), (2, 1, "TRADE", 9.0, at(1))))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,13 +11,16 @@ from quaymart import Lake
 from quaymart.errors import ReconciliationError, StructureError
 from quaymart.plans.marts import expected_sql as marts_sql
 from quaymart.plans.marts.declarations import ORDERS_MART, SUPPLIERS_MART
-from quaymart.plans.marts.jobs import mart_suppliers
+from quaymart.plans.marts.jobs import mart_lineitems, mart_orders, mart_suppliers
+from quaymart.plans.processed.deliveries import load_deliveries, with_deliveries
+from quaymart.plans.quality.structure import require_structure
+from quaymart.plans.reports.order_trends import orders_mart_rollup
 from quaymart.plans.warehouse import expected_sql, housekeeping, loading, merging, refreshing, rehearsals, upserts
-from quaymart.sources.tables import CUSTOMER, ORDERS
+from quaymart.sources.tables import CUSTOMER, LINEITEM, ORDERS
 from quaymart.storage.warehouse import MAIN
 from quaymart.streaming.current_rows import stream_customer_balances
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files
-from tests.lakes import at, land, rows
+from tests.lakes import at, land, rows, table_folder
 
 SINCE = at(100).date()
 
@@ -28,6 +32,29 @@ def test_the_flow_writes_nothing_if_the_structure_is_wrong(spark, sample_lake, w
     assert not target.exists()
 
 
+@pytest.mark.parametrize("column", ["o_totalprice", "o_orderdate", "o_clerk", "landed_at"])
+def test_the_flow_refuses_a_lake_in_which_any_file_lacks_a_column(spark, make_lake, warehouse, target, column):
+    root = make_lake(orders=rows("o_orderkey", (1,)))
+    folder = table_folder(root, ORDERS)
+    pq.write_table(pq.read_table(folder / "part-0000.parquet").drop_columns(column), folder / "part-0001 a.parquet")
+    with pytest.raises(StructureError, match=rf"orders\.{column} \(missing_column\) in .*part-0001 a"):
+        loading.lake_to_warehouse(spark, root, warehouse)
+    assert not target.exists()
+
+
+def test_null_and_unlikely_values_are_not_taken_for_missing_columns(spark, make_lake):
+    root = make_lake(orders=rows("o_orderkey o_orderdate", (-(2**31), date(1901, 2, 3))))
+    require_structure(Lake(spark, root), {ORDERS: tuple(ORDERS.columns)})
+
+
+def test_the_flow_reports_raw_and_delivered_orders_together_on_request(spark, make_lake, warehouse):
+    record = rows("file_name line_no entity record", ("orders/a", 1, "orders", "7|8|F|10.50|2024-02-29|HIGH|desk|0|x|"))
+    root = make_lake(orders=rows("o_orderkey o_orderdate", (1, date(2023, 1, 1))), landing_records=record)
+    load_deliveries(spark, root, warehouse)
+    report = loading.lake_to_warehouse(spark, with_deliveries(Lake(spark, root), warehouse), warehouse)
+    assert dict(report.select("O_MONTH", "sum_order_price").collect()) == {"2023-01": None, "2024-02": 10.5}
+
+
 def test_the_flow_can_be_run_again_after_a_stop(spark, awkward_lake, warehouse, reopened, monkeypatch):
     replace_table = warehouse.replace_table
 
@@ -106,7 +133,7 @@ def test_a_refresh_writes_only_the_orders_with_new_lines(spark, make_lake, wareh
     )
     root = make_lake(lineitem=lines)
     first = rehearsals.rehearse_lineitems_refresh(spark, root, warehouse, since=SINCE)
-    (changes,) = (target / "refreshed" / "lineitems_report").glob("*-changes")
+    (changes,) = (target / MAIN / "refreshed_lineitems").glob("*-changes")
     assert {row.L_ORDERKEY for row in spark.read.parquet(str(changes)).collect()} == {2, 3, None}
 
     again = refreshing.refresh_lineitems_report(spark, root, warehouse, since=SINCE)
@@ -134,6 +161,26 @@ def test_a_refresh_leaves_the_files_of_other_months_alone(spark, make_lake, ware
     assert_matches_sql(stored.select("O_MONTH", *stored.columns[:-1]), marts_sql.ORDERS_REPORT, root)
 
 
+def test_touched_months_are_found_by_filters_that_reach_the_files(spark, sample_lake, capsys):
+    refreshing.orders_of_months(Lake(spark, sample_lake), [date(2024, 2, 1), None]).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "LessThanOrEqual(o_orderdate,2024-02-29)" in pushed and "IsNull(o_orderdate)" in pushed
+
+
+def test_refreshes_reach_sql_readers_and_the_analyses(spark, make_lake, warehouse):
+    root = make_lake(orders=rows("o_orderdate", (date(2023, 1, 5),)), lineitem=rows("l_orderkey", (1,)))
+    for job in (mart_orders, mart_lineitems):
+        job(spark, root, warehouse)
+    for count in (2, 3):
+        land(root, ORDERS, rows("o_orderdate landed_at", (date(2023, count, 5), at(100))))
+        land(root, LINEITEM, rows("l_orderkey landed_at", (count, at(100))))
+        refreshing.refresh_orders_report(spark, root, warehouse, since=SINCE)
+        refreshing.refresh_lineitems_report(spark, root, warehouse, since=SINCE)
+        for table in (".orders", ".lineitems", "_main.refreshed_lineitems"):
+            assert spark.sql(f"SELECT * FROM {warehouse.schema}{table}").count() == count
+        assert orders_mart_rollup(spark, root, warehouse).agg(F.max("orders_count")).first()[0] == count
+
+
 def test_a_rehearsal_refuses_a_warehouse_that_is_in_use(spark, sample_lake, warehouse):
     mart_suppliers(spark, sample_lake, warehouse)
     with pytest.raises(FileExistsError):
@@ -141,12 +188,15 @@ def test_a_rehearsal_refuses_a_warehouse_that_is_in_use(spark, sample_lake, ware
 
 
 def test_superseded_commits_of_loads_and_streams_are_listed(spark, make_lake, warehouse):
-    root = make_lake()
+    root, loads = make_lake(), []
     for key in (1, 2):
         land(root, CUSTOMER, rows("c_custkey c_nationkey", (key, 0)))
         stream_customer_balances(spark, root, warehouse)
         refreshing.store_lineitems_report(Lake(spark, root), warehouse)
+        warehouse.replace_table(MAIN, "numbers", spark.range(key))
+        loads.append(warehouse.loaded_folder(MAIN, "numbers"))
     assert [row.folder for row in housekeeping.list_obsolete_folders(spark, warehouse).collect()] == [
-        warehouse.folder("refreshed/lineitems_report/000000000000-snapshot"),
-        warehouse.folder("streams/customer_balances/report/000000000000-snapshot"),
+        loads[0],
+        warehouse.folder("main/customer_balances/version=000000000000-snapshot"),
+        warehouse.folder("main/refreshed_lineitems/version=000000000000-snapshot"),
     ]
