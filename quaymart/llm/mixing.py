@@ -23,9 +23,9 @@ class SourceMix:
     times its size; the excess goes to the other sources by weight.
 
     A source's rate is its target over its size. Each of its documents is taken floor(rate) times, and once more if a
-    seeded hash of its id falls below the fraction. A few long documents can take a small source far from its target,
-    so each source tries `draws` seeds and uses the one whose total comes nearest. Rows with the same id, or with
-    none, count apart but are drawn by id and text. Nothing depends on how the rows are partitioned.
+    seeded hash of its id and text falls below the fraction. A few long documents can take a small source far from its
+    target, so each source tries `draws` seeds and uses the one whose total comes nearest. Every row counts, with or
+    without an id, and repeated rows fare alike. Nothing depends on how the rows are partitioned.
 
     `sources` has one row per source with its `source_size`, `weight`, `target` and `rate`.
     """

@@ -25,12 +25,14 @@ from quaymart.llm.words import Words, chunks, in_chunks, ranges, sequence_hashes
 BLOCK_WINDOWS = 256
 # A shard that more blocks visit than this many times its own size is served by several tasks.
 _VISITS_PER_REFERENCE_BLOCK = 8
+# An automaton has at most two states and three transitions per word.
+_AUTOMATON_BYTES_PER_WORD = 600
 _MATCHES = "block bigint, start bigint, stop bigint"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, min_words: int = 50, shard_words: int = 100_000, broadcast_bytes: int = 2 << 20
+    docs: DataFrame, *, min_words: int = 50, shard_words: int = 100_000, broadcast_bytes: int = 128 << 20
 ) -> DataFrame:
     """Remove every word inside a run of `min_words` words that also starts elsewhere, in the same text or another.
 
@@ -38,8 +40,8 @@ def remove_repeated_passages(
     them. Returns the rows of `docs` with the passages cut out of `text`, and with the columns `n_words`, `n_removed`
     and `removed_spans` (word positions, from `start` up to `stop`) added or replaced.
 
-    A reference shard has about `shard_words` words. The automata are broadcast if the whole reference has at most
-    `broadcast_bytes` of text. Beyond that, each shard is sent only to the tasks whose blocks visit it.
+    A reference shard has about `shard_words` words. The automata are broadcast if together they take at most
+    `broadcast_bytes` of memory. Beyond that, each shard is sent only to the tasks whose blocks visit it.
 
     A null text stays null and has no words. Every row is a document of its own, also if it repeats another row or has
     no `doc_id`.
@@ -54,7 +56,8 @@ def remove_repeated_passages(
     reference = routed.where(F.col("home").isNotNull()).select(F.col("home").alias("shard"), "text")
     visits = routed.select(F.explode("shards").alias("shard"), "block", "text", "home")
     visits = visits.select("shard", "block", "text", F.col("home").eqNullSafe(F.col("shard")).alias("at_home"))
-    if (reference.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= broadcast_bytes:
+    automaton_bytes = F.sum(F.octet_length("text") + (BLOCK_WINDOWS + min_words) * _AUTOMATON_BYTES_PER_WORD)
+    if (reference.agg(automaton_bytes).first()[0] or 0) <= broadcast_bytes:
         matches = _match_broadcast(visits, reference, min_words)
     else:
         matches = _match_by_shard(visits, reference, min_words, blocks_per_shard * _VISITS_PER_REFERENCE_BLOCK)

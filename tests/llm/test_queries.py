@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from quaymart.llm import expected_sql, queries
 from quaymart.llm.corpus import read_table, store
-from tests.comparing import assert_same_rows, connect
+from tests.comparing import assert_matches_sql
 from tests.llm.corpora import documents, edited, with_clashing_columns
 
 STATED = {
@@ -33,11 +33,7 @@ def labels(corpus):
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 def test_query_agrees_with_its_sql(spark, corpus, query):
-    found = query(spark, str(corpus)).toArrow()
-    with connect(corpus) as connection:
-        expected = connection.sql(STATED[query])
-        assert found.column_names == expected.columns
-        assert_same_rows((row.values() for row in found.to_pylist()), expected.fetchall())
+    assert_matches_sql(query(spark, str(corpus)), STATED[query], corpus)
 
 
 def test_quality_is_predicted_for_held_out_documents(spark, corpus, labels):
