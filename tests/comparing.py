@@ -1,6 +1,7 @@
 """Compare Spark results with DuckDB over the same files."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -28,9 +29,9 @@ def assert_matches_sql(result: DataFrame, sql: str, lake_root: str | Path) -> No
     """The result has the statement's column names, types and rows."""
     with connect(lake_root) as connection:
         expected = connection.sql(sql)
-        types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
+        types = [_spark_type(str(data_type)) for data_type in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows((row.asDict(recursive=True).values() for row in result.collect()), expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -41,6 +42,15 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(ours) == len(theirs) and all(map(_same_value, ours, theirs)), f"{ours} instead of {theirs}"
 
 
+def _spark_type(name: str) -> str:
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name.removesuffix('[]'))}>"
+    if name.startswith("STRUCT"):
+        fields = re.findall(r'(\w+)"? (\w+)', name)
+        return "struct<" + ",".join(f"{field}:{_spark_type(kind)}" for field, kind in fields) + ">"
+    return SPARK_TYPES.get(name, name.lower())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 4) for value in row if isinstance(value, float)]
