@@ -32,6 +32,9 @@ class Codes:
         """
         random = np.random.default_rng(seed)
         centre = sample.mean(axis=0)
+        # All bit boundaries pass through the centre, so one that lay inside a crowd would scatter it.
+        while np.quantile(np.linalg.norm(sample - centre, axis=1), 0.01) < min(np.sqrt(2 - 2 * threshold), 0.5):
+            centre = 0.9 * centre
         directions = np.linalg.eigh((sample - centre).T @ (sample - centre)).eigenvectors[:, -_MAX_DIRECTIONS:]
         # A rotation keeps its own training points clear of the bit boundaries, so others must measure it.
         held_out = ceil(len(sample) / 4)

@@ -1,11 +1,14 @@
 """Find near duplicates among embeddings: binary codes propose pairs, and the vectors themselves decide."""
 
+from math import sqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymart.llm.balls import Balls
 from quaymart.llm.binary_codes import Codes, unit_rows
 from quaymart.llm.classes import LINK_SUMMARY, classify, summarise_links
 from quaymart.llm.corpus import store
@@ -14,7 +17,9 @@ from quaymart.operators.joins import lookup
 
 # A bucket with more vectors than this is cut into slices, and each pair of slices is a tile of its own.
 _SLICE_VECTORS = 512
-_TILE = ["table", "bucket", "low", "high"]
+_BUCKET = ["table", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_classes(
@@ -87,12 +92,35 @@ def _links(nodes: DataFrame, codes: Codes, threshold: float) -> DataFrame:
 
     coded = store(nodes.select("node", _encoded(F.col("embedding"), codes).alias("code")), "binary-codes")
     entries = coded.select("node", "code", F.posexplode("code").alias("table", "bucket"))
-    slices = Slices(entries, ["table", "bucket"], F.lit(1 / _SLICE_VECTORS))
-    paired = slices.repeat(slices.deal(entries, by="node"), "facing")
-    tiled = paired.withColumns({"low": F.least("slice", "facing"), "high": F.greatest("slice", "facing")})
+    balls = _balls(nodes, entries, threshold, width)
+    tiled = _tiled(balls.mark(entries), balls)
     shortlisted = store(tiled.groupBy(_TILE).applyInArrow(shortlist, tiled.schema), "shortlisted-codes")
     with_vectors = lookup(shortlisted, nodes.select("node", "copies", "embedding"), "node")
-    return with_vectors.groupBy(_TILE).applyInArrow(rerank, LINK_SUMMARY)
+    return with_vectors.groupBy(_TILE).applyInArrow(rerank, LINK_SUMMARY).unionByName(balls.link_summaries())
+
+
+def _balls(nodes: DataFrame, entries: DataFrame, threshold: float, width: int) -> Balls:
+    """The vectors of crowded buckets that are within half the threshold's angle of the first vector there."""
+    least_cosine = sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+
+    def is_inside(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array((_units(vectors, width) * _units(centres, width)).sum(axis=1) >= least_cosine)
+
+    buckets = entries.groupBy(_BUCKET).agg(F.min("node").alias("ball"), F.count("*").alias("vectors"))
+    crowded = store(buckets.where(F.col("vectors") > _SLICE_VECTORS), "crowded-buckets")
+    hopeful = store(lookup(entries, crowded, _BUCKET).groupBy("node").agg(F.min("ball").alias("ball")), "crowds")
+    centres = nodes.select(F.col("node").alias("ball"), F.col("embedding").alias("centre"))
+    paired = lookup(hopeful, centres, "ball").join(nodes, "node").where(F.size("embedding") == F.size("centre"))
+    return Balls(paired.where(F.arrow_udf(is_inside, "boolean")("embedding", "centre")))
+
+
+def _tiled(entries: DataFrame, balls: Balls) -> DataFrame:
+    """Each entry once for every tile in which its `side`, a slice of one ball in its bucket, is one of the two."""
+    slices = Slices(entries, [*_BUCKET, "ball"], F.lit(1 / _SLICE_VECTORS))
+    paired = slices.repeat(balls.face(slices.deal(entries, by="node"), entries, _BUCKET), "facing")
+    side, opposite = F.xxhash64("own_ball", "slice"), F.xxhash64("ball", "facing")
+    tile = F.least(side, opposite).alias("low"), F.greatest(side, opposite).alias("high")
+    return paired.select(*_BUCKET, *tile, side.alias("side"), "node", "code")
 
 
 def _encoded(vector: Column, codes: Codes) -> Column:
@@ -104,9 +132,9 @@ def _encoded(vector: Column, codes: Codes) -> Column:
 
 
 def _candidates(tile: pa.Table, codes: Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of the tile's two slices, and which of their pairs are candidates. No pair is one in two tiles."""
+    """The rows of the tile's two sides, and which of their pairs are candidates. No pair is one in two tiles."""
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
     substrings = pc.list_flatten(tile["code"]).to_numpy().view(np.uint32).reshape(len(tile), -1)
-    left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
+    left, right = (np.flatnonzero(tile["side"].to_numpy() == side) for side in (low, high))
     is_candidate = codes.candidates(substrings[left], substrings[right], table)
     return left, right, np.triu(is_candidate, 1) if low == high else is_candidate

@@ -8,6 +8,7 @@ passages that many documents share make no candidates. The candidates are verifi
 
 from collections import defaultdict
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import count, pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.llm.balls import Balls
 from quaymart.llm.classes import LINK_SUMMARY, classify, summarise_links
 from quaymart.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_each, store
 from quaymart.llm.fingerprints import shared_fingerprints
@@ -27,6 +29,7 @@ from quaymart.operators.joins import lookup
 # Each side of a verification task holds at most about this many sets, and this many shingles.
 _TASK_SETS, _TASK_SHINGLES = 1024, 200_000
 _TOKENS_AT_ONCE = 2048
+_LIST = ["signature", "deleted"]
 
 
 def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -39,16 +42,17 @@ def jaccard_classes(docs: DataFrame, *, shingle_words: int = 5, threshold: float
     Every row is a document of its own: a repeated row links with its repeat, and a row without an id links like any
     other but never gives a class its id.
     """
-    classes = _classified(docs, shingle_words, SegmentScheme(threshold))
+    classes = _classified(docs, shingle_words, SegmentScheme(threshold), count_links=True)
     return classes.select("doc_id", "n_shingles", F.col("class_first.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each class of `jaccard_classes`, the one unchanged row of `docs` with the smallest id."""
-    return one_row_each(docs, _classified(docs, shingle_words, SegmentScheme(threshold)).select("class_first.*"))
+    classes = _classified(docs, shingle_words, SegmentScheme(threshold), count_links=False)
+    return one_row_each(docs, classes.select("class_first.*"))
 
 
-def _classified(docs: DataFrame, shingle_words: int, scheme: SegmentScheme) -> DataFrame:
+def _classified(docs: DataFrame, shingle_words: int, scheme: SegmentScheme, *, count_links: bool) -> DataFrame:
     texts = keyed_texts(docs)
     described = texts.select(*DOCUMENT_KEY, _describe(F.col("text"), shingle_words, scheme).alias("set"))
     members = store(described.select(*DOCUMENT_KEY, "set.*"), "shingle-sets")
@@ -59,8 +63,9 @@ def _classified(docs: DataFrame, shingle_words: int, scheme: SegmentScheme) -> D
     sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     indexed = _sets_worth_indexing(texts, sets, shingle_words, scheme)
-    index = _index(indexed, shingle_words, scheme)
-    links = _verified_links(indexed, index, _allocated_probes(index), shingle_words, scheme)
+    # Classes alone need no more than that the members of a ball are linked with its centre.
+    ball_similarity = (1 + scheme.threshold) / 2 if count_links else scheme.threshold
+    links = _verified_links(indexed, _index(indexed, shingle_words, scheme), shingle_words, scheme, ball_similarity)
 
     classes = classify(sets.select("node", "digest", "copies", "first"), links)
     classes = store(classes.select("digest", "class_first", "n_links"), "set-classes")
@@ -175,21 +180,25 @@ def _allocated_probes(index: DataFrame) -> DataFrame:
 
 
 def _verified_links(
-    sets: DataFrame, index: DataFrame, probes: DataFrame, shingle_words: int, scheme: SegmentScheme
+    sets: DataFrame, index: DataFrame, shingle_words: int, scheme: SegmentScheme, ball_similarity: Fraction
 ) -> DataFrame:
     """Rows of `LINK_SUMMARY` for all similar pairs.
 
     Sets that read the same lists form a block, and a candidate is sent once to the block rather than once to each of
-    its sets. A large group of near copies is thus compared by matrix products, and its pairs never become rows.
+    its sets. What balls do not settle of a crowd is thus compared by matrix products, and its pairs never become rows.
     """
+    probes = _allocated_probes(index)
     load = F.greatest(F.lit(1 / _TASK_SETS), F.col("n_shingles") / _TASK_SHINGLES)
     leaders = probes.groupBy("node").agg(F.min("first_node").alias("leader"))
     led = store(leaders.join(sets.select("node", "n_shingles"), "node"), "probing-sets")
-    blocks = Slices(led, ["leader"], load).deal(led, by="node")
-    blocks = blocks.select("node", F.xxhash64("leader", "slice").alias("block"))
-
-    read = store(probes.join(blocks, "node").select("signature", "deleted", "block").distinct(), "lists-read")
-    found = store(lookup(index, read, ["signature", "deleted"]).select("block", "node").distinct(), "candidates")
+    crowds = Slices(led, ["leader"], load)
+    balls = _balls(sets, crowds.oversized(led), shingle_words, ball_similarity)
+    blocks = balls.mark(crowds.deal(led, by="node"))
+    blocks = blocks.select("node", "ball", F.xxhash64("leader", "slice", "ball").alias("block"))
+
+    read = store(probes.join(blocks, "node").select(*_LIST, "block", "ball").distinct(), "lists-read")
+    met = lookup(balls.mark(index), balls.face(read, index, _LIST), [*_LIST, "ball"])
+    found = store(met.select("block", "node").distinct(), "candidates")
     slices = Slices(lookup(found, sets.select("node", "n_shingles"), "node"), ["block"], load)
     candidates = lookup(slices.deal(found, by="node"), sets, "node", keys_like=found)
     probing = slices.repeat(blocks).join(sets.toDF(*sets.columns), "node")
@@ -205,7 +214,20 @@ def _verified_links(
         return summarise_links(nodes, both["copies"].to_numpy()[rows], np.stack([left[one], right[other]]))
 
     tasks = probing.groupBy("block", "slice").cogroup(candidates.groupBy("block", "slice"))
-    return tasks.applyInArrow(verify, LINK_SUMMARY)
+    return tasks.applyInArrow(verify, LINK_SUMMARY).unionByName(balls.link_summaries())
+
+
+def _balls(sets: DataFrame, crowd: DataFrame, shingle_words: int, similarity: Fraction) -> Balls:
+    """The sets of `crowd` that have at least this similarity with their `leader`."""
+
+    def is_inside(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sides = ((shingles(text.as_py(), shingle_words) for text in side) for side in (texts, centres))
+        return pa.array([len(one & other) >= similarity * len(one | other) for one, other in zip(*sides, strict=True)])
+
+    centres = sets.select(F.col("node").alias("leader"), F.col("text").cast("binary").alias("centre"))
+    paired = lookup(crowd.select("node", "leader"), centres, "leader").join(sets, "node")
+    inside = paired.where(F.arrow_udf(is_inside, "boolean")(F.col("text").cast("binary"), "centre"))
+    return Balls(inside.withColumnRenamed("leader", "ball"))
 
 
 def _overlaps(

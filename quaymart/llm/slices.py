@@ -17,6 +17,10 @@ class Slices:
         needed = rows.groupBy(self._key).agg(F.least(F.ceil(F.sum(load)), F.count("*")).alias("slices"))
         self._oversized = store(needed.where(F.col("slices") > 1), "slices")
 
+    def oversized(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that need more than one slice."""
+        return lookup(rows, self._oversized, self._key, "left_semi")
+
     def deal(self, rows: DataFrame, by: str, name: str = "slice") -> DataFrame:
         """Put each row into one slice of its group, chosen by a hash of the column `by`."""
         return self._numbered(rows, name, F.zeroifnull(F.pmod(F.xxhash64(by, F.lit("slice")), "slices")))

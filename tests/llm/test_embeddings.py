@@ -49,7 +49,8 @@ def test_a_crowd_of_near_copies_is_split_and_each_link_counted_once(spark, monke
     monkeypatch.setattr(embeddings, "_SLICE_VECTORS", 32)
     random = np.random.default_rng(3)
     units = unit_rows(random.standard_normal((300, 64)))
-    units = np.concatenate([units, turned(units[[0] * 150], np.full(150, 0.995), random), units[[0] * 20]])
+    crowds = [turned(units[[row] * 150], np.full(150, cosine), random) for row, cosine in enumerate([0.995, 0.987])]
+    units = np.concatenate([units[2:], *crowds, units[[0] * 20]])
     similar = units @ units.T >= 0.9
     firsts = least_ids(range(len(units)), class_roots(len(units), np.argwhere(similar)))
     expected = [(row, similar[row].sum() - 1, first, row == first) for row, first in enumerate(firsts)]
@@ -57,6 +58,15 @@ def test_a_crowd_of_near_copies_is_split_and_each_link_counted_once(spark, monke
     assert counted(found.collect()) == counted(expected)
 
 
+def test_the_work_on_a_tight_crowd_grows_with_its_size_and_not_with_its_pairs(spark, monkeypatch):
+    tiled, tiles = embeddings._tiled, []
+    monkeypatch.setattr(embeddings, "_tiled", lambda *arguments: tiles.append(tiled(*arguments)) or tiles[0])
+    crowd = turned(np.eye(64)[[0] * 3000], np.full(3000, 0.999), np.random.default_rng(4))
+    found = embedding_classes(documents(spark, enumerate(crowd.tolist()), SCHEMA))
+    assert found.select("n_links", "component_id").distinct().collect() == [(2999, 0)]
+    assert tiles[0].count() < 2 * 3000 * len(tiles[0].first().code)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e290]), (None, [2.0, 0.0])]

@@ -75,5 +75,16 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert counted(row[:2] for row in kept.collect()) == counted([rows[1], *rows[4:]])
 
 
+def test_a_crowd_of_near_copies_leaves_one_document_without_being_compared_in_pairs(spark, monkeypatch):
+    stored, store = {}, jaccard.store
+    monkeypatch.setattr(jaccard, "_TASK_SETS", 64)
+    monkeypatch.setattr(jaccard, "store", lambda frame, purpose: stored.setdefault(purpose, store(frame, purpose)))
+    text = prose(1, 150)
+    crowd = [(seed, f"{edited(text, seed, 1)} {seed}") for seed in range(1, 2000)]
+    kept = drop_near_duplicates(documents(spark, [*crowd, (0, edited(text, 0, 40))]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    assert stored["candidates"].count() < 3 * len(crowd)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
