@@ -112,7 +112,8 @@ def write_parquet(frame: DataFrame, uri: str, partition_by: Sequence[str] = ())
     start = time.monotonic()
     frame.write.mode("overwrite").options(**options).partitionBy(*partition_by).parquet(uri)
     logger.info("wrote %s in %.1f s", uri, time.monotonic() - start)
-    return frame.sparkSession.read.schema(frame.schema).parquet(uri).select(frame.columns)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(uri)
+    return stored.select(frame.columns) if partition_by else stored
 
 
 def is_complete(spark: SparkSession, uri: str) -> bool:
