@@ -34,9 +34,10 @@ _ENDS_OPEN = {
 }
 # Words in a class, id or role by which pages commonly name what surrounds their content.
 _FURNITURE_NAMES = _tags(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe"
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo recommended related replies reply share sharing sidebar "
+    "social sponsor sponsored subscribe"
 )
 # A title with this many blocks after it is an article's rather than a site's.
 _BLOCKS_UNDER_TITLE = 3
@@ -54,6 +55,7 @@ class Element:
     """
 
     tag: str
+    classes: str = ""
     parent: "Element | None" = None
     path: int = 0
     depth: int = 0
@@ -159,9 +161,9 @@ class _BlockReader(HTMLParser):
     def _child(self, parent: Element, tag: str, attributes: dict[str, str]) -> Element:
         label = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
         names = [part.lower() for part in _NAME_PARTS.findall(label)]
-        path = self._paths.setdefault((parent.path, tag, attributes.get("class", "")), len(self._paths) + 1)
-        kinds = tag, attributes.get("role")
-        child = Element(tag, parent, path, parent.depth + 1, len(self.blocks))
+        classes, kinds = attributes.get("class", ""), (tag, attributes.get("role"))
+        path = self._paths.setdefault((parent.path, tag, classes), len(self._paths) + 1)
+        child = Element(tag, classes, parent, path, parent.depth + 1, len(self.blocks))
         child.article = child if "article" in kinds else parent.article
         child.in_main = parent.in_main or "main" in kinds
         is_furniture = tag in _FURNITURE or (tag == "header" and not parent.article)

@@ -6,8 +6,11 @@ paths whose blocks are long and punctuated, and everything around it on paths wh
 
 import re
 from collections import Counter, defaultdict
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import cache
+from itertools import islice, pairwise, takewhile
 from math import exp, sqrt
+from statistics import fmean
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,9 +24,14 @@ _PUNCTUATION = re.compile("[.,;:!?、。！，？]")
 # part elsewhere; and what a path gains by following the title.
 _FURNITURE_WEIGHT, _OUTSIDE_WEIGHT, _UNDER_TITLE_WEIGHT = 0.001, 0.2, 2.0
 _HOLDERS = ("article", "div", "main", "section", "td")
+_WRAPPED_CONTENT = ("blockquote", "caption", "figcaption", "h1", "pre", "td", "th")
 # A Gaussian kernel over the blocks on either side.
 _KERNEL = {offset: exp(-(offset**2) / 2) for offset in range(-2, 3)}
 _MAX_LINK_SHARE = 0.75
+# Paths that differ in more tags than this count as unrelated.
+_MAX_STEPS = 8
+# How many blocks, such as a lead, may stand between a title and its text.
+_BLOCKS_AFTER_TITLE = 3
 
 
 def main_text(html: Column, *, threshold: float = THRESHOLD) -> Column:
@@ -62,13 +70,32 @@ def _content_blocks(blocks: list[Block], threshold: float) -> list[Block]:
     scores = {path: sum(smoothed[i] for i in numbers) / len(numbers) for path, numbers in on_path.items()}
 
     chosen: set[int] = set()
+    content_paths: set[int] = set()
     for path, numbers in on_path.items():
-        if scores[path] >= threshold * scores[best] and _steps_between(blocks[numbers[0]].element, leading) <= 3:
+        element = blocks[numbers[0]].element
+        if scores[path] >= threshold * scores[best] and _steps_between(element, leading) <= 3:
             chosen.update(_stretch(blocks, _in_main_holder(blocks, numbers, threshold)))
+            content_paths.update(ancestor.path for ancestor in _upwards(element))
+
+    def mean_length(path: int) -> float:
+        return fmean(len(blocks[number].text) for number in on_path[path])
+
+    @cache
+    def is_content(path: int) -> bool:
+        """A division within the content is an insert, unless it is one of a kind with long blocks, as a lead is."""
+        element = blocks[on_path[path][0]].element
+        below_content = takewhile(lambda above: above.path not in content_paths, islice(_upwards(element), _MAX_STEPS))
+        if element.tag in _WRAPPED_CONTENT or all(above.tag != "div" for above in below_content):
+            return True
+        is_repeated = len({blocks[number].element.parent for number in on_path[path]}) > 1
+        return not is_repeated and element.tag != "div" and mean_length(path) >= threshold * usual_length
+
+    usual_length = mean_length(best)
     return [
         block
         for block in map(blocks.__getitem__, sorted(chosen))
         if block.element.furniture <= leading.furniture
+        and is_content(block.element.path)
         and (block.link_share <= _MAX_LINK_SHARE or block.element.path == best or block.element.tag in HEADINGS)
     ]
 
@@ -112,10 +139,16 @@ def _smoothed(blocks: list[Block], fused: dict[int, float]) -> list[float]:
     return smoothed
 
 
-def _steps_between(one: Element, other: Element, limit: int = 8) -> int:
-    """In how many tags two paths differ below their common beginning, counted up to `limit`."""
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _steps_between(one: Element, other: Element) -> int:
+    """In how many tags two paths differ below their common beginning, counted up to `_MAX_STEPS`."""
     steps = 0
-    while one.path != other.path and steps < limit:
+    while one.path != other.path and steps < _MAX_STEPS:
         one, other = (one.parent, other) if one.depth >= other.depth else (one, other.parent)
         steps += 1
     return steps
@@ -138,13 +171,14 @@ def _holder(element: Element, last: int = 0) -> Element:
 def _in_main_holder(blocks: list[Block], numbers: list[int], threshold: float) -> list[int]:
     """Of the blocks on a path, those in the holder with most of its text.
 
-    Divisions beside that one count too if they have about as much, or if each block has a division to itself.
+    Holders beside that one count too. If nothing but their place makes them alike, they need about as much text.
     """
     holders, lengths = [_holder(blocks[number].element) for number in numbers], Counter[Element]()
     for number, holder in zip(numbers, holders, strict=True):
         lengths[holder] += len(blocks[number].text)
     main = max(lengths, key=lengths.get)
-    enough = threshold * lengths[main] if main.stop - main.first > 1 else 0
+    is_one_of_a_row = main.classes or main.tag == "section" or main.stop - main.first == 1
+    enough = 0 if is_one_of_a_row else threshold * lengths[main]
     return [
         number
         for number, holder in zip(numbers, holders, strict=True)
@@ -152,12 +186,19 @@ def _in_main_holder(blocks: list[Block], numbers: list[int], threshold: float) -
     ]
 
 
+def _is_title(element: Element) -> bool:
+    return element.tag == "h1" and not element.furniture
+
+
 def _stretch(blocks: list[Block], numbers: list[int]) -> range:
     """The blocks of the element that holds some content blocks, or else those between them, and headings above."""
     first, stop = numbers[0], numbers[-1] + 1
     holder = _holder(blocks[first].element, numbers[-1])
     if holder.parent:
         first, stop = holder.first, holder.stop
+    if holder.depth > 1 and not holder.article:
+        above = range(first, max(first - _BLOCKS_AFTER_TITLE - 1, holder.parent.first) - 1, -1)
+        first = next((number for number in above if _is_title(blocks[number].element)), first)
     while first and blocks[first - 1].element.tag in HEADINGS and blocks[first].element.tag != "h1":
         first -= 1
     return range(first, stop)

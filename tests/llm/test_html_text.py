@@ -31,6 +31,12 @@ LAYOUTS = {
     f"<p hidden>{ASIDE}</p><p>{THREE}</p>{MENU}<section class='comments'>{REMARKS * 9}</section></article>",
     "a wrapper per paragraph": f"{MENU}<div><h1>Title</h1><div><p>{ONE}</div><div><p>{TWO}</div><h2>Part</h2>"
     f"<div><p>{THREE}</div></div><div>{ASIDE}</div>",
+    "uneven sections": f"{MENU}<div><section><h1>Title</h1><p>{ONE}</section><section><p>{TWO}<h2>Part</h2><p>{THREE}"
+    f"</section></div><div><p>{ASIDE}</div>",
+    "a lead above the body": f'{MENU}<div><h1>Title</h1><p class="x1">{ONE}</p><div><p>{TWO}<h2>Part</h2><p>{THREE}'
+    f"</div><div>{REMARKS * 3}</div></div>",
+    "unnamed inserts": f'<article><h1>Title</h1><div class="x1"><p>{ONE}</div><p>{TWO}</p><div class="x2">{ASIDE}</div>'
+    f"<h2>Part</h2><p>{THREE}</p><div><h3>Readers say</h3>{REMARKS * 4}</div></article>",
     "line breaks": f"{MENU}<h1>Title</h1><div>{ONE}<br><br>{TWO}<br>Part<br>{THREE}</div><p>{ASIDE}</p>",
 }
 
