@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.functions.aggregates import total_where
 from quaymart.llm.balls import Balls
 from quaymart.llm.classes import LINK_SUMMARY, classify, summarise_links
 from quaymart.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_each, store
@@ -78,9 +79,9 @@ def _classified(docs: DataFrame, shingle_words: int, scheme: SegmentScheme, *, c
 
 
 def _digests(tokens: np.ndarray, sizes: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The 128-bit digest of each set, and its first half as a bigint."""
+    """The 128-bit digest of each set, and 63 bits of it as a bigint that is not negative."""
     digests = [xxhash.xxh3_128_digest(tokens[start:stop]) for start, stop in pairwise(offsets_of(sizes).tolist())]
-    return digests, np.frombuffer(b"".join(digests), "<i8")[::2]
+    return digests, (np.frombuffer(b"".join(digests), "<u8")[::2] >> 1).astype(np.int64)
 
 
 def _describe(text: Column, shingle_words: int, scheme: SegmentScheme) -> Column:
@@ -92,15 +93,15 @@ def _describe(text: Column, shingle_words: int, scheme: SegmentScheme) -> Column
             "owner": owners,
             "n_shingles": sizes,
             "signatures": scheme.signature_counts(sizes),
-            "min_equal": scheme.min_equal_segments(sizes),
+            **dict(zip(("needed_at_home", "needed_away"), scheme.min_equal_segments(sizes), strict=True)),
         }
         return pa.record_batch(columns).to_struct_array()
 
     def describe(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([describe_chunk(texts[part]) for part in chunks(texts)])
 
-    result = "digest binary, owner bigint, n_shingles bigint, signatures bigint, min_equal bigint"
-    return F.arrow_udf(describe, result)(text)
+    numbers = "owner bigint, n_shingles bigint, signatures bigint, needed_at_home bigint, needed_away bigint"
+    return F.arrow_udf(describe, f"digest binary, {numbers}")(text)
 
 
 def _sets_worth_indexing(texts: DataFrame, sets: DataFrame, shingle_words: int, scheme: SegmentScheme) -> DataFrame:
@@ -112,12 +113,18 @@ def _sets_worth_indexing(texts: DataFrame, sets: DataFrame, shingle_words: int,
     def fingerprint(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         tokens, sizes = shingle_hashes(chunk["text"], shingle_words)
         signatures = scheme.sign(tokens, sizes)
-        return signatures.values, _digests(tokens, sizes)[1][signatures.rows]
+        owners = _digests(tokens, sizes)[1][signatures.rows]
+        # In the next band a set goes by its complement, so that each band is counted on its own.
+        return signatures.values, np.where(signatures.at_home, owners, ~owners)
 
     expected = sets.agg(F.sum("signatures")).first()[0] or 0
     links = shared_fingerprints(texts.select("text"), fingerprint, expected)
-    sharing = sets.join(links.groupBy("owner").agg(F.sum("shared").alias("equal")), "owner")
-    hopeful = sharing.where(F.col("equal") >= F.col("min_equal")).select("node", "copies", "n_shingles", "first.*")
+    equal = links.groupBy(F.greatest("owner", F.bitwise_not("owner")).alias("owner")).agg(
+        total_where(F.col("owner") >= 0, "shared").alias("at_home"),
+        total_where(F.col("owner") < 0, "shared").alias("away"),
+    )
+    sharing = sets.join(equal, "owner").where("at_home >= needed_at_home OR away >= needed_away")
+    hopeful = sharing.select("node", "copies", "n_shingles", "first.*")
     with_texts = lookup(texts, store(hopeful, "sharing-sets"), DOCUMENT_KEY, null_safe=True)
     return store(with_texts.select("node", "copies", "n_shingles", "text").dropDuplicates(["node"]), "indexed-sets")
 

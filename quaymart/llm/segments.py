@@ -71,12 +71,10 @@ class SegmentScheme:
         """Whether sets with this many tokens in common, and sizes that add up to `total`, reach the threshold."""
         return self.threshold.denominator * common >= self.threshold.numerator * (total - common)
 
-    def min_equal_segments(self, sizes: np.ndarray) -> np.ndarray:
-        """How many segments of a set must be equal to another set's, if it has any partner."""
-        own, upper = self._bands(sizes)
+    def min_equal_segments(self, sizes: np.ndarray) -> list[np.ndarray]:
+        """How many segments a set has in common with any partner in its own band, and with any in the next."""
         largest = self._largest_partner(sizes)
-        spare = [self._segments[b] - self.max_difference(np.minimum(largest, self._tops[b])) for b in (own, upper)]
-        return np.minimum(*spare)
+        return [self._segments[b] - self.max_difference(np.minimum(largest, self._tops[b])) for b in self._bands(sizes)]
 
     def spare_steps(self, sizes: np.ndarray) -> np.ndarray:
         """How many of the two steps per segment a set may leave out and still find all its partners."""

@@ -55,8 +55,10 @@ def test_sets_at_the_threshold_share_as_many_segments_as_promised(threshold, com
     sets = [tokens[: common + round(split * extra)], tokens[round(split * extra) :]]
     sizes = np.array([len(members) for members in sets])
     signed = scheme.sign(np.concatenate(sets), sizes)
-    equal = np.intersect1d(signed.values[signed.rows == 0], signed.values[signed.rows == 1])
-    assert len(equal) >= scheme.min_equal_segments(sizes).max() > 0
+    for row, (needed_at_home, needed_away) in enumerate(zip(*scheme.min_equal_segments(sizes), strict=True)):
+        is_equal = (signed.rows == row) & np.isin(signed.values, signed.values[signed.rows != row])
+        at_home, away = (is_equal & signed.at_home).sum(), (is_equal & ~signed.at_home).sum()
+        assert at_home >= needed_at_home > 0 or away >= needed_away > 0
 
 
 @pytest.mark.parametrize(("length", "threshold", "task_sets"), [(4, 0.85, 16), (2, 0.6, 1024)])
