@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.functions.numbers import magnitude_cell
-from quaymart.operators.joins import lookup
+from quaymart.operators.joins import join_null_safe
 from quaymart.operators.sizes import shuffle_partitions
 from quaymart.storage.files import materialize
 
 # One task may always sort this many rows, and beyond that its even share of all.
 TASK_ROWS = 2_000_000
-# A crowded span is cut this many times evenly, and this many times per factor of e.
-_EVEN_CELLS, _CELLS_PER_MAGNITUDE = 1024, 64
+# Values are cut into this many cells per factor of e, and a crowded cell into this many even ones.
+_CELLS_PER_MAGNITUDE, _EVEN_CELLS = 128, 4096
 
 
 def observations(
@@ -66,31 +66,25 @@ def describe_groups(
 
 
 def spans(observed: DataFrame, group: Sequence[str], percents: Sequence[int], task_rows: int) -> DataFrame:
-    """A span for each observation, except in groups that would overfill a task.
+    """A span for each cell of values, except that a cell with a wanted rank has one for each of its observations.
 
-    Such a group is totalled per cell, by all tasks together, and only cells that hold a wanted rank are opened. A
-    cell that is still too large is cut again, until it fits or holds one value, however close the values lie.
+    The cells are totalled by all tasks together, and only the opened ones are shuffled. One that would overfill a task
+    is first cut again, until it fits or holds a single value, however close the values lie.
     """
-    sizes = observed.groupBy(*group).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    limit = max(task_rows, (total or 0) // shuffle_partitions(observed.sparkSession))
-    single = observed.selectExpr("*", "value AS last_value", "value * weight AS sum")
-    if (largest or 0) <= limit:
-        return single
-
     series = [*group, "measure"]
-    crowded = materialize(sizes.where(F.col("count") > limit).drop("count"), "crowded-groups")
-    in_crowds, others = (lookup(single, crowded, group, how, null_safe=True) for how in ("left_semi", "left_anti"))
-    cells = materialize(_cells(in_crowds, series), "cells")
+    single = observed.selectExpr("*", "value AS last_value", "value * weight AS sum")
+    cells = _cells(single, series)
     while True:
-        marked = _with_ranks(cells, series).select(*cells.columns, _is_wanted(percents).alias("wanted"))
+        is_wanted = _is_wanted(percents).alias("wanted")
+        marked = materialize(_with_ranks(cells, series).select(*cells.columns, is_wanted), "cells")
+        total, largest = marked.agg(F.sum("rows"), F.max(F.when(F.col("wanted"), F.col("rows")))).first()
+        limit = max(task_rows, (total or 0) // shuffle_partitions(observed.sparkSession))
+        if (largest or 0) <= limit:
+            opened = _inside(single, marked.where("wanted"), series)
+            return marked.where(~F.col("wanted")).select(single.columns).union(opened.select(single.columns))
         is_too_large = F.col("wanted") & (F.col("rows") > limit)
-        if marked.where(is_too_large).isEmpty():
-            opened = _inside(in_crowds, marked.where("wanted"), series)
-            closed = marked.where(~F.col("wanted"))
-            return others.unionByName(opened.select(single.columns)).unionByName(closed.select(single.columns))
-        finer = _cells(_inside(in_crowds, marked.where(is_too_large), series), series, "low", _even_cell())
-        cells = materialize(marked.where(~is_too_large).drop("wanted").unionByName(finer), "cells")
+        finer = _cells(_inside(single, marked.where(is_too_large), series), series, "low", _even_cell())
+        cells = marked.where(~is_too_large).drop("wanted").unionByName(finer)
 
 
 def _cells(single: DataFrame, series: Sequence[str], *cuts: Column | str) -> DataFrame:
@@ -113,8 +107,8 @@ def _even_cell() -> Column:
 def _inside(single: DataFrame, cells: DataFrame, series: Sequence[str]) -> DataFrame:
     """The single spans that lie in any of a few cells per series, with its bounds `low` and `high`."""
     bounds = cells.select(*series, F.col("value").alias("low"), F.col("last_value").alias("high"))
-    joined = lookup(single, materialize(bounds, "wanted-cells"), series, null_safe=True)
-    return joined.where(F.col("value").between(F.col("low"), F.col("high")))
+    # Stored, the bounds have a true size to be broadcast by. Beyond that, adaptive execution splits a hot series.
+    return join_null_safe(single, materialize(bounds, "wanted-cells"), series).where("value BETWEEN low AND high")
 
 
 def _is_wanted(percents: Sequence[int]) -> Column:
@@ -127,11 +121,9 @@ def _is_wanted(percents: Sequence[int]) -> Column:
 
 def _with_ranks(spans: DataFrame, series: Sequence[str]) -> DataFrame:
     """Add the `last_rank` of each span, and the `value_count` of its series."""
-    # Spark sorts fastest by the leading column, so that one should tell the series apart on its own.
-    in_order = Window.partitionBy("_series", *series).orderBy("value")
-    ranks = F.sum("_ranks")
-    prepared = {"_series": F.xxhash64(*series), "_ranks": F.when(F.isnotnull("value"), F.col("weight"))}
-    return spans.withColumns(prepared).withColumns(
+    in_order = Window.partitionBy(*series).orderBy("value")
+    ranks = F.sum(F.when(F.isnotnull("value"), F.col("weight")))
+    return spans.withColumns(
         {
             "last_rank": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             "value_count": ranks.over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),

@@ -10,6 +10,7 @@ from quaymart.operators.sketches import merged_sketches, sketch_groups, sketched
 from quaymart.plans.marts.accounts import located_customers
 from quaymart.plans.marts.lineitems import RETURN_FLAGS
 from quaymart.sources.tables import LINEITEM
+from quaymart.storage.files import materialize
 
 PRICE_PERCENTS = (1, 25, 50, 75, 99)
 
@@ -59,6 +60,7 @@ def approx_balance_median_rollup(spark: SparkSession, source: Source) -> DataFra
 def exact_line_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give the exact median price, and the median and 95th percentile of delivery days, per ship mode."""
     lines = open_lake(spark, source).current_values(LINEITEM, "l_shipmode", "l_extendedprice", days=delivery_days())
+    lines = materialize(lines.drop(*LINEITEM.key), "current-lines")
     observed = observations(lines, ["l_shipmode"], price=F.col("l_extendedprice"), days=F.col("days"))
     return describe_groups(observed, ["l_shipmode"], ["price", "days"], percents=[50, 95]).select(
         "l_shipmode",

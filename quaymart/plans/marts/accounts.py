@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.distributions import describe_groups, observations
+from quaymart.functions.aggregates import sketched_median
 from quaymart.operators.joins import join_null_safe
 from quaymart.sources.geography import nations_with_regions
 from quaymart.sources.lake import Lake
@@ -40,14 +40,15 @@ def suppliers_report(lake: Lake) -> DataFrame:
 
 
 def _account_statistics(rows: DataFrame, group: Sequence[str], key: str, balance: str, count_name: str) -> DataFrame:
-    """An account counts once in its group, but every one of its rows contributes a balance."""
-    accounts = rows.groupBy(*group).agg(F.count_distinct(key).alias(count_name))
-    balances = describe_groups(observations(rows, group, balance=F.col(balance)), group, ["balance"], percents=[50])
-    return join_null_safe(balances, accounts, group).select(
-        *(F.col(name).alias(name.upper()) for name in group),
-        count_name,
-        F.col("balance.mean").alias("avg_acctbal"),
-        F.col("balance.p50").alias("mean_acctbal"),
-        F.col("balance.min").alias("min_acctbal"),
-        F.col("balance.max").alias("max_acctbal"),
+    """An account counts once in its group, but every one of its rows contributes a balance.
+
+    In one aggregate with the distinct count, Spark would make and merge a sketch of balances for every single account.
+    """
+    groups = rows.groupBy(*(F.col(name).alias(name.upper()) for name in group))
+    balances = groups.agg(
+        F.avg(balance).alias("avg_acctbal"),
+        sketched_median(balance).alias("mean_acctbal"),
+        F.min(balance).alias("min_acctbal"),
+        F.max(balance).alias("max_acctbal"),
     )
+    return join_null_safe(groups.agg(F.count_distinct(key).alias(count_name)), balances, group)

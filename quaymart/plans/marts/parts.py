@@ -1,13 +1,16 @@
 """The parts report: offers, sizes, prices and costs per supplier nation, part type and container.
 
 Its unit is a combination of an offer, a row of its part and a row of its supplier, not a distinct part. A key with
-many rows on both sides has their product of combinations, so these are counted and never formed.
+many rows on both sides has their product of combinations. The groups that such a crowded key touches are therefore
+split off, and their combinations are counted rather than formed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quaymart.functions.aggregates import sketched_median
 from quaymart.operators.distributions import describe_groups, observations
+from quaymart.operators.frames import union_all
 from quaymart.operators.joins import lookup
 from quaymart.sources.geography import nations
 from quaymart.sources.lake import Lake
@@ -18,17 +21,32 @@ PART_COLUMNS = ("p_partkey", "p_type", "p_container", "p_size", "p_retailprice")
 OFFER_COLUMNS = ("ps_partkey", "ps_suppkey", "ps_supplycost")
 
 _GROUP = ("n_name", "p_type", "p_container")
+# A part or supplier with more rows than this is crowded.
+_CROWDED_ROWS = 16
 
 
 def parts_report(lake: Lake) -> DataFrame:
     """The report over a lake. Offers without a part, a supplier or that supplier's nation drop out."""
     lake.list_files(PART, PARTSUPP, SUPPLIER, NATION)
-    described = describe_groups(_weighted_values(lake), _GROUP, ["price", "cost"], percents=[50])
-    return described.select(
+    parts = lake.read(PART, *PART_COLUMNS)
+    offers = lake.read(PARTSUPP, *OFFER_COLUMNS).toDF("p_partkey", "s_suppkey", "ps_supplycost")
+    suppliers = lake.read(SUPPLIER, "s_suppkey", "s_nationkey")
+    keys = union_all([parts.select("p_partkey"), suppliers.select("s_suppkey")]).dropna("all")
+    crowded = materialize(keys.groupBy(keys.columns).count().where(F.col("count") > _CROWDED_ROWS), "crowded-keys")
+    suppliers = suppliers.join(nations(lake, "s_nationkey"), "s_nationkey")
+
+    split_off = []
+    if not crowded.isEmpty():
+        crowded_kinds, parts = _split(parts, crowded, "p_partkey", ["p_type", "p_container"])
+        crowded_nations, other_nations = _split(suppliers, crowded, "s_suppkey", ["n_name"])
+        weighted = _weighted(crowded_kinds, offers, suppliers).union(_weighted(parts, offers, crowded_nations))
+        split_off, suppliers = [_from_weights(materialize(weighted, "part-values"))], other_nations
+    groups = union_all([_from_combinations(parts, offers, suppliers), *split_off])
+    return groups.select(
         *(F.col(name).alias(name.upper()) for name in _GROUP),
-        F.col("price.weight").alias("parts_count"),
+        "parts_count",
         F.col("price.mean").alias("avg_retailprice"),
-        F.col("price.tally").alias("size"),
+        "size",
         F.col("price.p50").alias("mean_retailprice"),
         F.col("price.min").alias("min_retailprice"),
         F.col("price.max").alias("max_retailprice"),
@@ -39,12 +57,32 @@ def parts_report(lake: Lake) -> DataFrame:
     )
 
 
-def _weighted_values(lake: Lake) -> DataFrame:
-    """Each offer's cost weighed by the part rows that it would meet, and each part row's price by the offers."""
-    parts = lake.read(PART, *PART_COLUMNS).where(F.isnotnull("p_partkey"))
-    offers = lake.read(PARTSUPP, *OFFER_COLUMNS).withColumnRenamed("ps_partkey", "p_partkey")
-    located = lookup(offers, _supplier_weights(lake), "ps_suppkey")
+def _from_combinations(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """One pass, in which every measure is mergeable and of bounded size."""
+
+    def described(value: str) -> Column:
+        measures = {"mean": F.avg, "min": F.min, "max": F.max, "p50": sketched_median}
+        return F.struct(*(measure(value).alias(name) for name, measure in measures.items()))
+
+    combinations = lookup(lookup(offers, suppliers, "s_suppkey"), parts, "p_partkey", keys_like=offers)
+    return combinations.groupBy(*_GROUP).agg(
+        F.count("*").alias("parts_count"),
+        F.sum("p_size").alias("size"),
+        described("p_retailprice").alias("price"),
+        described("ps_supplycost").alias("cost"),
+    )
+
+
+def _split(rows: DataFrame, crowded: DataFrame, key: str, group: list[str]) -> list[DataFrame]:
+    """The rows that agree in the `group` columns with a row of a crowded key, and the others."""
+    touched = materialize(lookup(rows, crowded, key, "left_semi").select(group).distinct(), "crowded-groups")
+    return [lookup(rows, touched, group, how, null_safe=True) for how in ("left_semi", "left_anti")]
 
+
+def _weighted(parts: DataFrame, offers: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Each offer's cost weighed by the rows that it would meet, and each part row's price by the offers."""
+    supplier_rows = suppliers.groupBy("s_suppkey", "n_name").agg(F.count("*").alias("supplier_rows"))
+    located = lookup(offers, supplier_rows, "s_suppkey")
     kinds = parts.groupBy("p_partkey", "p_type", "p_container").agg(F.count("*").alias("part_rows"))
     of_offers = observations(
         lookup(located, kinds, "p_partkey", keys_like=offers),
@@ -60,14 +98,9 @@ def _weighted_values(lake: Lake) -> DataFrame:
         tallies={"price": F.col("offers") * F.col("p_size")},
         price=F.col("p_retailprice"),
     )
-    return materialize(of_offers.union(of_parts), "part-values")
+    return of_offers.union(of_parts)
 
 
-def _supplier_weights(lake: Lake) -> DataFrame:
-    """`supplier_rows` per `ps_suppkey` and `n_name`, over the supplier rows that have a known nation."""
-    return (
-        lake.read(SUPPLIER, "s_suppkey", "s_nationkey")
-        .join(nations(lake, "s_nationkey"), "s_nationkey")
-        .groupBy(F.col("s_suppkey").alias("ps_suppkey"), "n_name")
-        .agg(F.count("*").alias("supplier_rows"))
-    )
+def _from_weights(weighted: DataFrame) -> DataFrame:
+    described = describe_groups(weighted, _GROUP, ["price", "cost"], percents=[50])
+    return described.withColumns({"parts_count": F.col("price.weight"), "size": F.col("price.tally")})

@@ -120,6 +120,28 @@ def test_a_part_with_many_versions_and_many_offers_forms_no_pairs(spark, make_la
     )
 
 
+def test_groups_with_and_without_crowded_keys_add_up_to_the_whole_report(spark, make_lake):
+    rng = random.Random(5)
+    parts = ((key, ["BOLT", "NUT", None][key % 3], 3, rng.random()) for key in [*range(30), *[2] * 40])
+    suppliers = ((key, key % 3) for key in [*range(9), *[0] * 40])
+    offers = ((rng.randrange(30), rng.randrange(9), rng.random()) for _ in range(400))
+    lake = make_lake(
+        part=rows("p_partkey p_type p_size p_retailprice", *parts),
+        supplier=rows("s_suppkey s_nationkey", *suppliers),
+        partsupp=rows("ps_partkey ps_suppkey ps_supplycost", *offers),
+    )
+    assert_matches_sql(PARTS_MART.compute(Lake(spark, lake)), expected_sql.PARTS_REPORT, lake)
+
+
+def test_the_median_of_a_huge_group_of_near_equal_balances_is_within_its_ranks(spark, make_lake, tmp_path):
+    count, columns = 400_000, ("id AS c_custkey", "0 AS c_nationkey", "'' AS c_mktsegment")
+    customers = spark.range(0, count, 1, 8).selectExpr(*columns, f"100 + id * 7919 % {count} * 1e-9 AS c_acctbal")
+    customers.write.parquet(str(tmp_path / "customers"))
+    lake = Lake(spark, make_lake()).with_locations(customer=str(tmp_path / "customers"))
+    rank = round((CUSTOMERS_MART.compute(lake).first().mean_acctbal - 100) / 1e-9) + 1
+    assert abs(rank - count / 2) <= count / 20_000
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_parts_with_few_versions_give_the_same_report_with_shuffled_joins(spark, sample_lake):
     assert_matches_sql(PARTS_MART.compute(Lake(spark, sample_lake)), expected_sql.PARTS_REPORT, sample_lake)
