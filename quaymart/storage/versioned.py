@@ -69,6 +69,8 @@ class VersionedTable:
             f"CREATE TABLE IF NOT EXISTS {self._table} ({declared}, {VERSION} string) USING parquet "
             f"PARTITIONED BY ({VERSION}) {layout} LOCATION {quoted(self.uri)}"
         )
+        if warehouse.location(MAIN, f"{name}_versions") != self.uri:
+            raise ValueError(f"{self._table} belongs to another target")
         self._publish(self._live())
 
     def last_commit(self) -> int:

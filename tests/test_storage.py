@@ -105,6 +105,11 @@ def test_sql_sees_each_commit_and_a_new_catalog_finds_them_all(spark, table, war
     assert content(again) == {1: "third", 2: "new"}
 
 
+def test_two_targets_cannot_share_a_table(spark, table, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="another target"):
+        VersionedTable(Warehouse(spark, str(tmp_path / "other"), warehouse.schema), "items", SCHEMA, ["id"])
+
+
 def test_a_pointer_skips_cut_notes_and_does_not_walk_its_history(spark, tmp_path, monkeypatch):
     pointer = Pointer(spark, str(tmp_path))
     assert pointer.get() is None
