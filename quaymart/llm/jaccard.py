@@ -204,7 +204,9 @@ def _verified_links(
     blocks = blocks.select("node", "ball", F.xxhash64("leader", "slice", "ball").alias("block"))
 
     read = store(probes.join(blocks, "node").select(*_LIST, "block", "ball").distinct(), "lists-read")
-    met = lookup(balls.mark(index), balls.face(read, index, _LIST), [*_LIST, "ball"])
+    listed = lookup(index.select(*_LIST, "node"), read, _LIST, "left_semi")
+    postings = store(listed.join(balls.mark(sets.select("node")), "node"), "postings")
+    met = lookup(postings, balls.face(read, postings, _LIST), [*_LIST, "ball"])
     found = store(met.select("block", "node").distinct(), "candidates")
     slices = Slices(lookup(found, sets.select("node", "n_shingles"), "node"), ["block"], load)
     candidates = lookup(slices.deal(found, by="node"), sets, "node", keys_like=found)
